@@ -46,3 +46,12 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
 def latest(rows: DataFrame, column: str) -> Column:
     """The column's greatest value over all rows, as a scalar subquery."""
     return rows.agg(F.max(column)).scalar()
+
+
+def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` lies within its range in `other`.
+
+    The bounds reach the Parquet scan, which then skips the files of other times.
+    """
+    earliest = other.agg(F.min(column)).scalar()
+    return rows.where(F.col(column).between(earliest, latest(other, column)))
