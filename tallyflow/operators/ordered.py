@@ -79,6 +79,16 @@ def group_sum(value: Column) -> Measure:
     )
 
 
+def running_min(value: Column) -> Measure:
+    """The least non-null value up to and including the current row."""
+    return Measure(
+        inside=lambda rows: F.min(value).over(_up_to(rows, Window.currentRow)),
+        summary=lambda _: F.min(value),
+        across=lambda summary, slices: F.min(summary).over(_up_to(slices, -1)),
+        combine=F.least,
+    )
+
+
 def last_before(value: Column) -> Measure:
     """The latest non-null value among the earlier rows: a lag, or the core of an as-of join."""
     return Measure(

@@ -57,9 +57,9 @@ class BatchTable:
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.read_numbered([batch_id]).drop(BATCH)
 
-    def read_latest(self) -> DataFrame:
+    def read_latest(self, before: int | None = None) -> DataFrame:
         """The newest batch alone, for tables in which each batch replaces the one before."""
-        return self.read_numbered(self.batch_ids()[-1:]).drop(BATCH)
+        return self.read_numbered(self.batch_ids(before)[-1:]).drop(BATCH)
 
     def read_numbered(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its number in the column `batch`."""
