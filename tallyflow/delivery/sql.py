@@ -2,7 +2,8 @@
 
 
 def _is_valid(lat: str, lon: str) -> str:
-    return f"({lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180)"
+    # Parquet statistics leave NaN out, and DuckDB drops a range test that they seem to prove.
+    return f"(isfinite({lat} + {lon}) AND abs({lat}) <= 90 AND abs({lon}) <= 180)"
 
 
 def _metres_from_ping(lat: str, lon: str) -> str:

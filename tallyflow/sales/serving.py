@@ -1,4 +1,4 @@
-"""The two rankings as the JSON records that applications read, made from the leader tables."""
+"""Handing the stored rankings to applications, as JSON records or as database tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tallyflow.functions import strict_json
 from tallyflow.functions.text import empty_if_null
 from tallyflow.sales.leaderboards import Leaderboards
 from tallyflow.sales.rankings import CITY_PAIR, COUNTRY_ROW_ID, PAIR
+from tallyflow.sources.jdbc import Database
 from tallyflow.storage.tables import export_lines
 
 
@@ -44,5 +45,15 @@ def export_country_ranking(boards: Leaderboards, folder: str) -> str:
     return export_lines(record, "record_json", f"{folder}/top_salesman_country", version)
 
 
+def mirror_batch(database: Database, boards: Leaderboards, batch_id: int) -> None:
+    """Pass one batch's changes on to the database's four tables of the same names.
+
+    The first batch replaces their content, so that a backfill leaves no stale rows behind.
+    """
+    for name, table in boards.tables.items():
+        changes = table.written_in(batch_id).drop("exact_total")
+        database.upsert(name, changes, table.keys, drop_others=batch_id == 0)
+
+
 def _record_json(*names: str) -> Column:
     return strict_json.render(F.struct(*names, F.col("total_amount").alias("totalAmount")))

@@ -31,6 +31,7 @@ def judge(attempts: DataFrame, elections: DataFrame, voters: DataFrame) -> DataF
     `voters` holds each `voter_id` once. A receipt belongs to the first attempt that shows it, even
     if that attempt is invalid.
     """
+    attempts = attempts.select(*VOTE_COLUMNS, "token_expires_at")
     position = F.struct(*SUBMISSION_ORDER)
     reused = (
         attempts.where(F.col("receipt_hash").isNotNull())

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyflow.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import settings
 
 
@@ -16,6 +17,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.maxPlanStringLength": "20000",
             # An awkward zone, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -29,6 +32,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    data_dir = str(tmp_path_factory.mktemp("odd_tables"))
+    write_odd_tables(spark, data_dir)
+    return data_dir
+
+
+@pytest.fixture(params=["recorded", "odd"])
+def data_dir(request, data_root, odd_tables) -> str:
+    return odd_tables if request.param == "odd" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)

@@ -1,9 +1,10 @@
 """Building small inputs, and comparing results with DuckDB."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -34,10 +35,26 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(_tuples((result.select(*columns) if columns else result).toArrow()))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def metres_between(one: Iterable[float], other: Iterable[float]) -> int:
+    """The great-circle distance of two (lat, lon), by way of their chord."""
+
+    def unit_vector(lat: float, lon: float) -> tuple[float, float, float]:
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    chord = math.dist(*(unit_vector(*map(math.radians, place)) for place in (one, other)))
+    return round(2 * 6_371_000 * math.asin(min(chord / 2, 1)))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in changes}
@@ -59,9 +76,17 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Compare with DuckDB, and return the number of rows compared."""
+    actual = result.toArrow()
+    with duckdb_over(data_dir) as connection:
+        assert_same_table(actual, connection.sql(statement).to_arrow_table())
+    return len(actual)
+
+
+def query(statement: str, data_dir: str) -> list[tuple]:
     with duckdb_over(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(statement).to_arrow_table())
+        return in_order(_tuples(connection.sql(statement).to_arrow_table()))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
