@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, entry in catalog.entries().items():
             print(f"{entry.area:<11}{name:<30}{entry.summary}")
         return
-    args.handler(SparkSession.getActiveSession() or build_session(f"tallyflow {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"tallyflow {args.command}")
+    args.handler(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,8 +110,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Only keep the result tables current from the event log."""
     log, boards = _event_log(spark, args), served_boards(spark, args.output)
-    folder = f"{args.state}/processing"
-    job = Processing(spark, folder, log.dataset, boards, _lineage(spark, args), _mirror(spark, args))
+    folder, lineage = f"{args.state}/processing", _lineage(spark, args)
+    job = Processing(spark, folder, log.dataset, boards, lineage, _mirror(spark, args))
     with job.running(log.stream(), f"{args.every} seconds" if args.every else None) as query:
         query.awaitTermination()
 

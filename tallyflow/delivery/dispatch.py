@@ -1,6 +1,6 @@
 """Bringing orders and couriers together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.delivery.events import EVENT_ORDER, orders, own_place, pings
@@ -11,6 +11,7 @@ from tallyflow.operators.groups import last_per_key
 from tallyflow.operators.matching import greedy_matching
 from tallyflow.operators.merge import unseen
 from tallyflow.operators.proximity import nearest, pairs_within, search_radii
+from tallyflow.session import run_together
 from tallyflow.storage.workspace import materialize
 
 SEARCH_RADIUS_M = 3_000
@@ -27,10 +28,32 @@ def nearest_couriers(
     radii = search_radii(reports.withColumn("period", period_of("event_time", MINUTE)), radius_m)
     couriers = whereabouts(reports)
     if len(radii) > 1:
-        probes, couriers = materialize(probes), materialize(couriers)
+        probes, couriers = materialize(probes), materialize(_thin_out_crowds(couriers, k))
     return nearest(probes, couriers, ("order_id", "courier_id"), k, radii, is_there_at(time))
 
 
+def _thin_out_crowds(couriers: DataFrame, k: int) -> DataFrame:
+    """Leave out couriers who cannot be among anybody's `k` nearest.
+
+    No smaller radius separates couriers at the very same place, such as a depot. But if `k` of
+    them stay there for a whole minute, those with greater ids lose every tie in that minute.
+    """
+    spot = ["period", "place"]
+    by_id = Window.partitionBy(*spot).orderBy("courier_id")
+    last_eligible = (
+        couriers.groupBy(*spot, "courier_id")
+        .agg(F.sum(F.unix_micros("until") - F.unix_micros("since")).alias("stay"))
+        .where(F.col("stay") == MINUTE)
+        .withColumn("rank", F.row_number().over(by_id))
+        .where(F.col("rank") == k)
+        .select(*spot, F.col("courier_id").alias("last_id"))
+    )
+    # Stored, the lookup lets adaptive execution broadcast it or split a crowded spot.
+    marked = couriers.join(materialize(last_eligible), spot, "left")
+    is_eligible = F.col("last_id").isNull() | (F.col("courier_id") <= F.col("last_id"))
+    return marked.where(is_eligible).drop("last_id")
+
+
 def match_orders(events: DataFrame, radius_m: int = SEARCH_RADIUS_M) -> DataFrame:
     """Give orders to couriers every five minutes, closest pairs first and one order per courier.
 
@@ -42,19 +65,30 @@ def match_orders(events: DataFrame, radius_m: int = SEARCH_RADIUS_M) -> DataFram
         "period", period_of("created_at", DISPATCH_INTERVAL)
     )
     reports = pings(events).withColumn("period", period_of("event_time", DISPATCH_INTERVAL))
-    last_reports = last_per_key(reports, ["period", "courier_id"], EVENT_ORDER)
+    last = last_per_key(reports, ["period", "courier_id"], EVENT_ORDER)
+
+    site = F.col("place").cast("string").alias("site")
+    waiting, free = run_together(
+        events.sparkSession,
+        lambda: materialize(placed.select("period", "place", site, F.col("order_id").alias("id"))),
+        lambda: materialize(last.select("period", "place", site, F.col("courier_id").alias("id"))),
+    )
+    round_at = F.timestamp_micros((F.col("period") + 1) * DISPATCH_INTERVAL)
+    due = waiting.select(F.col("id").alias("order_id"), round_at.alias("round_at"))
+    waiting = waiting.dropna(subset="place")
+
+    def sites(members: DataFrame, name: str) -> DataFrame:
+        return members.select("period", "place", F.col("site").alias(name)).distinct()
 
-    waiting = placed.dropna(subset="place").selectExpr("period", "place", "order_id AS left")
-    free = materialize(last_reports.selectExpr("period", "place", "courier_id AS right"))
     matches = []
     for radius in search_radii(free, radius_m):
-        pairs = pairs_within(waiting, free, radius).withColumnRenamed("distance_m", "cost")
-        matches.append(materialize(greedy_matching(pairs)))
-        waiting = unseen(waiting, matches[-1], ["left"])
-        free = unseen(free, matches[-1], ["period", "right"])
-
-    assigned = union_all(*matches).select("left", "right", "cost")
-    round_at = F.timestamp_micros((F.col("period") + 1) * DISPATCH_INTERVAL).alias("round_at")
-    return placed.select("order_id", round_at).join(
-        assigned.toDF("order_id", "courier_id", "distance_m"), "order_id", "left"
-    )
+        links = pairs_within(sites(waiting, "left_site"), sites(free, "right_site"), radius)
+        found = greedy_matching(waiting, free, links.withColumnRenamed("distance_m", "cost"))
+        if radius < radius_m:
+            found = materialize(found)
+            waiting = unseen(waiting, found.withColumnRenamed("left_id", "id"), ["id"])
+            free = unseen(free, found.withColumnRenamed("right_id", "id"), ["period", "id"])
+        matches.append(found.select("left_id", "right_id", "cost"))
+
+    assigned = union_all(*matches).toDF("order_id", "courier_id", "distance_m")
+    return due.join(assigned, "order_id", "left")

@@ -69,7 +69,7 @@ class EtaModel:
         self._folder.publish(f"version={version}", model.save)
 
     def predict(self, orders: DataFrame) -> DataFrame:
-        """Replace `features` by `predicted_s` from the newest stored version; 0 if there is none."""
+        """Replace `features` by `predicted_s` from the newest version; 0 if none is stored."""
         versions = self._folder.numbers("version")
         if not versions:
             return orders.drop("features").withColumn("predicted_s", F.lit(0.0))

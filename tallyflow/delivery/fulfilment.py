@@ -17,7 +17,7 @@ from tallyflow.delivery.events import (
 from tallyflow.delivery.orders import payment_outcomes
 from tallyflow.delivery.tracking import POSITION_TTL_MINUTES
 from tallyflow.functions.times import MINUTE, period_of
-from tallyflow.operators.frames import within_range_of
+from tallyflow.operators.frames import union_all, within_range_of
 from tallyflow.operators.merge import matching, unseen
 from tallyflow.session import run_together
 from tallyflow.sources.recorded import SCHEMAS
@@ -27,7 +27,7 @@ from tallyflow.streaming.jobs import StreamJob
 
 _EVENT = "event_id bigint, event_time timestamp"
 _PLACE = "place struct<lat double, lon double>"
-_STEP_SCHEMA = f"order_id bigint, event_type string, {_EVENT}, lat double, lon double"
+_STEP_SCHEMA = f"order_id bigint, event_type string, {_EVENT}, {_PLACE}"
 _PING_SCHEMA = f"courier_id bigint, {_EVENT}, {_PLACE}, minute bigint"
 _OFFER_SCHEMA = f"""
     order_id bigint, confirmed_at timestamp, {_PLACE}, courier_id bigint, distance_m bigint"""
@@ -54,7 +54,7 @@ class FulfilmentStream(StreamJob):
         return self._offers.read().dropna(subset="confirmed_at").drop("place")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        steps = order_events(batch, ORDER_CREATED, PAYMENT_COMPLETED)
+        steps = order_events(batch, ORDER_CREATED, PAYMENT_COMPLETED).select("*", own_place())
         reports = pings(batch).withColumn("minute", period_of("event_time", MINUTE))
         unusable = batch.where(is_type(COURIER_LOCATION) & ~is_usable_position())
         run_together(
@@ -69,14 +69,14 @@ class FulfilmentStream(StreamJob):
         looked_at = F.sequence(confirmed_in - POSITION_TTL_MINUTES, confirmed_in)
         minutes = requests.select(F.explode(looked_at).alias("minute"))
         stored = within_range_of(self._pings.read(before=batch_id + 1), minutes, "minute")
-        relevant = matching(stored, minutes, ["minute"]).drop("minute")
+        relevant = materialize(matching(stored, minutes, ["minute"]).drop("minute"))
         couriers = nearest_couriers(requests, relevant, "confirmed_at", k=1)
         self._offers.upsert(requests.join(couriers, "order_id", "left"), batch_id)
 
     def _orders_to_revisit(self, batch_id: int) -> DataFrame:
         news = self._steps.read_batch(batch_id)
         histories = matching(self._steps.read(before=batch_id + 1), news, ["order_id"])
-        changed = payment_outcomes(histories, own_place())
+        changed = payment_outcomes(histories, "place")
 
         minute = F.col("minute")
         reported = self._pings.read_batch(batch_id).select(minute).distinct()
@@ -84,4 +84,4 @@ class FulfilmentStream(StreamJob):
         standing = self._offers.read(before=batch_id)
         standing = standing.withColumn("minute", period_of("confirmed_at", MINUTE))
         disturbed = matching(standing, reported.select(outlasted), ["minute"])
-        return changed.select(*_REQUEST).union(unseen(disturbed, news, ["order_id"]).select(*_REQUEST))
+        return union_all(changed, unseen(disturbed, news, ["order_id"])).select(*_REQUEST)

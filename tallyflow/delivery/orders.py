@@ -1,6 +1,6 @@
 """An order's payments and its way through the states."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.delivery.events import (
@@ -13,14 +13,18 @@ from tallyflow.delivery.events import (
     PAYMENT_FAILED,
     is_type,
     order_events,
-    orders,
 )
 from tallyflow.functions.amounts import to_cents
-from tallyflow.functions.text import look_up
+from tallyflow.functions.constants import look_up
 from tallyflow.functions.times import MINUTE, shift
 from tallyflow.operators.frames import latest
-from tallyflow.operators.ordered import last_before, next_value, row_number, scan
-from tallyflow.operators.skew import salted_join
+from tallyflow.operators.ordered import (
+    OrderedGroups,
+    group_min,
+    last_before,
+    next_value,
+    row_number,
+)
 
 PAYMENT_WINDOW = 15 * MINUTE
 
@@ -41,17 +45,20 @@ EXPECTED_AFTER = {
 }
 
 
-def payment_outcomes(events: DataFrame, *order_columns: Column) -> DataFrame:
+def payment_outcomes(events: DataFrame, *order_columns: str) -> DataFrame:
     """Each order with its first completed payment, and the failed ones, in its payment window."""
-    placed = orders(events, *order_columns)
-    # The creations take part in the join so that an order without payments keeps its row.
     steps = order_events(events, ORDER_CREATED, PAYMENT_COMPLETED, PAYMENT_FAILED)
-    steps = steps.select("order_id", "event_type", *EVENT_ORDER).distinct()
-    time = F.col("event_time")
-    in_window = time.between(F.col("created_at"), shift("created_at", PAYMENT_WINDOW))
+    steps = steps.select("order_id", "event_type", *EVENT_ORDER, *order_columns)
+    histories = OrderedGroups(["order_id"], EVENT_ORDER, sized_by=steps)
+    creation = F.when(is_type(ORDER_CREATED), F.struct(*EVENT_ORDER, *order_columns))
+
+    order, time = F.col("order"), F.col("event_time")
+    created_at = order["event_time"].alias("created_at")
+    in_window = time.between(created_at, shift(created_at, PAYMENT_WINDOW))
     return (
-        salted_join(steps, placed, ["order_id"], spread_by="event_id")
-        .groupBy(*placed.columns)
+        histories.scan(histories.without_copies(steps), order=group_min(creation))
+        .where(order.isNotNull())
+        .groupBy("order_id", created_at, *[order[name].alias(name) for name in order_columns])
         .agg(
             F.min(F.when(in_window & is_type(PAYMENT_COMPLETED), time)).alias("confirmed_at"),
             F.count_if(in_window & is_type(PAYMENT_FAILED)).alias("failed_payments"),
@@ -100,16 +107,13 @@ def reconcile_payments(events: DataFrame) -> DataFrame:
 def status_history(events: DataFrame) -> DataFrame:
     """Each change of an order's state, with the time spent in it and whether it was expected."""
     state, previous = F.col("state"), F.coalesce("previous", F.lit(""))
-    states = (
-        order_events(events, *STATE_AFTER)
-        .select("order_id", *EVENT_ORDER, look_up(STATE_AFTER, F.col("event_type")).alias("state"))
-        .distinct()
+    states = order_events(events, *STATE_AFTER).select(
+        "order_id", *EVENT_ORDER, look_up(STATE_AFTER, F.col("event_type")).alias("state")
     )
-    changes = scan(states, ["order_id"], EVENT_ORDER, previous=last_before(state))
-    steps = scan(
-        changes.where(state != previous),
-        ["order_id"],
-        EVENT_ORDER,
+    histories = OrderedGroups(["order_id"], EVENT_ORDER, sized_by=states)
+    compared = histories.scan(histories.without_copies(states), previous=last_before(state))
+    steps = histories.scan(
+        compared.where(state != previous),
         step_no=row_number(),
         left_at=next_value(F.col("event_time")),
     )

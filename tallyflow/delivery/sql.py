@@ -66,7 +66,8 @@ SELECT order_id, amount AS price, coalesce(charges, 0) AS payments,
         ELSE 'wrong_amount' END AS status
 FROM orders FULL JOIN (
     SELECT order_id, count(*) AS charges, sum(amount) AS charged FROM events
-    WHERE event_type = 'payment.completed' AND order_id IS NOT NULL GROUP BY ALL) USING (order_id)"""
+    WHERE event_type = 'payment.completed' AND order_id IS NOT NULL GROUP BY ALL
+) USING (order_id)"""
 
 ORDER_LIFECYCLE = f"""{_WITH_ORDERS},
 changes AS (

@@ -1,6 +1,6 @@
 """Where the couriers are, and what each customer sees of that."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.delivery.events import (
@@ -19,8 +19,8 @@ from tallyflow.delivery.events import (
 from tallyflow.functions.geo import distance_m
 from tallyflow.functions.times import MINUTE, period_of, shift
 from tallyflow.operators.frames import latest, union_all
-from tallyflow.operators.groups import last_per_key
 from tallyflow.operators.intervals import interval_join
+from tallyflow.operators.ordered import OrderedGroups, next_value
 from tallyflow.storage.tables import BatchTable
 from tallyflow.storage.workspace import materialize
 from tallyflow.streaming.jobs import StreamJob
@@ -35,22 +35,21 @@ _POSITION_SCHEMA = """
 
 
 def whereabouts(reports: DataFrame) -> DataFrame:
-    """The `place` of each courier from `since` to `until`, once per minute (`period`) it touches.
-
-    A minute's last report is copied into the minutes it can outlast. That lets each minute find
-    its reports' successors on its own, however many reports one courier sends.
-    """
-    period, time = F.col("period"), F.col("event_time")
-    own = reports.withColumn("period", period_of(time, MINUTE))
-    outlasting = last_per_key(own, ["courier_id", "period"], EVENT_ORDER).withColumn(
-        "period", F.explode(F.sequence(period + 1, period + POSITION_TTL_MINUTES))
+    """The `place` of each courier from `since` to `until`, cut up into minutes (`period`)."""
+    time, period = F.col("event_time"), F.col("period")
+    tracks = OrderedGroups(["courier_id"], EVENT_ORDER, sized_by=reports)
+    stays = (
+        tracks.scan(tracks.without_copies(reports), next_at=next_value(time))
+        .withColumn("until", F.least("next_at", shift(time, POSITION_TTL)))
+        .where(F.col("until") > time)
     )
-    in_minute = Window.partitionBy("courier_id", period).orderBy(*EVENT_ORDER)
-    until = F.least(F.lead(time).over(in_minute), shift(time, POSITION_TTL))
-    return (
-        union_all(own.distinct(), outlasting)
-        .select("courier_id", period, "place", time.alias("since"), until.alias("until"))
-        .where(F.col("until") > F.greatest("since", F.timestamp_micros(period * MINUTE)))
+    minutes = F.sequence(period_of(time, MINUTE), period_of(shift("until", -1), MINUTE))
+    return stays.withColumn("period", F.explode(minutes)).select(
+        "courier_id",
+        period,
+        "place",
+        F.greatest(time, F.timestamp_micros(period * MINUTE)).alias("since"),
+        F.least("until", F.timestamp_micros((period + 1) * MINUTE)).alias("until"),
     )
 
 
@@ -62,13 +61,13 @@ def is_there_at(time: str) -> Column:
 def customer_updates(events: DataFrame) -> DataFrame:
     """The positions of each order's last assigned courier, from assignment until the order ends."""
     is_assignment = is_type(COURIER_ASSIGNED) & F.col("courier_id").isNotNull()
-    is_end = is_type(ORDER_DELIVERED, ORDER_CANCELLED)
+    is_creation, is_end = is_type(ORDER_CREATED), is_type(ORDER_DELIVERED, ORDER_CANCELLED)
     end_of_log = shift(latest(events, "event_time"), 1)
     trips = (
         order_events(events, ORDER_CREATED, COURIER_ASSIGNED, ORDER_DELIVERED, ORDER_CANCELLED)
         .groupBy("order_id")
         .agg(
-            F.min(F.when(is_type(ORDER_CREATED), F.struct(*EVENT_ORDER, destination()))).alias("order"),
+            F.min(F.when(is_creation, F.struct(*EVENT_ORDER, destination()))).alias("order"),
             F.max(F.when(is_assignment, F.struct(*EVENT_ORDER, "courier_id"))).alias("assigned"),
             F.min(F.when(is_end, F.col("event_time"))).alias("ended_at"),
         )
@@ -81,7 +80,7 @@ def customer_updates(events: DataFrame) -> DataFrame:
             F.coalesce("ended_at", end_of_log).alias("until"),
         )
     )
-    updates = interval_join(pings(events).distinct(), trips, ["courier_id"], "event_time", "event_id")
+    updates = interval_join(pings(events), trips, ["courier_id"], "event_time", "event_id")
     remaining = distance_m(F.col("place"), F.col("destination")).alias("remaining_m")
     return updates.select("order_id", "event_id", "courier_id", "event_time", "place.*", remaining)
 

@@ -32,7 +32,9 @@ def rollout_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollout.ramp(_log(spark, data_dir))
 
 
-def weighted_assignment(spark: SparkSession, data_dir: str, policies: str | None = None) -> DataFrame:
+def weighted_assignment(
+    spark: SparkSession, data_dir: str, policies: str | None = None
+) -> DataFrame:
     """Give every request a destination by its host's routing policy.
 
     `policies` is the path of a Parquet policy table; without it, the example shop's is used.

@@ -46,7 +46,8 @@ cohorts AS (
     FROM (
         SELECT *, flatten([
             if(point < 65536, [point], [55232 + point // 1024, 56320 + point % 1024])
-            FOR point IN [unicode(letter)::BIGINT FOR letter IN string_split(subject, '')]]) AS units
+            FOR point IN [unicode(letter)::BIGINT FOR letter IN string_split(subject, '')]
+        ]) AS units
         FROM subjects)
 )"""
 
@@ -84,7 +85,8 @@ instants AS (SELECT target, requested_at, count(*) AS copies FROM requests GROUP
 successors AS MATERIALIZED (
     SELECT this.target, this.requested_at AS opened_at, later.requested_at AS next_at
     FROM instants this ASOF JOIN instants later
-        ON later.target = this.target AND this.requested_at + INTERVAL 1 SECOND <= later.requested_at
+        ON later.target = this.target
+        AND this.requested_at + INTERVAL 1 SECOND <= later.requested_at
 ),
 openings AS (
     SELECT target, min(requested_at) AS opened_at FROM instants GROUP BY target

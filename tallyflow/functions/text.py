@@ -1,7 +1,6 @@
 """Trimming, defaults and hashing of text."""
 
 import unicodedata
-from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,11 +28,6 @@ def empty_if_null(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def look_up(table: Mapping[str, object], key: Column) -> Column:
-    """The value for `key` in a small constant table; null if there is none."""
-    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[key]
-
-
 def polynomial_hash(text: Column) -> Column:
     """The unsigned 32-bit hash `h = 31 * h + unit` over the text's UTF-16 code units.
 

@@ -59,8 +59,7 @@ def _mentions(events: DataFrame) -> DataFrame:
 
 def _inputs_and_outputs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = _mentions(events).select("direction", *JOB, *_DATASET).distinct()
-    edges = materialize(
-        distinct.select("direction", F.struct(*JOB).alias("link"), F.struct(*_DATASET).alias("node"))
-    )
+    job, dataset = F.struct(*JOB).alias("link"), F.struct(*_DATASET).alias("node")
+    edges = materialize(distinct.select("direction", job, dataset))
     is_input = F.col("direction") == "input"
     return edges.where(is_input), edges.where(~is_input)

@@ -8,7 +8,7 @@ from tallyflow.monitoring.panels import CPU_USAGE, UP
 from tallyflow.monitoring.series import distinct_samples, label, select_metric
 from tallyflow.operators.frames import within_range_of
 from tallyflow.operators.merge import matching
-from tallyflow.operators.ordered import last_before, scan
+from tallyflow.operators.ordered import OrderedGroups, last_before
 from tallyflow.storage.tables import BatchTable, KeyedTable
 from tallyflow.streaming.jobs import StreamJob
 
@@ -24,13 +24,11 @@ _ALERT_SCHEMA = "job string, minute_at timestamp, samples bigint, mean_cpu doubl
 def outages(samples: DataFrame) -> DataFrame:
     """Each unbroken run of samples in which an instance is down, with the sample that ends it."""
     instance, time, is_down = ("job", "instance"), F.col("sampled_at"), F.col("is_down")
-    states = (
-        select_metric(samples, UP)
-        .groupBy(*map(label, instance), time)
-        .agg((F.max("sample_value") == 0).alias("is_down"))
-    )
+    reported = select_metric(samples, UP).select(*map(label, instance), time, "sample_value")
+    states = reported.groupBy(*instance, time).agg((F.max("sample_value") == 0).alias("is_down"))
     # An outage's samples and the one that ends it all look back on the same healthy sample.
-    spells = scan(states, instance, [time], last_up_at=last_before(F.when(~is_down, time)))
+    timelines = OrderedGroups(instance, [time], sized_by=reported)
+    spells = timelines.scan(states, last_up_at=last_before(F.when(~is_down, time)))
     return (
         spells.groupBy(*instance, "last_up_at")
         .agg(

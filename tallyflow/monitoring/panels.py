@@ -102,10 +102,10 @@ def dashboard(samples: DataFrame, minutes: int = DASHBOARD_MINUTES) -> DataFrame
 
     is_needed = F.col("sampled_at") > instant(before_first_step - LOOKBACK_MINUTES * MINUTE)
     panels = Panels(samples.where(is_needed), until=instant(newest))
-    route = F.concat_ws(" ", "job", "method", "status")
+    whole, route = F.lit(""), F.concat_ws(" ", "job", "method", "status")
     charts = {
         "service_up": panels.availability().select("job", "step_at", "up_value"),
-        "api_requests_per_min": panels.api_traffic().select(F.lit(""), "step_at", "requests_per_min"),
+        "api_requests_per_min": panels.api_traffic().select(whole, "step_at", "requests_per_min"),
         "heap_mb": panels.heap().select("job", "step_at", "heap_mb"),
         "cpu_usage": panels.cpu().select("series", "step_at", "cpu"),
         "http_request_rate": panels.request_rates().select(route, "step_at", "requests_per_s"),

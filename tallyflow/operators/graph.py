@@ -64,7 +64,9 @@ def _join_size(left: DataFrame, right: DataFrame, key: str) -> tuple[float, int]
     return tuple(sizes.agg(F.sum(F.col("left") * F.col("right")), F.sum("right")).first())
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """(`node`, `component`) for the nodes of the undirected edges (`a`, `b`), loops aside.
 
     A component is named after an arbitrary one of its nodes. Each pass merges every node into the
@@ -76,10 +78,12 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     while edges.count() > max_edges_per_task:
         merged_into = materialize(_first_neighbours(edges, seed=len(merges)))
         merges.append(merged_into)
+        merged = edges
         for end, other in (("a", "b"), ("b", "a")):
-            renamed = salted_join(edges, merged_into.toDF(end, "component"), [end], other)
-            edges = renamed.select(F.col("component").alias(end), other)
-        edges = _distinct_edges(edges)
+            names = merged_into.toDF(end, "component")
+            merged = salted_join(merged, names, [end], spread_by=other, sized_by=edges)
+            merged = merged.withColumnRenamed("component", f"new_{end}")
+        edges = _distinct_edges(merged.select("new_a", "new_b").toDF("a", "b"))
 
     schema = edges.toDF("node", "component").schema
     components = materialize(edges.repartition(1).mapInArrow(_union_find, schema))

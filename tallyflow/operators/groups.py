@@ -20,6 +20,20 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _pick(rows, keys, order, F.max_by)
 
 
+def with_is_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add whether each row is the first of its key; a row with a null key is not.
+
+    The last column of `order` must identify the row. The answer is joined back on that id instead
+    of on the key, so the join cannot be skewed.
+    """
+    row_id = order[-1]
+    firsts = first_per_key(rows.select(*keys, *order).dropna(subset=list(keys)), keys, order)
+    marks = firsts.select(row_id, F.lit(True).alias(name))
+    return rows.join(marks, row_id, "left").select(*rows.columns, name).fillna({name: False})
+
+
 def _pick(
     rows: DataFrame,
     keys: Sequence[str],

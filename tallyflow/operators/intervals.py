@@ -17,7 +17,7 @@ _WIDTHS = [15 * MINUTE * _BUCKETS_PER_INTERVAL**level for level in range(5)]
 def interval_join(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, point_id: str
 ) -> DataFrame:
-    """Each point with each interval of its key for which `since <= time < until`.
+    """Each distinct point with each interval of its key for which `since <= time < until`.
 
     A join on the key alone would compare all its points with all its intervals. Here both also
     meet in a time bucket. An interval takes the narrowest width that covers it with a few buckets,
@@ -25,9 +25,8 @@ def interval_join(
     """
     since, until = F.unix_micros("since"), F.unix_micros("until")
     fitting = [F.when(until - since <= w * _BUCKETS_PER_INTERVAL, w) for w in _WIDTHS[:-1]]
-    sized = materialize(
-        intervals.where(since < until).withColumn("_width", F.coalesce(*fitting, F.lit(_WIDTHS[-1])))
-    )
+    width = F.coalesce(*fitting, F.lit(_WIDTHS[-1]))
+    sized = materialize(intervals.where(since < until).withColumn("_width", width))
     in_use = sized.agg(F.collect_set("_width")).first()[0] or _WIDTHS[:1]
 
     def bucket(micros: Column) -> Column:
@@ -36,8 +35,9 @@ def interval_join(
     covered = sized.withColumn("_bucket", F.explode(F.sequence(bucket(since), bucket(until))))
     placed = points.withColumn("_width", F.explode(F.lit(in_use).cast("array<bigint>")))
     placed = placed.withColumn("_bucket", bucket(F.unix_micros(time)))
+    meeting = [*keys, "_width", "_bucket"]
     return (
-        salted_join(placed, covered, [*keys, "_width", "_bucket"], spread_by=point_id)
+        salted_join(placed.distinct(), covered, meeting, spread_by=point_id, sized_by=placed)
         .where((F.col(time) >= F.col("since")) & (F.col(time) < F.col("until")))
         .drop("_width", "_bucket")
     )

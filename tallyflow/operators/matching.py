@@ -1,6 +1,15 @@
-"""Greedy one-to-one matching: cheapest pairs first."""
+"""Greedy one-to-one matching: cheapest pairs first.
 
-from collections.abc import Iterator
+The members of each side stand at *sites*, and costs are given between sites. A thousand orders at
+one restaurant therefore need one link per courier, not a thousand. Members of a site differ only
+in their id, so they are matched in that order, like a queue.
+"""
+
+import heapq
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,46 +17,133 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
 from tallyflow.operators.groups import first_per_key
-from tallyflow.operators.merge import unseen
+from tallyflow.operators.ordered import OrderedGroups, row_number
+from tallyflow.operators.skew import salted_join
 from tallyflow.storage.workspace import materialize
 
-MAX_PAIRS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 500_000
 
-_COLUMNS = ("period", "cost", "left", "right")
+_OPPOSITE = {"left": "right", "right": "left"}
+_LINK = ["period", "cost", "left_site", "right_site"]
+_MATCH = ["period", "cost", "left_id", "right_id"]
 
 
-def greedy_matching(pairs: DataFrame, max_pairs_per_task: int = MAX_PAIRS_PER_TASK) -> DataFrame:
-    """The pairs that are accepted when taken by ascending (`cost`, `left`, `right`).
+def greedy_matching(lefts: DataFrame, rights: DataFrame, links: DataFrame) -> DataFrame:
+    """The (`period`, `cost`, `left_id`, `right_id`) that are accepted when taken in that order.
 
-    A pair is accepted unless one of its sides is already matched in its `period`.
+    A pair is accepted unless one of its members is already matched in the period. Members are
+    (`period`, `site`, `id`), and links (`period`, `cost`, `left_site`, `right_site`).
 
-    A pair that is the best of both its sides is accepted whatever happens elsewhere. While a
-    period has too many pairs for one task, all such pairs are accepted at once and their sides
-    removed. The rest is then gone through in order, period by period.
+    A link that is the best of both its sites is used whatever happens elsewhere. While a period
+    is too large for one task, all such links are used at once, which removes a good share of the
+    others. What remains is then gone through in order, period by period.
     """
-    accepted = []
-    pairs = materialize(pairs.select(*_COLUMNS))
-    while not pairs.groupBy("period").count().where(F.col("count") > max_pairs_per_task).isEmpty():
-        best_for_left = first_per_key(pairs, ["period", "left"], ["cost", "right"])
-        best_for_right = first_per_key(pairs, ["period", "right"], ["cost", "left"])
-        accepted.append(materialize(best_for_left.join(best_for_right, [*_COLUMNS], "left_semi")))
-        for side in ("left", "right"):
-            pairs = unseen(pairs, accepted[-1], ["period", side])
-        pairs = materialize(pairs)
-
-    in_order = pairs.repartition("period").sortWithinPartitions(*_COLUMNS)
-    return union_all(*accepted, in_order.mapInArrow(_accept_in_order, pairs.schema))
-
-
-def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, lefts, rights = None, set(), set()
-    for batch in batches:
-        accepted = []
-        for period, left, right in zip(*batch.drop_columns("cost").to_pydict().values()):
-            if period != current:
-                current, lefts, rights = period, set(), set()
-            accepted.append(left not in lefts and right not in rights)
-            if accepted[-1]:
-                lefts.add(left)
-                rights.add(right)
-        yield batch.filter(pa.array(accepted, pa.bool_()))
+    queues = {
+        side: members.selectExpr("period", f"site AS {side}_site", f"id AS {side}_id")
+        for side, members in zip(_OPPOSITE, (lefts, rights))
+    }
+    links, matches = materialize(links.select(*_LINK)), []
+    while _is_too_large(union_all(links, *queues.values())):
+        if not matches:
+            queues = {side: _with_turns(queue, side) for side, queue in queues.items()}
+        links = _with_queue_heads(links, queues)
+        used = _mutually_best(links)
+        called = {side: _call_up(queue, side, links, used) for side, queue in queues.items()}
+        left, right = (queue.where("is_called").drop("turn") for queue in called.values())
+        matches.append(left.join(right, [*_LINK, "place"]).select(*_MATCH))
+        for side, queue in called.items():
+            queues[side] = queue.where("NOT is_called").select(*queues[side].columns)
+
+    rest = union_all(links, *queues.values()).select(*_LINK, "left_id", "right_id")
+    in_order = rest.repartition("period").sortWithinPartitions(*_MATCH)
+    schema = ", ".join(f"{name} bigint" for name in _MATCH)
+    return union_all(*matches, in_order.mapInArrow(_match_in_order, schema))
+
+
+def _is_too_large(rows: DataFrame) -> bool:
+    return not rows.groupBy("period").count().where(F.col("count") > MAX_ROWS_PER_TASK).isEmpty()
+
+
+def _with_turns(queue: DataFrame, side: str) -> DataFrame:
+    sites = OrderedGroups(["period", f"{side}_site"], [f"{side}_id"], sized_by=queue)
+    return materialize(sites.scan(queue, turn=row_number()))
+
+
+def _with_queue_heads(links: DataFrame, queues: dict[str, DataFrame]) -> DataFrame:
+    """The links between sites that still have members, with each one's first id and size."""
+    live = links.select(*_LINK)
+    for side, queue in queues.items():
+        site = ["period", f"{side}_site"]
+        heads = queue.groupBy(*site).agg(
+            F.min(f"{side}_id").alias(f"{side}_head"), F.count("*").alias(f"{side}_size")
+        )
+        live = salted_join(live, heads, site, f"{_OPPOSITE[side]}_site", sized_by=links)
+    return materialize(live)
+
+
+def _mutually_best(links: DataFrame) -> DataFrame:
+    """The links that come first for both their sites, and how many `pairs` each is sure to make."""
+
+    def best_for(side: str) -> DataFrame:
+        site, other = ["period", f"{side}_site"], _OPPOSITE[side]
+        partner = F.struct(f"{other}_head", f"{other}_site", f"{other}_size")
+        by_cost = links.groupBy(*site, "cost").agg(
+            F.min(partner).alias("partner"), (F.count("*") > 1).alias(f"{side}_is_tied")
+        )
+        cheapest = first_per_key(by_cost, site, ["cost"])
+        return cheapest.select(*site, "cost", "partner.*", f"{side}_is_tied")
+
+    # With another link of the same cost, ids decide anew after every pair.
+    pairs = F.expr("if(left_is_tied OR right_is_tied, 1, least(left_size, right_size))")
+    mutual = best_for("left").join(best_for("right"), _LINK)
+    return materialize(mutual.select(*_LINK, pairs.alias("pairs")))
+
+
+def _call_up(queue: DataFrame, side: str, links: DataFrame, used: DataFrame) -> DataFrame:
+    """Each member with its `place` in the queue, and whether it `is_called` to its site's link.
+
+    Members behind more others than their site has partners in reach can never be matched, and
+    are left out.
+    """
+    site = ["period", f"{side}_site"]
+    reach = links.groupBy(*site).agg(F.sum(f"{_OPPOSITE[side]}_size").alias("partners"))
+    fronts = queue.groupBy(*site).agg(F.min("turn").alias("front"))
+    outlook = fronts.join(reach, site).join(used, site, "left")
+    place = F.col("place")
+    return materialize(
+        salted_join(queue, outlook, site, spread_by="turn")
+        .withColumn("place", F.col("turn") - F.col("front"))
+        .where(place < F.col("partners"))
+        .withColumn("is_called", place < F.zeroifnull("pairs"))
+        .drop("front", "partners", "pairs")
+    )
+
+
+def _match_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for period, period_rows in groupby(rows, key=itemgetter(0)):
+        if matches := [(period, *match) for match in _match_period(period_rows)]:
+            columns = [pa.array(column, pa.int64()) for column in zip(*matches)]
+            yield pa.record_batch(columns, _MATCH)
+
+
+def _match_period(rows: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
+    """Rows without a cost come first and fill the queues; then follow the links, cheapest first."""
+    lefts, rights = defaultdict(deque), defaultdict(deque)
+    for cost, same_cost in groupby(rows, key=itemgetter(1)):
+        partners = defaultdict(list)
+        for _, _, left_site, right_site, left_id, right_id in same_cost:
+            if left_id is not None:
+                lefts[left_site].append(left_id)
+            elif right_id is not None:
+                rights[right_site].append(right_id)
+            elif lefts[left_site] and rights[right_site]:
+                partners[left_site].append(rights[right_site])
+
+        next_up = sorted((lefts[site][0], site) for site in partners)
+        while next_up:
+            _, site = heapq.heappop(next_up)
+            if offer := min(filter(None, partners[site]), key=itemgetter(0), default=None):
+                yield cost, lefts[site].popleft(), offer.popleft()
+                if lefts[site]:
+                    heapq.heappush(next_up, (lefts[site][0], site))

@@ -4,6 +4,8 @@ A plain window sends a whole group to one task, and a global ranking sends every
 the rows are range-partitioned by key and order into *slices* of even size, so a hot key spreads
 over many of them. Windows run inside each slice. What a key carries from one slice into the next
 is worked out from one summary row per key and slice, and added afterwards.
+
+Where a count shows that no key is hot, the plain window is used after all, as it is cheaper.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyflow.operators.skew import HotKeys
 from tallyflow.storage.workspace import materialize
 
 SLICE = "_slice"
@@ -79,12 +82,13 @@ def group_sum(value: Column) -> Measure:
     )
 
 
-def running_min(value: Column) -> Measure:
-    """The least non-null value up to and including the current row."""
+def group_min(value: Column) -> Measure:
+    """The least non-null value of the whole group."""
+    end = Window.unboundedFollowing
     return Measure(
-        inside=lambda rows: F.min(value).over(_up_to(rows, Window.currentRow)),
+        inside=lambda rows: F.min(value).over(_up_to(rows, end)),
         summary=lambda _: F.min(value),
-        across=lambda summary, slices: F.min(summary).over(_up_to(slices, -1)),
+        across=lambda summary, slices: F.min(summary).over(_up_to(slices, end)),
         combine=F.least,
     )
 
@@ -109,51 +113,68 @@ def next_value(value: Column) -> Measure:
     )
 
 
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
-) -> DataFrame:
-    """Add one column per measure, evaluated over each key's rows in ascending `order`.
+class OrderedGroups:
+    """Groups by `keys`, each in ascending `order`. Without keys, all rows form one group.
 
-    `order` must be unique within a key; negate a number to go from high to low. Without keys,
-    all rows form one group.
+    `order` must be unique within a key; negate a number to go from high to low. `sized_by` is a
+    cheap frame in which each key is at least as frequent as in the rows to be scanned. Without
+    it, the groups are taken to be large.
     """
-    slices = cut_into_slices(rows, [*keys, *order])
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    scanned = slices.one_per_task(slices.rows).withColumns(
-        {name: measure.inside(in_slice) for name, measure in measures.items()}
-    )
-    if slices.count > 1:
-        # Only a slice's first and last key can continue elsewhere: at most two rows per slice.
-        carried = F.broadcast(_carried_over(slices.rows, keys, order, measures))
-        scanned = scanned.withColumn("_group", _group(keys)).join(carried, "_group", "left")
-        scanned = scanned.withColumns(
-            {
+
+    def __init__(
+        self, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None = None
+    ):
+        self._keys = list(keys)
+        self._order = list(order)
+        self._fit_in_tasks = sized_by is not None and not HotKeys(sized_by, keys)
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows, in the same shuffle as a following scan where that is safe."""
+        return (rows.repartition(*self._keys) if self._fit_in_tasks else rows).distinct()
+
+    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Add one column per measure."""
+        if self._fit_in_tasks:
+            return rows.withColumns(self._inside(self._keys, measures))
+
+        slices = cut_into_slices(rows, [*self._keys, *self._order])
+        inside = self._inside([SLICE, *self._keys], measures)
+        scanned = slices.one_per_task(slices.rows).withColumns(inside)
+        if slices.count > 1:
+            # Only a slice's first and last key can continue elsewhere: at most two rows per slice.
+            carried = F.broadcast(self._carried_over(slices.rows, measures))
+            combined = {
                 name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
                 for name, measure in measures.items()
             }
+            grouped = scanned.withColumn("_group", _group(self._keys))
+            scanned = grouped.join(carried, "_group", "left").withColumns(combined)
+        return scanned.select(*rows.columns, *measures)
+
+    def _inside(self, partition: list[str], measures: dict[str, Measure]) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*self._order)
+        return {name: measure.inside(window) for name, measure in measures.items()}
+
+    def _carried_over(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        position = F.struct(*self._order)
+        summaries = sliced.groupBy(SLICE, *self._keys).agg(
+            *[measure.summary(position).alias(name) for name, measure in measures.items()]
         )
-    return scanned.select(*rows.columns, *measures)
+        key_slices = Window.partitionBy(*self._keys).orderBy(SLICE)
+        carried = summaries.select(
+            _group(self._keys).alias("_group"),
+            F.count("*").over(_up_to(key_slices, Window.unboundedFollowing)).alias("_slices"),
+            *[
+                measure.across(F.col(name), key_slices).alias(f"_carried_{name}")
+                for name, measure in measures.items()
+            ],
+        )
+        return carried.where(F.col("_slices") > 1).drop("_slices")
 
 
-def _carried_over(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    measures: dict[str, Measure],
-) -> DataFrame:
-    summaries = sliced.groupBy(SLICE, *keys).agg(
-        *[measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()]
-    )
-    key_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    carried = summaries.select(
-        _group(keys).alias("_group"),
-        F.count("*").over(_up_to(key_slices, Window.unboundedFollowing)).alias("_slices"),
-        *[
-            measure.across(F.col(name), key_slices).alias(f"_carried_{name}")
-            for name, measure in measures.items()
-        ],
-    )
-    return carried.where(F.col("_slices") > 1).drop("_slices")
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place among all rows, from 1."""
+    return OrderedGroups([], order).scan(rows, **{name: row_number()})
 
 
 def _group(keys: Sequence[str]) -> Column:

@@ -78,7 +78,8 @@ def nearest(
 
     def search(searching: DataFrame, radius_m: int) -> DataFrame:
         pairs = pairs_within(searching, points, radius_m, condition).select(*ids, "distance_m")
-        return pairs.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= k)
+        ranked = pairs.withColumn("rank", F.row_number().over(closest_first))
+        return ranked.where(F.col("rank") <= k)
 
     settled = []
     for radius_m in radii[:-1]:

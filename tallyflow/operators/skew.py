@@ -1,16 +1,51 @@
-"""A lookup join that spreads hot keys over many tasks."""
+"""Finding hot keys, and a join that spreads them over many tasks."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.functions.constants import look_up
 from tallyflow.session import shuffle_partitions
 
-ROWS_PER_SALT = 10_000
-# A key is hot only if it holds more than 1 / MAX_HOT_KEYS of all rows, so there cannot be more
-# hot keys than this, whatever the size of the input.
-MAX_HOT_KEYS = 10_000
+# One task handles so many rows in an instant, whatever their share of the whole.
+MIN_HOT_ROWS = 25_000
+
+_BUCKETS_PER_PARTITION = 64
+_MAX_BUCKETS = 2**16
+_SALTS_PER_FAIR_SHARE = 4
+
+
+class HotKeys:
+    """The keys of `rows` that would overload a task. It is false if there are none.
+
+    Rows are counted by hash bucket instead of by key. That bounds each key's size from above, takes
+    one pass with next to no shuffle, and gives a result of fixed size.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        partitions = shuffle_partitions(rows.sparkSession)
+        buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
+        # The casts make equal keys hash alike in frames whose column types differ.
+        typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+        self._bucket = F.pmod(F.hash(*typed), F.lit(buckets))
+
+        sizes = dict(rows.groupBy(self._bucket).count().collect())
+        fair_share = max(MIN_HOT_ROWS, sum(sizes.values()) / min(2 * partitions, buckets // 16))
+        self._salts = {
+            bucket: math.ceil(_SALTS_PER_FAIR_SHARE * size / fair_share)
+            for bucket, size in sizes.items()
+            if size > fair_share
+        }
+
+    def __bool__(self) -> bool:
+        return bool(self._salts)
+
+    def salts(self) -> Column:
+        """Into how many parts a row's key should be split."""
+        is_hot = self._bucket.isin(list(self._salts))
+        return F.when(is_hot, look_up(self._salts, self._bucket)).otherwise(1)
 
 
 def salted_join(
@@ -19,29 +54,21 @@ def salted_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for inner, left, semi and anti joins with skewed `rows`.
 
     Adaptive execution cannot split a skewed partition when the other side was just aggregated on
     the join key, which is how most lookups here are made. So the rows of each hot key are dealt
-    out by a hash of `spread_by`, usually their id, and only those keys are repeated in `lookup`.
+    out by a hash of `spread_by`, usually their id, and those keys are repeated in `lookup`.
+
+    The keys are counted right away. If `rows` is costly, pass in `sized_by` a cheaper frame in
+    which each key is at least as frequent.
     """
-    key = F.struct(*keys).alias("_key")
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    all_rows = sizes.agg(F.sum("_rows")).scalar()
-    size = F.col("_rows")
-    salts = F.least(F.ceil(size / rows_per_salt), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    hot = sizes.where((size > rows_per_salt) & (size > all_rows / MAX_HOT_KEYS))
-    hot = F.broadcast(hot.select("_key", salts.alias("_salts")))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key).join(hot, "_key", "left").fillna({"_salts": 1})
-
-    dealt = with_salts(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(spread_by), F.col("_salts")).alias("_salt")
-    )
-    repeated = with_salts(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-    )
+    hot = HotKeys(rows if sized_by is None else sized_by, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    salts = hot.salts()
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

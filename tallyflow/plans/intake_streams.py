@@ -3,11 +3,10 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyflow.operators.merge import unseen
 from tallyflow.sales.feed_rules import fresh_records
-from tallyflow.sales.inbox_rules import file_records, first_versions
+from tallyflow.sales.inbox_rules import by_format, file_records, first_versions
 from tallyflow.sales.records import REJECT_SCHEMA, rejects_in, sales_in
 from tallyflow.session import run_together
 from tallyflow.sources.event_log import EventLog
@@ -49,7 +48,7 @@ class InboxStream(_IntakeStream):
     def take_new(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
         files = unseen(first_versions(batch), seen, ["file_name"])
         names = unseen(first_versions(batch.select("file_name", "file_id")), seen, ["file_name"])
-        return materialize(file_records(files)), names
+        return materialize(file_records(by_format(files))), names
 
 
 class FeedStream(_IntakeStream):

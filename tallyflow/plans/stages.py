@@ -11,7 +11,7 @@ from tallyflow.operators.frames import union_all
 from tallyflow.sales.csv_lines import csv_records
 from tallyflow.sales.events import SALE_COLUMNS, logged_sales
 from tallyflow.sales.feed_rules import fresh_records
-from tallyflow.sales.inbox_rules import first_versions, is_csv, is_json
+from tallyflow.sales.inbox_rules import by_format, first_versions
 from tallyflow.sales.json_arrays import json_file_records
 from tallyflow.sales.records import sales_in
 from tallyflow.sales.table_rules import table_sales
@@ -38,11 +38,11 @@ def measure_stages(
     The figures are counted from the committed files, not by accumulators, so tasks that ran
     twice are counted once.
     """
-    spark = table.sparkSession
+    spark, files = table.sparkSession, by_format(first_versions(file_versions))
     inputs = {
         "table": table.where(~F.col("published")),
-        "csv": first_versions(file_versions).where(is_csv()),
-        "json": first_versions(file_versions).where(is_json()),
+        "csv": files.csv,
+        "json": files.json,
         "feed": responses,
         "decode": log,
     }

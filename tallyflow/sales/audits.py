@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.amounts import exact_sum, to_cents
 from tallyflow.functions.times import SECOND, elapsed, utc_day
-from tallyflow.operators.ordered import group_sum, running_sum, scan
+from tallyflow.operators.ordered import OrderedGroups, group_sum, running_sum
 from tallyflow.sales.events import logged_sales
 from tallyflow.sales.rankings import PAIR
 from tallyflow.sales.records import CHANNELS
@@ -88,7 +88,9 @@ def arrival_lag(sales: DataFrame) -> DataFrame:
         elapsed("event_time", "appended_at", SECOND).alias("lag"),
     ).agg(F.count("*").alias("sales"))
     timed = F.when(F.col("lag").isNotNull(), F.col("sales")).otherwise(0)
-    cumulative = scan(histogram, group, ["lag"], so_far=running_sum(timed), timed=group_sum(timed))
+    cumulative = OrderedGroups(group, ["lag"]).scan(
+        histogram, so_far=running_sum(timed), timed=group_sum(timed)
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("timed") * percent, F.col("lag")))

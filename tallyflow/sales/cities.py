@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.amounts import to_cents
 from tallyflow.functions.sketches import estimate_distinct
 from tallyflow.functions.text import fold_spelling
+from tallyflow.storage.workspace import materialize
 
 _QUANTILE_ACCURACY = 1_000
 
@@ -16,7 +17,7 @@ def spelling_variants(sales: DataFrame) -> DataFrame:
     The rankings group by exact text and so split such a city. `usual_city` proposes the most
     frequent spelling, and `merged_total` shows what the city would have under it.
     """
-    spellings = (
+    spellings = materialize(
         sales.groupBy("city")
         .agg(F.count("*").alias("sales"), F.sum("amount").alias("amount"))
         .withColumn("folded", fold_spelling(F.col("city")))

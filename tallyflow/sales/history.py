@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.amounts import EXACT_TOTAL, ROUNDED_TOTAL, to_cents
 from tallyflow.operators.frames import union_all
-from tallyflow.operators.ordered import SLICE, cut_into_slices, running_sum, scan
+from tallyflow.operators.ordered import SLICE, OrderedGroups, cut_into_slices, running_sum
 from tallyflow.sales.rankings import CITY_PAIR, PAIR
 from tallyflow.storage.workspace import materialize
 
@@ -25,12 +25,11 @@ _CENT = Decimal("0.01")
 def running_totals(sales: DataFrame) -> DataFrame:
     """Each sale with its pair's total in its city, and overall, up to and including itself."""
     so_far = running_sum(F.col("amount"))
-    rows = materialize(sales.select(*_COLUMNS))
-    rows = scan(rows, CITY_PAIR, ["log_offset"], city_total=so_far)
-    rows = scan(rows, PAIR, ["log_offset"], salesman_total=so_far)
-    return rows.drop("amount").withColumns(
-        {name: to_cents(F.col(name)) for name in ("city_total", "salesman_total")}
-    )
+    stored = materialize(sales.select(*_COLUMNS))
+    overall, in_city = (OrderedGroups(keys, ["log_offset"], stored) for keys in (PAIR, CITY_PAIR))
+    rows = in_city.scan(overall.scan(stored, salesman_total=so_far), city_total=so_far)
+    totals = [to_cents(F.col(name)).alias(name) for name in ("city_total", "salesman_total")]
+    return rows.select("log_offset", *CITY_PAIR, *totals)
 
 
 def leader_changes(sales: DataFrame) -> DataFrame:

@@ -1,14 +1,22 @@
 """Which inbox files are read, and how: each top-level name once, by its exact suffix."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.groups import first_per_key
-from tallyflow.operators.skew import salted_join
+from tallyflow.operators.groups import first_per_key, with_is_first
 from tallyflow.sales.csv_lines import csv_records
 from tallyflow.sales.json_arrays import json_file_records
 
 
+class SalesFiles(NamedTuple):
+    """Files by format, each with `file_name`, `modified_at` and `content`."""
+
+    csv: DataFrame
+    json: DataFrame
+
+
 def is_nested() -> Column:
     return F.col("file_name").contains("/")
 
@@ -30,9 +38,13 @@ def first_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions.where(is_sales_file()), ["file_name"], ["file_id"])
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """The sales and rejects of CSV and JSON files. Every file gives at least one record."""
-    return csv_records(files.where(is_csv())).unionByName(json_file_records(files.where(is_json())))
+def by_format(files: DataFrame) -> SalesFiles:
+    return SalesFiles(files.where(is_csv()), files.where(is_json()))
+
+
+def file_records(files: SalesFiles) -> DataFrame:
+    """The sales and rejects of the files. Every file gives at least one record."""
+    return csv_records(files.csv).unionByName(json_file_records(files.json))
 
 
 def dispositions(versions: DataFrame) -> DataFrame:
@@ -40,14 +52,13 @@ def dispositions(versions: DataFrame) -> DataFrame:
     sized = versions.select(
         "file_id", "file_name", F.octet_length("content").cast("bigint").alias("size_bytes")
     )
-    first_ids = versions.groupBy("file_name").agg(F.min("file_id").alias("first_id"))
     disposition = (
         F.when(is_nested(), "nested")
-        .when(F.col("file_id") > F.col("first_id"), "seen")
+        .when(~F.col("is_first"), "seen")
         .when(is_csv(), "csv")
         .when(is_json(), "json")
         .otherwise("ignored")
     )
-    return salted_join(sized, first_ids, ["file_name"], spread_by="file_id").select(
+    return with_is_first(sized, ["file_name"], ["file_id"], "is_first").select(
         "file_id", "file_name", disposition.alias("disposition"), "size_bytes"
     )

@@ -56,8 +56,10 @@ class Leaderboards:
         that the batch does not mention.
         """
         add_to_totals(self.city_totals, sales, batch_id)
-        touched = matching(self.city_totals.read(before=batch_id + 1), sales, ["city"])
-        self.city_leaders.upsert(rankings.city_leaders(touched), batch_id)
+        # Catalyst moves this filter ahead of the ranking when the batch is small enough to
+        # broadcast. Otherwise ranking first is better, as it never gathers a city in one task.
+        leaders = rankings.city_leaders(self.city_totals.read(before=batch_id + 1))
+        self.city_leaders.upsert(matching(leaders, sales, ["city"]), batch_id)
 
     def add_to_country(self, sales: DataFrame, batch_id: int) -> None:
         """Update the salesman totals and replace the country's leader."""
@@ -75,10 +77,10 @@ class Leaderboards:
 
 def add_to_totals(table: KeyedTable, sales: DataFrame, batch_id: int) -> None:
     """Upsert the new absolute total of each key that occurs in `sales`, and of no other."""
-    stored = matching(table.read(before=batch_id), sales, table.keys)
-    amounts = union_all(
-        sales.select(*table.keys, "amount"),
-        stored.select(*table.keys, F.col("exact_total").alias("amount")),
-    )
-    summed = amounts.groupBy(*table.keys).agg(exact_sum("amount").alias("exact_total"))
-    table.upsert(summed.withColumn("total_amount", to_cents(F.col("exact_total"))), batch_id)
+    added = sales.groupBy(*table.keys).agg(exact_sum("amount").alias("added"))
+    stored = table.read(before=batch_id).select(*table.keys, "exact_total")
+    total = (F.col("added") + F.zeroifnull("exact_total")).cast(EXACT_TOTAL)
+    # Narrowing the stored side first spares a small batch from shuffling the whole table.
+    merged = added.join(stored.join(added, table.keys, "left_semi"), table.keys, "left")
+    totals = merged.withColumns({"exact_total": total, "total_amount": to_cents(total)})
+    table.upsert(totals, batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
 from tallyflow.operators.groups import first_per_key
-from tallyflow.operators.ordered import row_number, scan
+from tallyflow.operators.ordered import numbered
 from tallyflow.sales import (
     audits,
     cities,
@@ -34,7 +34,7 @@ from tallyflow.sales.records import SALE_VALUES, rejects_in, sales_in
 from tallyflow.session import run_together
 from tallyflow.sources.event_log import FileEventLog
 from tallyflow.sources.feed import RecordedFeed
-from tallyflow.sources.inbox import RestoredInbox
+from tallyflow.sources.inbox import RecordedInbox, RestoredInbox
 from tallyflow.sources.outbox import ParquetOutbox
 from tallyflow.sources.recorded import load, load_or_empty, load_to_parse
 from tallyflow.storage.tables import store
@@ -125,7 +125,9 @@ def upsert_salesman_totals(
     )
 
 
-def refresh_city_leaders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_city_leaders(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Re-rank only the cities that the pending sales touch, and show old and new leaders."""
     published, pending = _published_and_pending(spark, data_dir)
     boards = Leaderboards(spark, work_folder(spark, output))
@@ -147,15 +149,17 @@ def serve_city_leaders(spark: SparkSession, data_dir: str, output: str | None =
     totals = rankings.totals(_logged_sales(spark, data_dir), CITY_PAIR)
     boards.city_leaders.replace(rankings.city_leaders(totals))
     records = serving.city_records(boards.city_leaders.read())
-    _, numbered = run_together(
+    _, in_order = run_together(
         spark,
         lambda: serving.export_city_ranking(boards, f"{folder}/exports"),
-        lambda: scan(records, [], ["city"], row_no=row_number()),
+        lambda: numbered(records, ["city"], "row_no"),
     )
-    return numbered.select("city", "row_no", *PAIR, "total_amount", "record_json")
+    return in_order.select("city", "row_no", *PAIR, "total_amount", "record_json")
 
 
-def serve_country_leader(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def serve_country_leader(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the event log's best salesman and source as one JSON record."""
     folder = work_folder(spark, output)
     boards = Leaderboards(spark, f"{folder}/tables")
@@ -180,7 +184,7 @@ def csv_sales(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Read the CSV files of an inbox folder into sales, and quarantine the dropped lines."""
     versions = load(spark, data_dir, "inbox_files").where(inbox_rules.is_csv())
     files = RestoredInbox(versions, f"{work_folder(spark)}/inbox").new_files()
-    sales = _quarantine_rejects(csv_lines.csv_records(files), work_folder(spark, output))
+    sales = _quarantine_rejects(csv_lines.csv_records(files.csv), work_folder(spark, output))
     return _by_file(sales, "line_no", "given_id", *SALE_COLUMNS)
 
 
@@ -188,7 +192,7 @@ def json_sales(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Read the JSON files of an inbox folder into sales, and quarantine what is unusable."""
     versions = load(spark, data_dir, "inbox_files").where(inbox_rules.is_json())
     files = RestoredInbox(versions, f"{work_folder(spark)}/inbox").new_files()
-    sales = _quarantine_rejects(json_file_records(files), work_folder(spark, output))
+    sales = _quarantine_rejects(json_file_records(files.json), work_folder(spark, output))
     return _by_file(sales, "element_no", "given_id", *SALE_COLUMNS)
 
 
@@ -230,10 +234,9 @@ def feed_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sale ids that arrive more than once through the table, the files and the feed."""
-    files = inbox_rules.first_versions(load(spark, data_dir, "inbox_files"))
     records = union_all(
         table_rules.table_records(_table_sales(spark, data_dir)),
-        inbox_rules.file_records(files),
+        inbox_rules.file_records(_recorded_files(spark, data_dir)),
         feed_rules.fresh_records(load_to_parse(spark, data_dir, "feed_polls")),
     )
     return audits.repeated_ids(sales_in(records))
@@ -277,7 +280,7 @@ def event_log_publish(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def load_source_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Insert the log's sales into the sales table where their id is new and they fit its columns."""
+    """Insert the log's sales into the sales table if their id is new and they fit its columns."""
     folder = work_folder(spark, output)
     table = load(spark, data_dir, "sales_source")
     judged = _decoded_sales(spark, data_dir).withColumn(
@@ -374,9 +377,12 @@ def _decoded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.where(is_accepted()).select("log_offset", *SALE_COLUMNS)
 
 
+def _recorded_files(spark: SparkSession, data_dir: str) -> inbox_rules.SalesFiles:
+    return RecordedInbox(load(spark, data_dir, "inbox_files")).new_files()
+
+
 def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = inbox_rules.first_versions(load(spark, data_dir, "inbox_files"))
-    return csv_lines.csv_records(files.where(inbox_rules.is_csv()))
+    return csv_lines.csv_records(_recorded_files(spark, data_dir).csv)
 
 
 def _quarantine_rejects(records: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.amounts import to_cents
 from tallyflow.operators.groups import first_per_key
-from tallyflow.operators.ordered import row_number, scan
+from tallyflow.operators.ordered import numbered
 
 PAIR = ("salesman", "source")
 CITY_PAIR = ("city", *PAIR)
@@ -48,7 +48,7 @@ def rank_across_sources(sales: DataFrame) -> DataFrame:
             to_cents(F.max(amount)).alias("best_source_total"),
         )
     )
-    ranked = scan(salesmen, [], [-F.col("total_amount"), "salesman"], place=row_number())
+    ranked = numbered(salesmen, [-F.col("total_amount"), "salesman"], "place")
     return ranked.select("salesman", "place", *salesmen.columns[1:])
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.amounts import to_cents
 from tallyflow.functions.text import is_blank
-from tallyflow.operators.ordered import row_number, scan
-from tallyflow.operators.skew import salted_join
+from tallyflow.operators.groups import with_is_first
+from tallyflow.operators.ordered import numbered
 from tallyflow.sales.events import SALE_COLUMNS
 from tallyflow.sales.records import TABLE_SOURCE
 
@@ -48,10 +48,10 @@ def table_records(sales: DataFrame) -> DataFrame:
 def backlog_batches(table: DataFrame, batch_size: int = OUTBOX_BATCH_SIZE) -> DataFrame:
     """Control totals for the oldest-first batches in which the pending sales will be sent."""
     pending = pending_sales(table).select(*OUTBOX_ORDER, "amount")
-    numbered = scan(pending, [], OUTBOX_ORDER, send_no=row_number())
     position = F.struct(*OUTBOX_ORDER)
     return (
-        numbered.groupBy(F.expr(f"(send_no - 1) DIV {batch_size:d} + 1").alias("batch_no"))
+        numbered(pending, OUTBOX_ORDER, "send_no")
+        .groupBy(F.expr(f"(send_no - 1) DIV {batch_size:d} + 1").alias("batch_no"))
         .agg(
             F.count("*").cast("int").alias("sales"),
             to_cents(F.sum("amount")).alias("total_amount"),
@@ -89,16 +89,10 @@ def broken_column_rules() -> Column:
 
 def with_broken_rules(sales: DataFrame, order: str) -> DataFrame:
     """Add `broken_rules`: the column rules, and `repeated_id` for all but an id's first sale."""
-    repeats = (
-        sales.where(F.col("sale_id").isNotNull())
-        .groupBy("sale_id")
-        .agg(F.min(order).alias("first_use"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-    )
-    key_rule = F.when(F.col(order) > F.col("first_use"), F.array(F.lit("repeated_id")))
-    broken = F.concat(broken_column_rules(), key_rule.otherwise(F.array()))
-    return salted_join(sales, repeats, ["sale_id"], spread_by=order, how="left").select(
-        *sales.columns, broken.alias("broken_rules")
+    is_repeat = F.col("sale_id").isNotNull() & ~F.col("is_first")
+    key_rule = F.when(is_repeat, F.array(F.lit("repeated_id"))).otherwise(F.array())
+    return with_is_first(sales, ["sale_id"], [order], "is_first").select(
+        *sales.columns, F.concat(broken_column_rules(), key_rule).alias("broken_rules")
     )
 
 

@@ -4,6 +4,7 @@ Spark's file sources pass over empty files and names that start with `_` or `.`,
 both. So the folder is listed and read with Arrow's file systems, inside tasks.
 """
 
+import math
 import os
 from collections.abc import Iterator
 from typing import Protocol
@@ -16,18 +17,22 @@ from pyspark.sql import functions as F
 
 from tallyflow.lineage.recorder import Dataset
 from tallyflow.operators.merge import unseen
-from tallyflow.sales.inbox_rules import first_versions, is_sales_file
-from tallyflow.session import shuffle_partitions
+from tallyflow.sales.inbox_rules import SalesFiles, by_format, first_versions, is_sales_file
+from tallyflow.storage.workspace import materialize
 
 _FILE_SCHEMA = "file_name string, modified_at timestamp"
+# Opening a file is reckoned to cost as much as reading so many bytes.
+_BYTES_PER_OPEN = 1 << 10
+_MIN_BYTES_PER_TASK = 1 << 20
+_MAX_BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 32 << 20
 
 
 class Inbox(Protocol):
     dataset: Dataset
 
-    def new_files(self, seen: DataFrame | None = None) -> DataFrame:
-        """`file_name`, `modified_at` and `content` of the sales files not named in `seen`."""
+    def new_files(self, seen: DataFrame | None = None) -> SalesFiles:
+        """The sales files whose `file_name` is not in `seen`."""
 
 
 class RecordedInbox:
@@ -37,8 +42,8 @@ class RecordedInbox:
         self.dataset = Dataset("recorded", name)
         self._versions = versions
 
-    def new_files(self, seen: DataFrame | None = None) -> DataFrame:
-        return _not_in(first_versions(self._versions), seen)
+    def new_files(self, seen: DataFrame | None = None) -> SalesFiles:
+        return by_format(_not_in(first_versions(self._versions), seen))
 
 
 class FolderInbox:
@@ -53,22 +58,28 @@ class FolderInbox:
         self._spark = spark
         self._folder = folder if urlparse(folder).scheme else os.path.abspath(folder)
 
-    def new_files(self, seen: DataFrame | None = None) -> DataFrame:
-        folder = self._folder
-        return (
-            _not_in(self._listing().where(is_sales_file()), seen)
-            .select("file_name", "modified_at", "stored_as")
-            .repartition(shuffle_partitions(self._spark), "stored_as")
-            .mapInArrow(lambda files: _read_files(folder, files), f"{_FILE_SCHEMA}, content binary")
-            .withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
-        )
+    def new_files(self, seen: DataFrame | None = None) -> SalesFiles:
+        listing = materialize(_not_in(self._listing().where(is_sales_file()), seen))
+        size = listing.agg(F.sum(F.col("size") + _BYTES_PER_OPEN)).first()[0] or 1
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = math.ceil(max(min(size / _MIN_BYTES_PER_TASK, cores), size / _MAX_BYTES_PER_TASK))
+        return SalesFiles(*[self._with_content(files, tasks) for files in by_format(listing)])
 
     def _listing(self) -> DataFrame:
         folder = self._folder
         once = self._spark.range(1, numPartitions=1)
-        listed = once.mapInArrow(lambda _: _list_files(folder), _FILE_SCHEMA)
+        listed = once.mapInArrow(lambda _: _list_files(folder), f"{_FILE_SCHEMA}, size bigint")
         return listed.withColumn("stored_as", F.col("file_name"))
 
+    def _with_content(self, listing: DataFrame, tasks: int) -> DataFrame:
+        folder = self._folder
+        return (
+            listing.select("file_name", "modified_at", "stored_as")
+            .repartition(tasks, "stored_as")
+            .mapInArrow(lambda files: _read_files(folder, files), f"{_FILE_SCHEMA}, content binary")
+            .withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+        )
+
 
 class RestoredInbox(FolderInbox):
     """A recorded inbox, unpacked into a new folder so that it can be ingested like a live one.
@@ -88,7 +99,7 @@ class RestoredInbox(FolderInbox):
         self._catalog = first_versions(versions.drop("content")).select("*", stored_as)
 
     def _listing(self) -> DataFrame:
-        return super()._listing().select("stored_as").join(self._catalog, "stored_as")
+        return super()._listing().select("stored_as", "size").join(self._catalog, "stored_as")
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +128,8 @@ def _list_files(folder: str) -> Iterator[pa.RecordBatch]:
     files = [entry for entry in system.get_file_info(fs.FileSelector(root)) if entry.is_file]
     names = pa.array([file.base_name for file in files], pa.string())
     times = pa.array([file.mtime_ns // 1_000 for file in files], pa.timestamp("us", "UTC"))
-    yield pa.record_batch({"file_name": names, "modified_at": times})
+    sizes = pa.array([file.size for file in files], pa.int64())
+    yield pa.record_batch({"file_name": names, "modified_at": times, "size": sizes})
 
 
 def _read_files(folder: str, listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

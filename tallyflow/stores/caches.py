@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import SECOND, shift
-from tallyflow.operators.frames import latest
-from tallyflow.operators.ordered import last_before, scan
+from tallyflow.operators.frames import union_all
+from tallyflow.operators.ordered import Measure, OrderedGroups, last_before
 from tallyflow.operators.skew import salted_join
 
 # How long an entry lives, and how a product's id becomes its cache key.
@@ -19,7 +19,9 @@ def statistics(ops: DataFrame) -> DataFrame:
     taken_out = F.when(_is("delete", "clear") & (removed > 0), removed).otherwise(0)
     ratio = F.zeroifnull(F.try_divide(hits.cast("decimal(19,0)"), hits + misses))
     return (
-        _once_each(ops, ("hit", "miss", "write", "delete", "clear"), "removed")
+        ops.where(_is("hit", "miss", "write", "delete", "clear"))
+        .select("seq", "store", "op", "removed")
+        .distinct()
         .groupBy("store")
         .agg(
             F.count_if(_is("hit")).alias("hits"),
@@ -34,10 +36,10 @@ def statistics(ops: DataFrame) -> DataFrame:
 def live_entries(ops: DataFrame, ttl: int = ENTRY_TTL) -> DataFrame:
     """The entries that are neither expired, deleted nor cleared at the log's latest time."""
     seq, expiry = F.col("seq"), shift("logged_at", ttl)
-    now = latest(ops, "logged_at")
+    now = F.timestamp_micros(F.lit(ops.agg(F.unix_micros(F.max("logged_at"))).first()[0] or 0))
     # Nothing before the earliest unexpired write can matter, which leaves only the log's tail.
-    horizon = ops.where(_is("write") & (expiry > now)).agg(F.min(seq)).scalar()
-    tail = ops.where(seq >= horizon)
+    horizon = ops.where(_is("write") & (F.col("logged_at") > shift(now, -ttl))).agg(F.min(seq))
+    tail = ops.where(seq >= F.lit(horizon.first()[0]))
 
     entries = (
         tail.where(_is("write", "delete") & F.col("item_key").isNotNull())
@@ -50,7 +52,7 @@ def live_entries(ops: DataFrame, ttl: int = ENTRY_TTL) -> DataFrame:
     )
     clears = tail.where(_is("clear")).groupBy("store").agg(F.max(seq).alias("clear_seq"))
     return (
-        salted_join(entries, clears, ["store"], "write_seq", how="left")
+        salted_join(entries, clears, ["store"], "write_seq", how="left", sized_by=tail)
         .where(F.col("clear_seq").isNull() | (F.col("clear_seq") < F.col("write_seq")))
         .drop("clear_seq")
     )
@@ -66,20 +68,21 @@ def stale_hits(ops: DataFrame, ttl: int = ENTRY_TTL) -> DataFrame:
     cache_key = F.when(_is("put"), F.concat(F.lit(PRODUCT_KEY_PREFIX), key)).otherwise(key)
     keyed = ops.where(key.isNotNull() | _is("clear")).withColumn("item_key", cache_key)
 
-    def markers(*kinds: str) -> DataFrame:
-        return _once_each(keyed, kinds, "item_key", "logged_at")
+    def only(*kinds: str) -> DataFrame:
+        return keyed.where(_is(*kinds)).select(seq, "logged_at", "store", "op", key)
 
-    def last_seq(kind: str):
+    def last_seq(kind: str) -> Measure:
         return last_before(F.when(_is(kind), seq))
 
     def look_back(hits: DataFrame, kind: str, timeline: str) -> DataFrame:
-        rows = hits.unionByName(markers(kind), allowMissingColumns=True)
-        return scan(rows, [timeline], [seq], **{f"{kind}_seq": last_seq(kind)}).where(_is("hit"))
-
-    hits = scan(
-        markers("hit", "write", "delete"),
-        ["store", "item_key"],
-        [seq],
+        timelines = OrderedGroups([timeline], [seq], sized_by=only("hit", kind))
+        rows = union_all(hits, only(kind).distinct())
+        return timelines.scan(rows, **{f"{kind}_seq": last_seq(kind)}).where(_is("hit"))
+
+    accesses = only("hit", "write", "delete")
+    entries = OrderedGroups(["store", "item_key"], [seq], sized_by=accesses)
+    hits = entries.scan(
+        entries.without_copies(accesses),
         write_seq=last_seq("write"),
         delete_seq=last_seq("delete"),
         expires_at=last_before(F.when(_is("write"), shift("logged_at", ttl))),
@@ -98,7 +101,3 @@ def stale_hits(ops: DataFrame, ttl: int = ENTRY_TTL) -> DataFrame:
 
 def _is(*kinds: str) -> Column:
     return F.col("op").isin(*kinds)
-
-
-def _once_each(ops: DataFrame, kinds: tuple[str, ...], *columns: str) -> DataFrame:
-    return ops.where(_is(*kinds)).select("seq", "store", "op", *columns).distinct()

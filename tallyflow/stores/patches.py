@@ -46,15 +46,14 @@ def latest_fields(ops: DataFrame) -> DataFrame:
         .where(name != ID_FIELD)
         .select("item_key", name, "seq", "position", "logged_at", value)
     )
-    value = F.col("value")
-    value_json = F.coalesce(strict_json.json_of(value), strict_json.render_scalar(F.col("logged_at")))
+    value, stamp_json = F.col("value"), strict_json.render_scalar(F.col("logged_at"))
     return last_per_key(assignments, ["item_key", "name"], ["seq", "position"]).select(
         F.col("item_key").alias("product_id"),
         F.col("name").alias("field"),
         "seq",
         F.col("logged_at").alias("set_at"),
         F.coalesce(strict_json.kind_of(value), F.lit("string")).alias("kind"),
-        value_json.alias("value_json"),
+        F.coalesce(strict_json.json_of(value), stamp_json).alias("value_json"),
     )
 
 

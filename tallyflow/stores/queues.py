@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import look_up
+from tallyflow.functions.constants import look_up
 from tallyflow.functions.times import MINUTE, floor_time
 from tallyflow.operators.frames import union_all
-from tallyflow.operators.ordered import last_before, row_number, running_min, running_sum, scan
+from tallyflow.operators.ordered import (
+    OrderedGroups,
+    group_min,
+    last_before,
+    row_number,
+    running_sum,
+)
 from tallyflow.storage.workspace import materialize
 
 # The status in which each operation leaves a message.
@@ -18,20 +24,19 @@ _MESSAGE = ("store", "item_key")
 def transitions(ops: DataFrame, *carried: Column) -> DataFrame:
     """The operations within each message's life, with its `status` and `previous_status`."""
     op, seq, created_seq = F.col("op"), F.col("seq"), F.col("created_seq")
-    relevant = ops.where(op.isin(*STATUS_AFTER) & F.col("item_key").isNotNull())
-    rows = relevant.select(*_MESSAGE, seq, op, "logged_at", *carried).distinct()
-    scanned = scan(
-        rows,
-        _MESSAGE,
-        [seq],
-        created_seq=running_min(F.when(op == "create", seq)),
+    rows = _queue_ops(ops).select(*_MESSAGE, seq, op, "logged_at", *carried)
+    histories = OrderedGroups(_MESSAGE, [seq], sized_by=rows)
+    scanned = histories.scan(
+        histories.without_copies(rows),
+        created_seq=group_min(F.when(op == "create", seq)),
         ack_seq=last_before(F.when(op == "ack", seq)),
         handled=last_before(F.when(op != "create", F.struct(seq, op))),
     )
     is_birth = seq == created_seq
-    is_unacknowledged = F.greatest("ack_seq", created_seq) == created_seq
-    previous_op = F.when(F.col("handled.seq") > created_seq, F.col("handled.op")).otherwise("create")
-    return scanned.where(is_birth | ((op != "create") & is_unacknowledged)).select(
+    is_alive = (seq > created_seq) & (F.greatest("ack_seq", created_seq) == created_seq)
+    handled = F.col("handled")
+    previous_op = F.when(handled["seq"] > created_seq, handled["op"]).otherwise("create")
+    return scanned.where(is_birth | ((op != "create") & is_alive)).select(
         *rows.columns,
         look_up(STATUS_AFTER, op).alias("status"),
         F.when(~is_birth, look_up(STATUS_AFTER, previous_op)).alias("previous_status"),
@@ -56,7 +61,8 @@ def messages(ops: DataFrame) -> DataFrame:
         )
     )
     is_waiting = F.col("status") == "queued"
-    placed = scan(lives.where(is_waiting), ["store"], ["created_seq"], queue_place=row_number())
+    queues = OrderedGroups(["store"], ["created_seq"])
+    placed = queues.scan(lives.where(is_waiting), queue_place=row_number())
     return union_all(placed, lives.where(~is_waiting)).drop("created_seq")
 
 
@@ -77,7 +83,8 @@ def depth_by_minute(ops: DataFrame) -> DataFrame:
     )
     sums = {status: running_sum(F.col(f"{status}_change")) for status in levels}
     return (
-        scan(changes, ["store"], ["seq"], **sums)
+        OrderedGroups(["store"], ["seq"], sized_by=_queue_ops(ops))
+        .scan(changes, **sums)
         .groupBy("store", "minute_at")
         .agg(
             F.count_if(F.col("op") == "create").alias("created"),
@@ -85,3 +92,7 @@ def depth_by_minute(ops: DataFrame) -> DataFrame:
             *[F.max_by(status, "seq").alias(status) for status in levels],
         )
     )
+
+
+def _queue_ops(ops: DataFrame) -> DataFrame:
+    return ops.where(F.col("op").isin(*STATUS_AFTER) & F.col("item_key").isNotNull())

@@ -107,7 +107,8 @@ states AS (
     SELECT *, lead(seq) OVER (PARTITION BY store, item_key ORDER BY seq) AS next_seq FROM lives
 )
 SELECT store, minute_at, created, acknowledged,
-    count(*) FILTER (op IN ('create', 'retry')) AS queued, count(*) FILTER (op = 'take') AS processing
+    count(*) FILTER (op IN ('create', 'retry')) AS queued,
+    count(*) FILTER (op = 'take') AS processing
 FROM minutes JOIN states USING (store)
 WHERE seq <= last_seq AND (next_seq IS NULL OR next_seq > last_seq)
 GROUP BY ALL"""

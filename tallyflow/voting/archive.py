@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import empty_frame
+from tallyflow.session import shuffle_partitions
 from tallyflow.storage.folders import Folder
 from tallyflow.storage.tables import BATCH, BatchTable
 from tallyflow.voting.ballots import VOTE_SCHEMA
@@ -30,8 +31,9 @@ class VoteArchive:
         """Store the votes, replacing all earlier votes of the elections that they belong to."""
         bucket = F.pmod(F.xxhash64("voter_id"), F.lit(self._buckets))
         placed = votes.withColumns({"election": F.sha2("election_id", 256), "bucket": bucket})
-        # Unlike a repartition, a rebalance splits the folders of a large election over many tasks.
-        self._table.append(placed.hint("rebalance", "election", "bucket"))
+        # Ranges give a small folder a single file, and spread a large one over many tasks.
+        tasks = shuffle_partitions(self._spark)
+        self._table.append(placed.repartitionByRange(tasks, "election", "bucket", "voter_id"))
 
     def read(self, election_id: str | None = None) -> DataFrame:
         """The votes of all elections, or of one, in which case no other folder is even listed."""

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.groups import first_per_key
+from tallyflow.operators.merge import unseen
+from tallyflow.operators.ordered import OrderedGroups, group_min
 from tallyflow.operators.skew import salted_join
 
 SUBMISSION_ORDER = ("submitted_at", "vote_id")
@@ -25,27 +27,31 @@ VOTE_SCHEMA = """
     submitted_at timestamp, receipt_hash string"""
 
 
-def judge(attempts: DataFrame, elections: DataFrame, voters: DataFrame) -> DataFrame:
+def judge(
+    attempts: DataFrame,
+    elections: DataFrame,
+    voters: DataFrame,
+    used_receipts: DataFrame | None = None,
+) -> DataFrame:
     """Each attempt once, with every one of `FLAGS`, and `valid` if none is raised.
 
     `voters` holds each `voter_id` once. A receipt belongs to the first attempt that shows it, even
-    if that attempt is invalid.
+    if that attempt is invalid, unless its `receipt_hash` is already among `used_receipts`.
     """
     attempts = attempts.select(*VOTE_COLUMNS, "token_expires_at")
-    position = F.struct(*SUBMISSION_ORDER)
-    reused = (
-        attempts.where(F.col("receipt_hash").isNotNull())
-        .groupBy("receipt_hash")
-        .agg(F.min(position).alias("first_use"), F.max(position).alias("last_use"))
-        .where(F.col("first_use") != F.col("last_use"))
-    )
+    claims = attempts.select("receipt_hash", *SUBMISSION_ORDER)
+    owners = first_per_key(claims, ["receipt_hash"], SUBMISSION_ORDER)
+    if used_receipts is not None:
+        owners = unseen(owners, used_receipts.select("receipt_hash").distinct(), ["receipt_hash"])
+    # Joining the owners back by their id keeps a much reused receipt out of any join.
+    owners = owners.select("vote_id", F.lit(True).alias("owns_receipt"))
+    rows = attempts.dropDuplicates(["vote_id"]).join(owners, "vote_id", "left")
     registered = voters.select("voter_id", F.lit(True).alias("is_registered"))
-    rows = salted_join(attempts.distinct(), reused, ["receipt_hash"], "vote_id", how="left")
-    rows = salted_join(rows, registered, ["voter_id"], "vote_id", how="left")
+    rows = salted_join(rows, registered, ["voter_id"], "vote_id", how="left", sized_by=attempts)
     checks = {
         **_own_checks(),
         "unknown_voter": F.col("is_registered").isNull(),
-        "repeated_receipt": _holds(position > F.col("first_use")),
+        "repeated_receipt": F.col("receipt_hash").isNotNull() & F.col("owns_receipt").isNull(),
     }
     flagged = _with_dates(rows, elections).select(
         *attempts.columns, *[checks[flag].alias(flag) for flag in FLAGS]
@@ -53,14 +59,16 @@ def judge(attempts: DataFrame, elections: DataFrame, voters: DataFrame) -> DataF
     return flagged.withColumn("valid", ~reduce(operator.or_, map(F.col, FLAGS)))
 
 
-def with_outcome(valid: DataFrame) -> DataFrame:
-    """Answer each valid attempt with `accepted` or `already_voted`, and name the vote that counts."""
-    firsts = valid.groupBy(*ONE_VOTE_PER).agg(
-        F.min(F.struct(*SUBMISSION_ORDER))["vote_id"].alias("counted_vote_id")
+def answer(attempts: DataFrame, elections: DataFrame, voters: DataFrame) -> DataFrame:
+    """Each valid attempt's `outcome`, `accepted` or `already_voted`, and the vote that counts."""
+    tries = OrderedGroups(ONE_VOTE_PER, SUBMISSION_ORDER, sized_by=attempts).scan(
+        judge(attempts, elections, voters).where("valid").select(*ONE_VOTE_PER, *SUBMISSION_ORDER),
+        counted=group_min(F.struct(*SUBMISSION_ORDER)),
     )
-    is_counted = F.col("vote_id") == F.col("counted_vote_id")
-    return salted_join(valid, firsts, ONE_VOTE_PER, "vote_id").withColumn(
-        "outcome", F.when(is_counted, "accepted").otherwise("already_voted")
+    counted = F.col("counted.vote_id")
+    outcome = F.when(F.col("vote_id") == counted, "accepted").otherwise("already_voted")
+    return tries.select(
+        "vote_id", *ONE_VOTE_PER, outcome.alias("outcome"), counted.alias("counted_vote_id")
     )
 
 

@@ -1,4 +1,4 @@
-"""Users and voters. The first sign-in of an account makes its user, that of a person their voter."""
+"""Users and voters. An account's first sign-in makes its user, a person's first their voter."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +7,10 @@ from tallyflow.functions.text import null_if_empty
 from tallyflow.operators.graph import connected_components
 from tallyflow.operators.groups import first_per_key
 from tallyflow.operators.merge import unseen
+from tallyflow.operators.ordered import OrderedGroups, group_min
 from tallyflow.operators.skew import salted_join
 from tallyflow.storage.tables import BatchTable
+from tallyflow.storage.workspace import materialize
 
 ACCOUNT = ("auth_provider", "auth_provider_id")
 
@@ -57,15 +59,16 @@ class Registry:
 
         persons = unseen(first_signups(signups, *ACCOUNT), self.voters.read(), ["identity_hash"])
         persons = persons.withColumnRenamed("user_id", "created_by_attempt")
-        self.voters.append(salted_join(persons, self._user_ids(), ACCOUNT, "identity_hash"))
+        self.voters.append(self._with_user(persons, "identity_hash", signups))
 
     def resolve(self, signups: DataFrame) -> DataFrame:
-        """The user and voter of each enrolled sign-in, and whether it was the one to create them."""
+        """The user and voter of each enrolled sign-in, and whether it created them."""
         attempt_id = F.col("attempt_id")
         attempts = signups.select(F.col("user_id").alias("attempt_id"), *ACCOUNT, "identity_hash")
         voters = self.voters.read().select("identity_hash", "voter_id", "created_by_attempt")
-        with_user = salted_join(attempts.distinct(), self._user_ids(), ACCOUNT, "attempt_id")
-        return salted_join(with_user, voters, ["identity_hash"], "attempt_id", how="left").select(
+        rows = self._with_user(attempts.distinct(), "attempt_id", signups)
+        rows = salted_join(rows, voters, ["identity_hash"], "attempt_id", "left", sized_by=signups)
+        return rows.select(
             attempt_id,
             "user_id",
             (attempt_id == F.col("user_id")).alias("new_user"),
@@ -73,8 +76,9 @@ class Registry:
             attempt_id.eqNullSafe(F.col("created_by_attempt")).alias("new_voter"),
         )
 
-    def _user_ids(self) -> DataFrame:
-        return self.users.read().select(*ACCOUNT, "user_id")
+    def _with_user(self, rows: DataFrame, row_id: str, signups: DataFrame) -> DataFrame:
+        user_ids = self.users.read().select(*ACCOUNT, "user_id")
+        return salted_join(rows, user_ids, ACCOUNT, row_id, sized_by=signups)
 
 
 def linked_accounts(signups: DataFrame) -> DataFrame:
@@ -85,24 +89,19 @@ def linked_accounts(signups: DataFrame) -> DataFrame:
     """
     rows = signups.withColumn("account", F.to_json(F.array(*ACCOUNT)))
     contacts = F.array("identity_hash", "phone", F.lower(F.trim("email")))
-    uses = (
-        rows.select("account", F.posexplode(contacts).alias("kind", "value"))
-        .where(F.col("value") != "")
-        .distinct()
+    uses = rows.select("account", F.posexplode(contacts).alias("kind", "value"))
+    uses = uses.where(F.col("value") != "")
+    sharing = OrderedGroups(["kind", "value"], ["account"], sized_by=uses)
+    edges = sharing.scan(sharing.without_copies(uses), anchor=group_min(F.col("account")))
+    components = connected_components(edges.select("account", "anchor").toDF("a", "b"))
+
+    held = rows.groupBy("account", *ACCOUNT, null_if_empty("identity_hash").alias("identity")).agg(
+        F.min("user_id").alias("user_id")
     )
-    shared = (
-        uses.groupBy("kind", "value")
-        .agg(F.min("account").alias("anchor"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
-    )
-    edges = salted_join(uses, shared, ["kind", "value"], "account").select("account", "anchor")
-    components = connected_components(edges.toDF("a", "b")).toDF("account", "component")
-
-    members = (
-        rows.groupBy("account", *ACCOUNT, null_if_empty("identity_hash").alias("identity"))
-        .agg(F.min("user_id").alias("user_id"))
-        .join(components, "account", "left")
-        .withColumn("component", F.coalesce("component", "account"))
+    members = materialize(
+        held.join(components.toDF("account", "component"), "account", "left").withColumn(
+            "component", F.coalesce("component", "account")
+        )
     )
     clusters = members.groupBy("component").agg(
         F.min("user_id").alias("cluster_id"),
@@ -110,4 +109,5 @@ def linked_accounts(signups: DataFrame) -> DataFrame:
         F.count_distinct("identity").alias("identities"),
     )
     accounts = members.select("account", *ACCOUNT, "component").distinct()
-    return salted_join(accounts, clusters, ["component"], "account").drop("account", "component")
+    labelled = salted_join(accounts, clusters, ["component"], "account", sized_by=members)
+    return labelled.drop("account", "component")

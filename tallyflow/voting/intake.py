@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
-from tallyflow.operators.merge import matching, unseen
+from tallyflow.operators.groups import first_per_key
+from tallyflow.operators.merge import unseen
 from tallyflow.session import run_together
 from tallyflow.storage.tables import BatchTable, KeyedTable
 from tallyflow.storage.workspace import materialize
 from tallyflow.streaming.jobs import StreamJob
 from tallyflow.voting import ballots
-from tallyflow.voting.ballots import FLAGS, ONE_VOTE_PER, VOTE_COLUMNS, VOTE_SCHEMA
+from tallyflow.voting.ballots import (
+    FLAGS,
+    ONE_VOTE_PER,
+    SUBMISSION_ORDER,
+    VOTE_COLUMNS,
+    VOTE_SCHEMA,
+)
 
 _COUNTERS = ("accepted", "already_voted", "invalid")
 _COUNT_SCHEMA = """
@@ -49,42 +56,39 @@ class VoteIntake(StreamJob):
         )
 
     def _decide(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's new attempts with the `reason` for which they are refused, if any."""
+        """The batch's new attempts with the `reason` for which they are refused, if any.
+
+        Only the batch's first claim to a receipt, and its first valid ballot of a voter, are held
+        against earlier batches. Those keys are unique, so no join with the history is skewed.
+        """
         votes = self.votes.read(before=batch_id)
         earlier = union_all(votes, self.quarantine.read(before=batch_id))
-        used = matching(earlier.select("receipt_hash"), batch, ["receipt_hash"]).distinct()
+        judged = ballots.judge(batch, self._elections, self._voters, used_receipts=earlier)
+        judged = materialize(unseen(judged, earlier, ["vote_id"]))
 
-        judged = (
-            unseen(ballots.judge(batch, self._elections, self._voters), earlier, ["vote_id"])
-            .join(used.withColumn("was_used", F.lit(True)), "receipt_hash", "left")
-            .join(votes.select(*ONE_VOTE_PER, F.lit(True).alias("has_voted")), [*ONE_VOTE_PER], "left")
-        )
+        valid = judged.where("valid").select(*ONE_VOTE_PER, *SUBMISSION_ORDER)
+        counted = unseen(first_per_key(valid, ONE_VOTE_PER, SUBMISSION_ORDER), votes, ONE_VOTE_PER)
+        marks = counted.select("vote_id", F.lit(True).alias("counts"))
         reason = F.coalesce(
             *[F.when(F.col(flag), flag) for flag in FLAGS],
-            F.when(F.col("was_used"), "repeated_receipt"),
-            F.when(F.col("has_voted"), "already_voted"),
-        )
-        checked = materialize(judged.select(*VOTE_COLUMNS, reason.alias("reason")))
-
-        is_candidate = F.col("reason").isNull()
-        settled = ballots.with_outcome(checked.where(is_candidate)).select(
-            *VOTE_COLUMNS, F.nullif("outcome", F.lit("accepted")).alias("reason")
+            F.when(F.col("counts").isNull(), "already_voted"),
         )
-        return materialize(settled.unionByName(checked.where(~is_candidate)))
+        decided = judged.join(marks, "vote_id", "left")
+        return materialize(decided.select(*VOTE_COLUMNS, reason.alias("reason")))
 
     def _new_counts(self, decided: DataFrame, batch_id: int) -> DataFrame:
         reason = F.col("reason")
-        added = matching(decided, self._elections, ["election_id"]).groupBy("election_id").agg(
-            F.count_if(reason.isNull()).alias("accepted"),
-            F.count_if(reason == "already_voted").alias("already_voted"),
-            F.count_if(reason != "already_voted").alias("invalid"),
-            F.max(F.when(reason.isNull(), F.col("submitted_at"))).alias("last_vote_at"),
+        outcomes = (reason.isNull(), reason == "already_voted", reason != "already_voted")
+        added = decided.join(self._elections, "election_id", "left_semi").select(
+            "election_id",
+            *[outcome.cast("bigint").alias(name) for name, outcome in zip(_COUNTERS, outcomes)],
+            F.when(reason.isNull(), F.col("submitted_at")).alias("last_vote_at"),
         )
         return (
             added.unionByName(self._counts.read(before=batch_id))
             .groupBy("election_id")
             .agg(
-                *[F.sum(name).alias(name) for name in _COUNTERS],
+                *[F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS],
                 F.max("last_vote_at").alias("last_vote_at"),
             )
         )

@@ -9,7 +9,7 @@ from tallyflow.storage.workspace import materialize, work_folder
 from tallyflow.streaming.replay import Replay
 from tallyflow.voting import ballots, identities, results
 from tallyflow.voting.archive import VoteArchive
-from tallyflow.voting.ballots import FLAGS, ONE_VOTE_PER
+from tallyflow.voting.ballots import FLAGS
 from tallyflow.voting.intake import VoteIntake
 
 
@@ -43,9 +43,7 @@ def vote_integrity(spark: SparkSession, data_dir: str, output: str | None = None
 
 def first_vote_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept each voter's first valid ballot per election, and refuse the later ones."""
-    valid = ballots.judge(*_ballot_tables(spark, data_dir)).where("valid")
-    valid = materialize(valid.select("vote_id", *ONE_VOTE_PER, "submitted_at"))
-    return ballots.with_outcome(valid).select("vote_id", *ONE_VOTE_PER, "outcome", "counted_vote_id")
+    return ballots.answer(*_ballot_tables(spark, data_dir))
 
 
 def election_tally(spark: SparkSession, data_dir: str) -> DataFrame:

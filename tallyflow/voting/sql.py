@@ -17,7 +17,8 @@ judged AS (
             (token_expires_at > submitted_at) IS NOT TRUE AS expired_token,
             receipt_hash IS NOT NULL AND row_number() OVER (
                 PARTITION BY receipt_hash ORDER BY submitted_at, vote_id) > 1 AS repeated_receipt
-        FROM (SELECT DISTINCT * FROM vote_attempts) attempts LEFT JOIN elections USING (election_id))
+        FROM (SELECT DISTINCT * FROM vote_attempts) attempts
+        LEFT JOIN elections USING (election_id))
 ),
 answered AS (
     SELECT *, first(vote_id) OVER (

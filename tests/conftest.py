@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyflow.operators import skew
 from tallyflow.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import settings
@@ -50,7 +51,8 @@ def folder(tmp_path) -> str:
 
 
 @pytest.fixture
-def many_slices(spark):
-    """Keep small shuffles from being merged, so that groups really span several tasks."""
+def many_slices(spark, monkeypatch):
+    """Treat small data like large data: split its hot keys, and merge no small shuffles."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

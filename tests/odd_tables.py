@@ -7,20 +7,20 @@ import json
 import random
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from tests.support import at, table
+from tests.support import at, write_tables
 
 CITIES = ["Hub"] * 5 + ["São Lume", "Sao Lume", "SAO LUME ", "", "null", "a|b", "😀", "～"]
 SALESMEN = ["Ada"] * 3 + ["Bo", "ada", "", "null", 'Q "x"', "Ébo"]
 SOURCES = ["DB", "DB", "WS", "", " \t"]
 AMOUNTS = ["10", "10", "-10", "0", "25.5", "-40", "0.004", "0.005", "9999999999.995"]
+COOKIES = ["userId=a+%C3%A9 ; backend=%6Eew", "userId=1;userId=", "userId=%C3"]
+URLS = ["/api/", "/api", "/?userId=a+b%21", "/?userId&userId=1", "/#?userId=1"]
 
 
 def write_odd_tables(spark: SparkSession, folder: str, seed: int = 0) -> None:
-    for name, rows in _OddRows(seed).by_table().items():
-        pq.write_table(table(spark, name, rows).toArrow(), f"{folder}/{name}.parquet")
+    write_tables(spark, folder, _OddRows(seed).by_table())
 
 
 class _OddRows(random.Random):
@@ -87,8 +87,12 @@ class _OddRows(random.Random):
             for line in range(self.randrange(12))
         ]
         content = self.sale_array() if suffix == ".json" else "\r\n".join(lines)
-        modified_at = self.time(9, 1)
-        return dict(file_id=3 * n, file_name=stem + suffix, modified_at=modified_at, content=content)
+        return {
+            "file_id": 3 * n,
+            "file_name": stem + suffix,
+            "modified_at": self.time(9, 1),
+            "content": content,
+        }
 
     def poll(self, n: int) -> dict:
         return {
@@ -141,7 +145,7 @@ class _OddRows(random.Random):
     def request(self, n: int) -> dict:
         headers = {
             "x-user-id": self.one_of("", None, f"u{n % 50}", "a😀"),
-            "cookie": self.one_of("userId=a+%C3%A9 ; backend=%6Eew", "userId=1;userId=", "userId=%C3"),
+            "cookie": self.choice(COOKIES),
             "x-backend-target": self.one_of("", "new", "legacy", "NEW"),
             "x-api-key": self.one_of("sample-key", "Sample-key", "", f"made-up-{n % 3}"),
         }
@@ -151,7 +155,7 @@ class _OddRows(random.Random):
             "host": self.one_of(*[f"{site}.shop.example" for site in ("web", "api", "WEB")], None),
             "target": self.one_of("legacy", "legacy", "legacy", "new", "", None),
             "method": self.one_of("GET", "HEAD", "get"),
-            "url": self.one_of("/api/", "/api", "/?userId=a+b%21", "/?userId&userId=1", "/#?userId=1"),
+            "url": self.choice(URLS),
             "headers": self.one_of(*[self.sample(list(headers.items()), 2)] * 5, None),
             "remote_addr": self.one_of(*["192.0.2.1"] * 3, f"192.0.2.{n % 40}", "", None),
             "status": self.one_of(200, 200, 201, 429, None),

@@ -25,7 +25,11 @@ c2,Reed,Bo,400.00,2026-03-04T10:05:00Z
 c3,Lumé,Moss,900.00,2026-03-05T10:05:00Z
 """
 JSON_SALES = [("j1", "Fort", "Eli", 990), ("j2", "Quill", "Moss", 1120)]
-FEED_SALES = [("w1", "Norport", "Ada", 1100), ("w2", "Rill", "Bo", 920.5), ("w3", "Carrow", "Cy", 1300)]
+FEED_SALES = [
+    ("w1", "Norport", "Ada", 1100),
+    ("w2", "Rill", "Bo", 920.5),
+    ("w3", "Carrow", "Cy", 1300),
+]
 
 CITY_LEADERS = [
     ("Carrow", "Cy", "WS", 1300),
@@ -43,7 +47,8 @@ COUNTRY_LEADER = (1, "Moss", "FS", 2020)
 
 
 def json_array(sales: list[tuple]) -> str:
-    return json.dumps([dict(zip(("saleId", "city", "salesman", "amount"), s)) for s in sales], indent=2)
+    fields = ("saleId", "city", "salesman", "amount")
+    return json.dumps([dict(zip(fields, sale)) for sale in sales], indent=2)
 
 
 def table_rows(spark: SparkSession, sales: list[tuple] = TABLE_SALES) -> DataFrame:

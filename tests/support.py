@@ -9,6 +9,7 @@ from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,13 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return literal_frame(spark, [[row.get(c) for c in columns] for row in rows], SCHEMAS[name])
 
 
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, list[dict]]) -> None:
+    """Make a data folder; the tables that are not given are empty."""
+    for name in SCHEMAS:
+        rows = table(spark, name, tables.get(name, []))
+        pq.write_table(rows.toArrow(), f"{folder}/{name}.parquet")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result as sorted tuples, with times in UTC."""
     return in_order(_tuples((result.select(*columns) if columns else result).toArrow()))

@@ -1,14 +1,24 @@
-"""Dispatch against a sequential pass over all pairs."""
+"""Dispatch and the search for couriers against brute force over all pairs."""
 
+import itertools
 import random
 from datetime import timedelta
 
-import pytest
-
+from tallyflow.delivery import sql
 from tallyflow.delivery.dispatch import match_orders
+from tallyflow.delivery.queries import nearby_couriers
 from tallyflow.operators import matching
+from tallyflow.operators.frames import literal_frame
 from tallyflow.sources.recorded import load
-from tests.support import START, at, metres_between, rows_of, table
+from tests.support import (
+    START,
+    assert_matches_sql,
+    at,
+    metres_between,
+    rows_of,
+    table,
+    write_tables,
+)
 
 INTERVAL = timedelta(minutes=5)
 
@@ -36,7 +46,8 @@ def dispatch_by_hand(events):
         if metres <= 3_000 and order not in matches and (courier, due) not in busy:
             matches[order] = courier, metres
             busy.add((courier, due))
-    return sorted((order, due, *matches.get(order, (None, None))) for order, (due, _) in orders.items())
+    nobody = (None, None)
+    return sorted((order, due, *matches.get(order, nobody)) for order, (due, _) in orders.items())
 
 
 def assert_dispatched_like_by_hand(events):
@@ -47,18 +58,60 @@ def test_on_whole_tables(spark, data_dir):
     assert_dispatched_like_by_hand(load(spark, data_dir, "delivery_events"))
 
 
-@pytest.mark.parametrize("max_pairs_per_task", [200, matching.MAX_PAIRS_PER_TASK])
-def test_in_a_crowded_town(spark, monkeypatch, max_pairs_per_task):
-    monkeypatch.setattr(matching, "MAX_PAIRS_PER_TASK", max_pairs_per_task)
+def test_in_a_crowded_town(spark):
     rng = random.Random(4)
 
-    def street_corner():
-        return {"lat": rng.randrange(40) / 1_000, "lon": rng.randrange(40) / 1_000}
+    def places(count):
+        """A third are one and the same, and the grid makes many distances equal."""
+        corners = [(rng.randrange(40) / 1_000, rng.randrange(40) / 1_000) for _ in range(count)]
+        return enumerate(corners[n if n % 3 else 0] for n in range(count))
 
-    # A third of the orders come from one restaurant, and the grid makes many distances equal.
-    busiest = street_corner()
-    places = [busiest if n % 3 == 0 else street_corner() for n in range(450)]
-    events = [{"event_type": "order.created", "order_id": n, **p} for n, p in enumerate(places)]
-    events += [{"event_type": "courier.location", "courier_id": n, **street_corner()} for n in range(400)]
+    events = [
+        {"event_type": kind, id_column: n, "lat": lat, "lon": lon}
+        for kind, id_column in (("order.created", "order_id"), ("courier.location", "courier_id"))
+        for n, (lat, lon) in places(450)
+    ]
     rows = [{**event, "event_id": n, "event_time": at(0)} for n, event in enumerate(events)]
     assert_dispatched_like_by_hand(table(spark, "delivery_events", rows))
+
+
+def test_periods_too_large_for_one_task_are_matched_alike(spark, monkeypatch):
+    rng = random.Random(5)
+    periods, sites = range(60), "aaaabcdef"
+    lefts, rights = (
+        literal_frame(
+            spark,
+            [(period, rng.choice(sites), n) for period in periods for n in range(size)],
+            "period bigint, site string, id bigint",
+        )
+        for size in (12, 9)
+    )
+    costs = [
+        (period, rng.randrange(12), left, right)
+        for period, left, right in itertools.product(periods, "abcdef", "abcdef")
+        if rng.random() < 0.5
+    ]
+    links = literal_frame(
+        spark, costs, "period bigint, cost bigint, left_site string, right_site string"
+    )
+    in_one_task = rows_of(matching.greedy_matching(lefts, rights, links))
+    monkeypatch.setattr(matching, "MAX_ROWS_PER_TASK", 20)
+    assert rows_of(matching.greedy_matching(lefts, rights, links)) == in_one_task
+
+
+def test_the_nearest_of_many_couriers_at_one_depot(spark, folder):
+    rng, depot = random.Random(6), {"lat": 10.0, "lon": 10.0}
+    events = [{"courier_id": n, "event_time": at(rng.randrange(90)), **depot} for n in range(600)]
+    events += [
+        {"courier_id": n, "event_time": at(rng.randrange(300)), "lat": 10.0, "lon": 10.02}
+        for n in range(12)
+    ]
+    events += [
+        {"order_id": n, "event_time": at(n * 4), "lat": 10.0, "lon": 10 + n % 4 / 100}
+        for n in range(120)
+    ]
+    for n, event in enumerate(events):
+        kind = "order.created" if "order_id" in event else "courier.location"
+        event.update(event_id=n, event_type=kind)
+    write_tables(spark, folder, {"delivery_events": events})
+    assert_matches_sql(nearby_couriers(spark, folder), sql.NEARBY_COURIERS, folder)

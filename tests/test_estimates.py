@@ -37,9 +37,8 @@ def test_distinct_counts_of_large_sets(spark):
 
 
 def test_city_profile(spark, data_dir):
-    exact = query(
-        "SELECT city, count(DISTINCT salesman), list(amount) FROM sales_source GROUP BY ALL", data_dir
-    )
+    statement = "SELECT city, count(DISTINCT salesman), list(amount) FROM sales_source GROUP BY ALL"
+    exact = query(statement, data_dir)
     profiles = rows_of(approx_city_profile(spark, data_dir))
     for profile, (city, salesmen, amounts) in zip(profiles, exact, strict=True):
         assert profile[:2] == (city, len(amounts))
@@ -51,10 +50,11 @@ def test_city_profile(spark, data_dir):
 def test_latency_percentiles(spark, data_dir):
     statement = """
         SELECT coalesce(target, ''), date_trunc('hour', requested_at), count(*),
-            list(latency_ms) FILTER (latency_ms IS NOT NULL), count(DISTINCT nullif(remote_addr, ''))
+            list(latency_ms) FILTER (latency_ms IS NOT NULL),
+            count(DISTINCT nullif(remote_addr, ''))
         FROM (SELECT DISTINCT ON (request_id) * FROM edge_requests) GROUP BY ALL"""
-    hours = rows_of(approx_latency_percentiles(spark, data_dir))
-    for hour, (*counted, latencies, addresses) in zip(hours, query(statement, data_dir), strict=True):
+    hours, exact = rows_of(approx_latency_percentiles(spark, data_dir)), query(statement, data_dir)
+    for hour, (*counted, latencies, addresses) in zip(hours, exact, strict=True):
         assert list(hour[:3]) == counted
         for value, share in zip(hour[3:6], (0.5, 0.95, 0.99)):
             assert_is_quantile(value, latencies, share, 0.005)

@@ -148,7 +148,8 @@ def test_query_parameters(spark):
 
 
 def test_undecodable_values_stay_as_written(spark):
-    unchanged = {text: text for text in ["50%", "%zz+a", "%C3+", "%+1", "%ED%A0%80", "%C3%EF%BF%BD"]}
+    broken = ["50%", "%zz+a", "%C3+", "%+1", "%ED%A0%80", "%C3%EF%BF%BD"]
+    unchanged = {text: text for text in broken}
     decoded = {"%C3%a9%2B": "é+", "%EF%BF%BD": "\N{REPLACEMENT CHARACTER}", "%2541": "%41"}
     assert_gives(spark, http.percent_decode, {**unchanged, **decoded, "a+b": "a+b"})
     assert_gives(

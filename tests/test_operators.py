@@ -38,14 +38,12 @@ def test_scan_equals_a_window(spark, rng, keys):
     rows = literal_frame(spark, data, "key string, n int, value int, mark int")
     value, mark, order = F.col("value"), F.col("mark"), [-F.col("n")]
 
-    scanned = ordered.scan(
+    scanned = ordered.OrderedGroups(keys, order).scan(
         rows,
-        keys,
-        order,
         place=ordered.row_number(),
         so_far=ordered.running_sum(value),
         total=ordered.group_sum(value),
-        least=ordered.running_min(mark),
+        least=ordered.group_min(mark),
         previous=ordered.last_before(mark),
         following=ordered.next_value(value),
     )
@@ -56,7 +54,7 @@ def test_scan_equals_a_window(spark, rng, keys):
             F.row_number().over(group),
             F.sum(value).over(group),
             F.sum(value).over(Window.partitionBy(*keys)),
-            F.min(mark).over(group),
+            F.min(mark).over(Window.partitionBy(*keys)),
             F.last(mark, True).over(group.rowsBetween(Window.unboundedPreceding, -1)),
             F.lead(value).over(group),
         )
@@ -65,7 +63,8 @@ def test_scan_equals_a_window(spark, rng, keys):
 
 def test_scan_spreads_a_hot_key(spark):
     rows = spark.range(40_000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
-    scanned = ordered.scan(rows, ["key"], ["id"], place=ordered.row_number())
+    groups = ordered.OrderedGroups(["key"], ["id"], sized_by=rows)
+    scanned = groups.scan(rows, place=ordered.row_number())
     assert largest_task_share(scanned.where("place > 0")) < 0.25
 
 
@@ -75,7 +74,7 @@ def test_salted_join_equals_a_join(spark, rng, how):
     rows = literal_frame(spark, [(rng.choice(keys), n) for n in range(300)], "key string, id int")
     entries = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)]
     lookup = literal_frame(spark, entries, "key string, value int")
-    salted = salted_join(rows, lookup, ["key"], "id", how, rows_per_salt=20)
+    salted = salted_join(rows, lookup, ["key"], "id", how)
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
@@ -84,7 +83,7 @@ def test_salted_join_spreads_a_hot_key(spark):
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert largest_task_share(rows.join(sizes, "key")) > 0.5
-        assert largest_task_share(salted_join(rows, sizes, ["key"], "id", rows_per_salt=100)) < 0.25
+        assert largest_task_share(salted_join(rows, sizes, ["key"], "id")) < 0.25
 
 
 def test_anchored_windows(spark, rng):

@@ -114,14 +114,19 @@ def test_an_interrupted_cycle_is_finished_with_the_same_records(
 
 def test_a_capped_cycle_takes_the_oldest_rows(spark, shop, log, folder):
     Ingestion(spark, Sources(shop.outbox), log, f"{folder}/state", max_table_rows=3).drain()
-    assert rows_of(log.read_sales(), "batch", "sale_id") == [(1, "t1"), (1, "t2"), (1, "t3"), (2, "t4")]
+    sent = rows_of(log.read_sales(), "batch", "sale_id")
+    assert sent == [(1, "t1"), (1, "t2"), (1, "t3"), (2, "t4")]
 
 
 def test_a_batch_that_fails_between_two_tables_counts_once(spark, log, folder, monkeypatch):
     def start():
         return Processing(spark, f"{folder}/state", log.dataset)
 
-    sales = [("a", "X", "Ada", "100", "DB"), ("b", "X", "Bo", "80", "DB"), ("c", "Y", "Cy", "1", "DB")]
+    sales = [
+        ("a", "X", "Ada", "100", "DB"),
+        ("b", "X", "Bo", "80", "DB"),
+        ("c", "Y", "Cy", "1", "DB"),
+    ]
     log.publish(table_rows(spark, sales), 0)
     start().catch_up(log.stream())
 

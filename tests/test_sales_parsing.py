@@ -112,7 +112,7 @@ def test_json_rejects_keep_their_text(spark):
 def test_feed_keeps_the_first_usable_record_of_each_id(spark, rng):
     statuses = [200, 200, 200, 299, 300, 500, None]
     polls = [
-        {"poll_id": n, "polled_at": at(n), "status": rng.choice(statuses), "body": json_document(rng)}
+        dict(poll_id=n, polled_at=at(n), status=rng.choice(statuses), body=json_document(rng))
         for n in range(-20, 400)
     ]
     first = {}
@@ -125,7 +125,8 @@ def test_feed_keeps_the_first_usable_record_of_each_id(spark, rng):
                 first.setdefault(sale_id, (sale_id, str(poll["poll_id"]), element_no, *values))
 
     sales = sales_in(feed_rules.fresh_records(table(spark, "feed_polls", polls).repartition(2)))
-    assert rows_of(sales, "sale_id", "origin", "record_no", *SALE_VALUES) == in_order(first.values())
+    kept = rows_of(sales, "sale_id", "origin", "record_no", *SALE_VALUES)
+    assert kept == in_order(first.values())
 
 
 def test_event_verdicts(spark, rng):

@@ -41,7 +41,13 @@ def database(spark):
 
 
 def test_folder_inbox_reads_every_top_level_sales_file(spark, tmp_path):
-    contents = {"_a.csv": b"1", ".b.json": b"2", "empty.csv": b"", "é :%*.csv": b"3", "bad.csv": b"\xff"}
+    contents = {
+        "_a.csv": b"1",
+        ".b.json": b"2",
+        "empty.csv": b"",
+        "é :%*.csv": b"3",
+        "bad.csv": b"\xff",
+    }
     for name, content in {**contents, "seen.csv": b"", "upper.CSV": b"", "a.txt": b""}.items():
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (at(1.5).timestamp(),) * 2)
@@ -49,14 +55,15 @@ def test_folder_inbox_reads_every_top_level_sales_file(spark, tmp_path):
     (tmp_path / "folder.csv" / "nested.csv").write_text("")
 
     seen = table(spark, "inbox_files", [{"file_name": "seen.csv"}])
-    assert rows_of(FolderInbox(spark, str(tmp_path)).new_files(seen)) == [
+    files = FolderInbox(spark, str(tmp_path)).new_files(seen)
+    assert rows_of(files.csv.union(files.json)) == [
         (name, at(1.5), None if name == "bad.csv" else content.decode())
         for name, content in sorted(contents.items())
     ]
 
 
 def test_a_missing_inbox_is_empty(spark, folder):
-    assert FolderInbox(spark, f"{folder}/missing").new_files().isEmpty()
+    assert all(files.isEmpty() for files in FolderInbox(spark, f"{folder}/missing").new_files())
     assert queries.inbox_scan(spark, f"{folder}/missing", output=folder).isEmpty()
 
 
@@ -67,7 +74,8 @@ def test_a_watched_folder_is_ingested_once(spark, tmp_path):
         for name in names:
             (inbox / name).write_bytes(CSV_FILE.encode())
         InboxStream(spark, str(tmp_path / "state"), log).catch_up(watch_folder(spark, str(inbox)))
-    assert rows_of(log.read_sales().groupBy("origin").count()) == [("copy.csv", 3), ("day end+1.csv", 3)]
+    sales_by_file = rows_of(log.read_sales().groupBy("origin").count())
+    assert sales_by_file == [("copy.csv", 3), ("day end+1.csv", 3)]
 
 
 def test_feeds_are_polled_in_order_and_may_not_answer(spark, tmp_path):

@@ -103,14 +103,14 @@ def test_no_vote_is_stored_twice(spark, odd_tables, folder):
 
 
 def test_late_events_revise_an_offer(spark, folder):
-    here = {"lat": 10.0, "lon": 10.0}
+    here, away = {"lat": 10.0, "lon": 10.0}, {"lat": 0.0, "lon": 0.0}
     waves = [
         [
             {"event_type": "order.created", "order_id": 1, "event_time": at(1_000), **here},
             {"event_type": "payment.completed", "order_id": 1, "event_time": at(1_100)},
             {"event_type": "courier.location", "courier_id": 7, "event_time": at(801), **here},
         ],
-        [{"event_type": "courier.location", "courier_id": 7, "event_time": at(802), "lat": 0.0, "lon": 0.0}],
+        [{"event_type": "courier.location", "courier_id": 7, "event_time": at(802), **away}],
         [{"event_type": "order.created", "order_id": 1, "event_time": at(0), **here}],
     ]
     events = [

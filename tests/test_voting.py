@@ -28,10 +28,11 @@ def test_enrolling_in_steps_keeps_existing_users_and_voters(spark, odd_tables, f
 
 
 def test_the_salt_changes_pseudonyms_and_is_not_stored(spark, odd_tables, tmp_path):
-    one, other = (
-        set(rows_of(queries.pseudonymize_voters(spark, odd_tables, str(tmp_path), salt), "pseudonym"))
-        for salt in ("made-up-salt-1", "made-up-salt-2")
-    )
+    def pseudonyms(salt):
+        register = queries.pseudonymize_voters(spark, odd_tables, str(tmp_path), salt)
+        return set(rows_of(register, "pseudonym"))
+
+    one, other = pseudonyms("made-up-salt-1"), pseudonyms("made-up-salt-2")
     assert len(one) == len(other) and not one & other
     assert not any(b"made-up-salt" in f.read_bytes() for f in tmp_path.rglob("*") if f.is_file())
 
@@ -90,7 +91,8 @@ def test_sealed_ballots_are_counted_exactly(ballot_box, papers):
 
 def test_all_trustees_but_one_learn_nothing_about_a_ballot(ballot_box):
     ballot = ballot_box.where("vote_id = '0'")
-    first, second = (rows_of(sealed.trustee_sums(ballot, n, KEYS[n]), "option", "share") for n in (0, 2))
+    opened = [sealed.trustee_sums(ballot, trustee, KEYS[trustee]) for trustee in (0, 2)]
+    first, second = (rows_of(shares, "option", "share") for shares in opened)
     assert all((one + two) % sealed.MODULUS > 1 for (_, one), (_, two) in zip(first, second))
 
 
