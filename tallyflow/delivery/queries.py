@@ -27,6 +27,11 @@ def order_lifecycle(spark: SparkSession, data_dir: str, output: str | None = Non
     return store(history, f"{work_folder(spark, output)}/order_status_history")
 
 
+def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every courier's latest unexpired position, in batch."""
+    return tracking.current_positions(_log(spark, data_dir))
+
+
 def nearby_couriers(
     spark: SparkSession, data_dir: str, couriers: int = 5, radius_m: int = dispatch.SEARCH_RADIUS_M
 ) -> DataFrame:

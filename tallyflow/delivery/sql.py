@@ -104,11 +104,13 @@ FROM orders JOIN assignments USING (order_id) LEFT JOIN endings USING (order_id)
 JOIN pings ping ON ping.courier_id = assignments.courier_id
 WHERE ping.event_time >= since AND (ended_at IS NULL OR ping.event_time < ended_at)"""
 
-STREAM_LATEST_POSITIONS = f"""{_WITH_ORDERS}
+LATEST_POSITIONS = f"""{_WITH_ORDERS}
 SELECT courier_id, event_time, lat, lon FROM pings
 WHERE event_time + INTERVAL 5 MINUTES > (SELECT max(received_at) FROM events)
 QUALIFY row_number() OVER (PARTITION BY courier_id ORDER BY event_time DESC, event_id DESC) = 1"""
 
+STREAM_LATEST_POSITIONS = LATEST_POSITIONS
+
 STREAM_ORDER_FULFILMENT = f"""{_with_nearest("confirmed_at")}
 SELECT order_id, confirmed_at, courier_id, distance_m
 FROM payments LEFT JOIN (SELECT * FROM ranked WHERE place = 1) USING (order_id)

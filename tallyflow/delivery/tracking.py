@@ -19,6 +19,7 @@ from tallyflow.delivery.events import (
 from tallyflow.functions.geo import distance_m
 from tallyflow.functions.times import MINUTE, period_of, shift
 from tallyflow.operators.frames import latest, union_all
+from tallyflow.operators.groups import last_per_key
 from tallyflow.operators.intervals import interval_join
 from tallyflow.operators.ordered import OrderedGroups, next_value
 from tallyflow.storage.tables import BatchTable
@@ -34,6 +35,13 @@ _POSITION_SCHEMA = """
     received_at timestamp"""
 
 
+def current_positions(events: DataFrame) -> DataFrame:
+    """Each courier's latest position, unless it had expired when the log's last event arrived."""
+    is_fresh = F.col("event_time") > shift(latest(events, "received_at"), -POSITION_TTL)
+    newest = last_per_key(pings(events).where(is_fresh), ["courier_id"], EVENT_ORDER)
+    return newest.select("courier_id", "event_time", "place.*")
+
+
 def whereabouts(reports: DataFrame) -> DataFrame:
     """The `place` of each courier from `since` to `until`, cut up into minutes (`period`)."""
     time, period = F.col("event_time"), F.col("period")

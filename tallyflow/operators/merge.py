@@ -1,8 +1,9 @@
-"""Merging keyed rows into a table, a whole batch at a time."""
+"""Merging and comparing keyed tables, a whole batch at a time."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,3 +19,22 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` after `changes` has replaced the rows it shares a key with and added its others."""
     return unseen(stored, changes, keys).unionByName(changes)
+
+
+def compare(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key with its other columns on each side, in the structs `old` and `new`.
+
+    `status` is `equal`, `different`, `old_only` or `new_only`. Null values are equal.
+    """
+    values = F.struct(*[name for name in old.columns if name not in keys])
+    status = (
+        F.when(F.isnull("new"), "old_only")
+        .when(F.isnull("old"), "new_only")
+        .when(F.col("old") == F.col("new"), "equal")
+        .otherwise("different")
+    )
+    return (
+        old.select(*keys, values.alias("old"))
+        .join(new.select(*keys, values.alias("new")), list(keys), "full")
+        .withColumn("status", status)
+    )

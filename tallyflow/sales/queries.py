@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
 from tallyflow.operators.groups import first_per_key
+from tallyflow.operators.merge import compare
 from tallyflow.operators.ordered import numbered
 from tallyflow.sales import (
     audits,
@@ -348,6 +349,15 @@ def reconcile_outbox_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(table, load_to_parse(spark, data_dir, "sales_log"))
 
 
+def reconcile_city_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the totals of the table's published rows (old) with those of the event log (new)."""
+    published, _ = _published_and_pending(spark, data_dir)
+    sides = (published, _logged_sales(spark, data_dir))
+    return compare(*[rankings.totals(sales, CITY_PAIR) for sales in sides], CITY_PAIR).selectExpr(
+        *CITY_PAIR, "old.total_amount AS table_total", "new.total_amount AS log_total", "status"
+    )
+
+
 def redelivery_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much at-least-once delivery inflates each total."""
     return audits.redeliveries(load(spark, data_dir, "sales_log"))

@@ -406,6 +406,15 @@ SELECT sale_id,
 FROM sales_source stored FULL JOIN sent USING (sale_id)
 WHERE published OR events IS NOT NULL"""
 
+RECONCILE_CITY_TOTALS = f"""{with_boards("logged")}
+SELECT city, salesman, source, table_total, total_amount AS log_total,
+    CASE WHEN total_amount IS NULL THEN 'old_only' WHEN table_total IS NULL THEN 'new_only'
+        WHEN table_total = total_amount THEN 'equal' ELSE 'different' END AS status
+FROM by_city FULL JOIN (
+    SELECT city, salesman, source, sum(amount)::DECIMAL(24,2) AS table_total
+    FROM table_sales WHERE published GROUP BY ALL
+) USING (city, salesman, source)"""
+
 REDELIVERY_OVERCOUNT = f"""{WITH_SALES}
 SELECT salesman, source, count(*) AS events, count(*) FILTER (copy_no > 1) AS repeats,
     round(sum(amount), 2)::DECIMAL(24,2) AS total_amount,

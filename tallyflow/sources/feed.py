@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.lineage.recorder import Dataset
 from tallyflow.operators.frames import literal_frame
+from tallyflow.storage.workspace import materialize
 
 Fetch = Callable[[str], tuple[int | None, str | None]]
 
@@ -50,7 +51,7 @@ def http_get(url: str) -> tuple[int | None, str | None]:
 
 
 class HttpFeed:
-    """Live endpoints, polled in parallel from the executors each time the responses are read."""
+    """Live endpoints, polled in parallel from the executors on each call for responses."""
 
     def __init__(self, spark: SparkSession, urls: Sequence[str], fetch: Fetch = http_get):
         self.datasets = [Dataset("http", url.partition("?")[0]) for url in urls]
@@ -74,4 +75,5 @@ class HttpFeed:
         schema = "poll_id bigint, url string"
         polls = literal_frame(self._spark, enumerate(self._urls, start=time.time_ns()), schema)
         answered = polls.mapInArrow(poll, f"{schema}, status int, body string")
-        return answered.withColumn("polled_at", F.current_timestamp())
+        # A second request could get another answer, so a retried task must not have to ask again.
+        return materialize(answered.withColumn("polled_at", F.current_timestamp()))

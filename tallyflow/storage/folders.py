@@ -1,7 +1,9 @@
 """Metadata operations on folders, through the same Hadoop file systems that Spark writes to."""
 
+import re
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._class = partial(getattr, spark._jvm)
+        self._as_path = self._class("org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,16 +24,19 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self.child(name)))
 
-    def names(self) -> list[str]:
-        """The folder's entries; none if it does not exist."""
+    def values(self, label: str) -> list[str]:
+        """The VALUE of all entries named `label=VALUE`; none if the folder does not exist."""
         if not self._files.exists(self._root):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+        # As one text, a listing of any length crosses over from the JVM in a single call.
+        entries = self._files.listStatus(self._root)
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/{label}=(\w+)[,}}]", listing)
 
     def numbers(self, label: str) -> list[int]:
         """The N of all entries named `label=N`, ascending."""
-        entries = (name.partition("=") for name in self.names())
-        return sorted(int(number) for prefix, _, number in entries if prefix == label)
+        return sorted(map(int, self.values(label)))
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Let `write` fill a hidden path, then reveal it as `name` in one rename.

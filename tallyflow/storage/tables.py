@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.operators.frames import empty_frame
 from tallyflow.operators.groups import last_per_key
-from tallyflow.operators.merge import upsert
+from tallyflow.operators.merge import compare, upsert
 from tallyflow.storage.folders import Folder
 
 BATCH = "batch"
@@ -135,11 +135,11 @@ class KeyedTable:
 
     def effect_of(self, batch_id: int) -> DataFrame:
         """Every key's values `before` and `after` one upsert, and whether it was `written`."""
-        values = F.struct(*[name for name in self.snapshots.schema.names if name not in self.keys])
-        stored = self.read(before=batch_id).select(*self.keys, values.alias("before"))
-        written = self.written_in(batch_id).select(*self.keys, values.alias("after"))
-        return stored.join(written, self.keys, "full").withColumns(
-            {"written": F.col("after").isNotNull(), "after": F.coalesce("after", "before")}
+        return compare(self.read(before=batch_id), self.written_in(batch_id), self.keys).select(
+            *self.keys,
+            F.col("old").alias("before"),
+            F.coalesce("new", "old").alias("after"),
+            F.col("new").isNotNull().alias("written"),
         )
 
     def _current_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:

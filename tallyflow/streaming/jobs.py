@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.session import is_local, shuffle_partitions, temporary_settings
 from tallyflow.storage.tables import KeyedTable
 
 CONTINUOUSLY = "0 seconds"
@@ -39,14 +40,15 @@ class StreamJob(ABC):
     ) -> Iterator[StreamingQuery]:
         """Run the job for the length of the block; with `every=None`, until it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        query = (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.apply_batch)
-            .start()
         )
+        with temporary_settings(self.spark, _stream_settings(self.spark)):
+            query = writer.start()
         try:
             yield query
         finally:
@@ -88,3 +90,15 @@ class AggregateJob(StreamJob):
         if not self.table.upsert(batch, batch_id):
             # The table has this batch, but the state store only commits it if it is evaluated.
             batch.write.format("noop").mode("append").save()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that a query copies from the session when it starts.
+
+    Every partition of a state store commits a file in every batch, and adaptive execution cannot
+    merge them. On a single machine, more of them than cores is only overhead.
+    """
+    if not is_local(spark):
+        return {}
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}

@@ -39,21 +39,21 @@ class VoteArchive:
         """The votes of all elections, or of one, in which case no other folder is even listed."""
         folders = self._current_folders()
         if election_id is not None:
-            wanted = f"election={hashlib.sha256(election_id.encode()).hexdigest()}"
-            folders = {name: path for name, path in folders.items() if name == wanted}
+            wanted = hashlib.sha256(election_id.encode()).hexdigest()
+            folders = {key: path for key, path in folders.items() if key == wanted}
         if not folders:
             return empty_frame(self._spark, self._table.schema).drop("election")
         reader = self._spark.read.schema(self._table.schema).option("basePath", self._table.path)
         return reader.parquet(*folders.values()).drop(BATCH, "election")
 
-    def export(self, election_id: str, path: str) -> None:
-        """Copy one election to a new folder, for an audit or for cold storage."""
+    def export(self, election_id: str | None, path: str) -> None:
+        """Copy one election, or all, to a new folder, for an audit or for cold storage."""
         self.read(election_id).write.partitionBy("bucket").parquet(path)
 
     def _current_folders(self) -> dict[str, str]:
         current = {}
         for batch_id in self._table.batch_ids():
             batch = Folder(self._spark, f"{self._table.path}/{BATCH}={batch_id}")
-            elections = (name for name in batch.names() if name.startswith("election="))
-            current.update({name: batch.child(name) for name in elections})
+            for key in batch.values("election"):
+                current[key] = batch.child(f"election={key}")
         return current

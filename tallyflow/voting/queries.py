@@ -61,11 +61,26 @@ def approx_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.cumulative_turnout(load(spark, data_dir, "vote_attempts"))
 
 
-def partition_votes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive the accepted votes by election and voter hash, and read them back."""
+def partition_votes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    election_id: str | None = None,
+    export_to: str | None = None,
+) -> DataFrame:
+    """Archive the accepted votes by election and voter hash, and read them back.
+
+    With `election_id`, only that election is rewritten and read; the others' folders stay as they
+    are. With `export_to`, what is read is also copied to that new folder.
+    """
     archive = VoteArchive(spark, f"{work_folder(spark, output)}/votes")
-    archive.write(_accepted_votes(spark, data_dir))
-    return archive.read().select(
+    votes = _accepted_votes(spark, data_dir)
+    if election_id is not None:
+        votes = votes.where(F.col("election_id") == election_id)
+    archive.write(votes)
+    if export_to:
+        archive.export(election_id, export_to)
+    return archive.read(election_id).select(
         "vote_id",
         "election_id",
         "bucket",

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyflow.operators import skew
-from tallyflow.session import build_session
+from tallyflow.session import build_session, temporary_settings
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -54,5 +53,5 @@ def folder(tmp_path) -> str:
 def many_slices(spark, monkeypatch):
     """Treat small data like large data: split its hot keys, and merge no small shuffles."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -3,8 +3,8 @@
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -63,18 +63,6 @@ def metres_between(one: Iterable[float], other: Iterable[float]) -> int:
     return round(2 * 6_371_000 * math.asin(min(chord / 2, 1)))
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which the recorded tables are views."""
     connection = duckdb.connect()

@@ -11,8 +11,9 @@ from tallyflow.functions import geo, http, strict_json, times
 from tallyflow.functions.amounts import parse_amount
 from tallyflow.functions.text import fold_spelling, is_blank, polynomial_hash, trim_controls
 from tallyflow.operators.frames import literal_frame
+from tallyflow.session import temporary_settings
 from tests.sale_model import Number, strict_loads
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 def evaluate(spark, function, texts):
@@ -82,7 +83,7 @@ def test_amounts(spark):
         **dict.fromkeys(["1e12", "1e999999999", "NaN", "1d", " 1", "1\n", "0x1", ".", "", "١"]),
     }
     for ansi in ("true", "false"):
-        with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
             assert_gives(spark, parse_amount, cases)
 
 

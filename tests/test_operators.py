@@ -15,7 +15,8 @@ from tallyflow.operators.anchored_windows import anchored_windows
 from tallyflow.operators.frames import literal_frame
 from tallyflow.operators.intervals import interval_join
 from tallyflow.operators.skew import salted_join
-from tests.support import at, in_order, metres_between, rows_of, settings
+from tallyflow.session import temporary_settings
+from tests.support import at, in_order, metres_between, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -81,7 +82,7 @@ def test_salted_join_equals_a_join(spark, rng, how):
 def test_salted_join_spreads_a_hot_key(spark):
     rows = spark.range(40_000).withColumn("key", F.col("id") * (F.col("id") % 2))
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert largest_task_share(rows.join(sizes, "key")) > 0.5
         assert largest_task_share(salted_join(rows, sizes, ["key"], "id")) < 0.25
 
