@@ -27,14 +27,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that they are evaluated exactly once per row.
+def compute_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Make sure that the named, costly columns are evaluated only once per row.
 
     Catalyst pushes a later filter below an ordinary projection by copying the column's whole
     expression into it, once per mention. It cannot do that to the output of a generator.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
 def spread(scan: DataFrame, by: str) -> DataFrame:

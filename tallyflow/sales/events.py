@@ -50,12 +50,12 @@ def decode_events(log: DataFrame) -> DataFrame:
     """
     texts = _field_texts(log).withColumn("amount", parse_amount(F.coalesce("amount", F.lit("0"))))
     by_amount = F.when(F.col("amount").isNull(), "bad_value").otherwise(ACCEPTED)
-    judged = compute_once(texts, verdict=F.coalesce("_flaw", by_amount))
+    judged = texts.withColumn("verdict", F.coalesce("_flaw", by_amount))
 
     accepted = is_accepted()
     values = {column: F.col(column) for column in SALE_COLUMNS}
     values["event_time"] = parse_instant(values["event_time"])
-    return judged.select(
+    return compute_once(judged, "verdict", *SALE_COLUMNS).select(
         *log.columns,
         "verdict",
         *[F.when(accepted, value).alias(column) for column, value in values.items()],

@@ -12,7 +12,7 @@ from tallyflow.functions.amounts import AMOUNT, is_decimal_number, parse_amount
 from tallyflow.functions.text import empty_if_null, is_blank
 from tallyflow.functions.times import parse_instant
 from tallyflow.operators.frames import compute_once
-from tallyflow.sales.events import marked_fields
+from tallyflow.sales.events import SALE_COLUMNS, marked_fields
 from tallyflow.sales.records import FEED_SOURCE, FILE_SOURCE, given_or_generated_id
 
 
@@ -75,7 +75,8 @@ def _array_records(documents: DataFrame, default_source: str, id_required: bool)
         parse_instant(strict_json.text_of(time))
     )
     source = F.coalesce(strict_json.optional_text(F.col("source")), F.lit(default_source))
-    return compute_once(fields, reason=F.coalesce("refusal", flaw)).select(
+    judged = fields.withColumn("reason", F.coalesce("refusal", flaw))
+    return compute_once(judged, "refusal", "reason", *SALE_COLUMNS).select(
         "channel",
         "origin",
         F.when(_is_element(), F.col("position") + 1).otherwise(0).alias("record_no"),

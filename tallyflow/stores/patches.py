@@ -108,6 +108,6 @@ class ProductStream(StreamJob):
 
 def _parsed_puts(ops: DataFrame) -> DataFrame:
     body = F.coalesce(null_if_empty("body"), F.lit("{}"))
-    puts = compute_once(ops.where(F.col("op") == "put"), members=strict_json.parse_object(body))
+    puts = ops.where(F.col("op") == "put").withColumn("members", strict_json.parse_object(body))
     reason = F.when(F.isnull("item_key"), "no_product").when(F.isnull("members"), "not_object")
-    return puts.withColumn("reason", reason)
+    return compute_once(puts, "members").withColumn("reason", reason)

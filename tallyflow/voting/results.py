@@ -13,11 +13,10 @@ from tallyflow.storage.workspace import materialize
 
 def with_choice(votes: DataFrame) -> DataFrame:
     """Add `choice`: that field of the ballot if it is a string, else null."""
-    members = strict_json.parse_object(F.col("vote_payload"))
-    parsed = votes.withColumn("members", members)
-    marked = compute_once(parsed, marked=strict_json.member(F.col("members"), "choice"))
-    choice = F.when(strict_json.is_string(F.col("marked")), strict_json.text_of(F.col("marked")))
-    return marked.select(*votes.columns, choice.alias("choice"))
+    parsed = votes.withColumn("members", strict_json.parse_object(F.col("vote_payload")))
+    marked = strict_json.member(F.col("members"), "choice")
+    choice = F.when(strict_json.is_string(marked), strict_json.text_of(marked))
+    return compute_once(parsed, "members").select(*votes.columns, choice.alias("choice"))
 
 
 def tally(votes: DataFrame) -> DataFrame:
