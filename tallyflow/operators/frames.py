@@ -37,10 +37,14 @@ def compute_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Give every core work before costly parsing; a scan with enough splits is not shuffled."""
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core an equal share of a scan's rows before costly parsing.
+
+    A modest input has about one split per core, and its rows may all lie in the row group of a
+    single one. A large input has many more splits, and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, by)
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
 
 
 def latest(rows: DataFrame, column: str) -> Column:

@@ -4,6 +4,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow.operators.frames import spread
 from tallyflow.operators.merge import unseen
 from tallyflow.sales.feed_rules import fresh_records
 from tallyflow.sales.inbox_rules import by_format, file_records, first_versions
@@ -57,5 +58,5 @@ class FeedStream(_IntakeStream):
     seen_schema = "sale_id string"
 
     def take_new(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        records = materialize(fresh_records(batch, seen))
+        records = materialize(fresh_records(spread(batch), seen))
         return records, sales_in(records)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.lineage.recorder import Dataset, LineageRecorder
 from tallyflow.monitoring.publishing import as_samples, metrics_table
+from tallyflow.operators.frames import spread
 from tallyflow.sales.events import decode_events, is_accepted, name_missing_keys
 from tallyflow.sales.leaderboards import Leaderboards
 from tallyflow.sales.rankings import CITY_PAIR
@@ -57,7 +58,7 @@ class Processing(StreamJob):
                 yield query
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        summary = materialize(_summarize(batch))
+        summary = materialize(_summarize(spread(batch)))
         sales = summary.where(is_accepted())
         rejects = summary.where(~is_accepted()).select("rejected.*", "verdict", "events")
         counts = summary.groupBy("verdict").agg(F.sum("events").alias("events_read"))

@@ -117,8 +117,8 @@ def stage_metrics(spark: SparkSession, data_dir: str, output: str | None = None)
 def stream_leaderboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the event log through the processing job and show the four result tables."""
     folder = work_folder(spark, output)
-    job = _log_replay(spark, data_dir, folder).play(Processing(spark, folder, _RECORDED_LOG))
-    return job.boards.read_all()
+    replay = Replay.evenly(load(spark, data_dir, "sales_log"), folder, F.col("log_offset"))
+    return replay.play(Processing(spark, folder, _RECORDED_LOG)).boards.read_all()
 
 
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     stops after writing its tables but before committing its progress.
     """
     folder = work_folder(spark, output)
-    log, offset = load_to_parse(spark, data_dir, "sales_log"), F.col("log_offset")
+    log, offset = load(spark, data_dir, "sales_log"), F.col("log_offset")
     halfway = midpoint(log, "log_offset")
     replay = Replay(log, folder, offset, [halfway])
 
@@ -200,7 +200,7 @@ def stream_dedup_sales(spark: SparkSession, data_dir: str, output: str | None =
     """Stream overlapping feed polls across a restart, and total each sale id once."""
     folder = work_folder(spark, output)
     log = FileEventLog(spark, f"{folder}/event_log")
-    replay = Replay.evenly(load_to_parse(spark, data_dir, "feed_polls"), folder, F.col("poll_id"))
+    replay = Replay.evenly(load(spark, data_dir, "feed_polls"), folder, F.col("poll_id"))
     replay.play_with_restart(lambda: FeedStream(spark, folder, log))
     return (
         log.read_sales()

@@ -276,7 +276,7 @@ def outbox_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole sales table to an event log and read it back."""
     log = FileEventLog(spark, f"{work_folder(spark, output)}/event_log")
-    log.publish(table_rules.table_sales(load_to_parse(spark, data_dir, "sales_source")), batch_id=0)
+    log.publish(_table_sales(spark, data_dir), batch_id=0)
     return _as_stored(log.read_sales()).select("event_key", "event_value", *SALE_VALUES)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.lineage.recorder import Dataset
+from tallyflow.operators.frames import spread
 from tallyflow.sales.events import decode_events, encode_events
 from tallyflow.sales.records import PLACE_SCHEMA
 from tallyflow.storage.tables import BATCH, BatchTable
@@ -39,7 +40,7 @@ class FileEventLog:
 
     def read_sales(self) -> DataFrame:
         """Every event with its decoded sale and, in `batch`, the batch that it came in."""
-        return decode_events(self.table.read_numbered(self.table.batch_ids()))
+        return decode_events(spread(self.table.read_numbered(self.table.batch_ids())))
 
     def stream(self) -> DataFrame:
         return (

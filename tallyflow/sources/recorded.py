@@ -48,9 +48,8 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of raw documents, with its rows dealt out to all cores by their id."""
-    rows = load(spark, data_dir, table)
-    return spread(rows, by=rows.columns[0])
+    """Read a table of raw documents, with its rows dealt out to all cores."""
+    return spread(load(spark, data_dir, table))
 
 
 def load_or_empty(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
