@@ -1,6 +1,6 @@
 """Small helpers for building and shaping DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -59,3 +59,9 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     """
     earliest = other.agg(F.min(column)).scalar()
     return rows.where(F.col(column).between(earliest, latest(other, column)))
+
+
+def tuples_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """An Arrow batch's rows as plain values; by way of pandas, which is several times faster."""
+    columns = batch.to_pandas(integer_object_nulls=True)
+    return zip(*(columns[name].tolist() for name in columns))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.frames import union_all
+from tallyflow.operators.frames import tuples_in, union_all
 from tallyflow.operators.skew import salted_join
 from tallyflow.storage.workspace import materialize
 
@@ -123,7 +123,7 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return node
 
     for batch in batches:
-        for a, b in zip(*batch.to_pydict().values()):
+        for a, b in tuples_in(batch):
             parents[root(a)] = root(b)
     if parents:
         nodes, node_type = list(parents), batch.schema.field("a").type

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.frames import union_all
+from tallyflow.operators.frames import tuples_in, union_all
 from tallyflow.operators.groups import first_per_key
 from tallyflow.operators.ordered import OrderedGroups, row_number
 from tallyflow.operators.skew import salted_join
@@ -120,7 +120,7 @@ def _call_up(queue: DataFrame, side: str, links: DataFrame, used: DataFrame) ->
 
 
 def _match_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    rows = (row for batch in batches for row in tuples_in(batch))
     for period, period_rows in groupby(rows, key=itemgetter(0)):
         if matches := [(period, *match) for match in _match_period(period_rows)]:
             columns = [pa.array(column, pa.int64()) for column in zip(*matches)]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `seen`."""
@@ -16,6 +18,17 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
 
 
+def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs in `batch`, found without a shuffle.
+
+    This spares a small batch from shuffling a large table. A batch that is too large to broadcast
+    is not held up much by the table's other rows, so they stay.
+    """
+    if batch.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` after `changes` has replaced the rows it shares a key with and added its others."""
     return unseen(stored, changes, keys).unionByName(changes)

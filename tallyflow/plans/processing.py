@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.functions.amounts import EXACT_TOTAL
 from tallyflow.lineage.recorder import Dataset, LineageRecorder
 from tallyflow.monitoring.publishing import as_samples, metrics_table
 from tallyflow.operators.frames import spread
@@ -15,13 +16,14 @@ from tallyflow.sales.leaderboards import Leaderboards
 from tallyflow.sales.rankings import CITY_PAIR
 from tallyflow.session import run_together
 from tallyflow.storage.tables import BatchTable
-from tallyflow.storage.workspace import materialize
 from tallyflow.streaming.jobs import CONTINUOUSLY, StreamJob
 
 JOB_NAME = "processing-stream"
 
 _QUARANTINE_SCHEMA = """
     log_offset bigint, event_key string, event_value string, verdict string, events bigint"""
+_SUMMARY_SCHEMA = f"""
+    {_QUARANTINE_SCHEMA}, city string, salesman string, source string, amount {EXACT_TOTAL}"""
 
 
 class Processing(StreamJob):
@@ -45,6 +47,7 @@ class Processing(StreamJob):
         self.lineage = lineage or LineageRecorder(spark, f"{folder}/lineage")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
         self.metrics = metrics_table(spark, f"{folder}/metrics")
+        self._summaries = BatchTable(spark, f"{folder}/summaries", _SUMMARY_SCHEMA)
         self._log = log
         self._after_batch = after_batch
 
@@ -58,9 +61,9 @@ class Processing(StreamJob):
                 yield query
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        summary = materialize(_summarize(spread(batch)))
-        sales = summary.where(is_accepted())
-        rejects = summary.where(~is_accepted()).select("rejected.*", "verdict", "events")
+        self._summaries.append(_summarize(spread(batch)), batch_id)
+        summary = self._summaries.read_batch(batch_id)
+        sales, rejects = summary.where(is_accepted()), summary.where(~is_accepted())
         counts = summary.groupBy("verdict").agg(F.sum("events").alias("events_read"))
         run_together(
             self.spark,
@@ -82,4 +85,5 @@ def _summarize(events: DataFrame) -> DataFrame:
         name_missing_keys(decode_events(events))
         .groupBy("verdict", *CITY_PAIR, rejected)
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("events"))
+        .select("*", "rejected.*")
     )

@@ -2,7 +2,6 @@
 
 import heapq
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -11,15 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyflow.functions.amounts import EXACT_TOTAL, ROUNDED_TOTAL, to_cents
-from tallyflow.operators.frames import union_all
+from tallyflow.operators.frames import tuples_in, union_all
 from tallyflow.operators.ordered import SLICE, OrderedGroups, cut_into_slices, running_sum
 from tallyflow.sales.rankings import CITY_PAIR, PAIR
 from tallyflow.storage.workspace import materialize
 
 _COLUMNS = ("log_offset", *CITY_PAIR, "amount")
-_CHANGE_SCHEMA = f"""
-    log_offset bigint, city string, salesman string, source string, total_amount {ROUNDED_TOTAL}"""
-_CENT = Decimal("0.01")
+_CHANGE_SCHEMA = "log_offset bigint, city string, salesman string, source string, cents string"
+_MICROS_PER_CENT = 10_000
 
 
 def running_totals(sales: DataFrame) -> DataFrame:
@@ -41,17 +39,22 @@ def leader_changes(sales: DataFrame) -> DataFrame:
     and that of the best pair that does not.
     """
     slices = cut_into_slices(materialize(sales.select(*_COLUMNS)), ["city", "log_offset"])
-    rows = slices.rows.withColumn("amount", F.col("amount").cast(EXACT_TOTAL))
+    rows = slices.rows
     if slices.count > 1:
         rows = union_all(rows, _opening_totals(slices.rows))
 
+    # Amounts travel as the digits of whole millionths and cents: Python's integers are exact at
+    # any size and much faster than its decimals.
+    micros = F.replace(F.col("amount").cast("string"), F.lit(".")).alias("micros")
+    total_amount = F.concat("cents", F.lit("e-2")).cast(ROUNDED_TOTAL).alias("total_amount")
     schema = StructType.fromDDL(_CHANGE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
     return (
         slices.one_per_task(rows)
         .sortWithinPartitions(SLICE, "city", F.col("log_offset").asc_nulls_first())
-        .select(SLICE, *_COLUMNS)
+        .select(SLICE, "log_offset", *CITY_PAIR, micros)
         .mapInArrow(lambda batches: _play_through(batches, arrow_schema), schema)
+        .select("log_offset", *CITY_PAIR, total_amount)
     )
 
 
@@ -107,14 +110,15 @@ class _Standings:
     """One city's totals in one slice, with the leader on top of a heap."""
 
     def __init__(self) -> None:
-        self._exact: dict[tuple[str, str], Decimal] = {}
+        self._exact: dict[tuple[str, str], int] = {}
         self._current: dict[tuple[str, str], tuple] = {}
         self._heap: list[tuple] = []
 
-    def add(self, pair: tuple[str, str], amount: Decimal) -> tuple[tuple[str, str], Decimal]:
-        """Book an amount, and return the pair that leads now with its rounded total."""
-        total = self._exact[pair] = self._exact.get(pair, 0) + amount
-        entry = self._current[pair] = (-total.quantize(_CENT, ROUND_HALF_UP), pair)
+    def add(self, pair: tuple[str, str], micros: int) -> tuple[tuple[str, str], int]:
+        """Book an amount, and return the pair that leads now with its total in cents."""
+        total = self._exact[pair] = self._exact.get(pair, 0) + micros
+        cents = (abs(total) + _MICROS_PER_CENT // 2) // _MICROS_PER_CENT
+        entry = self._current[pair] = (cents if total < 0 else -cents, pair)
         heapq.heappush(self._heap, entry)
         if len(self._heap) > 8 * len(self._current):
             self._heap = sorted(self._current.values())
@@ -128,12 +132,12 @@ def _play_through(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Itera
     group, standings, leader = None, _Standings(), None
     for batch in batches:
         changes = []
-        for slice_no, offset, city, salesman, source, amount in zip(*batch.to_pydict().values()):
+        for slice_no, offset, city, salesman, source, micros in tuples_in(batch):
             if (slice_no, city) != group:
                 group, standings, leader = (slice_no, city), _Standings(), None
             before = leader
-            leader, total = standings.add((salesman, source), amount)
+            leader, cents = standings.add((salesman, source), int(micros))
             if leader != before and offset is not None:
-                changes.append((offset, city, *leader, total))
+                changes.append((offset, city, *leader, str(cents)))
         if changes:
             yield pa.record_batch([list(column) for column in zip(*changes)], schema=schema)

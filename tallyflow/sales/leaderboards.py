@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.amounts import EXACT_TOTAL, ROUNDED_TOTAL, exact_sum, to_cents
+from tallyflow.functions.amounts import EXACT_TOTAL, ROUNDED_TOTAL, to_cents
 from tallyflow.functions.text import empty_if_null
 from tallyflow.operators.frames import union_all
-from tallyflow.operators.merge import matching
+from tallyflow.operators.merge import matching, narrowed_to
 from tallyflow.sales import rankings
 from tallyflow.sales.rankings import CITY_PAIR, PAIR
 from tallyflow.session import run_together
-from tallyflow.storage.tables import KeyedTable
+from tallyflow.storage.tables import BATCH, KeyedTable
 
 _RANKED = f"salesman string, source string, total_amount {ROUNDED_TOTAL}"
 _SUMMED = f"{_RANKED}, exact_total {EXACT_TOTAL}"
@@ -77,10 +77,12 @@ class Leaderboards:
 
 def add_to_totals(table: KeyedTable, sales: DataFrame, batch_id: int) -> None:
     """Upsert the new absolute total of each key that occurs in `sales`, and of no other."""
-    added = sales.groupBy(*table.keys).agg(exact_sum("amount").alias("added"))
-    stored = table.read(before=batch_id).select(*table.keys, "exact_total")
-    total = (F.col("added") + F.zeroifnull("exact_total")).cast(EXACT_TOTAL)
-    # Narrowing the stored side first spares a small batch from shuffling the whole table.
-    merged = added.join(stored.join(added, table.keys, "left_semi"), table.keys, "left")
-    totals = merged.withColumns({"exact_total": total, "total_amount": to_cents(total)})
-    table.upsert(totals, batch_id)
+    stored = narrowed_to(table.versions(before=batch_id), sales, table.keys)
+    total = F.sum("amount") + F.zeroifnull(F.max_by("exact_total", BATCH))
+    totals = (
+        union_all(sales.select(*table.keys, "amount"), stored)
+        .groupBy(*table.keys)
+        .agg(total.cast(EXACT_TOTAL).alias("exact_total"))
+        .dropna(subset="exact_total")
+    )
+    table.upsert(totals.withColumn("total_amount", to_cents(F.col("exact_total"))), batch_id)

@@ -128,6 +128,15 @@ class KeyedTable:
             changed = last_per_key(changed, self.keys, [BATCH])
         return upsert(snapshot, changed.drop(BATCH), self.keys)
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows that `read` would merge, for callers that aggregate by key anyway.
+
+        Of a key's rows, the one with the highest `batch` is current.
+        """
+        snapshot_ids, change_ids = self._current_batches(before)
+        snapshot = self.snapshots.read_numbered(snapshot_ids)
+        return snapshot.unionByName(self.changes.read_numbered(change_ids))
+
     def written_in(self, batch_id: int) -> DataFrame:
         """The rows that one write stored, for passing changes on to another system."""
         is_change = batch_id in self.changes.batch_ids()

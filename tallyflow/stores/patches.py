@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions import strict_json
 from tallyflow.functions.text import null_if_empty
-from tallyflow.operators.frames import compute_once
+from tallyflow.operators.frames import compute_once, union_all
 from tallyflow.operators.groups import last_per_key
-from tallyflow.operators.merge import matching
+from tallyflow.operators.merge import narrowed_to
 from tallyflow.session import run_together
-from tallyflow.storage.tables import BatchTable, KeyedTable
+from tallyflow.storage.tables import BATCH, BatchTable, KeyedTable
 from tallyflow.streaming.jobs import StreamJob
 
 # The fields that the catalog sets itself; patches cannot change them.
@@ -96,9 +96,11 @@ class ProductStream(StreamJob):
         return stream.where(F.col("op") == "put")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = latest_fields(batch)
-        stored = matching(self.fields.read(before=batch_id), arrived, _FIELD_KEY)
-        winners = last_per_key(arrived.unionByName(stored), _FIELD_KEY, ["seq"])
+        patched = batch.select(F.col("item_key").alias("product_id"))
+        stored = narrowed_to(self.fields.versions(before=batch_id), patched, ["product_id"])
+        # Arriving values have no batch number yet, so a repeated patch loses to its stored self.
+        newest = last_per_key(union_all(latest_fields(batch), stored), _FIELD_KEY, ["seq", BATCH])
+        winners = newest.where(F.col(BATCH).isNull())
         run_together(
             self.spark,
             lambda: self.fields.upsert(winners, batch_id),
