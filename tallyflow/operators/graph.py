@@ -1,4 +1,4 @@
-"""Reachability and connected components, as repeated joins with a checkpoint after each pass."""
+"""Reachability and connected components, as repeated joins whose every pass is stored."""
 
 from collections.abc import Iterator
 
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import tuples_in, union_all
+from tallyflow.operators.merge import unseen
 from tallyflow.operators.skew import salted_join
-from tallyflow.storage.workspace import materialize
+from tallyflow.storage.workspace import materialize_as_table
 
 # Paths are doubled only while that makes at most so many candidates per pair already known.
 MAX_DOUBLING_GROWTH = 16
@@ -35,11 +36,13 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 
     def shortest(paths: DataFrame) -> DataFrame:
         proper = paths.where(F.col("start") != F.col("end"))
-        return materialize(proper.groupBy("start", "end").agg(F.min("hops").alias("hops")))
+        return proper.groupBy("start", "end").agg(F.min("hops").alias("hops"))
 
-    known, depth = shortest(through_links(enter.withColumnRenamed("end", "start"), 1)), 1
+    depth = 1
+    direct = through_links(enter.withColumnRenamed("end", "start"), depth)
+    known = newest = materialize_as_table(shortest(direct))
     while True:
-        longest = known.where(F.col("hops") == depth).select("start", F.col("end").alias("middle"))
+        longest = newest.where(F.col("hops") == depth).select("start", F.col("end").alias("middle"))
         onward = known.withColumnRenamed("start", "middle")
         candidates, pairs = _join_size(longest, onward, "middle")
         if not candidates:
@@ -51,7 +54,8 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
             arrivals = longest.withColumnRenamed("middle", "end").join(enter, "end")
             depth += 1
             longer = through_links(arrivals.select("start", "link").distinct(), depth)
-        known = shortest(union_all(known, longer))
+        newest = materialize_as_table(unseen(shortest(longer), known, ["start", "end"]))
+        known = known.unionByName(newest)
 
 
 def _join_size(left: DataFrame, right: DataFrame, key: str) -> tuple[float, int]:
@@ -76,7 +80,7 @@ def connected_components(
     merges = []
     edges = _distinct_edges(edges)
     while edges.count() > max_edges_per_task:
-        merged_into = materialize(_first_neighbours(edges, seed=len(merges)))
+        merged_into = materialize_as_table(_first_neighbours(edges, seed=len(merges)))
         merges.append(merged_into)
         merged = edges
         for end, other in (("a", "b"), ("b", "a")):
@@ -86,11 +90,11 @@ def connected_components(
         edges = _distinct_edges(merged.select("new_a", "new_b").toDF("a", "b"))
 
     schema = edges.toDF("node", "component").schema
-    components = materialize(edges.repartition(1).mapInArrow(_union_find, schema))
+    components = materialize_as_table(edges.repartition(1).mapInArrow(_union_find, schema))
     for merged_into in reversed(merges):
         final = components.toDF("component", "final")
         followed = salted_join(merged_into, final, ["component"], "node", how="left")
-        components = materialize(
+        components = materialize_as_table(
             followed.select("node", F.coalesce("final", "component").alias("component"))
         )
     return components
@@ -98,7 +102,7 @@ def connected_components(
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize_as_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyflow.operators.frames import tuples_in, union_all
 from tallyflow.operators.groups import first_per_key
 from tallyflow.operators.ordered import OrderedGroups, row_number
 from tallyflow.operators.skew import salted_join
-from tallyflow.storage.workspace import materialize
+from tallyflow.storage.workspace import materialize, materialize_as_table
 
 MAX_ROWS_PER_TASK = 500_000
 
@@ -78,7 +78,7 @@ def _with_queue_heads(links: DataFrame, queues: dict[str, DataFrame]) -> DataFra
             F.min(f"{side}_id").alias(f"{side}_head"), F.count("*").alias(f"{side}_size")
         )
         live = salted_join(live, heads, site, f"{_OPPOSITE[side]}_site", sized_by=links)
-    return materialize(live)
+    return materialize_as_table(live)
 
 
 def _mutually_best(links: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _call_up(queue: DataFrame, side: str, links: DataFrame, used: DataFrame) ->
     fronts = queue.groupBy(*site).agg(F.min("turn").alias("front"))
     outlook = fronts.join(reach, site).join(used, site, "left")
     place = F.col("place")
-    return materialize(
+    return materialize_as_table(
         salted_join(queue, outlook, site, spread_by="turn")
         .withColumn("place", F.col("turn") - F.col("front"))
         .where(place < F.col("partners"))

@@ -99,7 +99,9 @@ class RestoredInbox(FolderInbox):
         self._catalog = first_versions(versions.drop("content")).select("*", stored_as)
 
     def _listing(self) -> DataFrame:
-        return super()._listing().select("stored_as", "size").join(self._catalog, "stored_as")
+        # Spark takes the listing for a single row, and would broadcast it whatever its length.
+        listed = super()._listing().select("stored_as", "size").hint("merge")
+        return listed.join(self._catalog, "stored_as")
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,10 @@ class BatchTable:
         return max(self.batch_ids(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Write the rows as one batch. Returns False if that batch was written before."""
+        """Write the rows as one batch. Returns False if that batch was written before.
+
+        Columns are matched by name: others are left out, and missing ones are null.
+        """
         number = self.next_batch_id() if batch_id is None else batch_id
         return self._folder.publish(
             f"{BATCH}={number}",

@@ -32,3 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, cutting their lineage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but Spark learns the rows' true size. Use it for what a loop carries.
+
+    A checkpoint inherits its plan's size estimate, and each join multiplies estimates. After some
+    twenty passes the number has so many digits that computing it takes longer than the job.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
