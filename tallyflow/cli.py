@@ -14,17 +14,20 @@ from pyspark.sql import SparkSession
 
 from tallyflow import catalog
 from tallyflow.lineage.recorder import LineageRecorder
+from tallyflow.plans import processing
 from tallyflow.plans.ingestion import Ingestion, Sources
 from tallyflow.plans.processing import Processing
 from tallyflow.plans.sales_flow import SalesFlow, served_boards
 from tallyflow.sales import serving
+from tallyflow.sales.loading import load_sales
 from tallyflow.sales.records import TABLE_SOURCE
 from tallyflow.session import build_session
 from tallyflow.sources.event_log import EventLog, FileEventLog, KafkaEventLog
 from tallyflow.sources.feed import HttpFeed
 from tallyflow.sources.inbox import FolderInbox
 from tallyflow.sources.jdbc import Database, JdbcOutbox
-from tallyflow.sources.outbox import ParquetOutbox
+from tallyflow.sources.outbox import Outbox, ParquetOutbox
+from tallyflow.streaming.progress import ProgressMonitor
 
 _CREDENTIALS = {"user": "TALLYFLOW_DB_USER", "password": "TALLYFLOW_DB_PASSWORD"}
 
@@ -32,7 +35,10 @@ _log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "inbox" in args and not (args.table or args.inbox or args.feed):
+        parser.error("give at least one of --table, --inbox and --feed")
     if args.command == "list":
         for name, entry in catalog.entries().items():
             print(f"{entry.area:<11}{name:<30}{entry.summary}")
@@ -43,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     sources = argparse.ArgumentParser(add_help=False)
-    sources.add_argument("--table", help="the sales table: a JDBC URL or a folder")
+    sources.add_argument("--table", help="the sales table: a JDBC URL or a folder made by `load`")
     sources.add_argument("--inbox", help="the folder into which CSV and JSON files are dropped")
     sources.add_argument("--feed", action="append", help="a feed's URL; may be repeated")
     sources.add_argument("--max-table-rows", type=int, help="table rows per cycle (default: all)")
@@ -73,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--keep-sources", action="store_true", help="keep the table's own tags")
     command("ingest", _ingest, sources, state, log, repeat)
     command("process", _process, state, log, output, mirror, repeat)
+    load = command("load", _load)
+    load.add_argument("sales", help="Parquet files with the six columns of a sale")
+    load.add_argument("--table", required=True, help="the sales table: a JDBC URL or a folder")
+    load.add_argument("--quarantine", required=True, help="the folder for sales that do not fit")
     command("top-sales-per-city", _print_city_ranking, output)
     command("top-salesman-country", _print_country_ranking, output)
     report = command("report", _report)
@@ -112,8 +122,15 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     log, boards = _event_log(spark, args), served_boards(spark, args.output)
     folder, lineage = f"{args.state}/processing", _lineage(spark, args)
     job = Processing(spark, folder, log.dataset, boards, lineage, _mirror(spark, args))
+    monitor = ProgressMonitor(spark, f"{folder}/progress", processing.JOB_NAME)
     with job.running(log.stream(), f"{args.every} seconds" if args.every else None) as query:
-        query.awaitTermination()
+        monitor.watch(query, log.size)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Insert new sales into the sales table; a folder is created if it is missing."""
+    sales = spark.read.parquet(args.sales)
+    load_sales(_outbox(spark, args.table), sales, "event_time", args.quarantine)
 
 
 def _print_city_ranking(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,14 +188,17 @@ def _flow(spark: SparkSession, args: argparse.Namespace) -> SalesFlow:
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
-    if args.table and args.table.startswith("jdbc:"):
-        outbox = JdbcOutbox(_database(spark, args.table))
-    else:
-        outbox = ParquetOutbox(spark, args.table) if args.table else None
+    outbox = _outbox(spark, args.table) if args.table else None
     inbox = FolderInbox(spark, args.inbox) if args.inbox else None
     return Sources(outbox, inbox, HttpFeed(spark, args.feed) if args.feed else None)
 
 
+def _outbox(spark: SparkSession, location: str) -> Outbox:
+    if location.startswith("jdbc:"):
+        return JdbcOutbox(_database(spark, location))
+    return ParquetOutbox(spark, location)
+
+
 def _event_log(spark: SparkSession, args: argparse.Namespace) -> EventLog:
     if args.kafka:
         return KafkaEventLog(spark, args.kafka, topic=args.log)

@@ -26,7 +26,8 @@ def shop_policies(spark: SparkSession) -> DataFrame:
 def assign_destinations(log: DataFrame, policies: DataFrame) -> DataFrame:
     """Each request's policy and destination; both are null for a host without a usable policy.
 
-    The weighted draw is a hash of the request id, so reruns and retried tasks agree.
+    The weighted draw is a hash of the request id, so reruns and retried tasks agree. The policies
+    are settings, small enough for Spark to broadcast once it has checked their size.
     """
     shares = _shares(policies)
     requests = once_each(log, "host")

@@ -12,12 +12,12 @@ CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only ASCII white space."""
-    return F.ltrim(text, F.lit(ASCII_WHITE_SPACE)) == ""
+    return F.btrim(text, F.lit(ASCII_WHITE_SPACE)) == ""
 
 
 def trim_controls(text: Column) -> Column:
     """Strip every character up to U+0020 from both ends; plain `trim` would leave tabs."""
-    return F.trim(text, F.lit(CONTROLS_AND_SPACE))
+    return F.btrim(text, F.lit(CONTROLS_AND_SPACE))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ def metrics_table(spark: SparkSession, path: str) -> BatchTable:
 
 
 def as_samples(figures: DataFrame, job: str, labels: Sequence[str]) -> DataFrame:
-    """One sample per row and numeric column, labelled with the job and the `labels` columns.
+    """One sample per non-null figure, labelled with the job and the `labels` columns.
 
     Samples are dated by the column `sampled_at` if there is one, else now.
     """
@@ -22,8 +22,10 @@ def as_samples(figures: DataFrame, job: str, labels: Sequence[str]) -> DataFrame
         figures = figures.withColumn("sampled_at", F.current_timestamp())
     metrics = [name for name in figures.columns if name not in (*labels, "sampled_at")]
     label_values = F.array(F.lit(job), *[F.col(name).cast("string") for name in labels])
-    return figures.select(
+    labelled = figures.select(
         "sampled_at",
         F.map_from_arrays(F.lit(["job", *labels]), label_values).alias("series_labels"),
         *[F.col(name).cast("double") for name in metrics],
-    ).unpivot(["sampled_at", "series_labels"], metrics, "metric", "sample_value")
+    )
+    samples = labelled.unpivot(["sampled_at", "series_labels"], metrics, "metric", "sample_value")
+    return samples.dropna(subset="sample_value")

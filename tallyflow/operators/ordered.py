@@ -114,7 +114,7 @@ def next_value(value: Column) -> Measure:
 
 
 class OrderedGroups:
-    """Groups by `keys`, each in ascending `order`. Without keys, all rows form one group.
+    """Groups by `keys`, each in ascending `order`.
 
     `order` must be unique within a key; negate a number to go from high to low. `sized_by` is a
     cheap frame in which each key is at least as frequent as in the rows to be scanned. Without
@@ -173,8 +173,21 @@ class OrderedGroups:
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's place among all rows, from 1."""
-    return OrderedGroups([], order).scan(rows, **{name: row_number()})
+    """Add each row's place among all rows, from 1, with a single shuffle.
+
+    Sorted slices are counted off on their own, and the sizes of the slices before are added.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = materialize(
+        in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    slices = sorted(counted.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
+    shifts, next_place = [0] * (slices[-1][SLICE] + 1 if slices else 1), 1
+    for number, first_id, size in slices:
+        shifts[number] = next_place - first_id
+        next_place += size
+    shift = F.lit(shifts).cast("array<bigint>")[F.col(SLICE)]
+    return counted.withColumn(name, F.col(name) + shift).drop(SLICE)
 
 
 def _group(keys: Sequence[str]) -> Column:

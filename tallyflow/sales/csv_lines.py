@@ -68,7 +68,8 @@ def _judge_files(files: DataFrame) -> DataFrame:
     line_count = F.greatest(F.size(pieces) - 1 - final_line_end, F.lit(0))
 
     def split_fields(line: Column) -> Column:
-        return F.split(F.rtrim(line, F.lit(",")), ",")
+        without_empty_tail = F.regexp_replace(line, r"(?<!,),++\z", "")
+        return F.split(F.when(line.endswith(","), without_empty_tail).otherwise(line), ",")
 
     def amount_text(fields: Column) -> Column:
         return F.when(F.size(fields) >= REQUIRED_FIELDS, trim_controls(fields[_AMOUNT]))

@@ -72,7 +72,7 @@ def _field_texts(log: DataFrame) -> DataFrame:
         .withColumns(marked_fields(members))
     )
     plain = {column: pieces[position] for column, position in _PLAIN_PIECES.items()}
-    plain["amount"] = F.trim(plain["amount"], F.lit(":,"))
+    plain["amount"] = F.btrim(plain["amount"], F.lit(":,"))
     nested = reduce(operator.or_, (strict_json.is_container(F.col(c)) for c in SALE_COLUMNS))
     flaw = (
         F.when(is_plain, None)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
-from tallyflow.operators.groups import first_per_key
 from tallyflow.operators.merge import compare
 from tallyflow.operators.ordered import numbered
 from tallyflow.sales import (
@@ -30,6 +29,7 @@ from tallyflow.sales.events import (
 )
 from tallyflow.sales.json_arrays import json_file_records
 from tallyflow.sales.leaderboards import Leaderboards, add_to_totals
+from tallyflow.sales.loading import load_sales
 from tallyflow.sales.rankings import CITY_PAIR, PAIR
 from tallyflow.sales.records import SALE_VALUES, rejects_in, sales_in
 from tallyflow.session import run_together
@@ -284,21 +284,9 @@ def load_source_table(spark: SparkSession, data_dir: str, output: str | None = N
     """Insert the log's sales into the sales table if their id is new and they fit its columns."""
     folder = work_folder(spark, output)
     table = load(spark, data_dir, "sales_source")
-    judged = _decoded_sales(spark, data_dir).withColumn(
-        "broken_rules", table_rules.broken_column_rules()
-    )
-    outbox, sales = run_together(
-        spark,
-        lambda: ParquetOutbox.working_copy(table, f"{folder}/sales_source"),
-        lambda: materialize(judged),
-    )
-    fits, existing = F.size("broken_rules") == 0, outbox.read()
-    firsts = first_per_key(sales.where(fits).drop("broken_rules"), ["sale_id"], ["log_offset"])
-    run_together(
-        spark,
-        lambda: store(sales.where(~fits), f"{folder}/quarantine"),
-        lambda: outbox.insert_new(table_rules.as_table_rows(firsts)),
-    )
+    outbox = ParquetOutbox.working_copy(table, f"{folder}/sales_source")
+    existing = outbox.read()
+    load_sales(outbox, _decoded_sales(spark, data_dir), "log_offset", f"{folder}/quarantine")
     return union_all(
         existing.withColumn("inserted", F.lit(False)),
         outbox.last_changes().withColumn("inserted", F.lit(True)),

@@ -21,6 +21,9 @@ class EventLog(Protocol):
     def stream(self) -> DataFrame:
         """The log from its start, as a stream with `event_key` and `event_value`."""
 
+    def size(self) -> int | None:
+        """How many events the log holds, if that can be told cheaply."""
+
 
 class FileEventLog:
     """A log of Parquet batches. Each batch id is written once, so delivery is exactly once.
@@ -49,6 +52,9 @@ class FileEventLog:
             .parquet(f"{self.table.path}/{BATCH}=*")
         )
 
+    def size(self) -> int | None:
+        return self.table.read().count()
+
 
 class KafkaEventLog:
     """A Kafka topic; the session needs Spark's Kafka connector.
@@ -73,3 +79,6 @@ class KafkaEventLog:
             F.col("key").cast("string").alias("event_key"),
             F.col("value").cast("string").alias("event_value"),
         )
+
+    def size(self) -> int | None:
+        return None

@@ -1,5 +1,6 @@
 """Turning a running stream's progress reports into metric samples."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.monitoring.publishing import as_samples, metrics_table
 from tallyflow.operators.frames import literal_frame, union_all
 
+SAMPLE_EVERY_SECONDS = 15
+
 _BATCH_FIGURES = """
     sampled_at timestamp, stream_batch_id bigint, stream_input_rows bigint,
     stream_rows_read_total bigint, stream_rows_per_second double,
@@ -19,8 +22,8 @@ _HEALTH_FIGURES = "sampled_at timestamp, up int, stream_backlog_rows bigint"
 class ProgressMonitor:
     """Records a stream's health and work in a metrics table that the dashboard panels can read.
 
-    Call `sample` regularly. Spark remembers a query's last 100 batches by default, so any interval
-    shorter than that misses none. A new monitor continues from the samples already stored.
+    Spark remembers a query's last 100 batches by default, so sampling more often than that misses
+    none. A new monitor continues from the samples already stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, job: str):
@@ -29,8 +32,19 @@ class ProgressMonitor:
         self.table = metrics_table(spark, path)
         self._last_batch_id, self._rows_read = self._stored_position()
 
-    def sample(self, query: StreamingQuery, rows_in_source: int) -> None:
-        """Record each batch finished since the last call, then whether it is up and its backlog."""
+    def watch(self, query: StreamingQuery, source_size: Callable[[], int | None]) -> None:
+        """Take samples until the query ends, and a last one that shows it as down."""
+        try:
+            while not query.awaitTermination(SAMPLE_EVERY_SECONDS):
+                self.sample(query, source_size())
+        finally:
+            self.sample(query, source_size())
+
+    def sample(self, query: StreamingQuery, rows_in_source: int | None = None) -> None:
+        """Record each batch finished since the last call, and whether the query is up.
+
+        The backlog is recorded too if the source's size is known.
+        """
         batches = []
         for report in query.recentProgress:
             if report.batchId <= self._last_batch_id or "addBatch" not in report.durationMs:
@@ -49,7 +63,8 @@ class ProgressMonitor:
                     sum(state.memoryUsedBytes for state in report.stateOperators),
                 )
             )
-        health = (datetime.now(UTC), int(query.isActive), max(rows_in_source - self._rows_read, 0))
+        backlog = None if rows_in_source is None else max(rows_in_source - self._rows_read, 0)
+        health = (datetime.now(UTC), int(query.isActive), backlog)
         work = self._samples(batches, _BATCH_FIGURES)
         self.table.append(union_all(work, self._samples([health], _HEALTH_FIGURES)))
 

@@ -87,6 +87,7 @@ def accepted_votes(attempts: DataFrame, elections: DataFrame, voters: DataFrame)
 
 
 def _with_dates(attempts: DataFrame, elections: DataFrame) -> DataFrame:
+    # Spark broadcasts the elections while their files are small, and else splits hot elections.
     dates = elections.select("election_id", "starts_at", "ends_at", F.lit(True).alias("is_held"))
     return attempts.join(dates, "election_id", "left")
 

@@ -24,7 +24,10 @@ def resolve_identities(spark: SparkSession, data_dir: str, output: str | None =
 def pseudonymize_voters(
     spark: SparkSession, data_dir: str, output: str | None = None, salt: str = "sample-salt"
 ) -> DataFrame:
-    """Publish a voter register that holds no personal data."""
+    """Publish a voter register that holds no personal data.
+
+    The default salt is only a placeholder; a real register needs a secret one.
+    """
     register = identities.pseudonymous_register(load(spark, data_dir, "signups"), salt)
     return store(register, f"{work_folder(spark, output)}/public_register")
 

@@ -6,8 +6,10 @@ short of all is uniformly random. Each trustee opens only their own shares and a
 election; only these sums are combined, and they yield the counts (as in Corrigan-Gibbs and Boneh:
 Prio, 2017).
 
-Choices stay secret as long as one trustee does not collude. Ballots carry no proof of being well
-formed: forged vectors are noticed only if they make an election's counts impossible.
+Stored ballots stay secret as long as one trustee keeps their key. Two limits: the keys are
+symmetric, so the service that seals must be trusted with all of them, as it is with the choices;
+and ballots carry no proof of being well formed, so forged vectors are noticed only if they make an
+election's counts impossible.
 """
 
 import secrets
@@ -28,7 +30,7 @@ MIN_BALLOTS = 3
 
 
 def seal(votes: DataFrame, papers: DataFrame, trustee_keys: Sequence[bytes]) -> DataFrame:
-    """Replace each vote's `choice` by `envelopes`, one per trustee; the voter's side of the scheme.
+    """Replace each vote's `choice` by `envelopes`, one per trustee.
 
     `papers` has each `election_id` with the array of its `options`. A choice that is not among
     them becomes a blank ballot. Keys are AES keys of 16, 24 or 32 bytes.

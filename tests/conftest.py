@@ -17,8 +17,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.maxPlanStringLength": "20000",
             # An awkward zone, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -1,8 +1,11 @@
 import json
 
+import pytest
+
 from tallyflow import catalog
 from tallyflow.cli import main
-from tests.shop import CITY_LEADERS, Shop
+from tallyflow.sources.outbox import ParquetOutbox
+from tests.shop import CITY_LEADERS, TABLE_SALES, Shop, table_rows
 from tests.support import rows_of
 
 
@@ -15,7 +18,11 @@ def test_ingestion_and_processing_as_separate_commands(spark, tmp_path, capsys):
     sources = [f"--table={tmp_path}/table", f"--inbox={shop.inbox}", f"--feed={shop.feed.as_uri()}"]
     shared, output = [f"--state={tmp_path}/state", f"--log={tmp_path}/log"], f"--output={tmp_path}"
     main(["ingest", *sources, *shared])
-    main(["process", *shared, output])
+    for _ in range(2):
+        main(["process", *shared, output])
+
+    progress = spark.read.parquet(f"{tmp_path}/state/processing/progress")
+    assert rows_of(progress.where("metric = 'stream_backlog_rows'"), "sample_value") == [(0,), (0,)]
 
     main(["top-sales-per-city", output])
     assert printed_records(capsys) == CITY_LEADERS
@@ -23,6 +30,22 @@ def test_ingestion_and_processing_as_separate_commands(spark, tmp_path, capsys):
     assert printed_records(capsys) == [("Moss", "FS", 2020)]
 
 
+def test_loading_again_changes_nothing(spark, folder):
+    too_long = ("t5", "x" * 121, "Bo", "1", "DB")
+    table_rows(spark, [*TABLE_SALES, too_long]).drop("published").write.parquet(f"{folder}/in")
+    for _ in range(2):
+        main(["load", f"{folder}/in", f"--table={folder}/table", f"--quarantine={folder}/bad"])
+        assert rows_of(ParquetOutbox(spark, f"{folder}/table").read()) == rows_of(table_rows(spark))
+    rejected = spark.read.parquet(f"{folder}/bad/batch=0")
+    assert rows_of(rejected, "sale_id", "broken_rules") == [("t5", ["long_city"])]
+
+
+def test_a_run_needs_a_source(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--state=state", "--output=output"])
+    assert "--inbox" in capsys.readouterr().err
+
+
 def test_a_report_takes_parameters(spark, odd_tables, folder):
     switches = ["--set", "percentage=100", "--set", "allow_override=false"]
     main(["report", "rollout_cohorts", "--data", odd_tables, *switches, "--save", f"{folder}/out"])

@@ -62,6 +62,12 @@ def test_scan_equals_a_window(spark, rng, keys):
     )
 
 
+@pytest.mark.parametrize("size", [0, 3, 5_000])
+def test_numbering_runs_through_all_slices(spark, size):
+    places = ordered.numbered(spark.range(size), [-F.col("id")], "place")
+    assert rows_of(places) == [(n, size - n) for n in range(size)]
+
+
 def test_scan_spreads_a_hot_key(spark):
     rows = spark.range(40_000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id")))
     groups = ordered.OrderedGroups(["key"], ["id"], sized_by=rows)
