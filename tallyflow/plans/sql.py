@@ -14,10 +14,7 @@ UNION ALL SELECT 'salesman_totals', '', * FROM by_pair
 UNION ALL SELECT 'top_sales_per_city', * FROM city_leaders
 UNION ALL SELECT 'top_salesman_country', '', * FROM country_leader"""
 
-INGEST_CYCLE = f"""{sales.WITH_SALES}
-SELECT channel, origin, record_no, given_id, {sales.sale_id("origin", "record_no")} AS sale_id,
-    city, salesman, amount, event_time, source
-FROM {_PENDING}"""
+INGEST_CYCLE = f"{sales.NORMALIZE_SALES} WHERE NOT published"
 
 INGEST_RESUME = f"""{sales.WITH_SALES},
 taken AS (

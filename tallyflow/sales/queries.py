@@ -233,14 +233,22 @@ def feed_ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_rules.ignored_corrections(load_to_parse(spark, data_dir, "feed_polls"))
 
 
-def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sale ids that arrive more than once through the table, the files and the feed."""
+# All three sources
+
+
+def normalize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales of the table, the files and the feed in one form, without publishing them."""
     records = union_all(
         table_rules.table_records(_table_sales(spark, data_dir)),
         inbox_rules.file_records(_recorded_files(spark, data_dir)),
         feed_rules.fresh_records(load_to_parse(spark, data_dir, "feed_polls")),
     )
-    return audits.repeated_ids(sales_in(records))
+    return sales_in(records).select("channel", "origin", "record_no", "given_id", *SALE_COLUMNS)
+
+
+def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sale ids that arrive more than once through the table, the files and the feed."""
+    return audits.repeated_ids(normalize_sales(spark, data_dir))
 
 
 # The sales table

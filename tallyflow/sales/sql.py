@@ -298,6 +298,11 @@ FROM feed_kept kept JOIN feed_versions latest USING (sale_id)
 WHERE latest.version = latest.versions
     AND (kept.city, kept.salesman, kept.amount) <> (latest.city, latest.salesman, latest.amount)"""
 
+NORMALIZE_SALES = f"""{WITH_SALES}
+SELECT channel, origin, record_no, given_id, {sale_id("origin", "record_no")} AS sale_id,
+    city, salesman, amount, event_time, source
+FROM all_sales"""
+
 CROSS_SOURCE_DUPLICATES = f"""{WITH_SALES}
 SELECT given_id AS sale_id, count(*) FILTER (channel = 'db') AS db_records,
     count(*) FILTER (channel = 'file') AS file_records,

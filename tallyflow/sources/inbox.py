@@ -5,10 +5,8 @@ both. So the folder is listed and read with Arrow's file systems, inside tasks.
 """
 
 import math
-import os
 from collections.abc import Iterator
 from typing import Protocol
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyflow.lineage.recorder import Dataset
 from tallyflow.operators.merge import unseen
 from tallyflow.sales.inbox_rules import SalesFiles, by_format, first_versions, is_sales_file
+from tallyflow.storage.folders import Folder
 from tallyflow.storage.workspace import materialize
 
 _FILE_SCHEMA = "file_name string, modified_at timestamp"
@@ -56,7 +55,7 @@ class FolderInbox:
     def __init__(self, spark: SparkSession, folder: str):
         self.dataset = Dataset.at_path(folder)
         self._spark = spark
-        self._folder = folder if urlparse(folder).scheme else os.path.abspath(folder)
+        self._folder = Folder(spark, folder).absolute_path()
 
     def new_files(self, seen: DataFrame | None = None) -> SalesFiles:
         listing = materialize(_not_in(self._listing().where(is_sales_file()), seen))
@@ -101,7 +100,8 @@ class RestoredInbox(FolderInbox):
     def _listing(self) -> DataFrame:
         # Spark takes the listing for a single row, and would broadcast it whatever its length.
         listed = super()._listing().select("stored_as", "size").hint("merge")
-        return listed.join(self._catalog, "stored_as")
+        # The outer join makes a file that has gone missing fail the read instead of being skipped.
+        return listed.join(self._catalog, "stored_as", "right")
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:

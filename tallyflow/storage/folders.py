@@ -21,6 +21,11 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The folder as Spark resolves it, for tools that do not know the default file system."""
+        uri = self._files.makeQualified(self._root).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else uri.toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self.child(name)))
 
