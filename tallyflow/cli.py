@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--keep-sources", action="store_true", help="keep the table's own tags")
     command("ingest", _ingest, sources, state, log, repeat)
     command("process", _process, state, log, output, mirror, repeat)
+    command("create-tables", _create_tables).add_argument("url", help="a JDBC URL")
     load = command("load", _load)
     load.add_argument("sales", help="Parquet files with the six columns of a sale")
     load.add_argument("--table", required=True, help="the sales table: a JDBC URL or a folder")
@@ -127,6 +128,11 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
         monitor.watch(query, log.size)
 
 
+def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the sales table and the result tables in an empty database."""
+    _database(spark, args.url).create_tables()
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert new sales into the sales table; a folder is created if it is missing."""
     sales = spark.read.parquet(args.sales)

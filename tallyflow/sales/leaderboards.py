@@ -77,7 +77,12 @@ class Leaderboards:
 
 def add_to_totals(table: KeyedTable, sales: DataFrame, batch_id: int) -> None:
     """Upsert the new absolute total of each key that occurs in `sales`, and of no other."""
-    stored = narrowed_to(table.versions(before=batch_id), sales, table.keys)
+    last_batch_id = table.last_batch_id()
+    if batch_id <= last_batch_id:
+        return
+    stored = table.versions()
+    if last_batch_id >= 0:
+        stored = narrowed_to(stored, sales, table.keys)
     total = F.sum("amount") + F.zeroifnull(F.max_by("exact_total", BATCH))
     totals = (
         union_all(sales.select(*table.keys, "amount"), stored)

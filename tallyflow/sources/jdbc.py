@@ -11,10 +11,37 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyflow.functions.amounts import ROUNDED_TOTAL
 from tallyflow.lineage.recorder import Dataset
+from tallyflow.sales.records import TABLE_SOURCE
+from tallyflow.sales.table_rules import (
+    MAX_ID_LENGTH,
+    MAX_NAME_LENGTH,
+    MAX_SOURCE_LENGTH,
+    STORED_AMOUNT,
+)
 from tallyflow.sources.recorded import SCHEMAS
 
+# The log admits longer names than the sales table does, and the results must hold them.
 _TEXT_COLUMN = "VARCHAR(4000)"
+_CITY = f"city {_TEXT_COLUMN} NOT NULL"
+_RANKED = f"""
+    salesman {_TEXT_COLUMN} NOT NULL, source {_TEXT_COLUMN} NOT NULL,
+    total_amount {ROUNDED_TOTAL} NOT NULL"""
+TABLE_DEFINITIONS = {
+    "sales_source": f"""
+        sale_id VARCHAR({MAX_ID_LENGTH}) PRIMARY KEY,
+        city VARCHAR({MAX_NAME_LENGTH}) NOT NULL,
+        salesman VARCHAR({MAX_NAME_LENGTH}) NOT NULL,
+        amount {STORED_AMOUNT} NOT NULL,
+        event_time TIMESTAMP NOT NULL,
+        source VARCHAR({MAX_SOURCE_LENGTH}) NOT NULL DEFAULT '{TABLE_SOURCE}',
+        published BOOLEAN NOT NULL DEFAULT FALSE""",
+    "city_sales_totals": f"{_CITY}, {_RANKED}, PRIMARY KEY (city, salesman, source)",
+    "salesman_totals": f"{_RANKED}, PRIMARY KEY (salesman, source)",
+    "top_sales_per_city": f"{_CITY} PRIMARY KEY, {_RANKED}",
+    "top_salesman_country": f"id INT PRIMARY KEY, {_RANKED}",
+}
 
 
 class Database:
@@ -36,6 +63,11 @@ class Database:
         self._properties = dict(properties or {})
         self._connections = connections
 
+    def create_tables(self) -> None:
+        """Set up an empty database with the sales table and the four result tables."""
+        definitions = TABLE_DEFINITIONS.items()
+        self.execute(*[f"CREATE TABLE {name} ({columns})" for name, columns in definitions])
+
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """A table or subquery; with `split_on`, read in parallel by ranges of that column."""
         reader = self._spark.read

@@ -18,25 +18,12 @@ from tallyflow.sources.jdbc import Database, JdbcOutbox
 from tests.shop import CSV_FILE, table_rows
 from tests.support import at, plan_of, rows_of, table
 
-PAIR = "salesman VARCHAR(120) NOT NULL, source VARCHAR(32) NOT NULL"
-TOTAL = f"{PAIR}, total_amount NUMERIC(14,2) NOT NULL"
-CITY = "city VARCHAR(120) NOT NULL"
-TABLES = {
-    "sales_source": f"""
-        sale_id VARCHAR(64) PRIMARY KEY, {CITY}, {PAIR}, amount NUMERIC(12,2),
-        event_time TIMESTAMP, published BOOLEAN""",
-    "city_sales_totals": f"{CITY}, {TOTAL}, PRIMARY KEY (city, salesman, source)",
-    "salesman_totals": f"{TOTAL}, PRIMARY KEY (salesman, source)",
-    "top_sales_per_city": f"{CITY} PRIMARY KEY, {TOTAL}",
-    "top_salesman_country": f"id INT PRIMARY KEY, {TOTAL}",
-}
-
 
 @pytest.fixture
 def database(spark):
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
-    database.execute(*[f"CREATE TABLE {name} ({columns})" for name, columns in TABLES.items()])
+    database.create_tables()
     return database
 
 
