@@ -1,6 +1,6 @@
 """The ingestion job: a table, an inbox and feeds become one log of sale events.
 
-A cycle first writes all that it reads to a journal batch, and takes every later step from there:
+A cycle first writes all that it reads to a journal, and takes every later step from there:
 
     sources -> journal -> event log -> flags, seen names and ids, quarantine, metrics -> done
 
@@ -23,14 +23,7 @@ from tallyflow.operators.frames import literal_frame, union_all
 from tallyflow.operators.merge import unseen
 from tallyflow.sales import feed_rules
 from tallyflow.sales.inbox_rules import file_records
-from tallyflow.sales.records import (
-    CHANNELS,
-    RECORD_SCHEMA,
-    REJECT_SCHEMA,
-    from_channel,
-    rejects_in,
-    sales_in,
-)
+from tallyflow.sales.records import CHANNELS, RECORD_SCHEMA, REJECT_SCHEMA, rejects_in, sales_in
 from tallyflow.sales.table_rules import pending_sales, table_records
 from tallyflow.session import run_together
 from tallyflow.sources.event_log import EventLog
@@ -52,9 +45,13 @@ class Sources:
     feed: Feed | None = None
 
     def __post_init__(self) -> None:
-        if not (self.outbox or self.inbox or self.feed):
+        if not self.channels():
             raise ValueError("ingestion needs at least one source")
 
+    def channels(self) -> list[str]:
+        present = (self.outbox, self.inbox, self.feed)
+        return [channel for channel, source in zip(CHANNELS, present) if source]
+
     def datasets(self) -> list[Dataset]:
         single = [source.dataset for source in (self.outbox, self.inbox) if source]
         return [*single, *(self.feed.datasets if self.feed else [])]
@@ -91,7 +88,10 @@ class Ingestion:
         self._max_table_rows = max_table_rows
         self._finished = Folder(spark, f"{folder}/finished")
         self.lineage = lineage or LineageRecorder(spark, f"{folder}/lineage")
-        self.journal = BatchTable(spark, f"{folder}/journal", RECORD_SCHEMA)
+        self._journals = {
+            channel: BatchTable(spark, f"{folder}/journal/{channel}", RECORD_SCHEMA)
+            for channel in sources.channels()
+        }
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", REJECT_SCHEMA)
         self.seen_files = BatchTable(spark, f"{folder}/seen_files", "file_name string")
         self.seen_feed = BatchTable(spark, f"{folder}/seen_feed", "poll_id bigint, sale_id string")
@@ -105,15 +105,15 @@ class Ingestion:
         cycle_no = max(self._finished.numbers("cycle"), default=0) + 1
         run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{self._finished.path}#{cycle_no}"))
         with self.lineage.run(JOB_NAME, self._sources.datasets(), [self._log.dataset], run_id):
-            if cycle_no not in self.journal.batch_ids():
-                self.journal.append(self._new_records(), cycle_no)
-            records = self.journal.read_batch(cycle_no)
+            reads = [partial(self._journalled, channel, cycle_no) for channel in self._journals]
+            taken = dict(zip(self._journals, run_together(self._spark, *reads)))
+            records = union_all(*taken.values())
             intake = _count_intake(records)
-            if any(taken.sales for taken in intake.values()):
+            if any(counts.sales for counts in intake.values()):
                 self._log.publish(sales_in(records), cycle_no)
             if after_publish:
                 after_publish()
-            self._settle(records, intake, cycle_no)
+            self._settle(taken, intake, cycle_no)
             self._finished.publish_text(f"cycle={cycle_no}", run_id)
         return intake
 
@@ -122,38 +122,42 @@ class Ingestion:
         while self.run_cycle()["db"].sales == self._max_table_rows:
             pass
 
-    def _new_records(self) -> DataFrame:
-        outbox, inbox, feed = self._sources.outbox, self._sources.inbox, self._sources.feed
-        parts = []
-        if outbox:
-            parts.append(table_records(pending_sales(outbox.read(), self._max_table_rows)))
-        if inbox:
-            parts.append(file_records(inbox.new_files(self.seen_files.read())))
-        if feed:
-            seen = self.seen_feed.read()
-            responses = unseen(feed.responses(), seen.select("poll_id").distinct(), ["poll_id"])
-            parts.append(feed_rules.fresh_records(responses, seen))
-        return union_all(*parts)
-
-    def _settle(self, records: DataFrame, intake: dict[str, Intake], cycle_no: int) -> None:
+    def _journalled(self, channel: str, cycle_no: int) -> DataFrame:
+        """What the cycle takes from one source, which is read only if that is not yet settled."""
+        journal = self._journals[channel]
+        if cycle_no not in journal.batch_ids():
+            journal.append(self._new_records(channel), cycle_no)
+        return journal.read_batch(cycle_no)
+
+    def _new_records(self, channel: str) -> DataFrame:
+        if channel == "db":
+            return table_records(pending_sales(self._sources.outbox.read(), self._max_table_rows))
+        if channel == "file":
+            return file_records(self._sources.inbox.new_files(self.seen_files.read()))
+        seen = self.seen_feed.read()
+        seen_polls = seen.select("poll_id").distinct()
+        responses = unseen(self._sources.feed.responses(), seen_polls, ["poll_id"])
+        return feed_rules.fresh_records(responses, seen)
+
+    def _settle(
+        self, taken: dict[str, DataFrame], intake: dict[str, Intake], cycle_no: int
+    ) -> None:
         """Record that the cycle's input is dealt with. The steps are independent of each other."""
-        counts = literal_frame(
+        figures = literal_frame(
             self._spark,
-            [(channel, *taken) for channel, taken in intake.items()],
+            [(channel, *counts) for channel, counts in intake.items()],
             "channel string, sales_published bigint, records_rejected bigint",
         )
-        appends = {self.metrics: as_samples(counts, JOB_NAME, ["channel"])}
-        if any(taken.rejects for taken in intake.values()):
-            appends[self.quarantine] = rejects_in(records)
+        appends = {self.metrics: as_samples(figures, JOB_NAME, ["channel"])}
+        if any(counts.rejects for counts in intake.values()):
+            appends[self.quarantine] = rejects_in(union_all(*taken.values()))
         if any(intake["file"]):
-            names = from_channel(records, "file").select(F.col("origin").alias("file_name"))
-            appends[self.seen_files] = names.distinct()
+            appends[self.seen_files] = taken["file"].selectExpr("origin AS file_name").distinct()
         if any(intake["http"]):
-            polled = from_channel(records, "http")
-            appends[self.seen_feed] = polled.select(feed_rules.poll_id(), "sale_id")
+            appends[self.seen_feed] = taken["http"].select(feed_rules.poll_id(), "sale_id")
         steps = [partial(table.append, rows, cycle_no) for table, rows in appends.items()]
         if intake["db"].sales:
-            sent = from_channel(records, "db").select("sale_id")
+            sent = taken["db"].select("sale_id")
             steps.append(partial(self._sources.outbox.mark_published, sent))
         run_together(self._spark, *steps)
 

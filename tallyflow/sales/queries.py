@@ -297,7 +297,7 @@ def load_source_table(spark: SparkSession, data_dir: str, output: str | None = N
     load_sales(outbox, _decoded_sales(spark, data_dir), "log_offset", f"{folder}/quarantine")
     return union_all(
         existing.withColumn("inserted", F.lit(False)),
-        outbox.last_changes().withColumn("inserted", F.lit(True)),
+        outbox.last_inserted().withColumn("inserted", F.lit(True)),
     )
 
 

@@ -34,10 +34,6 @@ def rejects_in(records: DataFrame) -> DataFrame:
     return rejected.select("channel", "origin", "record_no", "reason", "raw")
 
 
-def from_channel(records: DataFrame, channel: str) -> DataFrame:
-    return records.where(F.col("channel") == channel)
-
-
 def given_or_generated_id() -> Column:
     """`given_id`, or else an id made from the record's place, so that reruns agree on it."""
     digest = F.sha2(F.concat_ws(":", "record_no", "origin"), 256)

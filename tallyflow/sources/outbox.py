@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.lineage.recorder import Dataset
 from tallyflow.operators.merge import matching, unseen
 from tallyflow.sources.recorded import SCHEMAS
-from tallyflow.storage.tables import KeyedTable
+from tallyflow.storage.tables import BatchTable
 
 
 class Outbox(Protocol):
@@ -21,46 +21,70 @@ class Outbox(Protocol):
         """Add the rows, which are unique by id, leaving those that exist untouched."""
 
     def mark_published(self, sale_ids: DataFrame) -> None:
-        """Flag the rows with these ids. Doing so again changes nothing."""
+        """Flag the rows with these ids, which must exist. Doing so again changes nothing."""
 
     def reset(self, source: str | None) -> None:
         """Make every row pending again and, unless `source` is None, give it that tag."""
 
 
 class ParquetOutbox:
-    """The table in a folder. Flagging writes only the rows that change."""
+    """The table in a folder: a snapshot, the rows inserted since, and the ids flagged since.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Flagging therefore writes only ids and reads nothing. Every `compact_after` writes are folded
+    into a new snapshot, in which a scan for pending rows can skip the published ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16):
         self.dataset = Dataset.at_path(path)
-        self._table = KeyedTable(spark, path, SCHEMAS["sales_source"], ["sale_id"])
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", SCHEMAS["sales_source"])
+        self._inserts = BatchTable(spark, f"{path}/inserts", self._snapshots.schema)
+        self._flags = BatchTable(spark, f"{path}/flags", "sale_id string")
+        self._compact_after = compact_after
 
     @classmethod
     def working_copy(cls, rows: DataFrame, path: str) -> "ParquetOutbox":
         """The table at `path`, which is first filled with `rows` if it does not exist."""
         outbox = cls(rows.sparkSession, path)
-        outbox._table.replace(rows, batch_id=0)
+        if outbox.version() == 0:
+            outbox._snapshots.append(rows, 0)
         return outbox
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def version(self) -> int:
+        """The number of the next write; all three parts count together."""
+        return max(part.next_batch_id() for part in (self._snapshots, self._inserts, self._flags))
 
-    def insert_new(self, rows: DataFrame) -> None:
-        self._table.upsert(unseen(rows, self.read(), ["sale_id"]))
+    def read(self) -> DataFrame:
+        rows, flags = self._rows_and_flags()
+        # A filter on pending rows removes this whole branch from the plan.
+        flagged = matching(rows, flags, ["sale_id"]).withColumn("published", F.lit(True))
+        return unseen(rows, flags, ["sale_id"]).unionByName(flagged)
 
-    def version(self) -> int:
-        """A number that rises with every write."""
-        return self._table.last_batch_id()
+    def last_inserted(self) -> DataFrame:
+        """The rows that the latest `insert_new` added."""
+        return self._inserts.read_latest()
 
-    def last_changes(self) -> DataFrame:
-        """The rows that the latest insert or flagging wrote."""
-        return self._table.written_in(self.version())
+    def insert_new(self, rows: DataFrame) -> None:
+        existing, _ = self._rows_and_flags()
+        self._write(self._inserts, unseen(rows, existing, ["sale_id"]))
 
     def mark_published(self, sale_ids: DataFrame) -> None:
-        sent = matching(self.read().where(~F.col("published")), sale_ids, ["sale_id"])
-        self._table.upsert(sent.withColumn("published", F.lit(True)))
+        self._write(self._flags, sale_ids)
 
     def reset(self, source: str | None) -> None:
-        rows = self.read().withColumn("published", F.lit(False))
+        rows, _ = self._rows_and_flags()
+        rows = rows.withColumn("published", F.lit(False))
         if source is not None:
             rows = rows.withColumn("source", F.lit(source))
-        self._table.replace(rows)
+        self._snapshots.append(rows, self.version())
+
+    def _rows_and_flags(self) -> tuple[DataFrame, DataFrame]:
+        taken_at = self._snapshots.next_batch_id() - 1
+        snapshot = self._snapshots.read_latest(before=taken_at + 1)
+        rows = snapshot.unionByName(self._inserts.read_after(taken_at))
+        return rows, self._flags.read_after(taken_at)
+
+    def _write(self, part: BatchTable, rows: DataFrame) -> None:
+        number = self.version()
+        part.append(rows, number)
+        if number + 1 - self._snapshots.next_batch_id() >= self._compact_after:
+            self._snapshots.append(self.read(), number + 1)

@@ -57,6 +57,9 @@ class BatchTable:
         """All rows, or the table as it stood before the given batch."""
         return self.read_numbered(self.batch_ids(before)).drop(BATCH)
 
+    def read_after(self, batch_id: int) -> DataFrame:
+        return self.read_numbered([n for n in self.batch_ids() if n > batch_id]).drop(BATCH)
+
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.read_numbered([batch_id]).drop(BATCH)
 

@@ -15,6 +15,7 @@ from tallyflow.sources.event_log import FileEventLog
 from tallyflow.sources.feed import HttpFeed
 from tallyflow.sources.inbox import FolderInbox, watch_folder
 from tallyflow.sources.jdbc import Database, JdbcOutbox
+from tallyflow.sources.outbox import ParquetOutbox
 from tests.shop import CSV_FILE, table_rows
 from tests.support import at, plan_of, rows_of, table
 
@@ -78,6 +79,21 @@ def test_a_feed_can_be_fetched_in_another_way(spark):
     assert rows_of(feed.responses(), "status", "body") == [(503, "https://feed.example")]
 
 
+@pytest.mark.parametrize("compact_after", [2, 16])
+def test_folder_outbox(spark, folder, compact_after):
+    outbox, rows = ParquetOutbox(spark, folder, compact_after), table_rows(spark)
+    outbox.insert_new(rows.where("sale_id < 't3'"))
+    for _ in range(2):
+        outbox.mark_published(pending_sales(rows, oldest=1))
+        outbox.insert_new(rows)
+    flagged = rows.withColumn("published", rows.sale_id == "t1")
+    assert rows_of(outbox.read()) == rows_of(flagged)
+    assert "LeftSemi" not in plan_of(pending_sales(outbox.read()))
+
+    outbox.reset(source=None)
+    assert rows_of(ParquetOutbox.working_copy(rows.limit(0), folder).read()) == rows_of(rows)
+
+
 def test_database_outbox(spark, database):
     outbox, rows = JdbcOutbox(database), table_rows(spark)
     assert outbox.read().isEmpty()
