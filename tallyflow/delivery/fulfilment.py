@@ -17,8 +17,9 @@ from tallyflow.delivery.events import (
 from tallyflow.delivery.orders import payment_outcomes
 from tallyflow.delivery.tracking import POSITION_TTL_MINUTES
 from tallyflow.functions.times import MINUTE, period_of
-from tallyflow.operators.frames import union_all, within_range_of
-from tallyflow.operators.merge import matching, unseen
+from tallyflow.operators.frames import union_all
+from tallyflow.operators.merge import in_periods_of, unseen
+from tallyflow.operators.skew import salted_join
 from tallyflow.session import run_together
 from tallyflow.sources.recorded import SCHEMAS
 from tallyflow.storage.tables import BatchTable, KeyedTable
@@ -59,7 +60,7 @@ class FulfilmentStream(StreamJob):
         unusable = batch.where(is_type(COURIER_LOCATION) & ~is_usable_position())
         run_together(
             self.spark,
-            lambda: self._steps.append(steps, batch_id),
+            lambda: self._steps.append(steps.to(self._steps.schema).distinct(), batch_id),
             lambda: self._pings.append(reports, batch_id),
             lambda: self.quarantine.append(unusable, batch_id),
         )
@@ -68,20 +69,20 @@ class FulfilmentStream(StreamJob):
         confirmed_in = period_of("confirmed_at", MINUTE)
         looked_at = F.sequence(confirmed_in - POSITION_TTL_MINUTES, confirmed_in)
         minutes = requests.select(F.explode(looked_at).alias("minute"))
-        stored = within_range_of(self._pings.read(before=batch_id + 1), minutes, "minute")
-        relevant = materialize(matching(stored, minutes, ["minute"]).drop("minute"))
-        couriers = nearest_couriers(requests, relevant, "confirmed_at", k=1)
+        relevant = in_periods_of(self._pings.read(before=batch_id + 1), minutes, "minute")
+        couriers = nearest_couriers(requests, relevant.drop("minute"), "confirmed_at", k=1)
         self._offers.upsert(requests.join(couriers, "order_id", "left"), batch_id)
 
     def _orders_to_revisit(self, batch_id: int) -> DataFrame:
-        news = self._steps.read_batch(batch_id)
-        histories = matching(self._steps.read(before=batch_id + 1), news, ["order_id"])
+        steps = self._steps.read(before=batch_id + 1)
+        news = self._steps.read_batch(batch_id).select("order_id").distinct()
+        histories = salted_join(steps, news, ["order_id"], spread_by="event_id", how="left_semi")
         changed = payment_outcomes(histories, "place")
 
         minute = F.col("minute")
-        reported = self._pings.read_batch(batch_id).select(minute).distinct()
+        reported = self._pings.read_batch(batch_id)
         outlasted = F.explode(F.sequence(minute, minute + POSITION_TTL_MINUTES)).alias("minute")
         standing = self._offers.read(before=batch_id)
         standing = standing.withColumn("minute", period_of("confirmed_at", MINUTE))
-        disturbed = matching(standing, reported.select(outlasted), ["minute"])
+        disturbed = in_periods_of(standing, reported.select(outlasted), "minute")
         return union_all(changed, unseen(disturbed, news, ["order_id"])).select(*_REQUEST)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.times import MINUTE, SECOND, elapsed, floor_time
+from tallyflow.functions.times import MINUTE, SECOND, elapsed, floor_time, period_of
 from tallyflow.monitoring.panels import CPU_USAGE, UP
 from tallyflow.monitoring.series import distinct_samples, label, select_metric
-from tallyflow.operators.frames import within_range_of
-from tallyflow.operators.merge import matching
+from tallyflow.operators.merge import in_periods_of
 from tallyflow.operators.ordered import OrderedGroups, last_before
 from tallyflow.storage.tables import BatchTable, KeyedTable
 from tallyflow.streaming.jobs import StreamJob
@@ -16,8 +15,7 @@ SCALE_UP_ABOVE = 0.7
 
 _JOB_MINUTE = ("job", "minute_at")
 _SAMPLE_SCHEMA = """
-    job string, minute_at timestamp, series_labels map<string,string>, sampled_at timestamp,
-    sample_value double"""
+    minute bigint, series_labels map<string,string>, sampled_at timestamp, sample_value double"""
 _ALERT_SCHEMA = "job string, minute_at timestamp, samples bigint, mean_cpu double, scale_up boolean"
 
 
@@ -67,12 +65,11 @@ class CpuAlertStream(StreamJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, _JOB_MINUTE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        minute_at = floor_time("sampled_at", MINUTE).alias("minute_at")
-        return select_metric(stream, CPU_USAGE).select("*", label("job"), minute_at)
+        minute = period_of("sampled_at", MINUTE)
+        return select_metric(stream, CPU_USAGE).withColumn("minute", minute)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._samples.append(batch, batch_id)
         arrived = self._samples.read_batch(batch_id)
-        stored = within_range_of(self._samples.read(before=batch_id), arrived, "minute_at")
-        touched = arrived.unionByName(matching(stored, arrived, _JOB_MINUTE))
+        touched = in_periods_of(self._samples.read(before=batch_id + 1), arrived, "minute")
         self.alerts.upsert(cpu_by_minute(touched, self._threshold), batch_id)

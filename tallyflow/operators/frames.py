@@ -52,15 +52,6 @@ def latest(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
-def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` lies within its range in `other`.
-
-    The bounds reach the Parquet scan, which then skips the files of other times.
-    """
-    earliest = other.agg(F.min(column)).scalar()
-    return rows.where(F.col(column).between(earliest, latest(other, column)))
-
-
 def tuples_in(batch: pa.RecordBatch) -> Iterator[tuple]:
     """An Arrow batch's rows as plain values; by way of pandas, which is several times faster."""
     columns = batch.to_pandas(integer_object_nulls=True)

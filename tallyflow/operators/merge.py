@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_LISTED_PERIODS = 10_000
 
 
 def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,6 +30,19 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 
 
+def in_periods_of(rows: DataFrame, batch: DataFrame, period: str) -> DataFrame:
+    """At least the rows whose integer `period`, such as a minute's number, occurs in `batch`.
+
+    The periods become a filter that reaches the Parquet scan, which then skips the files of other
+    times. If the batch touches too many periods to list, all rows stay.
+    """
+    touched = batch.select(period).dropna().distinct().take(MAX_LISTED_PERIODS + 1)
+    if len(touched) > MAX_LISTED_PERIODS:
+        return rows
+    listed = ", ".join(f"{row[period]:d}" for row in touched)
+    return rows.where(f"{period} IN ({listed})" if touched else "false")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` after `changes` has replaced the rows it shares a key with and added its others."""
     return unseen(stored, changes, keys).unionByName(changes)

@@ -45,7 +45,7 @@ def leader_changes(sales: DataFrame) -> DataFrame:
 
     # Amounts travel as the digits of whole millionths and cents: Python's integers are exact at
     # any size and much faster than its decimals.
-    micros = F.replace(F.col("amount").cast("string"), F.lit(".")).alias("micros")
+    micros = F.replace(F.col("amount").cast(EXACT_TOTAL).cast("string"), F.lit(".")).alias("micros")
     total_amount = F.concat("cents", F.lit("e-2")).cast(ROUNDED_TOTAL).alias("total_amount")
     schema = StructType.fromDDL(_CHANGE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)

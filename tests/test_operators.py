@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.geo import place
 from tallyflow.functions.times import SECOND
-from tallyflow.operators import graph, ordered, proximity
+from tallyflow.operators import graph, merge, ordered, proximity
 from tallyflow.operators.anchored_windows import anchored_windows
 from tallyflow.operators.frames import literal_frame
 from tallyflow.operators.intervals import interval_join
@@ -93,6 +93,15 @@ def test_salted_join_spreads_a_hot_key(spark):
         assert largest_task_share(salted_join(rows, sizes, ["key"], "id")) < 0.25
 
 
+@pytest.mark.parametrize(("bound", "kept"), [(3, [3, 5]), (1, range(8))])
+def test_a_table_is_narrowed_only_by_a_small_batch(spark, monkeypatch, bound, kept):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", bound)
+    monkeypatch.setattr(merge, "MAX_LISTED_PERIODS", bound)
+    rows, batch = spark.range(8), literal_frame(spark, [(3,), (5,), (None,)], "id bigint")
+    assert rows_of(merge.narrowed_to(rows, batch, ["id"])) == [(n,) for n in kept]
+    assert rows_of(merge.in_periods_of(rows, batch, "id")) == [(n,) for n in kept]
+
+
 def test_anchored_windows(spark, rng):
     events = [("steady", at(rng.randrange(20_000) / 1_000)) for _ in range(1_500)]
     events += [("burst", at(rng.randrange(1_300) / 1_000)) for _ in range(2_500)]
