@@ -4,8 +4,8 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators.frames import spread
-from tallyflow.operators.merge import unseen
+from tallyflow.operators.frames import spread, union_all
+from tallyflow.operators.merge import narrowed_to, unseen
 from tallyflow.sales.feed_rules import fresh_records
 from tallyflow.sales.inbox_rules import by_format, file_records, first_versions
 from tallyflow.sales.records import REJECT_SCHEMA, rejects_in, sales_in
@@ -58,5 +58,7 @@ class FeedStream(_IntakeStream):
     seen_schema = "sale_id string"
 
     def take_new(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        records = materialize(fresh_records(spread(batch), seen))
-        return records, sales_in(records)
+        records = materialize(fresh_records(spread(batch)))
+        known = narrowed_to(seen, records, ["sale_id"])
+        sales = materialize(unseen(sales_in(records), known, ["sale_id"]))
+        return union_all(sales, rejects_in(records)), sales

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
 from tallyflow.operators.groups import first_per_key
-from tallyflow.operators.merge import unseen
+from tallyflow.operators.merge import narrowed_to, unseen
 from tallyflow.session import run_together
 from tallyflow.storage.tables import BatchTable, KeyedTable
 from tallyflow.storage.workspace import materialize
@@ -61,10 +61,9 @@ class VoteIntake(StreamJob):
         Only the batch's first claim to a receipt, and its first valid ballot of a voter, are held
         against earlier batches. Those keys are unique, so no join with the history is skewed.
         """
-        votes = self.votes.read(before=batch_id)
-        earlier = union_all(votes, self.quarantine.read(before=batch_id))
-        judged = ballots.judge(batch, self._elections, self._voters, used_receipts=earlier)
-        judged = materialize(unseen(judged, earlier, ["vote_id"]))
+        ids, receipts, votes = self._history_of(batch, batch_id)
+        judged = ballots.judge(batch, self._elections, self._voters, used_receipts=receipts)
+        judged = materialize(unseen(judged, ids, ["vote_id"]))
 
         valid = judged.where("valid").select(*ONE_VOTE_PER, *SUBMISSION_ORDER)
         counted = unseen(first_per_key(valid, ONE_VOTE_PER, SUBMISSION_ORDER), votes, ONE_VOTE_PER)
@@ -76,6 +75,17 @@ class VoteIntake(StreamJob):
         decided = judged.join(marks, "vote_id", "left")
         return materialize(decided.select(*VOTE_COLUMNS, reason.alias("reason")))
 
+    def _history_of(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Earlier attempts with the batch's ids, those with its receipts, and its voters' votes."""
+        votes = self.votes.read(before=batch_id)
+        attempts = union_all(votes, self.quarantine.read(before=batch_id))
+        return run_together(
+            self.spark,
+            lambda: narrowed_to(attempts, batch, ["vote_id"]),
+            lambda: narrowed_to(attempts, batch, ["receipt_hash"]),
+            lambda: narrowed_to(votes, batch, ONE_VOTE_PER),
+        )
+
     def _new_counts(self, decided: DataFrame, batch_id: int) -> DataFrame:
         reason = F.col("reason")
         outcomes = (reason.isNull(), reason == "already_voted", reason != "already_voted")
