@@ -1,20 +1,15 @@
 """Reachability and connected components, as repeated joins whose every pass is stored."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.frames import tuples_in, union_all
+from tallyflow.operators.frames import union_all
 from tallyflow.operators.merge import unseen
 from tallyflow.operators.skew import salted_join
 from tallyflow.storage.workspace import materialize_as_table
 
 # Paths are doubled only while that makes at most so many candidates per pair already known.
 MAX_DOUBLING_GROWTH = 16
-# A graph that has shrunk to this many edges is finished by a single task.
-MAX_EDGES_PER_TASK = 200_000
 
 
 def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
@@ -68,36 +63,31 @@ def _join_size(left: DataFrame, right: DataFrame, key: str) -> tuple[float, int]
     return tuple(sizes.agg(F.sum(F.col("left") * F.col("right")), F.sum("right")).first())
 
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for the nodes of the undirected edges (`a`, `b`), loops aside.
 
-    A component is named after an arbitrary one of its nodes. Each pass merges every node into the
-    neighbour that a fresh hash ranks first, which shrinks chains and stars alike by a constant
-    factor (Boegeholz, Brand and Todor: In-database connected component analysis, 2020).
+    A component is named after an arbitrary one of its nodes. The graph is contracted until no edge
+    remains. Each pass merges every node into the best connected of itself and its neighbours, so
+    that stars collapse at once. A fresh hash breaks ties, which shrinks chains by a constant factor
+    (Boegeholz, Brand and Todor: In-database connected component analysis, 2020).
     """
     merges = []
     edges = _distinct_edges(edges)
-    while edges.count() > max_edges_per_task:
-        merged_into = materialize_as_table(_first_neighbours(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        merged_into = materialize_as_table(_best_neighbours(edges, seed=len(merges)))
         merges.append(merged_into)
         merged = edges
         for end, other in (("a", "b"), ("b", "a")):
-            names = merged_into.toDF(end, "component")
+            names = merged_into.toDF(end, f"new_{end}")
             merged = salted_join(merged, names, [end], spread_by=other, sized_by=edges)
-            merged = merged.withColumnRenamed("component", f"new_{end}")
         edges = _distinct_edges(merged.select("new_a", "new_b").toDF("a", "b"))
 
-    schema = edges.toDF("node", "component").schema
-    components = materialize_as_table(edges.repartition(1).mapInArrow(_union_find, schema))
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for merged_into in reversed(merges):
         final = components.toDF("component", "final")
         followed = salted_join(merged_into, final, ["component"], "node", how="left")
-        components = materialize_as_table(
-            followed.select("node", F.coalesce("final", "component").alias("component"))
-        )
-    return components
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+    return materialize_as_table(components) if merges else components
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -105,31 +95,11 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize_as_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
-        .groupBy("node")
-        .agg(F.min("first")["node"].alias("component"))
+def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    both_ways = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    degrees = both_ways.groupBy("neighbour").agg(F.count("*").alias("degree"))
+    choices = salted_join(both_ways, degrees, ["neighbour"], spread_by="node").unionByName(
+        degrees.withColumn("node", F.col("neighbour"))
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in tuples_in(batch):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes, node_type = list(parents), batch.schema.field("a").type
-        columns = {"node": nodes, "component": [root(node) for node in nodes]}
-        yield pa.record_batch({name: pa.array(ids, node_type) for name, ids in columns.items()})
+    rank = F.struct("degree", F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+    return choices.groupBy("node").agg(F.max(rank)["neighbour"].alias("component"))

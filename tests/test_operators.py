@@ -138,13 +138,12 @@ def test_shortest_paths(spark, rng, monkeypatch, growth):
     assert rows_of(graph.shortest_paths(*frames)) == in_order(expected)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [10, graph.MAX_EDGES_PER_TASK])
-def test_connected_components(spark, max_edges_per_task):
+def test_connected_components(spark):
     chain, star = range(150), range(200, 260)
     edges = [*itertools.pairwise(chain), *((star[-1], n) for n in star), (301, 300), (300, 301)]
     rows = literal_frame(spark, edges, "a bigint, b bigint")
     components = defaultdict(list)
-    for node, component in rows_of(graph.connected_components(rows, max_edges_per_task)):
+    for node, component in rows_of(graph.connected_components(rows)):
         components[component].append(node)
     assert sorted(components.values()) == [list(chain), list(star), [300, 301]]
 
