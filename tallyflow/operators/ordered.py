@@ -39,7 +39,7 @@ def cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> Slices:
     every later reader, and every task retried after a lost executor, sees the same slices.
     """
     sliced = materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-    return Slices(sliced, max(sliced.rdd.getNumPartitions(), 1))
+    return Slices(sliced, (sliced.agg(F.max(SLICE)).first()[0] or 0) + 1)
 
 
 @dataclass(frozen=True)

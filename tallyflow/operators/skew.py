@@ -21,17 +21,18 @@ class HotKeys:
     """The keys of `rows` that would overload a task. It is false if there are none.
 
     Rows are counted by hash bucket instead of by key. That bounds each key's size from above, takes
-    one pass with next to no shuffle, and gives a result of fixed size.
+    one pass with next to no shuffle, and gives a result of fixed size. If the rows are counted
+    already, `weight` names the column that says how many each stands for.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
         partitions = shuffle_partitions(rows.sparkSession)
         buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
         # The casts make equal keys hash alike in frames whose column types differ.
         typed = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
         self._bucket = F.pmod(F.hash(*typed), F.lit(buckets))
 
-        sizes = dict(rows.groupBy(self._bucket).count().collect())
+        sizes = dict(rows.groupBy(self._bucket).agg(F.sum(weight or F.lit(1))).collect())
         fair_share = max(MIN_HOT_ROWS, sum(sizes.values()) / min(2 * partitions, buckets // 16))
         self._salts = {
             bucket: math.ceil(_SALTS_PER_FAIR_SHARE * size / fair_share)
@@ -55,6 +56,7 @@ def salted_join(
     spread_by: str,
     how: str = "inner",
     sized_by: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for inner, left, semi and anti joins with skewed `rows`.
 
@@ -63,9 +65,9 @@ def salted_join(
     out by a hash of `spread_by`, usually their id, and those keys are repeated in `lookup`.
 
     The keys are counted right away. If `rows` is costly, pass in `sized_by` a cheaper frame in
-    which each key is at least as frequent.
+    which each key is at least as frequent, or which holds its frequency in the column `weight`.
     """
-    hot = HotKeys(rows if sized_by is None else sized_by, keys)
+    hot = HotKeys(rows if sized_by is None else sized_by, keys, weight)
     if not hot:
         return rows.join(lookup, list(keys), how)
     salts = hot.salts()
