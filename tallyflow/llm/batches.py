@@ -1,17 +1,36 @@
 """A batch of texts as flat arrays of bytes and words, without a Python object per word."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyflow.llm.arrays import GOLDEN, bounds_of, eight_bytes, mix, opens_run, ranges
 
 # Working arrays are some fifty times the size of the text they describe.
 PIECE_BYTES = 2**19
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    rows: DataFrame,
+    convert: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """`rows.mapInArrow`, in batches of a few pieces unless the session has a limit of its own.
+
+    By default a batch of documents has up to 64 MB, and both the executor and its Python workers
+    keep several such buffers. Spark reads the limit when the job runs, so it has to stay set.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, 4 * PIECE_BYTES)
+    return rows.mapInArrow(convert, schema)
 
 
 def in_pieces(

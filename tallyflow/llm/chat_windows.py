@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyflow.functions.text import empty_if_null
 from tallyflow.llm import chat_template as template
+from tallyflow.llm.batches import map_batches
 from tallyflow.llm.chat_template import ASSISTANT, SYSTEM, Piece, Tokenizer
 from tallyflow.llm.tables import stored
 from tallyflow.operators.ordered import OrderedGroups, last_before, row_number, running_sum
@@ -134,7 +135,7 @@ def _map_rows(
         while rows := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return frame.mapInArrow(run, schema)
+    return map_batches(frame, run, schema)
 
 
 def _chapters(turns: DataFrame, budget: Budget) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import empty_if_null
 from tallyflow.llm.arrays import GOLDEN
-from tallyflow.llm.batches import Texts, Words, in_pieces
+from tallyflow.llm.batches import Texts, Words, in_pieces, map_batches
 from tallyflow.llm.tables import stored, texts_of
 from tallyflow.operators.frames import compute_once
 from tallyflow.operators.skew import salted_join
@@ -148,7 +148,7 @@ def _seeds(
 
     owner = dict(texts.dtypes)["owner"]
     schema = f"owner {owner}, n_words bigint, start bigint, seed bigint, around array<bigint>"
-    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(seeds_in, schema)
+    return map_batches(texts.withColumn("text", F.make_valid_utf8("text")), seeds_in, schema)
 
 
 def _seed_filter(test_seeds: DataFrame, bits: int) -> Callable[[np.ndarray], np.ndarray]:

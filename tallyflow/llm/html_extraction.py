@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import empty_if_null
-from tallyflow.llm.batches import in_pieces
+from tallyflow.llm.batches import in_pieces, map_batches
 from tallyflow.llm.html_blocks import HEADINGS, Block, Page, TagPath
 
 # Length, punctuation, and each of them per block.
@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     html = F.make_valid_utf8(empty_if_null("html"))
     raw = pages.drop("text").withColumn("text", html).drop("html")
-    return raw.mapInArrow(extract, raw.schema)
+    return map_batches(raw, extract, raw.schema)
 
 
 def main_text(html: str, threshold: float = 0.5) -> str:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tallyflow.llm.arrays import GOLDEN, bounds_of, chain, mix, opens_run, ranges, window_hashes
-from tallyflow.llm.batches import Texts, Words, in_pieces
+from tallyflow.llm.batches import Texts, Words, in_pieces, map_batches
 
 
 @dataclass(frozen=True)
@@ -95,4 +95,4 @@ def sketch(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
             )
 
     schema = "doc_id bigint, n_shingles bigint, fingerprint binary, halves array<bigint>"
-    return texts.mapInArrow(sketches, schema)
+    return map_batches(texts, sketches, schema)

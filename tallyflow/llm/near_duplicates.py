@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import in_pieces
+from tallyflow.llm.batches import in_pieces, map_batches
 from tallyflow.llm.minhash import Banding, shingle_hashes, shingle_set, sketch
 from tallyflow.llm.packed import entry_type, make_entries, shared_entries
 from tallyflow.llm.tables import stored, texts_of
@@ -120,8 +120,8 @@ def _confirmed(texts: DataFrame, width: int, least: Fraction, pairs: DataFrame)
 
     raw = texts.select("doc_id", F.col("text").cast("binary"))
     with_other = salted_join(pairs, raw.toDF("b", "other_text"), ["b"], spread_by="a")
-    with_both = with_other.join(raw.toDF("a", "text"), "a")
-    return with_both.select(*pairs.columns, "text", "other_text").mapInArrow(confirm, pairs.schema)
+    both = with_other.join(raw.toDF("a", "text"), "a").select(*pairs.columns, "text", "other_text")
+    return map_batches(both, confirm, pairs.schema)
 
 
 def _in_mixed_buckets(members: DataFrame, families: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def _leading_shingles(docs: DataFrame, width: int, least: Fraction) -> DataFrame
             yield pa.record_batch(columns | {"shingle": hashes.view(np.int64)})
 
     schema = "doc_id bigint, family bigint, size bigint, shingle bigint"
-    shingles = stored(docs.mapInArrow(explode, schema))
+    shingles = stored(map_batches(docs, explode, schema))
     frequencies = shingles.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("family") < F.max("family")).alias("crosses")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyflow.llm.arrays import mix, opens_run
+from tallyflow.llm.batches import map_batches
 from tallyflow.session import shuffle_partitions
 
 ENTRIES_AT_ONCE = 2**19
@@ -73,7 +74,7 @@ def shared_entries(
         return _as_table(entries.compress(entries["shared"]))
 
     schema = from_arrow_schema(_as_table(np.zeros(0, layout)).schema)
-    cells = rows.mapInArrow(pack, "bucket bigint, cell binary")
+    cells = map_batches(rows, pack, "bucket bigint, cell binary")
     return cells.groupBy("bucket").applyInArrow(unpack, schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm import bwt
 from tallyflow.llm.arrays import bounds_of, opens_run, ranges, struct_lists
-from tallyflow.llm.batches import Texts, in_pieces
+from tallyflow.llm.batches import Texts, in_pieces, map_batches
 
 SYMBOL_BYTES = 8
 BUCKET_BYTES = 2**20
@@ -35,7 +35,7 @@ def repeated_windows(segments: DataFrame, window: int, buckets: int) -> DataFram
     the place (`anchor`) of the minimizer that all its windows share.
     """
     bucketed = segments.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
-    shards = bucketed.mapInArrow(_build_shards, _SHARD_SCHEMA)
+    shards = map_batches(bucketed, _build_shards, _SHARD_SCHEMA)
     return shards.groupBy("bucket").applyInArrow(
         lambda table: _merge_shards(table, window), "segment_id binary, start int, end int"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.arrays import flat_structs, merge_spans, opens_run, struct_lists, window_hashes
-from tallyflow.llm.batches import Texts, Words, in_pieces
+from tallyflow.llm.batches import Texts, Words, in_pieces, map_batches
 from tallyflow.llm.minimizers import Stretches, candidate_windows, stretches, with_spans
 from tallyflow.llm.packed import entry_type, make_entries, shared_entries
 from tallyflow.llm.tables import size_in_bytes, stored, texts_of
@@ -52,7 +52,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 13) -> DataFrame:
     passages = stored(_candidate_passages(texts, window))
     edges = stored(_shared_edges(passages, window))
     paths = with_spans(texts, _nonbranching_paths(edges, window))
-    unitigs = stored(paths.mapInArrow(_read_sources, _UNITIG_SCHEMA))
+    unitigs = stored(map_batches(paths, _read_sources, _UNITIG_SCHEMA))
     copies = stored(_later_copies(passages, unitigs, window))
     return with_spans(texts, copies, "left").mapInArrow(_remove_verified, _RESULT_SCHEMA)
 
@@ -79,7 +79,7 @@ def _candidate_passages(texts: DataFrame, window: int) -> DataFrame:
 
     expected = size_in_bytes(texts) / _BYTES_PER_WORD * 2 / (window - gram + 2)
     candidates = candidate_windows(texts, divide, expected)
-    return candidates.mapInArrow(cut, "doc_id bigint, offset int, text binary")
+    return map_batches(candidates, cut, "doc_id bigint, offset int, text binary")
 
 
 def _edges_in(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -176,7 +176,7 @@ def _later_copies(passages: DataFrame, unitigs: DataFrame, window: int) -> DataF
             keys = edges["key"].astype(np.int64)
             yield pa.record_batch({"key": keys, "doc_id": edges["doc_id"], "start": edges["start"]})
 
-    walked = passages.mapInArrow(places, "key bigint, doc_id bigint, start int")
+    walked = map_batches(passages, places, "key bigint, doc_id bigint, start int")
     entered = salted_join(walked, unitigs, ["key"], "doc_id", sized_by=unitigs, weight="copies")
     return entered.where(F.col("doc_id") > F.col("source_doc_id")).drop("key", "copies")
 

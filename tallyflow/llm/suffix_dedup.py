@@ -29,7 +29,7 @@ from tallyflow.llm.arrays import (
     struct_lists,
     window_hashes,
 )
-from tallyflow.llm.batches import PIECE_BYTES, Texts, in_pieces
+from tallyflow.llm.batches import PIECE_BYTES, Texts, in_pieces, map_batches
 from tallyflow.llm.minimizers import Stretches, candidate_windows, stretches, with_spans
 from tallyflow.llm.segment_index import BUCKET_BYTES, SYMBOL_BYTES
 from tallyflow.llm.tables import size_in_bytes, stored, texts_of
@@ -61,7 +61,7 @@ def remove_repeated_bytes(
     passages = _candidate_passages(texts, grams[0], window)
     repeats = stored(_repeated_windows(passages, grams, window, max_key_bytes))
     marked = with_spans(texts, repeats.withColumnRenamed("owner", "doc_id"), "left")
-    return marked.mapInArrow(partial(_remove, window), _RESULT_SCHEMA)
+    return map_batches(marked, partial(_remove, window), _RESULT_SCHEMA)
 
 
 def _stretches(texts: Texts, gram: int, window: int) -> Stretches:
@@ -87,7 +87,7 @@ def _candidate_passages(texts: DataFrame, gram: int, window: int) -> DataFrame:
         lambda batch: (_stretches(batch, gram, window), batch.bounds),
         expected=size_in_bytes(texts) * 2 / (window - gram + 2),
     )
-    passages = candidates.mapInArrow(cut, "owner bigint, offset int, text binary")
+    passages = map_batches(candidates, cut, "owner bigint, offset int, text binary")
     return passages.withColumn("copies", F.lit(1))
 
 
@@ -98,7 +98,7 @@ def _repeated_windows(
     schema = f"""
         owner {dict(passages.dtypes)["owner"]}, offset int, key bigint, anchor bigint,
         length bigint, segment_id binary, copies bigint, text binary"""
-    segments = stored(passages.mapInArrow(partial(_cut_segments, grams[0], window), schema))
+    segments = stored(map_batches(passages, partial(_cut_segments, grams[0], window), schema))
     counted = segments.where(F.col("copies") > 0)
     distinct = counted.groupBy("key", "segment_id", "anchor", "text").agg(
         F.sum("copies").alias("copies")
