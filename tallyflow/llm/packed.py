@@ -3,6 +3,10 @@
 A corpus has several fingerprints per line of text. As Spark rows they would outweigh the text, so
 each task pre-aggregates its entries and ships them as one binary cell per hash bucket. Spark
 shuffles the cells, and the number of buckets grows with the input so that each fits in memory.
+
+Dealt out to millions of buckets at once, a batch would fall apart into single entries again. So a
+shuffle settles only one digit of the bucket's number, to the base `MAX_FAN_OUT` at most, and the
+entries are aggregated and packed anew for the next. 100 TB take three shuffles.
 """
 
 import math
@@ -18,7 +22,8 @@ from tallyflow.llm.arrays import mix, opens_run
 from tallyflow.llm.batches import map_batches
 from tallyflow.session import shuffle_partitions
 
-ENTRIES_AT_ONCE = 2**19
+ENTRIES_AT_ONCE = 2**17
+MAX_FAN_OUT = 1024
 
 EntrySource = Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 
@@ -52,29 +57,47 @@ def shared_entries(
 ) -> DataFrame:
     """The entries, of about `expected` in all, that `combine` flags as shared.
 
-    `combine` gets entries sorted by key, once before the shuffle and once after it, and may merge
-    or flag those with equal keys. Only one entry per key and batch travels to the key's bucket;
-    any others are flagged by then and are dealt out evenly, so a hot key fills no bucket.
+    `combine` gets entries sorted by key, before and after each shuffle, and may merge or flag those
+    with equal keys. Only one entry per key and batch travels on to the key's bucket; any others are
+    flagged by then and are dealt out evenly, so a hot key fills no bucket.
+
+    `rows` are taken in the order of their `doc_id`, so that a task which is run again after the
+    loss of an executor makes the very same cells.
     """
-    buckets = max(math.ceil(expected / ENTRIES_AT_ONCE), 2 * shuffle_partitions(rows.sparkSession))
+    buckets = max(expected / ENTRIES_AT_ONCE, 2 * shuffle_partitions(rows.sparkSession))
+    hops = math.ceil(math.log(buckets, MAX_FAN_OUT))
+    base = math.ceil(buckets ** (1 / hops))
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _gathered(entries_of(batches)):
-            entries = combine(_sorted_by_key(gathered))
-            salts = np.arange(len(entries), dtype=np.uint64) * ~opens_run(entries["key"])
-            yield _cells(entries, (mix(entries["key"] + salts) % buckets).view(np.int64))
+    def deal(entries: np.ndarray, origin: int, digits: int) -> pa.RecordBatch:
+        salts = np.arange(len(entries), dtype=np.uint64) * ~opens_run(entries["key"])
+        unit = base ** (digits - 1)
+        digit = (mix(entries["key"] + salts) // unit % base).view(np.int64)
+        return _cells(entries, origin + (digit - origin // unit % base) * unit)
 
-    def unpack(cells: pa.Table) -> pa.Table:
+    def combined(cells: pa.Table) -> np.ndarray:
         planes = [
             np.frombuffer(cell, np.uint8).reshape(layout.itemsize, -1)
-            for cell in cells["cell"].to_pylist()
+            for cell in sorted(cells["cell"].to_pylist())
         ]
         entries = np.ascontiguousarray(np.hstack(planes).T).view(layout).ravel()
-        entries = combine(_sorted_by_key(entries))
+        return combine(_sorted_by_key(entries))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gathered in _gathered(entries_of(batches)):
+            anywhere = int(gathered["key"].sum()) % base**hops
+            yield deal(combine(_sorted_by_key(gathered)), anywhere, digits=1)
+
+    def pass_on(digits: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda cells: pa.table(deal(combined(cells), cells["bucket"][0].as_py(), digits))
+
+    def unpack(cells: pa.Table) -> pa.Table:
+        entries = combined(cells)
         return _as_table(entries.compress(entries["shared"]))
 
+    cells = map_batches(rows.sortWithinPartitions("doc_id"), pack, "bucket bigint, cell binary")
+    for digits in range(2, hops + 1):
+        cells = cells.groupBy("bucket").applyInArrow(pass_on(digits), cells.schema)
     schema = from_arrow_schema(_as_table(np.zeros(0, layout)).schema)
-    cells = map_batches(rows, pack, "bucket bigint, cell binary")
     return cells.groupBy("bucket").applyInArrow(unpack, schema)
 
 
