@@ -56,15 +56,26 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
+class Label(NamedTuple):
+    """What an element's start tag says about it."""
+
+    tag: str = ""
+    name: str = ""
+    is_furniture: bool = False
+    is_header: bool = False
+
+
 @dataclass(eq=False, repr=False)
 class TagPath:
-    """All elements that are reached from the root by the same tags and class words."""
+    """All elements that are reached from the root by the same labels."""
 
-    tag: str = ""
-    names: tuple[str, ...] = ()
+    label: Label = Label()
     parent: "TagPath | None" = None
-    is_furniture: bool = False
-    children: dict = field(default_factory=dict)
+    n_elements: int = 0
+
+    @property
+    def tag(self) -> str:
+        return self.label.tag
 
 
 class Block(NamedTuple):
@@ -75,14 +86,43 @@ class Block(NamedTuple):
     link_chars: int
 
 
-class Page:
-    """The `blocks` of a page in order, and its `paths` with each parent before its children."""
+class Page(NamedTuple):
+    blocks: list[Block]
+    """In the order of the page."""
+    paths: list[TagPath]
+    """The root first, and each parent before its children."""
+
+
+def parse_page(html: str) -> Page:
+    """Elements without a name are told apart by the kinds of blocks that they hold."""
+    reader = _Reader(html)
+    paths, path_of = {}, {None: None}
+    for element in reader.elements:
+        parent, label = path_of[element.parent], element.label
+        step = parent, label, frozenset(() if label.name else element.child_tags)
+        if step not in paths:
+            paths[step] = TagPath(label, parent)
+        path_of[element] = paths[step]
+        paths[step].n_elements += 1
+    blocks = [Block(path_of[element], *content) for element, *content in reader.blocks]
+    return Page(blocks, list(paths.values()))
+
+
+@dataclass(eq=False, repr=False)
+class _Element:
+    label: Label = Label()
+    parent: "_Element | None" = None
+    child_tags: set[str] = field(default_factory=set)
+
+
+class _Reader:
+    """Goes through the markup once, and collects the block `elements` and their text `blocks`."""
 
     def __init__(self, html: str):
-        self.blocks: list[Block] = []
-        self.paths = [TagPath()]
-        # Each open element with the path of its block, and whether its text is left out.
-        self._open = [("", self.paths[0], False)]
+        self.elements = [_Element()]
+        self.blocks: list[tuple[_Element, str, int]] = []
+        # Each open tag with the block element that it is or lies in, and whether its text is muted.
+        self._open = [("", self.elements[0], False)]
         self._open_counts = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -107,14 +147,14 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._open[-1][2]:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self._parts.append(text)
             if self._open_counts["a"]:
                 self._link_chars += len(text.strip())
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
+            self.blocks.append((self._open[-1][1], text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -122,21 +162,19 @@ class Page:
             self._close(tag)
             if "href" not in attributes.lower():
                 return
-        names, is_furniture = _describe(tag, attributes)
+        label = _label(tag, attributes)
         if tag in _BLOCKS:
             self._end_block()
             for implied in ("p", *_CLOSED_BY.get(tag, ())):
-                if self._open[-1][1].tag == implied:
+                if self._open[-1][1].label.tag == implied:
                     self._close(implied)
-        _, path, is_muted = self._open[-1]
+        _, outer, is_muted = self._open[-1]
         if tag in _BLOCKS:
-            step = (tag, names, is_furniture)
-            if step not in path.children:
-                path.children[step] = TagPath(tag, names, path, is_furniture)
-                self.paths.append(path.children[step])
-            self._open.append((tag, path.children[step], is_muted))
+            outer.child_tags.add(tag)
+            self.elements.append(_Element(label, outer))
+            self._open.append((tag, self.elements[-1], is_muted))
         else:
-            self._open.append((tag, path, is_muted or is_furniture))
+            self._open.append((tag, outer, is_muted or label.is_furniture))
         self._open_counts[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -150,18 +188,18 @@ class Page:
                 return
 
 
-def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words that name an element, and whether it declares itself furniture or hidden."""
+def _label(tag: str, attributes: str) -> Label:
     if not attributes:
-        return (), tag in _FURNITURE_TAGS
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        return Label(tag, "", tag in _FURNITURE_TAGS, tag == "header")
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is an anchor made from its text, and says nothing about its use.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    named = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in naming))
-    names = tuple(word.lower() for word in _NAME_WORD.findall(named))
+    naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    names = [values[key] for key in naming if values.get(key)]
+    words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(names)))))
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(values.get("style", "")))
     )
-    return names, is_hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
+    is_furniture = is_hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    return Label(tag, names[0] if names else "", is_furniture, tag == "header" or "header" in words)

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import empty_if_null
 from tallyflow.llm.batches import in_pieces, map_batches
-from tallyflow.llm.html_blocks import HEADINGS, Block, Page, TagPath
+from tallyflow.llm.html_blocks import HEADINGS, Block, Page, TagPath, parse_page
 
-# Length, punctuation, and each of them per block.
+# A path's length and punctuation per block, and the same two per container.
 Features = tuple[float, float, float, float]
+# The region of every path of a page, in the page's order of paths.
+Regions = dict[TagPath, TagPath]
 
 _NO_EVIDENCE: Features = (0.0, 0.0, 0.0, 0.0)
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 # Elements that are a part of running text, rather than a region of the page.
-_TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt hgroup li ol p pre ul".split())
+_TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt header hgroup li ol p pre ul".split())
 # What a path's score is worth outside the article that the page declares, or its headline's region.
 _OUTSIDE_ARTICLE = 0.02
 _OUTSIDE_HEADLINE = 0.15
@@ -57,11 +59,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
-    page = Page(html)
-    blocks = _outside_furniture(page)
-    features, plain_share = _path_features(blocks)
-    smoothed = _smooth(page.paths, features, plain_share)
-    weights = _weights(page.paths, features)
+    page = parse_page(html)
+    blocks, regions = _outside_furniture(page), _regions(page.paths)
+    features, plain_share = _path_features(blocks, regions)
+    smoothed = _smooth(regions, features, plain_share)
+    weights = _weights(regions, features)
     scores = {path: weights[path] * math.prod(smoothed[path]) ** 0.25 for path in features}
     bar = threshold * max(scores.values(), default=0)
     return "\n".join(block.text for block in blocks if scores[block.path] >= bar > 0)
@@ -84,8 +86,8 @@ def _outside_furniture(page: Page) -> list[Block]:
     root, furniture, in_content, in_header = page.paths[0], set(), set(), set()
     for path in page.paths:
         is_wrapper = has_headline[path] and 2 * chars[path] > chars[root]
-        is_header = path.tag == "header" or "header" in path.names and not is_wrapper
-        if path.parent in furniture or path.is_furniture and not is_wrapper:
+        is_header = path.tag == "header" or (path.label.is_header and not is_wrapper)
+        if path.parent in furniture or (path.label.is_furniture and not is_wrapper):
             furniture.add(path)
         if path.parent in in_content or _is_article(path) or path.tag == "section":
             in_content.add(path)
@@ -100,8 +102,13 @@ def _is_article(path: TagPath) -> bool:
     return path.tag in ("article", "main")
 
 
-def _path_features(blocks: list[Block]) -> tuple[dict[TagPath, Features], dict[TagPath, float]]:
-    """Each path's features, and the share of its text that is not in links."""
+def _path_features(
+    blocks: list[Block], regions: Regions
+) -> tuple[dict[TagPath, Features], dict[TagPath, float]]:
+    """Each path's features, and the share of its text that is not in links.
+
+    An article's paragraphs share one container, whereas comments and teasers have one each.
+    """
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
@@ -111,34 +118,35 @@ def _path_features(blocks: list[Block]) -> tuple[dict[TagPath, Features], dict[T
         length = len(text) - sum(block.link_chars for block in members)
         plain_share[path] = length / len(text)
         marks = 1 + len(_PUNCTUATION.findall(text)) * plain_share[path]
-        features[path] = (length, marks, length / len(members), marks / len(members))
+        counts = len(members), regions[path.parent or path].n_elements
+        features[path] = tuple(total / count for count in counts for total in (length, marks))
     return features, plain_share
 
 
-def _regions(paths: list[TagPath]) -> dict[TagPath, TagPath]:
+def _regions(paths: list[TagPath]) -> Regions:
     """The region that each path's text belongs to: its article, or else its nearest container."""
     regions = {paths[0]: paths[0]}
     for path in paths[1:]:
         outer = regions[path.parent]
-        is_part = path.tag in _TEXT_PARTS or path.tag == "header" or outer.tag == "article"
+        is_chapter = path.tag == "section" and not path.label.name and outer.parent is not None
+        is_part = path.tag in _TEXT_PARTS or is_chapter or outer.tag == "article"
         regions[path] = outer if is_part else path
     return regions
 
 
 def _smooth(
-    paths: list[TagPath], features: dict[TagPath, Features], plain_share: dict[TagPath, float]
+    regions: Regions, features: dict[TagPath, Features], plain_share: dict[TagPath, float]
 ) -> dict[TagPath, Features]:
     """Raise each path to the best evidence of the regions it lies in, as far as it is not links.
 
     A heading also looks into the regions next to it, which it introduces.
     """
-    regions = _regions(paths)
     inside, below = defaultdict(lambda: _NO_EVIDENCE), defaultdict(lambda: _NO_EVIDENCE)
     for path, own in features.items():
         region = regions[path]
         inside[region] = _best(inside[region], own)
         below[region.parent] = _best(below[region.parent], own)
-    for path in paths[1:]:
+    for path in regions:
         inside[path] = _best(inside[path], inside[path.parent])
 
     smoothed = {}
@@ -153,19 +161,18 @@ def _best(one: Features, other: Features) -> Features:
     return tuple(map(max, one, other))
 
 
-def _weights(paths: list[TagPath], features: dict[TagPath, Features]) -> dict[TagPath, float]:
+def _weights(regions: Regions, features: dict[TagPath, Features]) -> dict[TagPath, float]:
     """Less than 1 for paths outside the part that the page itself presents as its subject."""
-    regions = _regions(paths)
     worded = {path for path, (length, *_) in features.items() if length}
     body = {path for path in worded if path.tag not in HEADINGS}
     claims = (
-        ({path for path in paths if path.tag == "article"}, _OUTSIDE_ARTICLE),
-        ({path for path in paths if path.tag == "main"}, _OUTSIDE_ARTICLE),
+        ({path for path in regions if path.tag == "article"}, _OUTSIDE_ARTICLE),
+        ({path for path in regions if path.tag == "main"}, _OUTSIDE_ARTICLE),
         ({regions[path] for path in worded if path.tag == "h1"}, _OUTSIDE_HEADLINE),
     )
     weights = dict.fromkeys(features, 1.0)
     for claimed, outside in claims:
-        for path in paths:
+        for path in regions:
             if path.parent in claimed:
                 claimed.add(path)
         if claimed & body:
