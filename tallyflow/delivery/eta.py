@@ -13,11 +13,12 @@ from tallyflow.functions.times import DAY, SECOND, elapsed
 from tallyflow.storage.folders import Folder
 
 HOLD_OUT_EVERY = 5
-# A longer way is taken for a mistake in the coordinates.
-MAX_PLAUSIBLE_KM = 100
+FITTING_PASSES = 3
 
 _DAILY_HARMONICS = (1, 2, 3, 4)
-_LABEL_CAP_QUANTILE = 0.99
+# Each gives a feature that grows with shorter ways and levels off beyond, so that a mistake in the
+# coordinates has little leverage.
+_DISTANCE_SCALES_KM = (1, 5, 25, 125)
 
 
 def examples(events: DataFrame) -> DataFrame:
@@ -43,11 +44,11 @@ def examples(events: DataFrame) -> DataFrame:
 
 def _features() -> Column:
     """The way to go and the time of day: only what the order itself says."""
-    km = F.when(F.col("km") <= MAX_PLAUSIBLE_KM, F.col("km"))
+    km = F.col("km")
     day_angle = F.pmod(F.unix_micros("created_at"), F.lit(DAY)) * (math.tau / DAY)
     waves = [wave(day_angle * n) for n in _DAILY_HARMONICS for wave in (F.sin, F.cos)]
-    way = [F.zeroifnull(km), F.sqrt(F.zeroifnull(km)), km.isNull().cast("double")]
-    return array_to_vector(F.array(*way, *waves))
+    way = [F.zeroifnull(km / (km + scale)) for scale in _DISTANCE_SCALES_KM]
+    return array_to_vector(F.array(*way, km.isNull().cast("double"), *waves))
 
 
 class EtaModel:
@@ -56,15 +57,25 @@ class EtaModel:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def train(self, orders: DataFrame) -> None:
-        """Fit a new version to the delivered `examples` that are not held out, if there are any."""
+    def train(self, orders: DataFrame, passes: int = FITTING_PASSES) -> None:
+        """Fit a new version to the delivered `examples` that are not held out, if there are any.
+
+        The loss is Huber's, so deliveries that were reported days late do not bend the fit.
+        Starting from the median, each pass weighs down the errors beyond twice the typical one.
+        """
         training = orders.where(~F.col("held_out") & F.col("actual_s").isNotNull())
-        cap = training.agg(F.percentile_approx("actual_s", _LABEL_CAP_QUANTILE)).first()[0]
-        if cap is None:
+        labelled = training.select("features", F.col("actual_s").cast("double").alias("label"))
+        median = labelled.agg(F.percentile_approx("label", 0.5)).first()[0]
+        if median is None:
             return
-        # Capping keeps a few deliveries that were reported days late from bending the fit.
-        labelled = training.withColumn("label", F.least("actual_s", F.lit(cap)).cast("double"))
-        model = LinearRegression(solver="normal", regParam=1.0).fit(labelled)
+        fitted = labelled.withColumn("prediction", F.lit(median))
+        error = F.abs(F.col("label") - F.col("prediction"))
+        regression = LinearRegression(solver="normal", regParam=1.0, weightCol="weight")
+        for _ in range(passes):
+            knee = F.lit(max(2 * fitted.agg(F.percentile_approx(error, 0.5)).first()[0], 1.0))
+            weighted = fitted.withColumn("weight", knee / F.greatest(error, knee))
+            model = regression.fit(weighted.drop("prediction"))
+            fitted = model.transform(labelled)
         version = max(self._folder.numbers("version"), default=0) + 1
         self._folder.publish(f"version={version}", model.save)
 

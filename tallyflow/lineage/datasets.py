@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.lineage.runs import JOB, event_times, state
-from tallyflow.operators.frames import union_all
-from tallyflow.operators.graph import shortest_paths
+from tallyflow.operators.graph import reachable_from, shortest_paths
 from tallyflow.storage.workspace import materialize
 
 _DATASET = ("dataset_namespace", "dataset_name")
@@ -35,15 +34,12 @@ def failure_impact(events: DataFrame) -> DataFrame:
     """The datasets at or below the outputs of jobs whose latest end was a failure."""
     inputs, outputs = _inputs_and_outputs(events)
     failing = event_times(events, JOB).where(state() == "FAIL").select(F.struct(*JOB).alias("link"))
-    stale = outputs.join(failing, "link").select("link", F.col("node").alias("start"))
-    affected = union_all(
-        stale.withColumns({"end": F.col("start"), "hops": F.lit(0)}),
-        stale.join(shortest_paths(inputs, outputs), "start"),
-    )
+    stale = outputs.join(failing, "link").select("link", "node").toDF("start", "end")
     return (
-        affected.select("end.*", "link", "hops")
+        reachable_from(stale, inputs, outputs)
+        .select("end.*", "start", "hops")
         .groupBy(*_DATASET)
-        .agg(F.min("hops").alias("hops"), F.count_distinct("link").alias("failing_jobs"))
+        .agg(F.min("hops").alias("hops"), F.count("*").alias("failing_jobs"))
     )
 
 

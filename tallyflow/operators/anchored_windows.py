@@ -7,9 +7,13 @@ one window starts therefore depends on all earlier ones, yet the work can be spl
    the window reaching in from before closes. That is a short step function.
 2. Chain these functions, one row per slice, to learn what really reaches into each slice.
 3. Cut each slice into windows from there.
+
+Spark sorts the slices, and they stream through these steps one Arrow batch at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,8 +39,8 @@ def anchored_windows(events: DataFrame, key: str, time: str, length: int) -> Dat
         rows = rows.withColumn("open_since", F.lit(_NEVER))
 
     return (
-        rows.groupBy(SLICE, "key")
-        .applyInPandas(lambda part: _cut(part, length), "key string, at bigint, count bigint")
+        rows.sortWithinPartitions(SLICE, "key", "at")
+        .mapInPandas(lambda batches: _cut(batches, length), "key string, at bigint, count bigint")
         .groupBy(F.col("key").alias(key), F.timestamp_micros("at").alias("opened_at"))
         .agg(F.sum("count").alias("events"))
     )
@@ -44,26 +48,48 @@ def anchored_windows(events: DataFrame, key: str, time: str, length: int) -> Dat
 
 def _windows_reaching_in(rows: DataFrame, length: int) -> DataFrame:
     ids = f"{SLICE} int, key string"
-    steps = rows.groupBy(SLICE, "key").applyInPandas(
-        lambda part: _outcomes(part, length), f"{ids}, first array<bigint>, last array<bigint>"
+    steps = rows.sortWithinPartitions(SLICE, "key", "at").mapInPandas(
+        lambda batches: _outcomes(batches, length),
+        f"{ids}, first array<bigint>, last array<bigint>",
     )
     return steps.groupBy("key").applyInPandas(
         lambda outcomes: _chain(outcomes, length), f"{ids}, open_since bigint"
     )
 
 
-def _outcomes(part: pd.DataFrame, length: int) -> pd.DataFrame:
-    """For the events that could open the slice's `first` window, which would open its `last`."""
-    times = np.sort(part["at"].to_numpy())
+def _parts(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Each batch's rows by slice and key."""
+    for batch in batches:
+        yield from batch.groupby([SLICE, "key"], sort=False)
+
+
+def _outcomes(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """For the events that could open a slice's `first` window, which would open its `last`."""
+    for (slice_no, key), parts in groupby(_parts(batches), itemgetter(0)):
+        first = last = np.empty(0, np.int64)
+        for _, part in parts:
+            times = part["at"].to_numpy()
+            endings = _last_openings(times, length)
+            entries = np.searchsorted(times, last + length)
+            last = np.where(entries < len(times), endings.take(entries, mode="clip"), last)
+            if not len(first):
+                surely_closed = times[0] + length
+            if not len(first) or first[-1] < surely_closed:
+                count = np.searchsorted(times, surely_closed) + 1
+                first, last = np.append(first, times[:count]), np.append(last, endings[:count])
+            # Neighbouring starts soon fall into step, and of those only the latest has to be kept.
+            differs = np.append(np.diff(last) != 0, True)
+            first, last = first[differs], last[differs]
+        yield pd.DataFrame({SLICE: slice_no, "key": key, "first": [first], "last": [last]})
+
+
+def _last_openings(times: np.ndarray, length: int) -> np.ndarray:
+    """For each of the sorted times, when the last window would open if one opened then."""
     following = np.searchsorted(times, times + length)
-    first = np.arange(min(following[0] + 1, len(times)))
     last = np.where(following < len(times), following, np.arange(len(times)))
-    while not np.array_equal(last[last[first]], last[first]):
-        last = last[last]
-    # Neighbouring starts soon fall into step, and of those only the latest needs to be kept.
-    first = first[np.append(np.diff(last[first]) != 0, True)]
-    ids = part[[SLICE, "key"]].head(1)
-    return ids.assign(first=[times[first]], last=[times[last[first]]])
+    while not np.array_equal(further := last[last], last):
+        last = further
+    return times[last]
 
 
 def _chain(outcomes: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -76,16 +102,13 @@ def _chain(outcomes: pd.DataFrame, length: int) -> pd.DataFrame:
     return outcomes[[SLICE, "key"]].assign(open_since=open_since[:-1]).iloc[1:]
 
 
-def _cut(part: pd.DataFrame, length: int) -> pd.DataFrame:
-    """The slice's share of each window."""
-    part = part.sort_values("at")
-    times = part["at"].to_numpy()
-
-    def openings(opened_at: int) -> Iterator[int]:
-        yield opened_at
-        while (index := times.searchsorted(opened_at + length)) < len(times):
-            yield (opened_at := times[index])
-
-    starts = np.fromiter(openings(part["open_since"].iat[0]), np.int64)
-    windows = part.assign(at=starts[starts.searchsorted(times, side="right") - 1])
-    return windows.groupby("at", as_index=False)["count"].sum().assign(key=part["key"].iat[0])
+def _cut(batches: Iterable[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Each batch's share of each window."""
+    timeline, starts = None, []
+    for (slice_no, key), part in _parts(batches):
+        starts = starts[-1:] if timeline == (slice_no, key) else [part["open_since"].iat[0]]
+        timeline, times = (slice_no, key), part["at"].to_numpy()
+        while (index := times.searchsorted(starts[-1] + length)) < len(times):
+            starts.append(times[index])
+        windows = part.assign(at=np.take(starts, np.searchsorted(starts, times, side="right") - 1))
+        yield windows.groupby("at", as_index=False)["count"].sum().assign(key=key)

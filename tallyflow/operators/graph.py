@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
 from tallyflow.operators.merge import unseen
-from tallyflow.operators.skew import salted_join
+from tallyflow.operators.skew import HotKeys, salted_join
 from tallyflow.storage.workspace import materialize_as_table
 
 # Paths are doubled only while that makes at most so many candidates per pair already known.
@@ -53,6 +53,25 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
         known = known.unionByName(newest)
 
 
+def reachable_from(starts: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """(`start`, `end`, `hops`) for all nodes at or beyond the `end` of the (`start`, `end`) given.
+
+    The graph is as for `shortest_paths`. The search goes forward one link per pass, so the parts of
+    the graph that it does not reach add nothing to its work.
+    """
+    enter = inputs.select(F.col("node").alias("end"), "link")
+    leave = outputs.select("link", F.col("node").alias("end"))
+    hubs, hops = HotKeys(enter, ["end"]), 0
+    known = newest = materialize_as_table(starts.distinct().withColumn("hops", F.lit(hops)))
+    while not newest.isEmpty():
+        hops += 1
+        arrivals = hubs.join(enter, newest, spread_by="link").select("start", "link").distinct()
+        reached = arrivals.join(leave, "link").select("start", "end", F.lit(hops).alias("hops"))
+        newest = materialize_as_table(unseen(reached.distinct(), known, ["start", "end"]))
+        known = known.unionByName(newest)
+    return known
+
+
 def _join_size(left: DataFrame, right: DataFrame, key: str) -> tuple[float, int]:
     """How many rows the join would have, and how many `right` has."""
     sides = union_all(left.select(key, F.lit(True).alias("is_left")), right.select(key))

@@ -1,29 +1,27 @@
-"""Greedy one-to-one matching: cheapest pairs first.
+"""Greedy one-to-one matching, cheapest pairs first, in passes of joins and running sums.
 
 The members of each side stand at *sites*, and costs are given between sites. A thousand orders at
 one restaurant therefore need one link per courier, not a thousand. Members of a site differ only
 in their id, so they are matched in that order, like a queue.
+
+In each pass one side are the guests, who apply to the best site of the other side, the hosts. A
+host site takes its applicants in order, up to the first guest who might still come but has applied
+elsewhere. All these pairs are certain, whatever happens later. Then the sides change roles.
 """
 
-import heapq
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
+from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.frames import tuples_in, union_all
-from tallyflow.operators.groups import first_per_key
-from tallyflow.operators.ordered import OrderedGroups, row_number
-from tallyflow.operators.skew import salted_join
-from tallyflow.storage.workspace import materialize, materialize_as_table
-
-MAX_ROWS_PER_TASK = 500_000
+from tallyflow.operators.frames import literal_frame, union_all
+from tallyflow.operators.merge import unseen
+from tallyflow.operators.ordered import OrderedGroups, row_number, running_sum
+from tallyflow.operators.skew import HotKeys, salted_join
+from tallyflow.session import run_together
+from tallyflow.storage.workspace import materialize_as_table
 
-_OPPOSITE = {"left": "right", "right": "left"}
 _LINK = ["period", "cost", "left_site", "right_site"]
 _MATCH = ["period", "cost", "left_id", "right_id"]
 
@@ -33,117 +31,77 @@ def greedy_matching(lefts: DataFrame, rights: DataFrame, links: DataFrame) -> Da
 
     A pair is accepted unless one of its members is already matched in the period. Members are
     (`period`, `site`, `id`), and links (`period`, `cost`, `left_site`, `right_site`).
-
-    A link that is the best of both its sites is used whatever happens elsewhere. While a period
-    is too large for one task, all such links are used at once, which removes a good share of the
-    others. What remains is then gone through in order, period by period.
     """
-    queues = {
-        side: members.selectExpr("period", f"site AS {side}_site", f"id AS {side}_id")
-        for side, members in zip(_OPPOSITE, (lefts, rights))
-    }
-    links, matches = materialize(links.select(*_LINK)), []
-    while _is_too_large(union_all(links, *queues.values())):
-        if not matches:
-            queues = {side: _with_turns(queue, side) for side, queue in queues.items()}
-        links = _with_queue_heads(links, queues)
-        used = _mutually_best(links)
-        called = {side: _call_up(queue, side, links, used) for side, queue in queues.items()}
-        left, right = (queue.where("is_called").drop("turn") for queue in called.values())
-        matches.append(left.join(right, [*_LINK, "place"]).select(*_MATCH))
-        for side, queue in called.items():
-            queues[side] = queue.where("NOT is_called").select(*queues[side].columns)
-
-    rest = union_all(links, *queues.values()).select(*_LINK, "left_id", "right_id")
-    in_order = rest.repartition("period").sortWithinPartitions(*_MATCH)
-    schema = ", ".join(f"{name} bigint" for name in _MATCH)
-    return union_all(*matches, in_order.mapInArrow(_match_in_order, schema))
-
-
-def _is_too_large(rows: DataFrame) -> bool:
-    return not rows.groupBy("period").count().where(F.col("count") > MAX_ROWS_PER_TASK).isEmpty()
-
-
-def _with_turns(queue: DataFrame, side: str) -> DataFrame:
-    sites = OrderedGroups(["period", f"{side}_site"], [f"{side}_id"], sized_by=queue)
-    return materialize(sites.scan(queue, turn=row_number()))
-
-
-def _with_queue_heads(links: DataFrame, queues: dict[str, DataFrame]) -> DataFrame:
-    """The links between sites that still have members, with each one's first id and size."""
-    live = links.select(*_LINK)
-    for side, queue in queues.items():
-        site = ["period", f"{side}_site"]
-        heads = queue.groupBy(*site).agg(
-            F.min(f"{side}_id").alias(f"{side}_head"), F.count("*").alias(f"{side}_size")
-        )
-        live = salted_join(live, heads, site, f"{_OPPOSITE[side]}_site", sized_by=links)
-    return materialize_as_table(live)
-
-
-def _mutually_best(links: DataFrame) -> DataFrame:
-    """The links that come first for both their sites, and how many `pairs` each is sure to make."""
-
-    def best_for(side: str) -> DataFrame:
-        site, other = ["period", f"{side}_site"], _OPPOSITE[side]
-        partner = F.struct(f"{other}_head", f"{other}_site", f"{other}_size")
-        by_cost = links.groupBy(*site, "cost").agg(
-            F.min(partner).alias("partner"), (F.count("*") > 1).alias(f"{side}_is_tied")
-        )
-        cheapest = first_per_key(by_cost, site, ["cost"])
-        return cheapest.select(*site, "cost", "partner.*", f"{side}_is_tied")
-
-    # With another link of the same cost, ids decide anew after every pair.
-    pairs = F.expr("if(left_is_tied OR right_is_tied, 1, least(left_size, right_size))")
-    mutual = best_for("left").join(best_for("right"), _LINK)
-    return materialize(mutual.select(*_LINK, pairs.alias("pairs")))
-
-
-def _call_up(queue: DataFrame, side: str, links: DataFrame, used: DataFrame) -> DataFrame:
-    """Each member with its `place` in the queue, and whether it `is_called` to its site's link.
-
-    Members behind more others than their site has partners in reach can never be matched, and
-    are left out.
+    spark = links.sparkSession
+    links = materialize_as_table(links.select(*_LINK))
+    left, right = _Side("left", lefts), _Side("right", rights)
+    roles = [(left, right), (right, left)]
+    run_together(spark, *[partial(side.count_load, links, other) for side, other in roles])
+
+    matches = [literal_frame(spark, [], ", ".join(f"{name} bigint" for name in _MATCH))]
+    for hosts, guests in cycle(roles):
+        links = materialize_as_table(guests.with_heads(hosts.with_heads(links.select(*_LINK))))
+        if links.isEmpty():
+            return union_all(*matches)
+        found = materialize_as_table(_certain_pairs(hosts, guests, links))
+        run_together(spark, *[partial(side.strike_off, found, links) for side in (left, right)])
+        matches.append(found)
+
+
+class _Side:
+    """The members of one side who are still `waiting`, and the names of the side's columns."""
+
+    def __init__(self, name: str, members: DataFrame):
+        self.site, self.id, self.head = f"{name}_site", f"{name}_id", f"{name}_head"
+        self.key = ["period", self.site]
+        self.waiting = members.select("period", "site", "id").toDF(*self.key, self.id)
+        self.hot: HotKeys | None = None
+
+    def count_load(self, links: DataFrame, other: "_Side") -> None:
+        """Find the sites that are `hot` by their members or by the partners in their reach."""
+        sizes = other.waiting.groupBy(*other.key).count()
+        in_reach = salted_join(links, sizes, other.key, spread_by=self.site)
+        load = union_all(in_reach, self.waiting.withColumn("count", F.lit(1)))
+        self.hot = HotKeys(load, self.key, weight="count")
+
+    def with_heads(self, links: DataFrame) -> DataFrame:
+        """The links of sites where somebody still waits, with the first id there."""
+        heads = self.waiting.groupBy(*self.key).agg(F.min(self.id).alias(self.head))
+        return self.hot.join(links, heads, spread_by="cost")
+
+    def strike_off(self, matches: DataFrame, links: DataFrame) -> None:
+        """Remove those who are matched, and those whose site has no link left."""
+        linked = links.select(*self.key).distinct()
+        in_reach = self.hot.join(self.waiting, linked, self.id, how="left_semi")
+        self.waiting = materialize_as_table(unseen(in_reach, matches, ["period", self.id]))
+
+
+def _certain_pairs(hosts: _Side, guests: _Side, links: DataFrame) -> DataFrame:
+    """The pairs that no other choice can come before.
+
+    At a host site, each link raises a doubt, which its first guest lifts by applying there. A guest
+    with two equally cheap hosts lifts none, since ids decide anew after every pair; but the very
+    first guest of a host is matched all the same.
     """
-    site = ["period", f"{side}_site"]
-    reach = links.groupBy(*site).agg(F.sum(f"{_OPPOSITE[side]}_size").alias("partners"))
-    fronts = queue.groupBy(*site).agg(F.min("turn").alias("front"))
-    outlook = fronts.join(reach, site).join(used, site, "left")
-    place = F.col("place")
-    return materialize_as_table(
-        salted_join(queue, outlook, site, spread_by="turn")
-        .withColumn("place", F.col("turn") - F.col("front"))
-        .where(place < F.col("partners"))
-        .withColumn("is_called", place < F.zeroifnull("pairs"))
-        .drop("front", "partners", "pairs")
+    best = F.min(F.struct("cost", hosts.head, hosts.site))
+    last_as_cheap = F.max(F.struct(-F.col("cost"), hosts.head))[hosts.head]
+    choices = links.groupBy(*guests.key).agg(
+        best.alias("best"),
+        F.when(best[hosts.head] == last_as_cheap, F.min(guests.head)).alias("sure_id"),
     )
-
-
-def _match_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in tuples_in(batch))
-    for period, period_rows in groupby(rows, key=itemgetter(0)):
-        if matches := [(period, *match) for match in _match_period(period_rows)]:
-            columns = [pa.array(column, pa.int64()) for column in zip(*matches)]
-            yield pa.record_batch(columns, _MATCH)
-
-
-def _match_period(rows: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
-    """Rows without a cost come first and fill the queues; then follow the links, cheapest first."""
-    lefts, rights = defaultdict(deque), defaultdict(deque)
-    for cost, same_cost in groupby(rows, key=itemgetter(1)):
-        partners = defaultdict(list)
-        for _, _, left_site, right_site, left_id, right_id in same_cost:
-            if left_id is not None:
-                lefts[left_site].append(left_id)
-            elif right_id is not None:
-                rights[right_site].append(right_id)
-            elif lefts[left_site] and rights[right_site]:
-                partners[left_site].append(rights[right_site])
-
-        next_up = sorted((lefts[site][0], site) for site in partners)
-        while next_up:
-            _, site = heapq.heappop(next_up)
-            if offer := min(filter(None, partners[site]), key=itemgetter(0), default=None):
-                yield cost, lefts[site].popleft(), offer.popleft()
-                if lefts[site]:
-                    heapq.heappush(next_up, (lefts[site][0], site))
+    applications = guests.hot.join(guests.waiting, choices, guests.id).select(
+        "period", "best.*", guests.id, (F.col(guests.id) == F.col("sure_id")).alias("lifts_doubt")
+    )
+    doubts = links.select(*hosts.key, "cost", F.col(guests.head).alias(guests.id))
+    entries = union_all(
+        doubts.withColumn("applies", F.lit(0)), applications.withColumn("applies", F.lit(1))
+    )
+    counted = OrderedGroups(hosts.key, ["cost", guests.id, "applies"], hosts.hot).scan(
+        entries,
+        place=running_sum(F.col("applies")),
+        raised=running_sum(1 - F.col("applies")),
+        lifted=running_sum(F.when(F.col("lifts_doubt"), 1).otherwise(0)),
+    )
+    taken = counted.where("applies = 1 AND (raised = lifted OR raised = 1 AND place = 1)")
+    queues = OrderedGroups(hosts.key, [hosts.id], hosts.hot).scan(hosts.waiting, place=row_number())
+    return taken.join(queues, [*hosts.key, "place"]).select(*_MATCH)

@@ -48,6 +48,12 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return unseen(stored, changes, keys).unionByName(changes)
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two frames of one schema hold the same rows equally often, judged by checksums."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+    return one.agg(F.count("*"), checksum).first() == other.agg(F.count("*"), checksum).first()
+
+
 def compare(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key with its other columns on each side, in the structs `old` and `new`.
 

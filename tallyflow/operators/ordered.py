@@ -66,6 +66,16 @@ def running_sum(value: Column) -> Measure:
     )
 
 
+def running_max(value: Column) -> Measure:
+    """The greatest non-null value up to and including the current row."""
+    return Measure(
+        inside=lambda rows: F.max(value).over(_up_to(rows, Window.currentRow)),
+        summary=lambda _: F.max(value),
+        across=lambda summary, slices: F.max(summary).over(_up_to(slices, -1)),
+        combine=F.greatest,
+    )
+
+
 def row_number() -> Measure:
     """The row's place in its group, from 1, as a bigint."""
     return running_sum(F.lit(1))
@@ -117,16 +127,20 @@ class OrderedGroups:
     """Groups by `keys`, each in ascending `order`.
 
     `order` must be unique within a key; negate a number to go from high to low. `sized_by` is a
-    cheap frame in which each key is at least as frequent as in the rows to be scanned. Without
-    it, the groups are taken to be large.
+    cheap frame in which each key is at least as frequent as in the rows to be scanned, or the hot
+    keys of such a frame. Without it, the groups are taken to be large.
     """
 
     def __init__(
-        self, keys: Sequence[str], order: Sequence[Column | str], sized_by: DataFrame | None = None
+        self,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        sized_by: DataFrame | HotKeys | None = None,
     ):
         self._keys = list(keys)
         self._order = list(order)
-        self._fit_in_tasks = sized_by is not None and not HotKeys(sized_by, keys)
+        hot = HotKeys(sized_by, keys) if isinstance(sized_by, DataFrame) else sized_by
+        self._fit_in_tasks = hot is not None and not hot
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """The distinct rows, in the same shuffle as a following scan where that is safe."""

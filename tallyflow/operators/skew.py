@@ -26,6 +26,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+        self._keys = list(keys)
         partitions = shuffle_partitions(rows.sparkSession)
         buckets = min(_BUCKETS_PER_PARTITION * partitions, _MAX_BUCKETS)
         # The casts make equal keys hash alike in frames whose column types differ.
@@ -48,6 +49,17 @@ class HotKeys:
         is_hot = self._bucket.isin(list(self._salts))
         return F.when(is_hot, look_up(self._salts, self._bucket)).otherwise(1)
 
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """`salted_join` with these counts, which a loop can use for all its shrinking passes."""
+        if not self:
+            return rows.join(lookup, self._keys, how)
+        salts = self.salts()
+        dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+
 
 def salted_join(
     rows: DataFrame,
@@ -68,9 +80,4 @@ def salted_join(
     which each key is at least as frequent, or which holds its frequency in the column `weight`.
     """
     hot = HotKeys(rows if sized_by is None else sized_by, keys, weight)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    salts = hot.salts()
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return hot.join(rows, lookup, spread_by, how)

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyflow.functions.amounts import EXACT_TOTAL, ROUNDED_TOTAL, to_cents
+from tallyflow.functions.amounts import ROUNDED_TOTAL, to_cents
 from tallyflow.operators.frames import tuples_in, union_all
-from tallyflow.operators.ordered import SLICE, OrderedGroups, cut_into_slices, running_sum
+from tallyflow.operators.ordered import (
+    SLICE,
+    OrderedGroups,
+    cut_into_slices,
+    running_max,
+    running_sum,
+)
+from tallyflow.operators.skew import HotKeys
 from tallyflow.sales.rankings import CITY_PAIR, PAIR
 from tallyflow.storage.workspace import materialize
 
 _COLUMNS = ("log_offset", *CITY_PAIR, "amount")
 _CHANGE_SCHEMA = "log_offset bigint, city string, salesman string, source string, cents string"
-_MICROS_PER_CENT = 10_000
 
 
 def running_totals(sales: DataFrame) -> DataFrame:
@@ -33,31 +39,47 @@ def running_totals(sales: DataFrame) -> DataFrame:
 def leader_changes(sales: DataFrame) -> DataFrame:
     """The sales after which their city has a new leader, with that leader and its total.
 
-    Refunds make totals fall, so the leader cannot be read off a running maximum; the sales have
-    to be played through. To do that in parallel, each city's log is cut into slices, and every
-    slice starts from the only totals that can matter in it: those of the pairs that sell in it,
-    and that of the best pair that does not.
+    Refunds make totals fall, so the leader cannot be read off a running maximum; the few sales
+    near the top have to be played through. To do that in parallel, each city's are cut into slices,
+    and every slice starts from the only totals that can matter in it: those of the pairs that sell
+    in it, and that of the best pair that does not.
     """
-    slices = cut_into_slices(materialize(sales.select(*_COLUMNS)), ["city", "log_offset"])
+    slices = cut_into_slices(_sales_near_the_top(sales), ["city", "log_offset"])
     rows = slices.rows
     if slices.count > 1:
         rows = union_all(rows, _opening_totals(slices.rows))
 
-    # Amounts travel as the digits of whole millionths and cents: Python's integers are exact at
-    # any size and much faster than its decimals.
-    micros = F.replace(F.col("amount").cast(EXACT_TOTAL).cast("string"), F.lit(".")).alias("micros")
+    # Totals travel as the digits of whole cents: Python's integers are exact at any size and much
+    # faster than its decimals.
+    cents = F.replace(F.col("total").cast("string"), F.lit(".")).alias("cents")
     total_amount = F.concat("cents", F.lit("e-2")).cast(ROUNDED_TOTAL).alias("total_amount")
     schema = StructType.fromDDL(_CHANGE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
     return (
         slices.one_per_task(rows)
         .sortWithinPartitions(SLICE, "city", F.col("log_offset").asc_nulls_first())
-        .select(SLICE, "log_offset", *CITY_PAIR, micros)
+        .select(SLICE, "log_offset", *CITY_PAIR, cents)
         .mapInArrow(lambda batches: _play_through(batches, arrow_schema), schema)
         .select("log_offset", *CITY_PAIR, total_amount)
     )
 
 
+def _sales_near_the_top(sales: DataFrame) -> DataFrame:
+    """The sales that can change a leader, each with its pair's new `total`.
+
+    A pair never again falls below the least of its later totals, so neither does the city's leader.
+    A sale matters only if its pair is at or above that bar before or after it.
+    """
+    stored, offset = materialize(sales.select(*_COLUMNS)), F.col("log_offset")
+    hot_pairs, amount, exact = HotKeys(stored, CITY_PAIR), F.col("amount"), F.col("exact")
+    rows = OrderedGroups(CITY_PAIR, [offset], hot_pairs).scan(stored, exact=running_sum(amount))
+    rows = rows.withColumns({"total": to_cents(exact), "before": to_cents(exact - amount)})
+    backwards = OrderedGroups(CITY_PAIR, [F.bitwise_not(offset)], hot_pairs)
+    rows = backwards.scan(rows, deepest=running_max(-F.col("total")))
+    rows = OrderedGroups(["city"], [offset], stored).scan(rows, bar=running_max(-F.col("deepest")))
+    return rows.where("greatest(total, before) >= bar").select(offset, *CITY_PAIR, "total")
+
+
 def _opening_totals(sliced: DataFrame) -> DataFrame:
     """Rows without an offset that give each slice of a city its starting totals."""
     spans = sliced.groupBy("city").agg(F.min(SLICE).alias("first"), F.max(SLICE).alias("last"))
@@ -67,21 +89,16 @@ def _opening_totals(sliced: DataFrame) -> DataFrame:
     closing = (
         sliced.join(split_cities, "city")
         .groupBy(*CITY_PAIR, SLICE, "last")
-        .agg(F.sum("amount").alias("amount"))
-        .withColumns(
-            {
-                "amount": F.sum("amount").over(pair_slices).cast(EXACT_TOTAL),
-                "next": F.lead(SLICE).over(pair_slices),
-            }
-        )
+        .agg(F.max_by("total", "log_offset").alias("total"))
+        .withColumn("next", F.lead(SLICE).over(pair_slices))
     )
     returning = closing.where(F.col("next").isNotNull()).withColumn(SLICE, F.col("next"))
-    return union_all(returning.select(SLICE, *CITY_PAIR, "amount"), _best_idle_pairs(closing))
+    return union_all(returning.select(SLICE, *CITY_PAIR, "total"), _best_idle_pairs(closing))
 
 
 def _best_idle_pairs(closing: DataFrame) -> DataFrame:
     """Per city and slice, the best pair that has sold before but does not sell in the slice."""
-    standing = F.struct((-to_cents(F.col("amount"))).alias("behind"), *PAIR, "amount")
+    standing = F.struct((-F.col("total")).alias("behind"), *PAIR, "total")
     idle_until = F.coalesce(F.col("next") - 1, "last").alias("until")
     pauses = (
         closing.groupBy("city", F.col(SLICE).alias("after"), idle_until)
@@ -102,7 +119,7 @@ def _best_idle_pairs(closing: DataFrame) -> DataFrame:
         covered.withColumn(SLICE, F.explode(F.sequence("since", "until")))
         .groupBy(SLICE, "city")
         .agg(F.min("best").alias("best"))
-        .select(SLICE, "city", "best.salesman", "best.source", "best.amount")
+        .select(SLICE, "city", "best.salesman", "best.source", "best.total")
     )
 
 
@@ -110,15 +127,12 @@ class _Standings:
     """One city's totals in one slice, with the leader on top of a heap."""
 
     def __init__(self) -> None:
-        self._exact: dict[tuple[str, str], int] = {}
         self._current: dict[tuple[str, str], tuple] = {}
         self._heap: list[tuple] = []
 
-    def add(self, pair: tuple[str, str], micros: int) -> tuple[tuple[str, str], int]:
-        """Book an amount, and return the pair that leads now with its total in cents."""
-        total = self._exact[pair] = self._exact.get(pair, 0) + micros
-        cents = (abs(total) + _MICROS_PER_CENT // 2) // _MICROS_PER_CENT
-        entry = self._current[pair] = (cents if total < 0 else -cents, pair)
+    def update(self, pair: tuple[str, str], cents: int) -> tuple[tuple[str, str], int]:
+        """Take a pair's new total, and return the pair that leads now with its total."""
+        entry = self._current[pair] = (-cents, pair)
         heapq.heappush(self._heap, entry)
         if len(self._heap) > 8 * len(self._current):
             self._heap = sorted(self._current.values())
@@ -132,11 +146,11 @@ def _play_through(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Itera
     group, standings, leader = None, _Standings(), None
     for batch in batches:
         changes = []
-        for slice_no, offset, city, salesman, source, micros in tuples_in(batch):
+        for slice_no, offset, city, salesman, source, total in tuples_in(batch):
             if (slice_no, city) != group:
                 group, standings, leader = (slice_no, city), _Standings(), None
             before = leader
-            leader, cents = standings.add((salesman, source), int(micros))
+            leader, cents = standings.update((salesman, source), int(total))
             if leader != before and offset is not None:
                 changes.append((offset, city, *leader, str(cents)))
         if changes:

@@ -75,28 +75,39 @@ def test_in_a_crowded_town(spark):
     assert_dispatched_like_by_hand(table(spark, "delivery_events", rows))
 
 
-def test_periods_too_large_for_one_task_are_matched_alike(spark, monkeypatch):
+def test_crowded_sites_with_many_ties_are_matched_greedily(spark, many_slices):
     rng = random.Random(5)
-    periods, sites = range(60), "aaaabcdef"
+    periods, sites = range(40), "aaaabcdef"
     lefts, rights = (
-        literal_frame(
-            spark,
-            [(period, rng.choice(sites), n) for period in periods for n in range(size)],
-            "period bigint, site string, id bigint",
-        )
+        [(p, rng.choice(sites), n) for p in periods for n in range(size if p else 99)]
         for size in (12, 9)
     )
-    costs = [
-        (period, rng.randrange(12), left, right)
-        for period, left, right in itertools.product(periods, "abcdef", "abcdef")
+    costs = {
+        link: rng.randrange(12)
+        for link in itertools.product(periods, "abcdef", "abcdef")
         if rng.random() < 0.5
-    ]
+    }
+    # The large period has no ties, or else its members would have to be matched one by one.
+    costs |= {link: 20 + n for n, link in enumerate(costs) if link[0] == 0}
+    pairs = sorted(
+        (period, costs[period, here, there], left, right)
+        for (period, here, left), (other_period, there, right) in itertools.product(lefts, rights)
+        if period == other_period and (period, here, there) in costs
+    )
+    expected, busy = [], set()
+    for period, cost, left, right in pairs:
+        if busy.isdisjoint(members := {(period, "left", left), (period, "right", right)}):
+            expected.append((period, cost, left, right))
+            busy |= members
+
+    schema = "period bigint, site string, id bigint"
+    sides = [literal_frame(spark, side, schema) for side in (lefts, rights)]
     links = literal_frame(
-        spark, costs, "period bigint, cost bigint, left_site string, right_site string"
+        spark,
+        [(*link, cost) for link, cost in costs.items()],
+        "period bigint, left_site string, right_site string, cost bigint",
     )
-    in_one_task = rows_of(matching.greedy_matching(lefts, rights, links))
-    monkeypatch.setattr(matching, "MAX_ROWS_PER_TASK", 20)
-    assert rows_of(matching.greedy_matching(lefts, rights, links)) == in_one_task
+    assert rows_of(matching.greedy_matching(*sides, links)) == expected
 
 
 def test_the_nearest_of_many_couriers_at_one_depot(spark, folder):
