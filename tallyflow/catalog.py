@@ -15,7 +15,12 @@ class Entry(NamedTuple):
 
     area: str
     run: Callable[..., DataFrame]
-    sql: str | None
+
+    @property
+    def sql(self) -> str | None:
+        """The restating SQL, if there is any. Its module is loaded only when this is asked for."""
+        statements = import_module(f"tallyflow.{self.area}.sql")
+        return getattr(statements, self.run.__name__.upper(), None)
 
     @property
     def summary(self) -> str:
@@ -26,8 +31,7 @@ def entries() -> dict[str, Entry]:
     found = {}
     for area in AREAS:
         queries = import_module(f"tallyflow.{area}.queries")
-        statements = import_module(f"tallyflow.{area}.sql")
         for name, function in inspect.getmembers(queries, inspect.isfunction):
             if function.__module__ == queries.__name__ and not name.startswith("_"):
-                found[name] = Entry(area, function, getattr(statements, name.upper(), None))
+                found[name] = Entry(area, function)
     return found

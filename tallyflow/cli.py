@@ -13,8 +13,8 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tallyflow import catalog
-from tallyflow.lineage.recorder import LineageRecorder
-from tallyflow.plans import processing
+from tallyflow.lineage.recorder import LineageRecorder, LineageSettings
+from tallyflow.plans import ingestion, processing
 from tallyflow.plans.ingestion import Ingestion, Sources
 from tallyflow.plans.processing import Processing
 from tallyflow.plans.sales_flow import SalesFlow, served_boards
@@ -56,6 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     state = argparse.ArgumentParser(add_help=False)
     state.add_argument("--state", required=True, help="the folder for progress and lineage")
     state.add_argument("--no-lineage", action="store_true", help="record no lineage events")
+    site = LineageSettings()
+    state.add_argument("--lineage-namespace", default=site.namespace, help="this site's name")
+    state.add_argument("--lineage-producer", default=site.producer, help="a URI for this sender")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder of the result tables")
     mirror = argparse.ArgumentParser(add_help=False)
@@ -77,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, sources, state, output, mirror, repeat)
     backfill = command("backfill", _backfill, sources, state, output, mirror)
     backfill.add_argument("--keep-sources", action="store_true", help="keep the table's own tags")
-    command("ingest", _ingest, sources, state, log, repeat)
+    command("ingest", _ingest, sources, state, log, repeat).add_argument(
+        "--producer", default=ingestion.DEFAULT_PRODUCER, help="this job's name in a shared log"
+    )
     command("process", _process, state, log, output, mirror, repeat)
     command("create-tables", _create_tables).add_argument("url", help="a JDBC URL")
     load = command("load", _load)
@@ -114,6 +119,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         f"{args.state}/ingestion",
         _lineage(spark, args),
         args.max_table_rows,
+        args.producer,
     )
     _repeat(job.run_cycle, args.every)
 
@@ -123,13 +129,13 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     log, boards = _event_log(spark, args), served_boards(spark, args.output)
     folder, lineage = f"{args.state}/processing", _lineage(spark, args)
     job = Processing(spark, folder, log.dataset, boards, lineage, _mirror(spark, args))
-    monitor = ProgressMonitor(spark, f"{folder}/progress", processing.JOB_NAME)
+    monitor = ProgressMonitor(spark, f"{folder}/progress", processing.JOB_NAME, boards.state_size)
     with job.running(log.stream(), f"{args.every} seconds" if args.every else None) as query:
         monitor.watch(query, log.size)
 
 
 def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the sales table and the result tables in an empty database."""
+    """Create the sales table and the result tables in a database that lacks them."""
     _database(spark, args.url).create_tables()
 
 
@@ -188,7 +194,7 @@ def _flow(spark: SparkSession, args: argparse.Namespace) -> SalesFlow:
         args.output,
         args.state,
         args.max_table_rows,
-        record_lineage=not args.no_lineage,
+        _lineage_settings(args),
         after_batch=_mirror(spark, args),
     )
 
@@ -212,7 +218,11 @@ def _event_log(spark: SparkSession, args: argparse.Namespace) -> EventLog:
 
 
 def _lineage(spark: SparkSession, args: argparse.Namespace) -> LineageRecorder:
-    return LineageRecorder(spark, f"{args.state}/lineage", enabled=not args.no_lineage)
+    return LineageRecorder(spark, f"{args.state}/lineage", _lineage_settings(args))
+
+
+def _lineage_settings(args: argparse.Namespace) -> LineageSettings:
+    return LineageSettings(args.lineage_namespace, args.lineage_producer, not args.no_lineage)
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> Callable | None:

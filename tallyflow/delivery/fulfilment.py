@@ -17,12 +17,12 @@ from tallyflow.delivery.events import (
 from tallyflow.delivery.orders import payment_outcomes
 from tallyflow.delivery.tracking import POSITION_TTL_MINUTES
 from tallyflow.functions.times import MINUTE, period_of
-from tallyflow.operators.frames import union_all
-from tallyflow.operators.merge import in_periods_of, unseen
+from tallyflow.operators.merge import in_periods_of
 from tallyflow.operators.skew import salted_join
 from tallyflow.session import run_together
 from tallyflow.sources.recorded import SCHEMAS
-from tallyflow.storage.tables import BatchTable, KeyedTable
+from tallyflow.storage.lookup import KeyedTable, Register, hash_bucket, hour_bucket
+from tallyflow.storage.tables import BatchTable
 from tallyflow.storage.workspace import materialize
 from tallyflow.streaming.jobs import StreamJob
 
@@ -45,8 +45,12 @@ class FulfilmentStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._steps = BatchTable(spark, f"{folder}/order_steps", _STEP_SCHEMA)
-        self._pings = BatchTable(spark, f"{folder}/positions", _PING_SCHEMA)
+        by_order, by_hour = hash_bucket("order_id"), hour_bucket()
+        self._steps = Register(spark, f"{folder}/order_steps", _STEP_SCHEMA, by_order)
+        self._pings = Register(spark, f"{folder}/positions", _PING_SCHEMA, by_hour)
+        self._confirmations = Register(
+            spark, f"{folder}/confirmations", "order_id bigint, minute bigint", by_hour
+        )
         self._offers = KeyedTable(spark, f"{folder}/offers", _OFFER_SCHEMA, ["order_id"])
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["delivery_events"])
 
@@ -60,7 +64,7 @@ class FulfilmentStream(StreamJob):
         unusable = batch.where(is_type(COURIER_LOCATION) & ~is_usable_position())
         run_together(
             self.spark,
-            lambda: self._steps.append(steps.to(self._steps.schema).distinct(), batch_id),
+            lambda: self._steps.append(steps.to(self._steps.batches.schema).distinct(), batch_id),
             lambda: self._pings.append(reports, batch_id),
             lambda: self.quarantine.append(unusable, batch_id),
         )
@@ -69,20 +73,23 @@ class FulfilmentStream(StreamJob):
         confirmed_in = period_of("confirmed_at", MINUTE)
         looked_at = F.sequence(confirmed_in - POSITION_TTL_MINUTES, confirmed_in)
         minutes = requests.select(F.explode(looked_at).alias("minute"))
-        relevant = in_periods_of(self._pings.read(before=batch_id + 1), minutes, "minute")
+        relevant = in_periods_of(self._pings.read(batch_id + 1, near=minutes), minutes, "minute")
         couriers = nearest_couriers(requests, relevant.drop("minute"), "confirmed_at", k=1)
-        self._offers.upsert(requests.join(couriers, "order_id", "left"), batch_id)
+        confirmations = requests.select("order_id", confirmed_in.alias("minute")).dropna()
+        run_together(
+            self.spark,
+            lambda: self._offers.upsert(requests.join(couriers, "order_id", "left"), batch_id),
+            lambda: self._confirmations.append(confirmations, batch_id),
+        )
 
     def _orders_to_revisit(self, batch_id: int) -> DataFrame:
-        steps = self._steps.read(before=batch_id + 1)
-        news = self._steps.read_batch(batch_id).select("order_id").distinct()
-        histories = salted_join(steps, news, ["order_id"], spread_by="event_id", how="left_semi")
-        changed = payment_outcomes(histories, "place")
-
         minute = F.col("minute")
-        reported = self._pings.read_batch(batch_id)
         outlasted = F.explode(F.sequence(minute, minute + POSITION_TTL_MINUTES)).alias("minute")
-        standing = self._offers.read(before=batch_id)
-        standing = standing.withColumn("minute", period_of("confirmed_at", MINUTE))
-        disturbed = in_periods_of(standing, reported.select(outlasted), "minute")
-        return union_all(changed, unseen(disturbed, news, ["order_id"])).select(*_REQUEST)
+        minutes = self._pings.batches.read_batch(batch_id).select(outlasted)
+        confirmations = self._confirmations.read(batch_id, near=minutes)
+        disturbed = in_periods_of(confirmations, minutes, "minute").select("order_id")
+        news = self._steps.batches.read_batch(batch_id).select("order_id")
+        orders = news.union(disturbed).distinct()
+        steps = self._steps.read(batch_id + 1, near=orders)
+        histories = salted_join(steps, orders, ["order_id"], spread_by="event_id", how="left_semi")
+        return payment_outcomes(histories, "place").select(*_REQUEST)

@@ -36,10 +36,6 @@ def offenders(
     requests = log.where(has_address()).select("request_id", "remote_addr", "requested_at")
     if max_delay:
         requests = requests.withWatermark("requested_at", max_delay)
-    if requests.isStreaming:
-        # Streams do not combine repeats before the shuffle. Dropping them per input task first
-        # keeps a request that was logged millions of times from piling up in one task.
-        requests = requests.withColumn("task", F.spark_partition_id()).distinct().drop("task")
     return (
         requests.distinct()
         .groupBy("remote_addr", F.window("requested_at", "1 minute"))

@@ -5,6 +5,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from tallyflow.sources.recorded import SCHEMAS
 from tallyflow.storage.folders import Folder
 
 DEFAULT_NAMESPACE = "tallyflow"
-PRODUCER = f"urn:tallyflow:{__version__}"
+DEFAULT_PRODUCER = f"urn:tallyflow:{__version__}"
 
 _log = logging.getLogger(__name__)
 
@@ -31,20 +32,30 @@ class Dataset(NamedTuple):
         return cls("filesystem", path)
 
 
+class LineageSettings(NamedTuple):
+    """Who records: jobs of the same name are told apart by the `namespace` of their site."""
+
+    namespace: str = DEFAULT_NAMESPACE
+    producer: str = DEFAULT_PRODUCER
+    enabled: bool = True
+
+
+@dataclass
+class RunOutcome:
+    """What a run reports about itself when it completes."""
+
+    sales: int | None = None
+
+
 class LineageRecorder:
     """Appends run events to a folder, one small file each, so that any jobs can share it."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        namespace: str = DEFAULT_NAMESPACE,
-        enabled: bool = True,
+        self, spark: SparkSession, path: str, settings: LineageSettings = LineageSettings()
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._namespace = namespace
-        self._enabled = enabled
+        self._settings = settings
 
     @contextmanager
     def run(
@@ -53,30 +64,32 @@ class LineageRecorder:
         inputs: Sequence[Dataset],
         outputs: Sequence[Dataset],
         run_id: str | None = None,
-    ) -> Iterator[None]:
-        """Record START now, and COMPLETE or FAIL when the block ends."""
+    ) -> Iterator[RunOutcome]:
+        """Record START now, and COMPLETE or FAIL when the block ends. FAIL names no datasets."""
         run = {
             "run_id": run_id or str(uuid.uuid4()),
-            "job_namespace": self._namespace,
+            "job_namespace": self._settings.namespace,
             "job_name": job_name,
-            "producer": PRODUCER,
+            "producer": self._settings.producer,
             "inputs": [dataset._asdict() for dataset in inputs],
             "outputs": [dataset._asdict() for dataset in outputs],
         }
         self._record("START", run)
+        outcome = RunOutcome()
         try:
-            yield
+            yield outcome
         except BaseException:
-            self._record("FAIL", run)
+            self._record("FAIL", run | {"inputs": [], "outputs": []})
             raise
-        self._record("COMPLETE", run)
+        self._record("COMPLETE", run | {"sales": outcome.sales})
 
     def events(self) -> DataFrame:
-        """Everything recorded, in the form that the lineage reports take."""
-        return self._spark.read.schema(SCHEMAS["lineage_events"]).json(self._folder.path)
+        """Everything recorded, in the form that the lineage reports take, and with `sales`."""
+        schema = f"{SCHEMAS['lineage_events']}, sales bigint"
+        return self._spark.read.schema(schema).json(self._folder.path)
 
     def _record(self, event_type: str, run: dict) -> None:
-        if not self._enabled:
+        if not self._settings.enabled:
             return
         event = {**run, "event_type": event_type, "event_time": datetime.now(UTC).isoformat()}
         try:

@@ -8,7 +8,7 @@ from tallyflow.monitoring.panels import CPU_USAGE, UP
 from tallyflow.monitoring.series import distinct_samples, label, select_metric
 from tallyflow.operators.merge import in_periods_of
 from tallyflow.operators.ordered import OrderedGroups, last_before
-from tallyflow.storage.tables import BatchTable, KeyedTable
+from tallyflow.storage.lookup import KeyedTable, Register, hour_bucket
 from tallyflow.streaming.jobs import StreamJob
 
 SCALE_UP_ABOVE = 0.7
@@ -61,7 +61,7 @@ class CpuAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: float = SCALE_UP_ABOVE):
         super().__init__(spark, folder)
         self._threshold = threshold
-        self._samples = BatchTable(spark, f"{folder}/cpu_samples", _SAMPLE_SCHEMA)
+        self._samples = Register(spark, f"{folder}/cpu_samples", _SAMPLE_SCHEMA, hour_bucket())
         self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, _JOB_MINUTE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -70,6 +70,6 @@ class CpuAlertStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._samples.append(batch, batch_id)
-        arrived = self._samples.read_batch(batch_id)
-        touched = in_periods_of(self._samples.read(before=batch_id + 1), arrived, "minute")
+        arrived = self._samples.batches.read_batch(batch_id)
+        touched = in_periods_of(self._samples.read(batch_id + 1, near=arrived), arrived, "minute")
         self.alerts.upsert(cpu_by_minute(touched, self._threshold), batch_id)

@@ -20,20 +20,21 @@ from pyspark.sql import functions as F
 from tallyflow.lineage.recorder import Dataset, LineageRecorder
 from tallyflow.monitoring.publishing import as_samples, metrics_table
 from tallyflow.operators.frames import literal_frame, union_all
-from tallyflow.operators.merge import unseen
 from tallyflow.sales import feed_rules
 from tallyflow.sales.inbox_rules import file_records
 from tallyflow.sales.records import CHANNELS, RECORD_SCHEMA, REJECT_SCHEMA, rejects_in, sales_in
-from tallyflow.sales.table_rules import pending_sales, table_records
+from tallyflow.sales.table_rules import table_records
 from tallyflow.session import run_together
 from tallyflow.sources.event_log import EventLog
 from tallyflow.sources.feed import Feed
 from tallyflow.sources.inbox import Inbox
 from tallyflow.sources.outbox import Outbox
 from tallyflow.storage.folders import Folder
+from tallyflow.storage.lookup import Register, hash_bucket
 from tallyflow.storage.tables import BatchTable
 
 JOB_NAME = "ingestion-cycle"
+DEFAULT_PRODUCER = "ingestion"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class Ingestion:
     """Moves new sales from the sources to the log; all it remembers is stored under `folder`.
 
     `max_table_rows` limits a cycle to the table's oldest so many pending rows, to spare a busy
-    database. Without it, one cycle takes everything.
+    database. Without it, one cycle takes everything. Jobs that share a log need a `producer` each.
     """
 
     def __init__(
@@ -79,12 +80,14 @@ class Ingestion:
         folder: str,
         lineage: LineageRecorder | None = None,
         max_table_rows: int | None = None,
+        producer: str = DEFAULT_PRODUCER,
     ):
         if max_table_rows is not None and max_table_rows < 1:
             raise ValueError("max_table_rows must be positive")
         self._spark = spark
         self._sources = sources
         self._log = log
+        self._producer = producer
         self._max_table_rows = max_table_rows
         self._finished = Folder(spark, f"{folder}/finished")
         self.lineage = lineage or LineageRecorder(spark, f"{folder}/lineage")
@@ -93,8 +96,10 @@ class Ingestion:
             for channel in sources.channels()
         }
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", REJECT_SCHEMA)
-        self.seen_files = BatchTable(spark, f"{folder}/seen_files", "file_name string")
-        self.seen_feed = BatchTable(spark, f"{folder}/seen_feed", "poll_id bigint, sale_id string")
+        self.seen_files, self.seen_polls, self.seen_ids = (
+            Register(spark, f"{folder}/seen/{key}", f"{key} {kind}", hash_bucket(key))
+            for key, kind in (("file_name", "string"), ("poll_id", "bigint"), ("sale_id", "string"))
+        )
         self.metrics = metrics_table(spark, f"{folder}/metrics")
 
     def run_cycle(self, after_publish: Callable[[], None] | None = None) -> dict[str, Intake]:
@@ -104,13 +109,15 @@ class Ingestion:
         """
         cycle_no = max(self._finished.numbers("cycle"), default=0) + 1
         run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{self._finished.path}#{cycle_no}"))
-        with self.lineage.run(JOB_NAME, self._sources.datasets(), [self._log.dataset], run_id):
+        inputs = self._sources.datasets()
+        with self.lineage.run(JOB_NAME, inputs, [self._log.dataset], run_id) as outcome:
             reads = [partial(self._journalled, channel, cycle_no) for channel in self._journals]
             taken = dict(zip(self._journals, run_together(self._spark, *reads)))
             records = union_all(*taken.values())
             intake = _count_intake(records)
-            if any(counts.sales for counts in intake.values()):
-                self._log.publish(sales_in(records), cycle_no)
+            outcome.sales = sum(counts.sales for counts in intake.values())
+            if outcome.sales:
+                self._log.publish(sales_in(records), self._producer, cycle_no)
             if after_publish:
                 after_publish()
             self._settle(taken, intake, cycle_no)
@@ -131,13 +138,11 @@ class Ingestion:
 
     def _new_records(self, channel: str) -> DataFrame:
         if channel == "db":
-            return table_records(pending_sales(self._sources.outbox.read(), self._max_table_rows))
+            return table_records(self._sources.outbox.pending(self._max_table_rows))
         if channel == "file":
             return file_records(self._sources.inbox.new_files(self.seen_files.read()))
-        seen = self.seen_feed.read()
-        seen_polls = seen.select("poll_id").distinct()
-        responses = unseen(self._sources.feed.responses(), seen_polls, ["poll_id"])
-        return feed_rules.fresh_records(responses, seen)
+        responses = self.seen_polls.unseen(self._sources.feed.responses(), ["poll_id"])
+        return self.seen_ids.unseen(feed_rules.fresh_records(responses), ["sale_id"])
 
     def _settle(
         self, taken: dict[str, DataFrame], intake: dict[str, Intake], cycle_no: int
@@ -154,7 +159,8 @@ class Ingestion:
         if any(intake["file"]):
             appends[self.seen_files] = taken["file"].selectExpr("origin AS file_name").distinct()
         if any(intake["http"]):
-            appends[self.seen_feed] = taken["http"].select(feed_rules.poll_id(), "sale_id")
+            appends[self.seen_polls] = taken["http"].select(feed_rules.poll_id()).distinct()
+            appends[self.seen_ids] = sales_in(taken["http"])
         steps = [partial(table.append, rows, cycle_no) for table, rows in appends.items()]
         if intake["db"].sales:
             sent = taken["db"].select("sale_id")

@@ -1,64 +1,84 @@
-"""Ingestion as streams, for deployments in which files and feed responses are pushed."""
+"""Ingestion as streams: of a folder in which files arrive, or of pushed feed responses."""
 
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.operators.frames import spread, union_all
-from tallyflow.operators.merge import narrowed_to, unseen
+from tallyflow.operators.frames import spread
 from tallyflow.sales.feed_rules import fresh_records
-from tallyflow.sales.inbox_rules import by_format, file_records, first_versions
-from tallyflow.sales.records import REJECT_SCHEMA, rejects_in, sales_in
+from tallyflow.sales.inbox_rules import file_records
+from tallyflow.sales.records import RECORD_SCHEMA, REJECT_SCHEMA, rejects_in, sales_in
 from tallyflow.session import run_together
 from tallyflow.sources.event_log import EventLog
+from tallyflow.sources.inbox import FolderInbox
+from tallyflow.storage.lookup import Register, hash_bucket
 from tallyflow.storage.tables import BatchTable
-from tallyflow.storage.workspace import materialize
 from tallyflow.streaming.jobs import StreamJob
 
 
 class _IntakeStream(StreamJob):
-    """Publishes what is new in a batch and adds it to a register that never expires."""
+    """Publishes what is new in a batch, and only then adds it to a register that never expires.
 
-    seen_schema: str
+    The new records are journalled first, so a retried batch sends the same ones again.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, log: EventLog):
+    def __init__(self, spark: SparkSession, folder: str, log: EventLog, producer: str, key: str):
         super().__init__(spark, folder)
         self._log = log
-        self.seen = BatchTable(spark, f"{folder}/seen", self.seen_schema)
+        self._producer = producer
+        self._journal = BatchTable(spark, f"{folder}/journal", RECORD_SCHEMA)
+        self.seen = Register(spark, f"{folder}/seen", f"{key} string", hash_bucket(key))
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", REJECT_SCHEMA)
 
     @abstractmethod
-    def take_new(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The batch's new records, materialized, and the register's entries for them."""
+    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's records that no earlier batch has seen."""
+
+    @abstractmethod
+    def seen_in(self, records: DataFrame) -> DataFrame:
+        """The register's entries for the records."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        records, entries = self.take_new(batch, self.seen.read(before=batch_id))
+        if batch_id not in self._journal.batch_ids():
+            self._journal.append(self.new_records(batch, batch_id), batch_id)
+        records = self._journal.read_batch(batch_id)
+        self._log.publish(sales_in(records), self._producer, batch_id)
         run_together(
             self.spark,
-            lambda: self._log.publish(sales_in(records), batch_id),
             lambda: self.quarantine.append(rejects_in(records), batch_id),
-            lambda: self.seen.append(entries, batch_id),
+            lambda: self.seen.append(self.seen_in(records), batch_id),
         )
 
 
 class InboxStream(_IntakeStream):
-    """Ingests each file name once from a stream of file versions; edits are ignored."""
+    """Ingests each file name once from the stream `inbox.watch()`; edits are ignored."""
 
-    seen_schema = "file_name string, file_id bigint"
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        log: EventLog,
+        inbox: FolderInbox,
+        producer: str = "inbox",
+    ):
+        super().__init__(spark, folder, log, producer, key="file_name")
+        self._inbox = inbox
 
-    def take_new(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        files = unseen(first_versions(batch), seen, ["file_name"])
-        names = unseen(first_versions(batch.select("file_name", "file_id")), seen, ["file_name"])
-        return materialize(file_records(by_format(files))), names
+    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return file_records(self._inbox.new_files(self.seen.read(batch_id), listing=batch))
+
+    def seen_in(self, records: DataFrame) -> DataFrame:
+        return records.selectExpr("origin AS file_name").distinct()
 
 
 class FeedStream(_IntakeStream):
     """Publishes the first record of each sale id from a stream of feed responses in poll order."""
 
-    seen_schema = "sale_id string"
+    def __init__(self, spark: SparkSession, folder: str, log: EventLog, producer: str = "feed"):
+        super().__init__(spark, folder, log, producer, key="sale_id")
+
+    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.seen.unseen(fresh_records(spread(batch)), ["sale_id"], before=batch_id)
 
-    def take_new(self, batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        records = materialize(fresh_records(spread(batch)))
-        known = narrowed_to(seen, records, ["sale_id"])
-        sales = materialize(unseen(sales_in(records), known, ["sale_id"]))
-        return union_all(sales, rejects_in(records)), sales
+    def seen_in(self, records: DataFrame) -> DataFrame:
+        return sales_in(records)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.amounts import EXACT_TOTAL
-from tallyflow.lineage.recorder import Dataset, LineageRecorder
+from tallyflow.lineage.recorder import Dataset, LineageRecorder, RunOutcome
 from tallyflow.monitoring.publishing import as_samples, metrics_table
-from tallyflow.operators.frames import spread
+from tallyflow.operators.frames import literal_frame, spread
 from tallyflow.sales.events import decode_events, is_accepted, name_missing_keys
 from tallyflow.sales.leaderboards import Leaderboards
 from tallyflow.sales.rankings import CITY_PAIR
@@ -50,13 +50,15 @@ class Processing(StreamJob):
         self._summaries = BatchTable(spark, f"{folder}/summaries", _SUMMARY_SCHEMA)
         self._log = log
         self._after_batch = after_batch
+        self._outcome = RunOutcome(sales=0)
 
     @contextmanager
     def running(
         self, stream: DataFrame, every: str | None = CONTINUOUSLY
     ) -> Iterator[StreamingQuery]:
         outputs = [Dataset.at_path(table.path) for table in self.boards.tables.values()]
-        with self.lineage.run(JOB_NAME, [self._log], outputs):
+        with self.lineage.run(JOB_NAME, [self._log], outputs) as self._outcome:
+            self._outcome.sales = 0
             with super().running(stream, every) as query:
                 yield query
 
@@ -64,16 +66,22 @@ class Processing(StreamJob):
         self._summaries.append(_summarize(spread(batch)), batch_id)
         summary = self._summaries.read_batch(batch_id)
         sales, rejects = summary.where(is_accepted()), summary.where(~is_accepted())
-        counts = summary.groupBy("verdict").agg(F.sum("events").alias("events_read"))
         run_together(
             self.spark,
             lambda: self.boards.add(sales, batch_id),
             lambda: self.quarantine.append(rejects, batch_id),
-            lambda: self.metrics.append(as_samples(counts, JOB_NAME, ["verdict"]), batch_id),
+            lambda: self._count(summary, batch_id),
         )
         if self._after_batch:
             self._after_batch(self.boards, batch_id)
 
+    def _count(self, summary: DataFrame, batch_id: int) -> None:
+        by_verdict = summary.groupBy(is_accepted(), "verdict").sum("events").collect()
+        self._outcome.sales += sum(events for accepted, _, events in by_verdict if accepted)
+        counts = [(verdict, events) for _, verdict, events in by_verdict]
+        figures = literal_frame(self.spark, counts, "verdict string, events_read bigint")
+        self.metrics.append(as_samples(figures, JOB_NAME, ["verdict"]), batch_id)
+
 
 def _summarize(events: DataFrame) -> DataFrame:
     """Sales summed by key, and rejected events as they came: all that later steps need.

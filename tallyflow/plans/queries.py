@@ -16,9 +16,11 @@ from tallyflow.plans import processing
 from tallyflow.plans.ingestion import Ingestion, Sources
 from tallyflow.plans.intake_streams import FeedStream, InboxStream
 from tallyflow.plans.processing import Processing
+from tallyflow.plans.rehearsal import working_sources
 from tallyflow.plans.sales_flow import SalesFlow
 from tallyflow.plans.stages import measure_stages
-from tallyflow.sales import rankings, serving
+from tallyflow.sales import publishing, rankings, serving
+from tallyflow.sales.csv_lines import csv_records
 from tallyflow.sales.events import SALE_COLUMNS, logged_sales
 from tallyflow.sales.rankings import CITY_PAIR, PAIR
 from tallyflow.sales.records import CHANNELS
@@ -28,10 +30,10 @@ from tallyflow.sources.feed import RecordedFeed
 from tallyflow.sources.inbox import RecordedInbox, RestoredInbox
 from tallyflow.sources.outbox import ParquetOutbox
 from tallyflow.sources.recorded import load, load_to_parse
-from tallyflow.storage.workspace import work_folder
+from tallyflow.storage.workspace import unused_folder, work_folder
 from tallyflow.streaming.jobs import AggregateJob
 from tallyflow.streaming.progress import ProgressMonitor
-from tallyflow.streaming.replay import Replay, midpoint
+from tallyflow.streaming.replay import Replay, even_bounds, midpoint
 
 _RECORDED_LOG = Dataset("recorded", "sales_log")
 
@@ -44,7 +46,7 @@ def ingest_cycle(spark: SparkSession, data_dir: str, output: str | None = None)
     """Ingest the table, the inbox and the feed, and list the events that reached the log."""
     folder = work_folder(spark, output)
     log = FileEventLog(spark, f"{folder}/event_log")
-    Ingestion(spark, _working_sources(spark, data_dir, folder), log, f"{folder}/ingestion").drain()
+    Ingestion(spark, working_sources(spark, data_dir, folder), log, f"{folder}/ingestion").drain()
     return log.read_sales().select("channel", "origin", "record_no", "given_id", *SALE_COLUMNS)
 
 
@@ -60,7 +62,7 @@ def ingest_resume(
     between writing the log and recording that it did, and is run again. The third finds nothing.
     Every run is a new job that knows only what is stored.
     """
-    folder = work_folder(spark, output)
+    folder = unused_folder(spark, output)
     table = load(spark, data_dir, "sales_source")
     files = load(spark, data_dir, "inbox_files")
     polls = load_to_parse(spark, data_dir, "feed_polls")
@@ -72,13 +74,10 @@ def ingest_resume(
         sources = Sources(outbox, RecordedInbox(files), RecordedFeed(polls))
         return Ingestion(spark, sources, log, f"{folder}/ingestion")
 
-    def stop() -> None:
-        raise _DrillStop
-
     start(_first_half(files, "file_id"), _first_half(polls, "poll_id")).run_cycle()
     outbox.insert_new(table.where(~is_early))
     with suppress(_DrillStop):
-        start(files, polls).run_cycle(after_publish=stop)
+        start(files, polls).run_cycle(after_publish=_stop)
     start(files, polls).run_cycle()
     start(files, polls).run_cycle()
 
@@ -90,6 +89,48 @@ def ingest_resume(
     )
 
 
+def shared_event_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rehearse five producers on one event log, and total what each has sent.
+
+    The inbox and the feed take turns, and they and the salvage see half of their input first. The
+    inbox is stopped between writing the log and recording that it did, and the feed goes on.
+    """
+    folder = work_folder(spark, output)
+    files = load(spark, data_dir, "inbox_files")
+    polls = load_to_parse(spark, data_dir, "feed_polls")
+    log = FileEventLog(spark, f"{folder}/event_log")
+
+    def job(producer: str, sources: Sources) -> Ingestion:
+        return Ingestion(spark, sources, log, f"{folder}/{producer}", producer=producer)
+
+    def publish_table() -> None:
+        table = load(spark, data_dir, "sales_source")
+        outbox = ParquetOutbox.working_copy(table, f"{folder}/sales_source")
+        publishing.publish_oldest(outbox, log)
+        job("table", Sources(outbox)).drain()
+
+    def publish_files_and_feed() -> None:
+        inbox, feed = Sources(inbox=inboxes[0]), RecordedFeed(_first_half(polls, "poll_id"))
+        with suppress(_DrillStop):
+            job("inbox", inbox).run_cycle(after_publish=_stop)
+        job("feed", Sources(feed=feed)).run_cycle()
+        job("inbox", inbox).run_cycle()
+        job("inbox", Sources(inbox=inboxes[1])).run_cycle()
+        job("feed", Sources(feed=RecordedFeed(polls))).run_cycle()
+
+    def publish_salvage() -> None:
+        for inbox in inboxes:
+            publishing.publish_salvage(csv_records(inbox.new_files().csv), log)
+
+    inboxes = [RecordedInbox(_first_half(files, "file_id")), RecordedInbox(files)]
+    run_together(spark, publish_table, publish_files_and_feed, publish_salvage)
+    return (
+        log.read_sales()
+        .groupBy("producer", *CITY_PAIR)
+        .agg(F.count("*").alias("events"), exact_sum("amount").alias("amount"))
+    )
+
+
 def sales_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole flow from the three sources to the exports, and show both leaderboards."""
     boards = _sales_flow(spark, data_dir, work_folder(spark, output)).run()
@@ -127,7 +168,7 @@ def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     The restarted job is handed the last finished batch a second time, as happens when a stream
     stops after writing its tables but before committing its progress.
     """
-    folder = work_folder(spark, output)
+    folder = unused_folder(spark, output)
     log, offset = load(spark, data_dir, "sales_log"), F.col("log_offset")
     halfway = midpoint(log, "log_offset")
     replay = Replay(log, folder, offset, [halfway])
@@ -164,12 +205,14 @@ def stream_salesman_totals(
 def stream_progress_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Sample health, throughput, batch time, state size and backlog while the log is summed."""
+    """Sample the processing job's health, throughput, batch time, state size and backlog."""
     folder = work_folder(spark, output)
-    replay = _log_replay(spark, data_dir, folder)
-    log_size = load(spark, data_dir, "sales_log").count()
-    monitor = ProgressMonitor(spark, f"{folder}/metrics", processing.JOB_NAME)
-    with _totals_job(spark, folder, PAIR).running(replay.stream()) as query:
+    log = load(spark, data_dir, "sales_log")
+    replay, log_size = Replay.evenly(log, folder, F.col("log_offset")), log.count()
+    stream = Processing(spark, folder, _RECORDED_LOG)
+    state_size = stream.boards.state_size
+    monitor = ProgressMonitor(spark, f"{folder}/progress", processing.JOB_NAME, state_size)
+    with stream.running(replay.stream()) as query:
         for wave in replay.waves:
             replay.release(wave)
             query.processAllAvailable()
@@ -179,14 +222,26 @@ def stream_progress_metrics(
 
 
 def stream_files_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the inbox's file versions across a restart, and show what each name contributed."""
+    """Watch a folder while the inbox's files arrive, and show what each name contributed.
+
+    The files come in three waves, the last after a restart. Later versions overwrite earlier ones.
+    """
     folder = work_folder(spark, output)
     log = FileEventLog(spark, f"{folder}/event_log")
-    replay = Replay.evenly(load(spark, data_dir, "inbox_files"), folder, F.col("file_id"))
-    job = replay.play_with_restart(lambda: InboxStream(spark, folder, log))
+    versions, file_id = load(spark, data_dir, "inbox_files"), F.col("file_id")
+    inbox = RestoredInbox(versions)
+    first, second = even_bounds(versions, file_id, waves=3)
+    for waves in ([file_id <= first, file_id.between(first + 1, second)], [file_id > second]):
+        job = InboxStream(spark, folder, log, inbox)
+        with job.running(inbox.watch()) as query:
+            for wave in waves:
+                inbox.unpack(wave)
+                query.processAllAvailable()
+
+    handled = versions.select("file_name", file_id).join(job.seen.read(), "file_name", "left_semi")
     logged = log.read_sales().select(F.col("origin").alias("file_name"), "amount")
     return (
-        union_all(job.seen.read(), logged)
+        union_all(handled, logged)
         .groupBy("file_name")
         .agg(
             F.min("file_id").alias("file_id"),
@@ -209,19 +264,12 @@ def stream_dedup_sales(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def _working_sources(spark: SparkSession, data_dir: str, folder: str) -> Sources:
-    """The recordings as live sources: a table that can be flagged and a folder of real files."""
-    table, files = load(spark, data_dir, "sales_source"), load(spark, data_dir, "inbox_files")
-    outbox, inbox = run_together(
-        spark,
-        lambda: ParquetOutbox.working_copy(table, f"{folder}/sales_source"),
-        lambda: RestoredInbox(files, f"{work_folder(spark)}/inbox"),
-    )
-    return Sources(outbox, inbox, RecordedFeed(load_to_parse(spark, data_dir, "feed_polls")))
+def _stop() -> None:
+    raise _DrillStop
 
 
 def _sales_flow(spark: SparkSession, data_dir: str, folder: str) -> SalesFlow:
-    sources = _working_sources(spark, data_dir, folder)
+    sources = working_sources(spark, data_dir, folder)
     return SalesFlow(spark, sources, output=f"{folder}/output", state=f"{folder}/state")
 
 

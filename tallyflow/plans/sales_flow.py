@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from tallyflow.lineage.recorder import LineageRecorder
+from tallyflow.lineage.recorder import LineageRecorder, LineageSettings
 from tallyflow.plans.ingestion import Ingestion, Sources
 from tallyflow.plans.processing import Processing
 from tallyflow.sales import serving
@@ -29,7 +29,7 @@ class SalesFlow:
         output: str,
         state: str,
         max_table_rows: int | None = None,
-        record_lineage: bool = True,
+        lineage: LineageSettings = LineageSettings(),
         after_batch: Callable[[Leaderboards, int], None] | None = None,
     ):
         self._spark = spark
@@ -38,7 +38,7 @@ class SalesFlow:
         self._state = Folder(spark, state)
         self._max_table_rows = max_table_rows
         self._after_batch = after_batch
-        self.lineage = LineageRecorder(spark, self._state.child("lineage"), enabled=record_lineage)
+        self.lineage = LineageRecorder(spark, self._state.child("lineage"), lineage)
 
     def run(self) -> Leaderboards:
         """Ingest what is new, process it and export both rankings. Without news nothing changes."""

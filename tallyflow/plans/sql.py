@@ -33,6 +33,22 @@ SELECT cycle_no, channel, count(amount) AS events,
     coalesce(sum(amount), 0)::DECIMAL(28,6) AS amount
 FROM cells LEFT JOIN taken USING (cycle_no, channel) GROUP BY ALL"""
 
+SHARED_EVENT_LOG = f"""{sales.WITH_SALES},
+sent AS (
+    SELECT city, salesman, source, amount, CASE
+        WHEN channel = 'file' THEN 'inbox'
+        WHEN channel = 'http' THEN 'feed'
+        WHEN row_number() OVER (PARTITION BY channel ORDER BY event_time, origin) <= 500
+            THEN 'outbox'
+        ELSE 'table' END AS producer
+    FROM {_PENDING}
+    UNION ALL
+    SELECT city, salesman, source, amount, 'salvage'
+    FROM csv_judged WHERE reason = 'abandoned' AND amount IS NOT NULL
+)
+SELECT producer, city, salesman, source, count(*) AS events, sum(amount)::DECIMAL(28,6) AS amount
+FROM sent GROUP BY ALL"""
+
 SALES_END_TO_END = f"""{sales.with_boards(_PENDING)}
 SELECT 'city' AS board, * FROM city_leaders UNION ALL SELECT 'country', '', * FROM served_leader"""
 

@@ -1,8 +1,8 @@
 """Sales from CSV files: `saleId,city,salesman,amount,eventTime[,source]` by position.
 
 The branches' format has no quoting, always starts with a line to skip, and gives up on a file at
-its first bad amount. Spark's CSV reader can neither number lines nor keep them raw, so the text
-is cut with array functions. Each file is judged inside its own row and nothing is shuffled.
+its first bad amount. Spark's CSV reader can neither number lines nor keep them raw, so the text is
+exploded into lines, and a file's first bad line is the least number among its bad ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tallyflow.functions.amounts import parse_amount
 from tallyflow.functions.text import null_if_empty, trim_controls
 from tallyflow.functions.times import parse_instant
-from tallyflow.sales.records import FILE_SOURCE, given_or_generated_id
+from tallyflow.operators.frames import compute_once
+from tallyflow.sales.records import FILE_SOURCE, given_or_generated_id, undecodable_bytes
+from tallyflow.storage.workspace import materialize_as_table
 
 REQUIRED_FIELDS = 5
 _ID, _CITY, _SALESMAN, _AMOUNT, _TIME, _SOURCE = range(6)
@@ -20,39 +22,50 @@ _ID, _CITY, _SALESMAN, _AMOUNT, _TIME, _SOURCE = range(6)
 def csv_records(files: DataFrame) -> DataFrame:
     """One record per line after the first of each file (`file_name`, `content`).
 
-    A line is rejected as `short`, as the file's first `bad_amount`, or as `abandoned` if it comes
-    after that. Abandoned lines keep their values, and have an amount if they are sound in
-    themselves. A file without such lines gives the single reject `no_records`.
+    A file may come as several rows of whole lines, each with the number of its `first_line`. A line
+    is rejected as `short`, as the file's first `bad_amount`, or as `abandoned` if it comes after
+    that. Abandoned lines keep their values, and have an amount if they are sound in themselves. A
+    file without such lines gives the single reject `no_records`, and every row of a file that is
+    not UTF-8 gives a reject `not_utf8`.
     """
-    lines = _judge_files(files).select(
-        F.col("file_name").alias("origin"),
-        "first_bad",
-        F.posexplode_outer("lines").alias("position", "line"),
+    chunks = files if "first_line" in files.columns else files.withColumn("first_line", F.lit(1))
+    chunks = chunks.select("file_name", "first_line", "content")
+    line_no, first_bad = F.col("line_no"), F.col("first_bad")
+    is_bad = (line_no > 1) & (F.size("fields") >= REQUIRED_FIELDS) & F.isnull("amount")
+    verdicts = (
+        _lines(chunks.withColumn("is_garbled", ~F.is_valid_utf8("content")))
+        .groupBy("file_name")
+        .agg(
+            F.min(F.when(is_bad, line_no)).alias("first_bad"),
+            F.max(line_no).alias("last_line"),
+            F.max("is_garbled").alias("is_garbled"),
+        )
     )
-    position, first_bad = F.col("position"), F.col("first_bad")
+
+    is_garbled, is_bare = F.col("is_garbled"), F.col("last_line") == 1
+    # Stored, the verdicts have a known size: Spark broadcasts them, or else splits a large file.
+    lines = _lines(chunks.join(materialize_as_table(verdicts), "file_name"))
     reason = (
-        F.when(position.isNull(), "no_records")
-        .when(position == first_bad, "bad_amount")
-        .when(position > first_bad, "abandoned")
-        .when(F.col("line.amount").isNull(), "short")
+        F.when(is_garbled, "not_utf8")
+        .when(is_bare, "no_records")
+        .when(line_no == first_bad, "bad_amount")
+        .when(line_no > first_bad, "abandoned")
+        .when(F.isnull("amount"), "short")
     )
-
-    def field(index: int) -> Column:
-        return trim_controls(F.get("line.fields", index))
-
-    return lines.select(
+    records = lines.where((line_no > 1) | is_bare | is_garbled).select(
         F.lit("file").alias("channel"),
-        "origin",
-        F.coalesce(position + 2, F.lit(0)).alias("record_no"),
+        F.col("file_name").alias("origin"),
+        F.when(line_no > 1, line_no).otherwise(0).alias("record_no"),
         reason.alias("reason"),
-        F.col("line.raw").alias("raw"),
-        null_if_empty(field(_ID)).alias("given_id"),
-        field(_CITY).alias("city"),
-        field(_SALESMAN).alias("salesman"),
-        F.col("line.amount").alias("amount"),
-        parse_instant(field(_TIME)).alias("event_time"),
-        F.coalesce(null_if_empty(field(_SOURCE)), F.lit(FILE_SOURCE)).alias("source"),
-    ).withColumn("sale_id", given_or_generated_id())
+        F.when((line_no > 1) | is_garbled, F.col("raw")).alias("raw"),
+        null_if_empty(_field(_ID)).alias("given_id"),
+        _field(_CITY).alias("city"),
+        _field(_SALESMAN).alias("salesman"),
+        F.when(line_no > 1, F.col("amount")).alias("amount"),
+        parse_instant(_field(_TIME)).alias("event_time"),
+        F.coalesce(null_if_empty(_field(_SOURCE)), F.lit(FILE_SOURCE)).alias("source"),
+    )
+    return records.withColumn("sale_id", given_or_generated_id())
 
 
 def salvage(records: DataFrame) -> DataFrame:
@@ -61,29 +74,24 @@ def salvage(records: DataFrame) -> DataFrame:
     return records.where(sound).drop("reason", "raw")
 
 
-def _judge_files(files: DataFrame) -> DataFrame:
-    """Each file's `lines` after the first, and the position of its `first_bad` one, if any."""
-    pieces = F.col("pieces")
-    final_line_end = (F.element_at(pieces, -1) == "").cast("int")
-    line_count = F.greatest(F.size(pieces) - 1 - final_line_end, F.lit(0))
-
-    def split_fields(line: Column) -> Column:
-        without_empty_tail = F.regexp_replace(line, r"(?<!,),++\z", "")
-        return F.split(F.when(line.endswith(","), without_empty_tail).otherwise(line), ",")
+def _lines(chunks: DataFrame) -> DataFrame:
+    """Each `raw` line with its `line_no`, `fields` and `amount`. A garbled chunk is one line."""
+    text = F.when(F.col("is_garbled"), undecodable_bytes("content")).otherwise(F.col("content"))
+    split = chunks.withColumn("content", F.split(text, r"\r\n|\r|\n"))
+    pieces = split.withColumn("n_pieces", F.size("content"))
+    pieces = pieces.select("*", F.posexplode("content").alias("position", "raw")).drop("content")
+    position, raw = F.col("position"), F.col("raw")
+    follows_last_line = (raw == "") & (position > 0) & (position == F.col("n_pieces") - 1)
+    without_empty_tail = F.when(raw.endswith(","), F.regexp_replace(raw, r"(?<!,),++\z", ""))
+    lines = pieces.where(~follows_last_line).withColumns(
+        {
+            "line_no": F.col("first_line") + position,
+            "fields": F.split(F.coalesce(without_empty_tail, raw), ","),
+        }
+    )
+    amount = parse_amount(F.when(F.size("fields") >= REQUIRED_FIELDS, _field(_AMOUNT)))
+    return compute_once(lines.withColumn("amount", amount), "fields", "amount")
 
-    def amount_text(fields: Column) -> Column:
-        return F.when(F.size(fields) >= REQUIRED_FIELDS, trim_controls(fields[_AMOUNT]))
 
-    is_bad = F.zip_with("text", "amount", lambda text, amount: text.isNotNull() & amount.isNull())
-    return (
-        files.select("file_name", F.split("content", r"\r\n|\r|\n").alias("pieces"))
-        .withColumn("raw", F.slice(pieces, 2, line_count))
-        .withColumn("fields", F.transform("raw", split_fields))
-        .withColumn("text", F.transform("fields", amount_text))
-        .withColumn("amount", F.transform("text", parse_amount))
-        .select(
-            "file_name",
-            (F.nullifzero(F.array_position(is_bad, True)) - 1).alias("first_bad"),
-            F.arrays_zip("raw", "fields", "amount").alias("lines"),
-        )
-    )
+def _field(index: int) -> Column:
+    return trim_controls(F.get("fields", index))

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.groups import first_per_key
-from tallyflow.operators.merge import unseen
 from tallyflow.sales.json_arrays import response_records
 from tallyflow.sales.records import sales_in
 from tallyflow.storage.workspace import materialize
@@ -15,16 +14,13 @@ def poll_id() -> Column:
     return F.col("origin").cast("bigint").alias("poll_id")
 
 
-def fresh_records(responses: DataFrame, seen_ids: DataFrame | None = None) -> DataFrame:
-    """All rejects of the responses, and the first sale of each `sale_id` not seen before."""
+def fresh_records(responses: DataFrame) -> DataFrame:
+    """All rejects of the responses, and the first sale of each `sale_id`."""
     # A reject is its own group, which lets sales and rejects share one pass over the bodies.
     place = F.concat_ws(":", F.lit("reject"), "origin", "record_no")
     sale = F.concat(F.lit("sale:"), "sale_id")
     records = response_records(responses).withColumn("identity", F.coalesce(sale, place))
-    firsts = first_per_key(records, ["identity"], [poll_id(), "record_no"])
-    if seen_ids is not None:
-        firsts = unseen(firsts, seen_ids.select(sale.alias("identity")), ["identity"])
-    return firsts.drop("identity")
+    return first_per_key(records, ["identity"], [poll_id(), "record_no"]).drop("identity")
 
 
 def audit_polls(responses: DataFrame) -> DataFrame:

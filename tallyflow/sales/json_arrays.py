@@ -13,21 +13,27 @@ from tallyflow.functions.text import empty_if_null, is_blank
 from tallyflow.functions.times import parse_instant
 from tallyflow.operators.frames import compute_once
 from tallyflow.sales.events import SALE_COLUMNS, marked_fields
-from tallyflow.sales.records import FEED_SOURCE, FILE_SOURCE, given_or_generated_id
+from tallyflow.sales.records import (
+    FEED_SOURCE,
+    FILE_SOURCE,
+    given_or_generated_id,
+    undecodable_bytes,
+)
 
 
 def json_file_records(files: DataFrame) -> DataFrame:
     """One record per array element of each file (`file_name`, `modified_at`, `content`).
 
     Elements are rejected only for `amount_range`. A file that yields no element gives the single
-    reject `not_array` or `no_records`.
+    reject `not_utf8`, `not_array` or `no_records`.
     """
+    is_garbled = ~F.is_valid_utf8("content")
     documents = files.select(
         F.lit("file").alias("channel"),
         F.col("file_name").alias("origin"),
         F.col("modified_at").alias("received_at"),
-        F.lit(None).cast("string").alias("refusal"),
-        F.col("content").alias("text"),
+        F.when(is_garbled, "not_utf8").alias("refusal"),
+        F.when(is_garbled, undecodable_bytes("content")).otherwise(F.col("content")).alias("text"),
     )
     return (
         _array_records(documents, FILE_SOURCE, id_required=False)

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from tallyflow.functions.amounts import EXACT_TOTAL, ROUNDED_TOTAL, to_cents
 from tallyflow.functions.text import empty_if_null
 from tallyflow.operators.frames import union_all
-from tallyflow.operators.merge import matching, narrowed_to
+from tallyflow.operators.merge import MAX_BROADCAST_ROWS, narrowed_to
+from tallyflow.operators.skew import salted_join
 from tallyflow.sales import rankings
 from tallyflow.sales.rankings import CITY_PAIR, PAIR
 from tallyflow.session import run_together
-from tallyflow.storage.tables import BATCH, KeyedTable
+from tallyflow.storage.folders import Folder
+from tallyflow.storage.lookup import KeyedTable
+from tallyflow.storage.tables import BATCH
 
 _RANKED = f"salesman string, source string, total_amount {ROUNDED_TOTAL}"
 _SUMMED = f"{_RANKED}, exact_total {EXACT_TOTAL}"
+# Each table's schema, its key and, if they differ from the key, the columns that it is bucketed by.
 _LAYOUTS = {
-    "city_sales_totals": (f"city string, {_SUMMED}", CITY_PAIR),
+    "city_sales_totals": (f"city string, {_SUMMED}", CITY_PAIR, ["city"]),
     "salesman_totals": (_SUMMED, PAIR),
     "top_sales_per_city": (f"city string, {_RANKED}", ["city"]),
     "top_salesman_country": (f"id int, {_RANKED}", ["id"]),
@@ -33,8 +37,8 @@ class Leaderboards:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = {
-            name: KeyedTable(spark, f"{folder}/{name}", schema, keys)
-            for name, (schema, keys) in _LAYOUTS.items()
+            name: KeyedTable(spark, f"{folder}/{name}", *layout)
+            for name, layout in _LAYOUTS.items()
         }
         self.city_totals = self.tables["city_sales_totals"]
         self.salesman_totals = self.tables["salesman_totals"]
@@ -56,16 +60,42 @@ class Leaderboards:
         that the batch does not mention.
         """
         add_to_totals(self.city_totals, sales, batch_id)
-        # Catalyst moves this filter ahead of the ranking when the batch is small enough to
-        # broadcast. Otherwise ranking first is better, as it never gathers a city in one task.
-        leaders = rankings.city_leaders(self.city_totals.read(before=batch_id + 1))
-        self.city_leaders.upsert(matching(leaders, sales, ["city"]), batch_id)
+        totals = self.totals_in_cities_of(sales, before=batch_id + 1)
+        self.city_leaders.upsert(rankings.city_leaders(totals), batch_id)
+
+    def totals_in_cities_of(self, sales: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored totals of these sales' cities. Only their buckets are read and merged."""
+        cities = sales.select("city").distinct()
+        versions = self.city_totals.versions(before, near=cities)
+        if cities.count() <= MAX_BROADCAST_ROWS:
+            touched = versions.join(F.broadcast(cities), "city", "left_semi")
+        else:
+            touched = salted_join(versions, cities, ["city"], "salesman", how="left_semi")
+        return self.city_totals.newest(touched)
 
     def add_to_country(self, sales: DataFrame, batch_id: int) -> None:
-        """Update the salesman totals and replace the country's leader."""
+        """Update the salesman totals and replace the country's leader.
+
+        All totals are ranked only if the leader's has fallen. Otherwise nobody can have overtaken
+        the leader without a sale in this batch.
+        """
         add_to_totals(self.salesman_totals, sales, batch_id)
-        leader = rankings.country_leader(self.salesman_totals.read(before=batch_id + 1))
-        self.country_leader.replace(leader, batch_id)
+        changed = self.salesman_totals.written_in(batch_id).select(*PAIR, "total_amount")
+        contenders = changed
+        for leader in self.country_leader.read(before=batch_id).collect():
+            is_leader = F.struct(*PAIR) == F.struct(*[F.lit(leader[n]).alias(n) for n in PAIR])
+            update = changed.where(is_leader).collect()
+            if not update:
+                contenders = union_all(changed, self.country_leader.read(before=batch_id))
+            elif update[0].total_amount < leader.total_amount:
+                contenders = self.salesman_totals.read(before=batch_id + 1)
+        self.country_leader.replace(rankings.country_leader(contenders), batch_id)
+
+    def state_size(self) -> tuple[int, int]:
+        """The rows that the two totals tables are merged from, and the bytes that they take up."""
+        tables = (self.city_totals, self.salesman_totals)
+        n_rows = union_all(*[table.versions() for table in tables]).count()
+        return n_rows, sum(Folder(self.spark, table.path).size() for table in tables)
 
     def read_all(self) -> DataFrame:
         """The rows of all four tables by `table_name`; `city` is '' where a table has none."""
@@ -80,7 +110,7 @@ def add_to_totals(table: KeyedTable, sales: DataFrame, batch_id: int) -> None:
     last_batch_id = table.last_batch_id()
     if batch_id <= last_batch_id:
         return
-    stored = table.versions()
+    stored = table.versions(near=sales)
     if last_batch_id >= 0:
         stored = narrowed_to(stored, sales, table.keys)
     total = F.sum("amount") + F.zeroifnull(F.max_by("exact_total", BATCH))

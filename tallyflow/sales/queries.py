@@ -16,6 +16,7 @@ from tallyflow.sales import (
     feed_rules,
     history,
     inbox_rules,
+    publishing,
     rankings,
     serving,
     table_rules,
@@ -39,7 +40,7 @@ from tallyflow.sources.inbox import RecordedInbox, RestoredInbox
 from tallyflow.sources.outbox import ParquetOutbox
 from tallyflow.sources.recorded import load, load_or_empty, load_to_parse
 from tallyflow.storage.tables import store
-from tallyflow.storage.workspace import materialize, work_folder
+from tallyflow.storage.workspace import materialize, unused_folder, work_folder
 
 # Rankings
 
@@ -82,22 +83,23 @@ def approx_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Stored result tables. They start from the published sales (batch 0) and take in the pending
-# ones (batch 1).
+# ones (batch 1), so `output` must be empty.
 
 
 def upsert_city_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the pending sales into the stored city totals, twice, and show what that changed."""
     published, pending = _published_and_pending(spark, data_dir)
-    table = Leaderboards(spark, work_folder(spark, output)).city_totals
-    for sales, batch_id in ((published, 0), (pending, 1), (pending, 1)):
-        add_to_totals(table, sales, batch_id)
+    table = Leaderboards(spark, unused_folder(spark, output)).city_totals
+    add_to_totals(table, published, 0)
+    add_to_totals(table, pending, 1)
+    table.upsert(table.written_in(1))
 
     action = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("written"), "updated")
         .otherwise("kept")
     )
-    return table.effect_of(1).select(
+    return table.effect_since(1).select(
         *CITY_PAIR,
         F.col("before.total_amount").alias("previous_total"),
         "after.total_amount",
@@ -110,14 +112,15 @@ def upsert_salesman_totals(
 ) -> DataFrame:
     """Merge the pending sales into the stored salesman totals, twice, and refresh the leader."""
     published, pending = _published_and_pending(spark, data_dir)
-    boards = Leaderboards(spark, work_folder(spark, output))
-    for sales, batch_id in ((published, 0), (pending, 1), (pending, 1)):
-        boards.add_to_country(sales, batch_id)
+    boards = Leaderboards(spark, unused_folder(spark, output))
+    boards.add_to_country(published, 0)
+    boards.add_to_country(pending, 1)
+    boards.salesman_totals.upsert(boards.salesman_totals.written_in(1))
 
     pair = F.struct(*PAIR)
     old_leader = boards.country_leader.read(before=1).select(pair).scalar()
     new_leader = boards.country_leader.read().select(pair).scalar()
-    return boards.salesman_totals.effect_of(1).select(
+    return boards.salesman_totals.effect_since(1).select(
         *PAIR,
         F.col("before.total_amount").alias("previous_total"),
         "after.total_amount",
@@ -131,10 +134,10 @@ def refresh_city_leaders(
 ) -> DataFrame:
     """Re-rank only the cities that the pending sales touch, and show old and new leaders."""
     published, pending = _published_and_pending(spark, data_dir)
-    boards = Leaderboards(spark, work_folder(spark, output))
+    boards = Leaderboards(spark, unused_folder(spark, output))
     boards.add_to_cities(published, 0)
     boards.add_to_cities(pending, 1)
-    return boards.city_leaders.effect_of(1).selectExpr(
+    return boards.city_leaders.effect_since(1).selectExpr(
         "city",
         "written AS touched",
         "after.*",
@@ -184,7 +187,7 @@ def inbox_scan(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def csv_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the CSV files of an inbox folder into sales, and quarantine the dropped lines."""
     versions = load(spark, data_dir, "inbox_files").where(inbox_rules.is_csv())
-    files = RestoredInbox(versions, f"{work_folder(spark)}/inbox").new_files()
+    files = RestoredInbox(versions).unpack().new_files()
     sales = _quarantine_rejects(csv_lines.csv_records(files.csv), work_folder(spark, output))
     return _by_file(sales, "line_no", "given_id", *SALE_COLUMNS)
 
@@ -192,7 +195,7 @@ def csv_sales(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def json_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the JSON files of an inbox folder into sales, and quarantine what is unusable."""
     versions = load(spark, data_dir, "inbox_files").where(inbox_rules.is_json())
-    files = RestoredInbox(versions, f"{work_folder(spark)}/inbox").new_files()
+    files = RestoredInbox(versions).unpack().new_files()
     sales = _quarantine_rejects(json_file_records(files.json), work_folder(spark, output))
     return _by_file(sales, "element_no", "given_id", *SALE_COLUMNS)
 
@@ -207,8 +210,8 @@ def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -
 def csv_salvage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the sound sales that ingestion abandoned behind a bad amount."""
     log = FileEventLog(spark, f"{work_folder(spark, output)}/event_log")
-    log.publish(csv_lines.salvage(_csv_records(spark, data_dir)), batch_id=0)
-    return _by_file(log.read_sales(), "line_no", "given_id", *SALE_VALUES)
+    sales = publishing.publish_salvage(_csv_records(spark, data_dir), log)
+    return _by_file(sales, "line_no", "given_id", *SALE_VALUES)
 
 
 # The feed
@@ -265,14 +268,8 @@ def outbox_publish_oldest(
     table = load(spark, data_dir, "sales_source")
     outbox = ParquetOutbox.working_copy(table, f"{folder}/sales_source")
     log = FileEventLog(spark, f"{folder}/event_log")
-    # Numbering the batch by the table's version makes a pass that failed to flag reuse its batch.
-    batch_id = outbox.version()
-    log.publish(table_rules.pending_sales(outbox.read(), oldest=batch_size), batch_id)
-    sent = log.table.read_batch(batch_id)
-    outbox.mark_published(sent.select(F.col("event_key").alias("sale_id")))
-
-    in_batch = Window.partitionBy("batch").orderBy(*table_rules.OUTBOX_ORDER)
-    sales = _as_stored(log.read_sales().where(F.col("batch") == batch_id))
+    sales = _as_stored(publishing.publish_oldest(outbox, log, batch_size))
+    in_batch = Window.partitionBy("channel").orderBy(*table_rules.OUTBOX_ORDER)
     return sales.select("sale_id", F.row_number().over(in_batch).alias("send_no"), *SALE_VALUES)
 
 
@@ -284,7 +281,7 @@ def outbox_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole sales table to an event log and read it back."""
     log = FileEventLog(spark, f"{work_folder(spark, output)}/event_log")
-    log.publish(_table_sales(spark, data_dir), batch_id=0)
+    log.publish(_table_sales(spark, data_dir), producer="export", batch_id=0)
     return _as_stored(log.read_sales()).select("event_key", "event_value", *SALE_VALUES)
 
 

@@ -34,6 +34,11 @@ def rejects_in(records: DataFrame) -> DataFrame:
     return rejected.select("channel", "origin", "record_no", "reason", "raw")
 
 
+def undecodable_bytes(content: str) -> Column:
+    """The `raw` of a reject `not_utf8`: the content's bytes in Base64, on one line."""
+    return F.translate(F.base64(F.col(content).cast("binary")), "\r\n", "")
+
+
 def given_or_generated_id() -> Column:
     """`given_id`, or else an id made from the record's place, so that reruns agree on it."""
     digest = F.sha2(F.concat_ws(":", "record_no", "origin"), 256)

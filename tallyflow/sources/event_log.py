@@ -1,22 +1,25 @@
 """The sale event log, which links ingestion to processing."""
 
+import re
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.lineage.recorder import Dataset
-from tallyflow.operators.frames import spread
+from tallyflow.operators.frames import spread, union_all
+from tallyflow.operators.merge import same_rows
 from tallyflow.sales.events import decode_events, encode_events
 from tallyflow.sales.records import PLACE_SCHEMA
+from tallyflow.storage.folders import Folder
 from tallyflow.storage.tables import BATCH, BatchTable
 
 
 class EventLog(Protocol):
     dataset: Dataset
 
-    def publish(self, sales: DataFrame, batch_id: int) -> None:
-        """Append the sales as JSON events keyed by sale id."""
+    def publish(self, sales: DataFrame, producer: str, batch_id: int) -> None:
+        """Append the sales as JSON events keyed by sale id, or else raise an error."""
 
     def stream(self) -> DataFrame:
         """The log from its start, as a stream with `event_key` and `event_value`."""
@@ -26,34 +29,54 @@ class EventLog(Protocol):
 
 
 class FileEventLog:
-    """A log of Parquet batches. Each batch id is written once, so delivery is exactly once.
+    """A log of Parquet batches that any number of producers can share, each under its own name.
 
-    Beside key and value, an event keeps the place that its sale was read from, if it has one.
+    A batch is named by its producer and that producer's number for it, and is written once, so
+    delivery is exactly once. Beside key and value, an event keeps the place that its sale was read
+    from, if it has one.
     """
 
     SCHEMA = f"event_key string, event_value string, {PLACE_SCHEMA}, given_id string"
 
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int = 10_000):
         self.dataset = Dataset.at_path(path)
-        self.table = BatchTable(spark, path, self.SCHEMA)
+        self._spark = spark
+        self._folder = Folder(spark, path)
         self._max_files_per_batch = max_files_per_batch
 
-    def publish(self, sales: DataFrame, batch_id: int) -> None:
-        self.table.append(encode_events(sales), batch_id)
+    def sent_by(self, producer: str) -> BatchTable:
+        if not re.fullmatch(r"[\w-]+", producer, re.ASCII):
+            raise ValueError(f"{producer!r} is not a name of letters, digits, - and _")
+        return BatchTable(self._spark, self._folder.child(f"producer={producer}"), self.SCHEMA)
+
+    def publish(self, sales: DataFrame, producer: str, batch_id: int) -> None:
+        """Sending a batch again does nothing; sending other sales under its name is an error."""
+        table = self.sent_by(producer)
+        events = encode_events(sales).to(table.schema)
+        if not table.append(events, batch_id) and not same_rows(events, table.read_batch(batch_id)):
+            raise FileExistsError(f"{producer} has already sent other sales as batch {batch_id}")
 
     def read_sales(self) -> DataFrame:
-        """Every event with its decoded sale and, in `batch`, the batch that it came in."""
-        return decode_events(spread(self.table.read_numbered(self.table.batch_ids())))
+        """Every event with its decoded sale, its `producer` and the `batch` that it came in."""
+        return decode_events(spread(self._events()))
 
     def stream(self) -> DataFrame:
         return (
-            self.table.spark.readStream.schema(self.table.schema)
+            self._spark.readStream.schema(self.SCHEMA)
             .option("maxFilesPerTrigger", self._max_files_per_batch)
-            .parquet(f"{self.table.path}/{BATCH}=*")
+            .parquet(self._folder.child(f"producer=*/{BATCH}=*"))
         )
 
     def size(self) -> int | None:
-        return self.table.read().count()
+        return self._events().count()
+
+    def _events(self) -> DataFrame:
+        parts = []
+        for producer in self._folder.values("producer") or ["none"]:
+            table = self.sent_by(producer)
+            events = table.read_numbered(table.batch_ids())
+            parts.append(events.withColumn("producer", F.lit(producer)))
+        return union_all(*parts)
 
 
 class KafkaEventLog:
@@ -68,8 +91,10 @@ class KafkaEventLog:
         self._topic = topic
         self._options = {"kafka.bootstrap.servers": bootstrap_servers}
 
-    def publish(self, sales: DataFrame, batch_id: int) -> None:
+    def publish(self, sales: DataFrame, producer: str, batch_id: int) -> None:
+        sender = F.struct(F.lit("producer").alias("key"), F.lit(producer.encode()).alias("value"))
         messages = encode_events(sales).selectExpr("event_key AS key", "event_value AS value")
+        messages = messages.withColumn("headers", F.array(sender))
         messages.write.format("kafka").options(topic=self._topic, **self._options).save()
 
     def stream(self) -> DataFrame:

@@ -1,30 +1,24 @@
-"""The inbox: a folder into which branches drop CSV and JSON files.
-
-Spark's file sources pass over empty files and names that start with `_` or `.`, and branches use
-both. So the folder is listed and read with Arrow's file systems, inside tasks.
-"""
+"""The inbox: a folder into which branches drop CSV and JSON files."""
 
 import math
-from collections.abc import Iterator
+from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.lineage.recorder import Dataset
 from tallyflow.operators.merge import unseen
 from tallyflow.sales.inbox_rules import SalesFiles, by_format, first_versions, is_sales_file
+from tallyflow.sources import files
 from tallyflow.storage.folders import Folder
-from tallyflow.storage.workspace import materialize
+from tallyflow.storage.workspace import materialize, work_folder
 
-_FILE_SCHEMA = "file_name string, modified_at timestamp"
+CHUNK_BYTES = 1 << 20
 # Opening a file is reckoned to cost as much as reading so many bytes.
 _BYTES_PER_OPEN = 1 << 10
 _MIN_BYTES_PER_TASK = 1 << 20
 _MAX_BYTES_PER_TASK = 128 << 20
-_BYTES_PER_BATCH = 32 << 20
 
 
 class Inbox(Protocol):
@@ -48,35 +42,53 @@ class RecordedInbox:
 class FolderInbox:
     """The files directly inside a folder. A missing folder is an empty inbox.
 
-    Only names are listed; files that were seen before are never opened. A file that is not UTF-8
-    has a null `content`.
+    Only names are listed; files that were seen before are never opened. CSV files are read in
+    chunks of about `chunk_bytes`, which are dealt out to all tasks, so they may have any size.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES):
         self.dataset = Dataset.at_path(folder)
         self._spark = spark
         self._folder = Folder(spark, folder).absolute_path()
+        self._chunk_bytes = chunk_bytes
 
-    def new_files(self, seen: DataFrame | None = None) -> SalesFiles:
-        listing = materialize(_not_in(self._listing().where(is_sales_file()), seen))
-        size = listing.agg(F.sum(F.col("size") + _BYTES_PER_OPEN)).first()[0] or 1
+    def watch(self) -> DataFrame:
+        """A stream of listings, with a batch whenever a file has come or gone."""
+        self._spark.dataSource.register(files.FolderListings)
+        return self._spark.readStream.format(files.FolderListings.name()).load(self._folder)
+
+    def new_files(
+        self, seen: DataFrame | None = None, listing: DataFrame | None = None
+    ) -> SalesFiles:
+        """`listing` is a batch of `watch`; without it, the folder is listed now."""
+        folder = self._folder
+        if listing is None:
+            once = self._spark.range(1, numPartitions=1)
+            listing = once.mapInArrow(lambda _: files.list_files(folder), files.LISTING_SCHEMA)
+        unread = materialize(_not_in(self._named(listing).where(is_sales_file()), seen))
+        size, largest = unread.agg(F.sum(F.col("size") + _BYTES_PER_OPEN), F.max("size")).first()
         cores = self._spark.sparkContext.defaultParallelism
+        size = size or 1
         tasks = math.ceil(max(min(size / _MIN_BYTES_PER_TASK, cores), size / _MAX_BYTES_PER_TASK))
-        return SalesFiles(*[self._with_content(files, tasks) for files in by_format(listing)])
 
-    def _listing(self) -> DataFrame:
-        folder = self._folder
-        once = self._spark.range(1, numPartitions=1)
-        listed = once.mapInArrow(lambda _: _list_files(folder), f"{_FILE_SCHEMA}, size bigint")
-        return listed.withColumn("stored_as", F.col("file_name"))
+        csv, json = by_format(unread)
+        chunks = self._with_content(csv, tasks, self._chunk_bytes)
+        if (largest or 0) > self._chunk_bytes:
+            chunks = chunks.repartition(tasks, "file_name", "first_line")
+        # The chunks are gone through twice, and a file could be edited in between.
+        return SalesFiles(materialize(chunks), self._with_content(json, tasks, chunk_bytes=None))
 
-    def _with_content(self, listing: DataFrame, tasks: int) -> DataFrame:
+    def _named(self, listing: DataFrame) -> DataFrame:
+        return listing.withColumn("file_name", F.col("stored_as"))
+
+    def _with_content(self, listing: DataFrame, tasks: int, chunk_bytes: int | None) -> DataFrame:
         folder = self._folder
+        schema = "file_name string, modified_at timestamp, first_line int, content binary"
         return (
             listing.select("file_name", "modified_at", "stored_as")
             .repartition(tasks, "stored_as")
-            .mapInArrow(lambda files: _read_files(folder, files), f"{_FILE_SCHEMA}, content binary")
-            .withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+            .mapInArrow(lambda names: files.read_files(folder, names, chunk_bytes), schema)
+            .withColumn("content", F.col("content").cast("string"))
         )
 
 
@@ -87,72 +99,33 @@ class RestoredInbox(FolderInbox):
     and a name that is not portable is stored under its hash.
     """
 
-    def __init__(self, versions: DataFrame, folder: str):
-        super().__init__(versions.sparkSession, folder)
-        name, target = F.col("file_name"), self._folder
-        portable = name.rlike(r"\A[\w .()+,=-]{1,200}\z")
-        stored_as = F.when(portable, name).otherwise(F.sha2(name, 256)).alias("stored_as")
-        files = first_versions(versions).select(stored_as, F.col("content").cast("binary"))
-        written = files.mapInArrow(lambda rows: _write_files(target, rows), "stored_as string")
+    def __init__(self, versions: DataFrame):
+        super().__init__(versions.sparkSession, f"{work_folder(versions.sparkSession)}/inbox")
+        self._versions = versions
+        self._is_complete = False
+
+    def unpack(self, which: Column | None = None) -> "RestoredInbox":
+        """Let the chosen versions arrive, by default all: of each name, the first among them."""
+        chosen = self._versions if which is None else self._versions.where(which)
+        contents = first_versions(chosen).select(_stored_as(), F.col("content").cast("binary"))
+        written = contents.mapInArrow(partial(files.write_files, self._folder), "stored_as string")
         written.write.format("noop").mode("append").save()
-        self._catalog = first_versions(versions.drop("content")).select("*", stored_as)
+        self._is_complete |= which is None
+        return self
 
-    def _listing(self) -> DataFrame:
+    def _named(self, listing: DataFrame) -> DataFrame:
+        catalog = first_versions(self._versions.drop("content")).select("*", _stored_as())
         # Spark takes the listing for a single row, and would broadcast it whatever its length.
-        listed = super()._listing().select("stored_as", "size").hint("merge")
+        listed = listing.drop("modified_at").hint("merge")
         # The outer join makes a file that has gone missing fail the read instead of being skipped.
-        return listed.join(self._catalog, "stored_as", "right")
+        return listed.join(catalog, "stored_as", "right" if self._is_complete else "inner")
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files that appear in a folder, in the form of recorded file versions.
+def _stored_as() -> Column:
+    name = F.col("file_name")
+    portable = name.rlike(r"\A[\w .()+,=-]{1,200}\z")
+    return F.when(portable, name).otherwise(F.sha2(name, 256)).alias("stored_as")
 
-    This is Spark's own file source, so it does not report empty files or hidden names.
-    """
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(folder)
-    return files.select(
-        F.unix_micros("modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
-def _not_in(files: DataFrame, seen: DataFrame | None) -> DataFrame:
-    return files if seen is None else unseen(files, seen, ["file_name"])
-
-
-def _list_files(folder: str) -> Iterator[pa.RecordBatch]:
-    system, root = fs.FileSystem.from_uri(folder)
-    if system.get_file_info(root).type != fs.FileType.Directory:
-        return
-    files = [entry for entry in system.get_file_info(fs.FileSelector(root)) if entry.is_file]
-    names = pa.array([file.base_name for file in files], pa.string())
-    times = pa.array([file.mtime_ns // 1_000 for file in files], pa.timestamp("us", "UTC"))
-    sizes = pa.array([file.size for file in files], pa.int64())
-    yield pa.record_batch({"file_name": names, "modified_at": times, "size": sizes})
-
-
-def _read_files(folder: str, listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = fs.FileSystem.from_uri(folder)
-    for batch in listing:
-        files, contents, size = batch.drop_columns("stored_as"), [], 0
-        for done, name in enumerate(batch["stored_as"].to_pylist(), start=1):
-            with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                contents.append(stream.read())
-            size += len(contents[-1])
-            if size >= _BYTES_PER_BATCH or done == len(batch):
-                read = files.slice(done - len(contents), len(contents))
-                yield read.append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
-
-
-def _write_files(folder: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = fs.FileSystem.from_uri(folder)
-    system.create_dir(root)
-    for batch in files:
-        for name, content in zip(batch["stored_as"].to_pylist(), batch["content"]):
-            with system.open_output_stream(f"{root}/{name}", compression=None) as stream:
-                stream.write(content.as_buffer())
-        yield batch.select(["stored_as"])
+
+def _not_in(listed: DataFrame, seen: DataFrame | None) -> DataFrame:
+    return listed if seen is None else unseen(listed, seen, ["file_name"])

@@ -18,7 +18,9 @@ from tallyflow.sales.table_rules import (
     MAX_ID_LENGTH,
     MAX_NAME_LENGTH,
     MAX_SOURCE_LENGTH,
+    OUTBOX_ORDER,
     STORED_AMOUNT,
+    pending_sales,
 )
 from tallyflow.sources.recorded import SCHEMAS
 
@@ -64,9 +66,15 @@ class Database:
         self._connections = connections
 
     def create_tables(self) -> None:
-        """Set up an empty database with the sales table and the four result tables."""
-        definitions = TABLE_DEFINITIONS.items()
-        self.execute(*[f"CREATE TABLE {name} ({columns})" for name, columns in definitions])
+        """Create those of the sales table and the four result tables that do not exist."""
+        existing = set()
+        with self._connection() as connection:
+            place = connection.getCatalog(), connection.getSchema()
+            tables = connection.getMetaData().getTables(*place, "%", None)
+            while tables.next():
+                existing.add(tables.getString("TABLE_NAME").lower())
+        missing = [name for name in TABLE_DEFINITIONS if name not in existing]
+        self.execute(*[f"CREATE TABLE {name} ({TABLE_DEFINITIONS[name]})" for name in missing])
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
         """A table or subquery; with `split_on`, read in parallel by ranges of that column."""
@@ -146,7 +154,7 @@ class Database:
 
 
 class JdbcOutbox:
-    """The sales table in a database. The filter on `published` is pushed down to it."""
+    """The sales table in a database. It filters, sorts and limits the pending rows itself."""
 
     def __init__(self, database: Database, table: str = "sales_source"):
         # The rest of the URL may hold credentials.
@@ -158,6 +166,15 @@ class JdbcOutbox:
         rows = self._database.read(self._table, split_on="event_time")
         return rows.to(StructType.fromDDL(SCHEMAS["sales_source"]))
 
+    def pending(self, oldest: int | None = None) -> DataFrame:
+        if oldest is None:
+            return pending_sales(self.read())
+        rows = self._database.read(
+            f"(SELECT * FROM {self._table} WHERE NOT published "
+            f"ORDER BY {', '.join(OUTBOX_ORDER)} FETCH FIRST {oldest:d} ROWS ONLY) oldest"
+        )
+        return pending_sales(rows.to(StructType.fromDDL(SCHEMAS["sales_source"])))
+
     def insert_new(self, rows: DataFrame) -> None:
         self._database.insert_new(self._table, rows, ["sale_id"])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.lineage.recorder import Dataset
 from tallyflow.operators.merge import matching, unseen
+from tallyflow.sales.table_rules import pending_sales
 from tallyflow.sources.recorded import SCHEMAS
 from tallyflow.storage.tables import BatchTable
 
@@ -17,6 +18,9 @@ class Outbox(Protocol):
     def read(self) -> DataFrame:
         """All rows, with their `published` flag."""
 
+    def pending(self, oldest: int | None = None) -> DataFrame:
+        """The sales that are not flagged: all of them, or only the `oldest` so many."""
+
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows, which are unique by id, leaving those that exist untouched."""
 
@@ -43,10 +47,12 @@ class ParquetOutbox:
 
     @classmethod
     def working_copy(cls, rows: DataFrame, path: str) -> "ParquetOutbox":
-        """The table at `path`, which is first filled with `rows` if it does not exist."""
+        """The table at `path`, after those of `rows` that it lacks have been inserted."""
         outbox = cls(rows.sparkSession, path)
         if outbox.version() == 0:
             outbox._snapshots.append(rows, 0)
+        else:
+            outbox.insert_new(rows)
         return outbox
 
     def version(self) -> int:
@@ -59,6 +65,9 @@ class ParquetOutbox:
         flagged = matching(rows, flags, ["sale_id"]).withColumn("published", F.lit(True))
         return unseen(rows, flags, ["sale_id"]).unionByName(flagged)
 
+    def pending(self, oldest: int | None = None) -> DataFrame:
+        return pending_sales(self.read(), oldest)
+
     def last_inserted(self) -> DataFrame:
         """The rows that the latest `insert_new` added."""
         return self._inserts.read_latest()

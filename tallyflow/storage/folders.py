@@ -29,6 +29,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._as_path(self.child(name)))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder; 0 if it does not exist."""
+        exists = self._files.exists(self._root)
+        return self._files.getContentSummary(self._root).getLength() if exists else 0
+
     def values(self, label: str) -> list[str]:
         """The VALUE of all entries named `label=VALUE`; none if the folder does not exist."""
         if not self._files.exists(self._root):
@@ -37,7 +42,7 @@ class Folder:
         entries = self._files.listStatus(self._root)
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return re.findall(rf"/{label}=(\w+)[,}}]", listing)
+        return re.findall(rf"/{label}=([\w-]+)[,}}]", listing)
 
     def numbers(self, label: str) -> list[int]:
         """The N of all entries named `label=N`, ascending."""

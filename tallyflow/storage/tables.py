@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyflow.operators.frames import empty_frame
-from tallyflow.operators.groups import last_per_key
-from tallyflow.operators.merge import compare, upsert
 from tallyflow.storage.folders import Folder
 
 BATCH = "batch"
 
 
 class BatchTable:
-    """The rows of all batches together: a log, a quarantine or a register of what was seen."""
+    """The rows of all batches together, as in a log or a quarantine."""
 
     def __init__(
         self,
@@ -77,92 +75,6 @@ class BatchTable:
         return reader.parquet(*paths).select(*schema.names)
 
 
-class KeyedTable:
-    """One row per key, kept current by upserts. Keys must not be null.
-
-    An upsert writes only the keys it changes, and readers lay those changes over the latest full
-    snapshot. Every `compact_after` upserts are folded into a new snapshot, which keeps reads cheap
-    however long a stream runs.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        keys: Sequence[str],
-        compact_after: int = 16,
-    ):
-        self.path = path
-        self.keys = list(keys)
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self.changes = BatchTable(spark, f"{path}/changes", self.snapshots.schema)
-        self._compact_after = compact_after
-
-    def last_batch_id(self) -> int:
-        """The number of the latest write, or -1 if there has been none."""
-        return max(self.snapshots.next_batch_id(), self.changes.next_batch_id()) - 1
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Insert or replace the rows, which are unique by key. False if already applied."""
-        snapshot_ids, change_ids = self._current_batches()
-        last = max(snapshot_ids + change_ids, default=-1)
-        batch_id = last + 1 if batch_id is None else batch_id
-        if batch_id <= last:
-            return False
-        if not snapshot_ids:
-            return self.snapshots.append(rows, batch_id)
-        self.changes.append(rows, batch_id)
-        if len(change_ids) + 1 >= self._compact_after:
-            self.snapshots.append(self.read(), batch_id)
-        return True
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> bool:
-        """Make the rows the table's whole content. False if already applied."""
-        last = self.last_batch_id()
-        batch_id = last + 1 if batch_id is None else batch_id
-        return batch_id > last and self.snapshots.append(rows, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the table as it stood before the given batch."""
-        snapshot_ids, change_ids = self._current_batches(before)
-        snapshot = self.snapshots.read_numbered(snapshot_ids).drop(BATCH)
-        if not change_ids:
-            return snapshot
-        changed = self.changes.read_numbered(change_ids)
-        if len(change_ids) > 1:
-            changed = last_per_key(changed, self.keys, [BATCH])
-        return upsert(snapshot, changed.drop(BATCH), self.keys)
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The rows that `read` would merge, for callers that aggregate by key anyway.
-
-        Of a key's rows, the one with the highest `batch` is current.
-        """
-        snapshot_ids, change_ids = self._current_batches(before)
-        snapshot = self.snapshots.read_numbered(snapshot_ids)
-        return snapshot.unionByName(self.changes.read_numbered(change_ids))
-
-    def written_in(self, batch_id: int) -> DataFrame:
-        """The rows that one write stored, for passing changes on to another system."""
-        is_change = batch_id in self.changes.batch_ids()
-        return (self.changes if is_change else self.snapshots).read_batch(batch_id)
-
-    def effect_of(self, batch_id: int) -> DataFrame:
-        """Every key's values `before` and `after` one upsert, and whether it was `written`."""
-        return compare(self.read(before=batch_id), self.written_in(batch_id), self.keys).select(
-            *self.keys,
-            F.col("old").alias("before"),
-            F.coalesce("new", "old").alias("after"),
-            F.col("new").isNotNull().alias("written"),
-        )
-
-    def _current_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot_ids = self.snapshots.batch_ids(before)[-1:]
-        taken_at = max(snapshot_ids, default=-1)
-        return snapshot_ids, [n for n in self.changes.batch_ids(before) if n > taken_at]
-
-
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as the newest version of the table at `path` and return them as stored."""
     table = BatchTable(rows.sparkSession, path, rows.schema, partition_by)

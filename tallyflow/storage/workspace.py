@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.session import is_local
+from tallyflow.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +29,13 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_root(spark)}/tallyflow-{uuid.uuid4().hex}"
 
 
+def unused_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """Like `work_folder`, for a job that starts from nothing and would be misled by old tables."""
+    if chosen and Folder(spark, chosen).size():
+        raise FileExistsError(f"{chosen} is in use, and this job needs an empty folder")
+    return work_folder(spark, chosen)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, cutting their lineage."""
     shared_root(rows.sparkSession)

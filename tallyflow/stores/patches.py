@@ -13,7 +13,8 @@ from tallyflow.operators.frames import compute_once, union_all
 from tallyflow.operators.groups import last_per_key
 from tallyflow.operators.merge import narrowed_to
 from tallyflow.session import run_together
-from tallyflow.storage.tables import BATCH, BatchTable, KeyedTable
+from tallyflow.storage.lookup import KeyedTable
+from tallyflow.storage.tables import BATCH, BatchTable
 from tallyflow.streaming.jobs import StreamJob
 
 # The fields that the catalog sets itself; patches cannot change them.
@@ -89,7 +90,9 @@ class ProductStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fields = KeyedTable(spark, f"{folder}/product_fields", _FIELD_SCHEMA, _FIELD_KEY)
+        self.fields = KeyedTable(
+            spark, f"{folder}/product_fields", _FIELD_SCHEMA, _FIELD_KEY, bucket_by=["product_id"]
+        )
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _REJECT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ class ProductStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         patched = batch.select(F.col("item_key").alias("product_id"))
-        stored = narrowed_to(self.fields.versions(before=batch_id), patched, ["product_id"])
+        stored = narrowed_to(self.fields.versions(batch_id, near=patched), patched, ["product_id"])
         # Arriving values have no batch number yet, so a repeated patch loses to its stored self.
         newest = last_per_key(union_all(latest_fields(batch), stored), _FIELD_KEY, ["seq", BATCH])
         winners = newest.where(F.col(BATCH).isNull())

@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.session import is_local, shuffle_partitions, temporary_settings
-from tallyflow.storage.tables import KeyedTable
+from tallyflow.storage.lookup import KeyedTable
 
 CONTINUOUSLY = "0 seconds"
 
+# All-time state outgrows the heap, so it lives in RocksDB, and a batch uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live in one folder; starting it again resumes it.
@@ -99,6 +107,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     merge them. On a single machine, more of them than cores is only overhead.
     """
     if not is_local(spark):
-        return {}
+        return _STATE_SETTINGS
     partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    return _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}

@@ -15,19 +15,29 @@ SAMPLE_EVERY_SECONDS = 15
 _BATCH_FIGURES = """
     sampled_at timestamp, stream_batch_id bigint, stream_input_rows bigint,
     stream_rows_read_total bigint, stream_rows_per_second double,
-    stream_batch_duration_seconds double, stream_state_rows bigint, stream_state_bytes bigint"""
-_HEALTH_FIGURES = "sampled_at timestamp, up int, stream_backlog_rows bigint"
+    stream_batch_duration_seconds double"""
+_HEALTH_FIGURES = """
+    sampled_at timestamp, up int, stream_backlog_rows bigint, stream_state_rows bigint,
+    stream_state_bytes bigint"""
 
 
 class ProgressMonitor:
     """Records a stream's health and work in a metrics table that the dashboard panels can read.
 
     Spark remembers a query's last 100 batches by default, so sampling more often than that misses
-    none. A new monitor continues from the samples already stored.
+    none. A new monitor continues from the samples already stored. `table_state` gives the rows and
+    bytes that the job keeps in tables; they are added to those in Spark's state stores.
     """
 
-    def __init__(self, spark: SparkSession, path: str, job: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        job: str,
+        table_state: Callable[[], tuple[int, int]] = lambda: (0, 0),
+    ):
         self._spark = spark
+        self._table_state = table_state
         self._job = job
         self.table = metrics_table(spark, path)
         self._last_batch_id, self._rows_read = self._stored_position()
@@ -41,7 +51,7 @@ class ProgressMonitor:
             self.sample(query, source_size())
 
     def sample(self, query: StreamingQuery, rows_in_source: int | None = None) -> None:
-        """Record each batch finished since the last call, and whether the query is up.
+        """Record each batch finished since the last call, the state's size and the health.
 
         The backlog is recorded too if the source's size is known.
         """
@@ -59,15 +69,19 @@ class ProgressMonitor:
                     self._rows_read,
                     report.processedRowsPerSecond,
                     report.durationMs["triggerExecution"] / 1_000,
-                    sum(state.numRowsTotal for state in report.stateOperators),
-                    sum(state.memoryUsedBytes for state in report.stateOperators),
                 )
             )
         backlog = None if rows_in_source is None else max(rows_in_source - self._rows_read, 0)
-        health = (datetime.now(UTC), int(query.isActive), backlog)
+        health = (datetime.now(UTC), int(query.isActive), backlog, *self._state_size(query))
         work = self._samples(batches, _BATCH_FIGURES)
         self.table.append(union_all(work, self._samples([health], _HEALTH_FIGURES)))
 
+    def _state_size(self, query: StreamingQuery) -> tuple[int, int]:
+        n_rows, n_bytes = self._table_state()
+        for store in query.lastProgress.stateOperators if query.lastProgress else ():
+            n_rows, n_bytes = n_rows + store.numRowsTotal, n_bytes + store.memoryUsedBytes
+        return n_rows, n_bytes
+
     def _samples(self, rows: list[tuple], schema: str) -> DataFrame:
         return as_samples(literal_frame(self._spark, rows, schema), self._job, [])
 

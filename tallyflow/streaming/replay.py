@@ -6,6 +6,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.operators.merge import same_rows
 from tallyflow.storage.folders import Folder
 from tallyflow.streaming.jobs import StreamJob
 
@@ -18,7 +19,8 @@ class Replay:
     """A table cut into waves of files, which arrive one by one in a folder that a stream watches.
 
     A row belongs to the first wave whose bound is at or above its `position`; there is one more
-    wave than there are bounds. The table is written once, and a wave arrives by a rename.
+    wave than there are bounds. The table is written once, and a wave arrives by a rename. A
+    folder that holds the replay of the same table is played on, and that of another is refused.
     """
 
     def __init__(self, rows: DataFrame, folder: str, position: Column, bounds: Sequence[int]):
@@ -27,16 +29,17 @@ class Replay:
         self._folder = Folder(rows.sparkSession, f"{folder}/replay")
         wave = sum(((position > bound).cast("int") for bound in bounds), F.lit(0))
         writer = rows.withColumn("wave", wave).write.partitionBy("wave")
-        self._folder.publish("held", writer.parquet)
+        if not self._folder.publish("held", writer.parquet):
+            reader = rows.sparkSession.read.schema(rows.schema)
+            if not same_rows(rows, reader.parquet(self._folder.path, recursiveFileLookup=True)):
+                raise FileExistsError(f"{folder} holds the replay of another table")
 
     @classmethod
     def evenly(
         cls, rows: DataFrame, folder: str, position: Column, waves: int = DEFAULT_WAVES
     ) -> "Replay":
         """Waves of about equal size, in the order of an integer `position`."""
-        shares = [wave / waves for wave in range(1, waves)]
-        bounds = rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-        return cls(rows, folder, position, bounds or [0] * len(shares))
+        return cls(rows, folder, position, even_bounds(rows, position, waves))
 
     def stream(self) -> DataFrame:
         reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
@@ -61,6 +64,12 @@ class Replay:
         return self.play(new_job(), self.waves[-1:])
 
 
+def even_bounds(rows: DataFrame, position: Column, waves: int = DEFAULT_WAVES) -> list[int]:
+    """The greatest `position` of each but the last of so many waves of about equal size."""
+    shares = [wave / waves for wave in range(1, waves)]
+    return rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
+
+
 def midpoint(rows: DataFrame, column: str) -> int:
     """The greatest integer at or below the mean of the column's least and greatest value."""
     least, greatest = rows.agg(F.min(column), F.max(column)).first()

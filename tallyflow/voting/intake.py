@@ -7,7 +7,8 @@ from tallyflow.operators.frames import union_all
 from tallyflow.operators.groups import first_per_key
 from tallyflow.operators.merge import narrowed_to, unseen
 from tallyflow.session import run_together
-from tallyflow.storage.tables import BatchTable, KeyedTable
+from tallyflow.storage.lookup import KeyedTable, Register, hash_bucket
+from tallyflow.storage.tables import BatchTable
 from tallyflow.storage.workspace import materialize
 from tallyflow.streaming.jobs import StreamJob
 from tallyflow.voting import ballots
@@ -23,13 +24,15 @@ _COUNTERS = ("accepted", "already_voted", "invalid")
 _COUNT_SCHEMA = """
     election_id string, accepted bigint, already_voted bigint, invalid bigint,
     last_vote_at timestamp"""
+_CLAIM_SCHEMA = """
+    claim bigint, vote_id string, receipt_hash string, election_id string, voter_id string"""
 
 
 class VoteIntake(StreamJob):
     """Stores one vote per voter and election, and keeps live counts.
 
-    A stored vote is final, so attempts must arrive earliest first from batch to batch. The votes
-    and the quarantine together are the job's memory of ids and receipts.
+    A stored vote is final, so attempts must arrive earliest first from batch to batch. The job
+    remembers what is used up as *claims*: ids, receipts, and each voter's vote in an election.
     """
 
     def __init__(self, spark: SparkSession, folder: str, elections: DataFrame, voters: DataFrame):
@@ -39,6 +42,7 @@ class VoteIntake(StreamJob):
         self.votes = BatchTable(spark, f"{folder}/votes", VOTE_SCHEMA)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", f"{VOTE_SCHEMA}, reason string")
         self._counts = KeyedTable(spark, f"{folder}/counts", _COUNT_SCHEMA, ["election_id"])
+        self._claims = Register(spark, f"{folder}/claims", _CLAIM_SCHEMA, hash_bucket("claim"))
 
     def counts(self) -> DataFrame:
         """Every election's attempts by outcome, and the time of its latest vote."""
@@ -52,6 +56,7 @@ class VoteIntake(StreamJob):
             self.spark,
             lambda: self.votes.append(decided.where(is_accepted), batch_id),
             lambda: self.quarantine.append(decided.where(~is_accepted), batch_id),
+            lambda: self._claims.append(_claims(decided, decided.where(is_accepted)), batch_id),
             lambda: self._counts.replace(self._new_counts(decided, batch_id), batch_id),
         )
 
@@ -76,15 +81,11 @@ class VoteIntake(StreamJob):
         return materialize(decided.select(*VOTE_COLUMNS, reason.alias("reason")))
 
     def _history_of(self, batch: DataFrame, batch_id: int) -> list[DataFrame]:
-        """Earlier attempts with the batch's ids, those with its receipts, and its voters' votes."""
-        votes = self.votes.read(before=batch_id)
-        attempts = union_all(votes, self.quarantine.read(before=batch_id))
-        return run_together(
-            self.spark,
-            lambda: narrowed_to(attempts, batch, ["vote_id"]),
-            lambda: narrowed_to(attempts, batch, ["receipt_hash"]),
-            lambda: narrowed_to(votes, batch, ONE_VOTE_PER),
-        )
+        """The earlier claims to the batch's ids, to its receipts, and to its voters' votes."""
+        wanted = _claims(batch, batch)
+        earlier = self._claims.read(batch_id, near=wanted)
+        found = materialize(narrowed_to(earlier, wanted, ["claim"]))
+        return [found.dropna(subset=key) for key in ("vote_id", "receipt_hash", "voter_id")]
 
     def _new_counts(self, decided: DataFrame, batch_id: int) -> DataFrame:
         reason = F.col("reason")
@@ -102,3 +103,10 @@ class VoteIntake(StreamJob):
                 F.max("last_vote_at").alias("last_vote_at"),
             )
         )
+
+
+def _claims(attempts: DataFrame, votes: DataFrame) -> DataFrame:
+    """A row for each thing used up, with its own columns filled and their hash as `claim`."""
+    receipts = attempts.select("receipt_hash").dropna().distinct()
+    claims = union_all(attempts.select("vote_id"), receipts, votes.select(*ONE_VOTE_PER))
+    return claims.withColumn("claim", F.xxhash64(*claims.columns))

@@ -1,4 +1,4 @@
-"""A made-up shop with twelve sales, spread over a table, two files and a feed."""
+"""A made-up chain of bicycle repair shops, with sixteen sales in a table, two files and a feed."""
 
 import json
 import os
@@ -14,36 +14,36 @@ from tallyflow.sources.outbox import ParquetOutbox
 from tests.support import at, table
 
 TABLE_SALES = [
-    ("t1", "Norport", "Ada", "1200.50", "DB"),
-    ("t2", "Lume", "Piet", "900.00", "TILL"),
-    ("t3", "Eastby", "Rolf", "1600.00", " "),
-    ("t4", "Carrow", "Ada", "700.00", "DB"),
+    ("t1", "Norport", "Ada", "48.00", "DB"),
+    ("t2", "Norport", "Ada", "35.75", " "),
+    ("t3", "Norport", "Bo", "120.00", "DB"),
+    ("t4", "Norport", "Bo", "-45.00", "DB"),
+    ("t5", "Reed", "Cy", "19.75", "TILL"),
+    ("t6", "Reed", "Bo", "12.50", "DB"),
 ]
 CSV_FILE = """saleId,city,salesman,amount,eventTime
-c1,Reed,Dana,850.25,2026-03-03T10:00:00Z
-c2,Reed,Bo,400.00,2026-03-04T10:05:00Z
-c3,Lumé,Moss,900.00,2026-03-05T10:05:00Z
+c1,Reed,Dana,7.25,2026-05-29T07:41:12+02:00
+c1,Reed,Dana,7.25,2026-05-29T07:41:12+02:00
+c2,Fort,Eli,64,2026-05-29T16:20:45Z
+c3,Fort,Dana,64.00,yesterday
+,Évry,Eli,3.25,2026-05-30T13:02:09Z
 """
-JSON_SALES = [("j1", "Fort", "Eli", 990), ("j2", "Quill", "Moss", 1120)]
-FEED_SALES = [
-    ("w1", "Norport", "Ada", 1100),
-    ("w2", "Rill", "Bo", 920.5),
-    ("w3", "Carrow", "Cy", 1300),
-]
+JSON_SALES = [("j1", "Évry", "Eli", 22), ("j2", "Reed", "Dana", 4.5), ("j3", "Norport", "Cy", 9)]
+FEED_SALES = [("w1", "Norport", "Ada", 61), ("w2", "Évry", "Cy", 25)]
 
 CITY_LEADERS = [
-    ("Carrow", "Cy", "WS", 1300),
-    ("Eastby", "Rolf", "DB", 1600),
-    ("Fort", "Eli", "FS", 990),
-    ("Lume", "Piet", "TILL", 900),
-    ("Lumé", "Moss", "FS", 900),
-    ("Norport", "Ada", "DB", 1200.5),
-    ("Quill", "Moss", "FS", 1120),
-    ("Reed", "Dana", "FS", 850.25),
-    ("Rill", "Bo", "WS", 920.5),
+    # Dana and Eli tie at 64, and the smaller name wins.
+    ("Fort", "Dana", "FS", 64),
+    # Ada's two table rows add up to more than Bo keeps after the refund.
+    ("Norport", "Ada", "DB", 48 + 35.75),
+    # Dana's repeated line counts twice, but 7.25 + 7.25 + 4.50 still falls short.
+    ("Reed", "Cy", "TILL", 19.75),
+    # Both files are the source FS, which puts Eli ahead of Cy's 25.
+    ("Évry", "Eli", "FS", 3.25 + 22),
 ]
-# Ada sells 3000.50 in all, but a salesman's sources compete separately.
-COUNTRY_LEADER = (1, "Moss", "FS", 2020)
+# Next come Bo with 87.50, Ada with 83.75 in the table, and Dana with 83.
+COUNTRY_LEADER = (1, "Eli", "FS", 64 + 3.25 + 22)
+TOTAL_AMOUNT = 458.25
 
 
 def json_array(sales: list[tuple]) -> str:
@@ -66,8 +66,8 @@ class Shop:
         self.inbox = folder / "inbox"
         self.feed = folder / "feed.json"
         os.mkdir(self.inbox)
-        (self.inbox / "sales.csv").write_bytes(CSV_FILE.encode())
-        (self.inbox / "_sales.json").write_text(json_array(JSON_SALES))
+        (self.inbox / "workshop.csv").write_bytes(CSV_FILE.encode())
+        (self.inbox / "_counter.json").write_text(json_array(JSON_SALES))
         self.feed.write_text(json_array(FEED_SALES))
         self.outbox = ParquetOutbox.working_copy(table_rows(spark), str(folder / "table"))
         self.sources = Sources(

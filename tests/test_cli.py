@@ -5,7 +5,7 @@ import pytest
 from tallyflow import catalog
 from tallyflow.cli import main
 from tallyflow.sources.outbox import ParquetOutbox
-from tests.shop import CITY_LEADERS, TABLE_SALES, Shop, table_rows
+from tests.shop import CITY_LEADERS, COUNTRY_LEADER, TABLE_SALES, Shop, table_rows
 from tests.support import rows_of
 
 
@@ -17,27 +17,31 @@ def test_ingestion_and_processing_as_separate_commands(spark, tmp_path, capsys):
     shop = Shop(spark, tmp_path)
     sources = [f"--table={tmp_path}/table", f"--inbox={shop.inbox}", f"--feed={shop.feed.as_uri()}"]
     shared, output = [f"--state={tmp_path}/state", f"--log={tmp_path}/log"], f"--output={tmp_path}"
+    shared += ["--lineage-namespace=coast", "--lineage-producer=urn:coast"]
     main(["ingest", *sources, *shared])
     for _ in range(2):
         main(["process", *shared, output])
 
+    lineage = spark.read.json(f"{tmp_path}/state/lineage")
+    assert rows_of(lineage, "job_namespace", "producer") == [("coast", "urn:coast")] * 6
     progress = spark.read.parquet(f"{tmp_path}/state/processing/progress")
     assert rows_of(progress.where("metric = 'stream_backlog_rows'"), "sample_value") == [(0,), (0,)]
+    assert rows_of(progress.where("metric = 'stream_state_rows'"), "sample_value") == [(19,), (19,)]
 
     main(["top-sales-per-city", output])
     assert printed_records(capsys) == CITY_LEADERS
     main(["top-salesman-country", output])
-    assert printed_records(capsys) == [("Moss", "FS", 2020)]
+    assert printed_records(capsys) == [COUNTRY_LEADER[1:]]
 
 
 def test_loading_again_changes_nothing(spark, folder):
-    too_long = ("t5", "x" * 121, "Bo", "1", "DB")
+    too_long = ("t7", "x" * 121, "Bo", "1", "DB")
     table_rows(spark, [*TABLE_SALES, too_long]).drop("published").write.parquet(f"{folder}/in")
     for _ in range(2):
         main(["load", f"{folder}/in", f"--table={folder}/table", f"--quarantine={folder}/bad"])
         assert rows_of(ParquetOutbox(spark, f"{folder}/table").read()) == rows_of(table_rows(spark))
     rejected = spark.read.parquet(f"{folder}/bad/batch=0")
-    assert rows_of(rejected, "sale_id", "broken_rules") == [("t5", ["long_city"])]
+    assert rows_of(rejected, "sale_id", "broken_rules") == [("t7", ["long_city"])]
 
 
 def test_a_run_needs_a_source(capsys):

@@ -6,10 +6,13 @@ import re
 import pytest
 
 from tallyflow import catalog
+from tallyflow.sales import rankings
 from tallyflow.sales.events import logged_sales
+from tallyflow.sales.leaderboards import Leaderboards, add_to_totals
 from tallyflow.sales.table_rules import pending_sales
 from tallyflow.sources.recorded import load
-from tests.support import plan_of
+from tallyflow.storage.lookup import MERGE_AFTER
+from tests.support import plan_of, rows_of
 
 ENTRIES = catalog.entries()
 READ_ONLY = [
@@ -36,6 +39,21 @@ def test_the_city_ranking_reads_four_columns_and_needs_no_window(spark, odd_tabl
     assert shuffles(plan) == 2
 
 
+def test_a_batch_ranks_only_its_own_cities(spark, folder):
+    boards = Leaderboards(spark, folder)
+    sales = spark.range(200, numPartitions=1).selectExpr(
+        "string(id % 50) AS city", "string(id) AS salesman", "'DB' AS source", "decimal(id) amount"
+    )
+    for batch_id in range(MERGE_AFTER):
+        add_to_totals(boards.city_totals, sales, batch_id)
+
+    leaders = rankings.city_leaders(boards.totals_in_cities_of(sales.where("salesman = '7'")))
+    operators = plan_of(leaders).partition("\n\n")[0]
+    assert operators.rindex("SortAggregate") < operators.index("LeftSemi")
+    assert len(leaders.inputFiles()) == 1
+    assert rows_of(leaders) == [("7", "157", "DB", 157 * MERGE_AFTER)]
+
+
 def test_the_oldest_pending_rows_are_found_without_a_full_sort(spark, odd_tables):
     plan = plan_of(pending_sales(load(spark, odd_tables, "sales_source"), oldest=500))
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyflow.lineage.recorder import Dataset, LineageRecorder
+from tallyflow.lineage.recorder import Dataset, LineageRecorder, LineageSettings
 from tallyflow.lineage.runs import run_history
 from tallyflow.plans.ingestion import Ingestion, Intake, Sources
 from tallyflow.plans.processing import Processing
@@ -14,7 +14,15 @@ from tallyflow.sales import serving
 from tallyflow.sales.leaderboards import Leaderboards
 from tallyflow.sources.event_log import FileEventLog
 from tallyflow.sources.inbox import FolderInbox
-from tests.shop import CITY_LEADERS, COUNTRY_LEADER, CSV_FILE, Shop, json_array, table_rows
+from tests.shop import (
+    CITY_LEADERS,
+    COUNTRY_LEADER,
+    CSV_FILE,
+    TOTAL_AMOUNT,
+    Shop,
+    json_array,
+    table_rows,
+)
 from tests.support import rows_of
 
 
@@ -52,20 +60,21 @@ def test_run_rerun_and_backfill(spark, shop, folder):
     ]
 
     # Edits and corrections are no news to a normal run, but a backfill reads them.
-    (shop.inbox / "sales.csv").write_bytes(CSV_FILE.replace("900.00", "1.00").encode())
-    shop.feed.write_text(json_array([("w3", "Carrow", "Cy", 5000)]))
+    (shop.inbox / "workshop.csv").write_bytes(CSV_FILE.replace("64.00", "1.00").encode())
+    shop.feed.write_text(json_array([("w2", "Évry", "Cy", 5000)]))
     files = set(Path(folder, "out").rglob("*"))
     flow.run()
     assert set(Path(folder, "out").rglob("*")) == files
 
     flow.backfill()
     rebuilt = served_boards(spark, f"{folder}/out")
-    assert ("Lume", "Piet", "DB", 900) in rows_of(rebuilt.city_leaders.read())
+    leaders = set(rows_of(rebuilt.city_leaders.read()))
+    assert {("Reed", "Cy", "DB", 19.75), ("Fort", "Eli", "FS", 64)} < leaders
     assert rebuilt.city_totals.read().count() == 10
     assert exported(folder, 1, "top_salesman_country") == [
         {"salesman": "Cy", "source": "WS", "totalAmount": 5000}
     ]
-    assert rows_of(shop.outbox.read(), "source", "published") == [("DB", True)] * 4
+    assert rows_of(shop.outbox.read(), "source", "published") == [("DB", True)] * 6
 
 
 def test_without_sales_the_default_leader_is_exported(spark, folder):
@@ -99,13 +108,13 @@ def test_an_interrupted_cycle_is_finished_with_the_same_records(
         start().run_cycle()
     assert shop.outbox.read().where("published").isEmpty()
 
-    shop.outbox.insert_new(table_rows(spark, [("t5", "Fort", "Eli", "1", "DB")]))
-    shop.feed.write_text(json_array([("w3", "Carrow", "Cy", 1), ("t5", "Fort", "Eli", 1)]))
-    assert start().run_cycle() == {"db": Intake(4, 0), "file": Intake(5, 1), "http": Intake(3, 0)}
-    assert rows_of(shop.outbox.read().where("NOT published"), "sale_id") == [("t5",)]
+    shop.outbox.insert_new(table_rows(spark, [("t7", "Fort", "Eli", "1", "DB")]))
+    shop.feed.write_text(json_array([("w2", "Évry", "Cy", 1), ("t7", "Fort", "Eli", 1)]))
+    assert start().run_cycle() == {"db": Intake(6, 0), "file": Intake(8, 1), "http": Intake(2, 0)}
+    assert rows_of(shop.outbox.read().where("NOT published"), "sale_id") == [("t7",)]
     assert start().run_cycle() == {"db": Intake(1, 0), "file": Intake(0, 0), "http": Intake(1, 0)}
 
-    assert rows_of(log.read_sales().groupBy("batch").sum("amount")) == [(1, 11981.25), (2, 2)]
+    assert rows_of(log.read_sales().groupBy("batch").sum("amount")) == [(1, TOTAL_AMOUNT), (2, 2)]
     assert rows_of(start().quarantine.read(), "origin", "reason") == [("cut.json", "not_array")]
     events = start().lineage.events()
     assert events.where("event_type = 'FAIL'").count() == 1
@@ -113,9 +122,9 @@ def test_an_interrupted_cycle_is_finished_with_the_same_records(
 
 
 def test_a_capped_cycle_takes_the_oldest_rows(spark, shop, log, folder):
-    Ingestion(spark, Sources(shop.outbox), log, f"{folder}/state", max_table_rows=3).drain()
+    Ingestion(spark, Sources(shop.outbox), log, f"{folder}/state", max_table_rows=4).drain()
     sent = rows_of(log.read_sales(), "batch", "sale_id")
-    assert sent == [(1, "t1"), (1, "t2"), (1, "t3"), (2, "t4")]
+    assert sent == [(1, "t1"), (1, "t2"), (1, "t3"), (1, "t4"), (2, "t5"), (2, "t6")]
 
 
 def test_a_batch_that_fails_between_two_tables_counts_once(spark, log, folder, monkeypatch):
@@ -127,10 +136,10 @@ def test_a_batch_that_fails_between_two_tables_counts_once(spark, log, folder, m
         ("b", "X", "Bo", "80", "DB"),
         ("c", "Y", "Cy", "1", "DB"),
     ]
-    log.publish(table_rows(spark, sales), 0)
+    log.publish(table_rows(spark, sales), "till", 0)
     start().catch_up(log.stream())
 
-    log.publish(table_rows(spark, [("refund", "X", "Ada", "-50", "DB")]), 1)
+    log.publish(table_rows(spark, [("refund", "X", "Ada", "-50", "DB")]), "till", 1)
     broken = start()
     monkeypatch.setattr(broken.boards.city_leaders, "upsert", fail)
     with pytest.raises(Exception, match="lost the connection"):
@@ -158,7 +167,7 @@ def test_fractions_of_a_cent_add_up_across_batches(spark, folder):
 def test_lineage_never_fails_a_job_and_can_be_switched_off(spark, tmp_path):
     (tmp_path / "file").write_text("")
     unwritable = LineageRecorder(spark, str(tmp_path / "file" / "lineage"))
-    disabled = LineageRecorder(spark, str(tmp_path / "lineage"), enabled=False)
+    disabled = LineageRecorder(spark, str(tmp_path / "lineage"), LineageSettings(enabled=False))
     for recorder in (unwritable, disabled):
         with recorder.run("job", [Dataset("db", "in")], []):
             pass

@@ -1,6 +1,8 @@
 """The connectors. The database is Derby, embedded in the test's JVM and held in memory."""
 
+import base64
 import os
+import random
 import uuid
 from functools import partial
 
@@ -10,10 +12,12 @@ from tallyflow.plans.ingestion import Sources
 from tallyflow.plans.intake_streams import InboxStream
 from tallyflow.plans.sales_flow import SalesFlow
 from tallyflow.sales import queries, serving
+from tallyflow.sales.inbox_rules import file_records
 from tallyflow.sales.table_rules import pending_sales
+from tallyflow.sources import files as plain_files
 from tallyflow.sources.event_log import FileEventLog
 from tallyflow.sources.feed import HttpFeed
-from tallyflow.sources.inbox import FolderInbox, watch_folder
+from tallyflow.sources.inbox import FolderInbox
 from tallyflow.sources.jdbc import Database, JdbcOutbox
 from tallyflow.sources.outbox import ParquetOutbox
 from tests.shop import CSV_FILE, table_rows
@@ -44,12 +48,47 @@ def test_folder_inbox_reads_every_top_level_sales_file(spark, tmp_path):
 
     seen = table(spark, "inbox_files", [{"file_name": "seen.csv"}])
     files = FolderInbox(spark, str(tmp_path)).new_files(seen)
-    assert rows_of(files.csv.union(files.json)) == [
-        (name, at(1.5), None if name == "bad.csv" else content.decode())
-        for name, content in sorted(contents.items())
+    found = files.csv.union(files.json).selectExpr("file_name", "modified_at", "binary(content)")
+    assert rows_of(found) == [(name, at(1.5), data) for name, data in sorted(contents.items())]
+
+
+def test_the_listing_comes_in_pieces(tmp_path, monkeypatch):
+    monkeypatch.setattr(plain_files, "_FILES_PER_BATCH", 4)
+    for number in range(10):
+        (tmp_path / f"{number}.csv").touch()
+    assert [len(piece) for piece in plain_files.list_files(str(tmp_path))] == [4, 4, 2]
+
+
+def test_a_csv_file_reads_the_same_in_chunks(spark, tmp_path):
+    rng = random.Random(3)
+    lines = [f"s{n},Évry,Ada,{'bad' if n in (200, 250) else n},x" for n in range(1, 301)]
+    lines[9], lines[19] = "short", "a" * 200
+    endings = rng.choices(["\n", "\r", "\r\n"], k=len(lines))
+    (tmp_path / "long.csv").write_bytes("".join(map(str.__add__, lines, endings)).encode())
+
+    chunked = FolderInbox(spark, str(tmp_path), chunk_bytes=37).new_files()
+    assert chunked.csv.count() > 100
+    records = file_records(chunked)
+    assert rows_of(records) == rows_of(file_records(FolderInbox(spark, str(tmp_path)).new_files()))
+    reasons = {10: "short", 20: "short", 200: "bad_amount"}
+    assert rows_of(records, "record_no", "reason", "raw") == [
+        (n, "abandoned" if n > 200 else reasons.get(n), lines[n - 1]) for n in range(2, 301)
     ]
 
 
+def test_files_that_are_not_utf8_are_quarantined_with_their_bytes(spark, tmp_path):
+    # Deliberately written in the wrong encoding.
+    contents = {"old.csv": CSV_FILE.encode("latin-1"), "old.json": '["É"]'.encode("latin-1")}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    records = file_records(FolderInbox(spark, str(tmp_path), chunk_bytes=64).new_files())
+    kept = dict.fromkeys(contents, b"")
+    for name, _, reason, raw in rows_of(records, "origin", "record_no", "reason", "raw"):
+        assert reason == "not_utf8"
+        kept[name] += base64.b64decode(raw)
+    assert kept == contents
+
+
 def test_a_missing_inbox_is_empty(spark, folder):
     assert all(files.isEmpty() for files in FolderInbox(spark, f"{folder}/missing").new_files())
     assert queries.inbox_scan(spark, f"{folder}/missing", output=folder).isEmpty()
@@ -58,12 +97,16 @@ def test_a_missing_inbox_is_empty(spark, folder):
 def test_a_watched_folder_is_ingested_once(spark, tmp_path):
     inbox, log = tmp_path / "inbox", FileEventLog(spark, str(tmp_path / "log"))
     inbox.mkdir()
-    for names in (["day end+1.csv"], ["day end+1.csv", "copy.csv"]):
+    watched = FolderInbox(spark, str(inbox))
+    for names in (["day end+1.csv", "empty.csv"], ["day end+1.csv", "empty.csv", "_copy.csv"]):
         for name in names:
-            (inbox / name).write_bytes(CSV_FILE.encode())
-        InboxStream(spark, str(tmp_path / "state"), log).catch_up(watch_folder(spark, str(inbox)))
+            is_empty = name == "empty.csv" and not (inbox / name).exists()
+            (inbox / name).write_bytes(b"" if is_empty else CSV_FILE.encode())
+        job = InboxStream(spark, str(tmp_path / "state"), log, watched)
+        job.catch_up(watched.watch())
     sales_by_file = rows_of(log.read_sales().groupBy("origin").count())
-    assert sales_by_file == [("copy.csv", 3), ("day end+1.csv", 3)]
+    assert sales_by_file == [("_copy.csv", 5), ("day end+1.csv", 5)]
+    assert rows_of(job.quarantine.read(), "origin", "reason") == [("empty.csv", "no_records")]
 
 
 def test_feeds_are_polled_in_order_and_may_not_answer(spark, tmp_path):
@@ -99,25 +142,31 @@ def test_database_outbox(spark, database):
     assert outbox.read().isEmpty()
     outbox.insert_new(rows.union(rows))
     outbox.insert_new(table_rows(spark, [("t1", "Elsewhere", "Bo", "1", "DB")]))
+    database.execute("DROP TABLE salesman_totals")
+    database.create_tables()
+    assert database.read("salesman_totals").isEmpty()
     assert rows_of(outbox.read()) == rows_of(rows)
 
     outbox.mark_published(pending_sales(rows, oldest=3))
+    oldest = outbox.pending(oldest=2)
+    assert rows_of(oldest, "sale_id") == [("t4",), ("t5",)]
+    assert not any(step in plan_of(oldest) for step in ("Sort", "Limit", "TakeOrdered"))
     pending = pending_sales(outbox.read())
-    assert rows_of(pending, "sale_id") == [("t4",)]
+    assert rows_of(pending, "sale_id") == [("t4",), ("t5",), ("t6",)]
     assert "*Not(EqualTo(PUBLISHED,true))" in plan_of(pending)
 
     outbox.reset("it's")
-    assert rows_of(outbox.read(), "source", "published") == [("it's", False)] * 4
+    assert rows_of(outbox.read(), "source", "published") == [("it's", False)] * 6
 
 
 def test_results_are_mirrored_to_the_database(spark, database, folder):
     outbox, mirror = JdbcOutbox(database), partial(serving.mirror_batch, database)
     flow = SalesFlow(spark, Sources(outbox), f"{folder}/out", f"{folder}/state", after_batch=mirror)
     database.execute("INSERT INTO top_sales_per_city VALUES ('Stale', 'Bo', 'DB', 1)")
-    for sales in (table_rows(spark), table_rows(spark, [("t5", "Carrow", "Ada", "-699", "DB")])):
+    for sales in (table_rows(spark), table_rows(spark, [("t7", "Reed", "Bo", "-12.50", "DB")])):
         outbox.insert_new(sales)
         boards = flow.run()
 
-    assert rows_of(database.read("top_salesman_country")) == [(1, "Rolf", "DB", 1600)]
+    assert rows_of(database.read("top_salesman_country")) == [(1, "Ada", "DB", 83.75)]
     for name, stored in boards.tables.items():
         assert rows_of(database.read(name)) == rows_of(stored.read().drop("exact_total"))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import literal_frame
-from tallyflow.storage.tables import BatchTable, KeyedTable, store
+from tallyflow.storage.lookup import MERGE_AFTER, KeyedTable, Register, hash_bucket
+from tallyflow.storage.tables import BatchTable, store
 from tallyflow.storage.workspace import shared_root
 from tests.support import rows_of
 
@@ -31,7 +32,7 @@ def test_a_failed_write_is_never_seen(spark, folder):
 
 
 def test_upserts_survive_compaction_and_retries(spark, folder):
-    table, expected, history = KeyedTable(spark, folder, SCHEMA, ["key"], compact_after=3), {}, []
+    table, expected, history = KeyedTable(spark, folder, SCHEMA, ["key"], merge_after=3), {}, []
     for batch_id in range(6):
         changes = [("hot", batch_id), (f"key{batch_id % 4}", batch_id)]
         assert table.upsert(literal_frame(spark, changes, SCHEMA), batch_id)
@@ -40,10 +41,24 @@ def test_upserts_survive_compaction_and_retries(spark, folder):
         expected.update(changes)
         history.append(sorted(expected.items()))
 
-    assert table.snapshots.batch_ids() == [0, 3]
+    assert table.versions().count() == len(expected)
     assert [rows_of(table.read(before=batch_id + 1)) for batch_id in range(6)] == history
 
 
+def test_a_lookup_reads_few_files_however_long_the_history(spark, folder):
+    register = Register(spark, folder, "id bigint", hash_bucket("id"))
+    for batch_id in range(43):
+        register.append(spark.range(3 * batch_id, 3 * batch_id + 3, numPartitions=1), batch_id)
+
+    probe = spark.range(7, 8)
+    for before in (16, 31, 40, 43):
+        found = register.read(before, near=probe)
+        assert len(found.inputFiles()) <= before % MERGE_AFTER + 2
+        assert found.where("id = 7").count() == 1
+    assert rows_of(register.read(before=30)) == [(n,) for n in range(90)]
+    assert rows_of(register.unseen(spark.range(131), ["id"])) == [(129,), (130,)]
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=str, setCheckpointDir=str)
     return SimpleNamespace(conf=settings, sparkContext=context)

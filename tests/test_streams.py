@@ -134,6 +134,17 @@ def test_a_maximum_delay_drops_requests_that_are_later(spark, folder):
     assert rows_of(job.table.read(), "minute_at", "requests") == [(at(0), 2), (at(9_000), 2)]
 
 
+def test_a_request_is_kept_once_and_off_the_heap(spark, folder):
+    requests = [{"request_id": n, "remote_addr": "a", "requested_at": at(0)} for n in (1, 2, 2, 3)]
+    replay = Replay(table(spark, "edge_requests", requests), folder, F.col("request_id"), [])
+    replay.release(0)
+    with limits.offender_tracker(spark, folder).running(replay.stream()) as query:
+        query.processAllAvailable()
+    stores = query.recentProgress[0].stateOperators
+    assert sorted(store.numRowsTotal for store in stores) == [1, 3]
+    assert all("rocksdbGetCount" in store.customMetrics for store in stores)
+
+
 def test_progress_accounts_for_every_row(spark, odd_tables):
     samples = rows_of(stream_progress_metrics(spark, odd_tables))
 
