@@ -35,6 +35,9 @@ SCHEMAS = {
     "vote_attempts": """
         vote_id string, election_id string, voter_id string, vote_payload string,
         submitted_at timestamp, receipt_hash string, token_expires_at timestamp""",
+    "sealed_ballots": "vote_id string, marks array<struct<a bigint, b bigint>>",
+    "election_options": "election_id string, options array<string>",
+    "trustee_keys": "share_id string, election_id string, key_share bigint",
     "delivery_events": """
         event_id bigint, event_type string, event_time timestamp, received_at timestamp,
         order_id bigint, courier_id bigint, restaurant_id bigint, lat double, lon double,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import null_if_empty
+from tallyflow.operators.frames import literal_frame
 from tallyflow.operators.graph import connected_components
 from tallyflow.operators.groups import first_per_key
 from tallyflow.operators.merge import unseen
@@ -37,7 +38,9 @@ def voter_ids(signups: DataFrame) -> DataFrame:
 
 def pseudonymous_register(signups: DataFrame, salt: str) -> DataFrame:
     """The voters under a salted hash of their identity, with nothing that could identify them."""
-    salted = F.concat(F.lit(f"{salt}:"), "identity_hash")
+    # As a row of data instead of a literal, the salt shows in no plan and so in no event log.
+    secret = literal_frame(signups.sparkSession, [(salt,)], "salt string").scalar()
+    salted = F.concat(secret, F.lit(":"), "identity_hash")
     return first_signups(signups).select(
         F.sha2(salted, 256).alias("pseudonym"),
         "voter_id",

@@ -1,4 +1,4 @@
-"""Voting jobs over the recorded tables `signups`, `elections` and `vote_attempts` in `data_dir`."""
+"""Voting jobs over the recorded tables of sign-ins, elections and ballots in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from tallyflow.sources.recorded import load
 from tallyflow.storage.tables import store
 from tallyflow.storage.workspace import materialize, work_folder
 from tallyflow.streaming.replay import Replay
-from tallyflow.voting import ballots, identities, results
+from tallyflow.voting import ballots, identities, results, sealed
 from tallyflow.voting.archive import VoteArchive
 from tallyflow.voting.ballots import FLAGS
 from tallyflow.voting.intake import VoteIntake
@@ -94,6 +94,19 @@ def partition_votes(
     )
 
 
+def sealed_ballot_tally(
+    spark: SparkSession,
+    data_dir: str,
+    min_ballots: int = sealed.Privacy().min_ballots,
+    min_dissent: int = sealed.Privacy().min_dissent,
+) -> DataFrame:
+    """Count the encrypted marks of the accepted votes without revealing any voter's choice."""
+    names = ("sealed_ballots", "election_options", "trustee_keys")
+    tables = [load(spark, data_dir, name) for name in names]
+    privacy = sealed.Privacy(min_ballots, min_dissent)
+    return sealed.tally(_accepted_votes(spark, data_dir), *tables, privacy)
+
+
 def stream_vote_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the ballots as a stream, across a restart, and show each election's counts."""
     folder = work_folder(spark, output)

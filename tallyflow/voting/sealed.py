@@ -1,128 +1,168 @@
-"""Counting secret ballots without anyone learning a single voter's choice.
-
-A ballot is a vector with a 1 for the chosen option and 0 for the others. It is split into one
-additive share per trustee, and each share is encrypted for that trustee alone. Any set of shares
-short of all is uniformly random. Each trustee opens only their own shares and adds them up per
-election; only these sums are combined, and they yield the counts (as in Corrigan-Gibbs and Boneh:
-Prio, 2017).
-
-Stored ballots stay secret as long as one trustee keeps their key. Two limits: the keys are
-symmetric, so the service that seals must be trusted with all of them, as it is with the choices;
-and ballots carry no proof of being well formed, so forged vectors are noticed only if they make an
-election's counts impossible.
+"""Counting encrypted ballots without opening any single one.
+
+A ballot has one mark per option, 1 for the choice and 0 for the others, in exponential ElGamal:
+(a, b) = (BASE^r, BASE^mark * a^secret) modulo `PRIME`. The product of marks encrypts their sum, so
+only one product per option is ever decrypted (Cramer, Gennaro and Schoenmakers: A secure and
+optimally efficient multi-authority election scheme, 1997). An election's secret is the sum of its
+trustees' shares. It is never put together, and as rows of a table the shares show in no plan.
+
+Ballots carry no proof of being well formed. A forged one shows only by making its election's counts
+impossible, and it is not tracked down, because that would mean opening ballots.
 """
 
-import secrets
-from collections.abc import Sequence
+import math
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.frames import union_all
+from tallyflow.operators.skew import salted_join
+from tallyflow.storage.workspace import materialize_as_table
+
+# The group in which ballots are sealed.
+PRIME = 2**61 - 2373
+BASE = 4
+
+_OPTION = ["election_id", "option_no"]
+_MARKS_PER_PRODUCT = 4096
+
+
+class Privacy(NamedTuple):
+    """When an election's counts would say too much about its single voters, and are withheld."""
 
-# Shares are integers modulo 2^48, written as twelve hexadecimal digits.
-_DIGITS = 12
-MODULUS = 16**_DIGITS
-# The result of a smaller election would say too much about each of its voters.
-MIN_BALLOTS = 3
+    min_ballots: int = 5
+    min_dissent: int = 2
+    """So many ballots must differ from the winner. A unanimous result shows everybody's choice to
+    all, and a result with one dissenter shows it to that voter."""
 
 
-def seal(votes: DataFrame, papers: DataFrame, trustee_keys: Sequence[bytes]) -> DataFrame:
-    """Replace each vote's `choice` by `envelopes`, one per trustee.
+def tally(
+    votes: DataFrame,
+    sealed: DataFrame,
+    papers: DataFrame,
+    key_shares: DataFrame,
+    privacy: Privacy = Privacy(),
+) -> DataFrame:
+    """The result of each election in which there are `votes` (`vote_id`, `election_id`).
+
+    The other frames are like the tables `sealed_ballots`, `election_options` and `trustee_keys`. A
+    `counted` election has a row per `option_no`, from 1, with its `choice` and `votes`. Any other
+    has a single row without them, and the `status` `no_options`, `no_key` (a share is lost),
+    `withheld` (see `Privacy`) or `inconsistent` (the counts do not add up to the ballots).
 
-    `papers` has each `election_id` with the array of its `options`. A choice that is not among
-    them becomes a blank ballot. Keys are AES keys of 16, 24 or 32 bytes.
+    Every row also says how many votes its election has `accepted` and how many are `uncounted`: all
+    of them, or in a counted election those whose marks are missing or malformed.
     """
-    trustees = len(trustee_keys)
-    if trustees < 2:
-        raise ValueError("a single trustee could read every ballot")
-
-    @F.pandas_udf("array<string>")
-    def split(options: pd.Series, place: pd.Series) -> pd.Series:
-        return pd.Series([_shares(size, chosen, trustees) for size, chosen in zip(options, place)])
-
-    place = F.zeroifnull(F.array_position("options", F.col("choice")))
-    shares = split.asNondeterministic()(F.size("options"), place)
-    envelopes = [
-        F.aes_encrypt(F.col("shares")[trustee], F.lit(key), aad=_ballot_identity())
-        for trustee, key in enumerate(trustee_keys)
-    ]
-    return (
-        votes.join(papers, "election_id")
-        .withColumn("shares", shares)
-        .select("vote_id", "election_id", F.array(*envelopes).alias("envelopes"))
+    ballots = materialize_as_table(_checked_ballots(votes, sealed, papers))
+    elections = materialize_as_table(_elections(ballots, papers, key_shares, privacy))
+    largest = elections.agg(F.max("ballots")).first()[0] or 1
+    to_open = elections.where(F.isnull("obstacle")).select("election_id", "ballots")
+    totals = materialize_as_table(_encrypted_totals(ballots, largest).join(to_open, "election_id"))
+    counts = _logarithms(materialize_as_table(_decrypted(totals, key_shares)), largest)
+
+    results = counts.groupBy("election_id").agg(
+        F.collect_list(F.struct("option_no", "votes")).alias("counts"),
+        F.sum("votes").alias("total"),
+        F.max("votes").alias("most"),
+    )
+    adds_up = (F.size("counts") == F.size("options")) & (F.col("total") == F.col("ballots"))
+    is_telling = F.col("total") - F.col("most") < privacy.min_dissent
+    verdict = F.when(adds_up, F.when(is_telling, "withheld").otherwise("counted"))
+    judged = elections.join(results, "election_id", "left").withColumn(
+        "status", F.coalesce("obstacle", verdict, F.lit("inconsistent"))
+    )
+    is_counted = F.col("status") == "counted"
+    return judged.select("*", F.inline_outer(F.when(is_counted, F.col("counts")))).select(
+        *_OPTION,
+        F.element_at("options", F.col("option_no")).alias("choice"),
+        "votes",
+        "status",
+        "accepted",
+        (F.col("accepted") - F.when(is_counted, F.col("ballots")).otherwise(0)).alias("uncounted"),
     )
 
 
-def trustee_sums(sealed: DataFrame, trustee: int, key: bytes) -> DataFrame:
-    """One trustee's part: the sum of their shares per election and option. It reveals nothing.
+def _checked_ballots(votes: DataFrame, sealed: DataFrame, papers: DataFrame) -> DataFrame:
+    """Each vote with its `marks`, or with null unless there is a proper one for every option."""
 
-    An envelope that was altered, or copied from another ballot, does not open and is left out.
-    """
-    opened = F.try_aes_decrypt(F.get("envelopes", trustee), F.lit(key), aad=_ballot_identity())
-    shares = F.regexp_extract_all(opened.cast("string"), F.lit(f"[0-9a-f]{{{_DIGITS}}}"), 0)
-    total = F.sum(F.conv("share", 16, 10).cast("decimal(28,0)"))
-    return (
-        sealed.select("election_id", F.posexplode(shares).alias("option", "share"))
-        .groupBy("election_id", "option")
-        .agg((total % MODULUS).cast("bigint").alias("share"), F.count("*").alias("ballots"))
+    def is_proper(mark: Column) -> Column:
+        return mark["a"].between(1, PRIME - 1) & mark["b"].between(1, PRIME - 1)
+
+    votes = materialize_as_table(votes.select("vote_id", "election_id"))
+    sizes = papers.select("election_id", F.size("options").alias("n_options"))
+    sized = salted_join(votes, sizes, ["election_id"], "vote_id", how="left")
+    fits = (F.size("marks") == F.col("n_options")) & F.forall("marks", is_proper)
+    return sized.join(sealed.distinct(), "vote_id", "left").select(
+        "vote_id", "election_id", F.when(fits, F.col("marks")).alias("marks")
     )
 
 
-def combine(
-    sums: Sequence[DataFrame], papers: DataFrame, min_ballots: int = MIN_BALLOTS
+def _elections(
+    ballots: DataFrame, papers: DataFrame, key_shares: DataFrame, privacy: Privacy
 ) -> DataFrame:
-    """Every option's `votes` from all trustees' sums, with the election's `status`.
+    """Each election's numbers and `options`, and any `obstacle` to opening its totals at all."""
+    sizes = ballots.groupBy("election_id").agg(
+        F.count("*").alias("accepted"), F.count("marks").alias("ballots")
+    )
+    keys = key_shares.groupBy("election_id").agg(F.every(F.isnotnull("key_share")).alias("has_key"))
+    obstacle = (
+        F.when(F.isnull("options"), "no_options")
+        .when(~F.col("has_key").eqNullSafe(True), "no_key")
+        .when(F.col("ballots") < privacy.min_ballots, "withheld")
+    )
+    known = sizes.join(papers, "election_id", "left").join(keys, "election_id", "left")
+    return known.withColumn("obstacle", obstacle)
 
-    Votes are given only if it is `counted`. It is `inconsistent` if the trustees opened different
-    numbers of ballots or the counts exceed them, and `withheld` below `min_ballots`.
-    """
-    election = Window.partitionBy("election_id")
-    counts = (
-        union_all(*sums)
-        .groupBy("election_id", "option")
-        .agg(
-            (F.sum("share") % MODULUS).alias("votes"),
-            F.max("ballots").alias("ballots"),
-            (F.sum("ballots") == len(sums) * F.max("ballots")).alias("is_complete"),
-        )
+
+def _encrypted_totals(ballots: DataFrame, largest: int) -> DataFrame:
+    """The product of each option's marks, as a tree of products of a bounded number of factors."""
+    marks = ballots.select("election_id", "vote_id", F.posexplode("marks").alias("at", "mark"))
+    products = marks.selectExpr(
+        "election_id", "at + 1 AS option_no", "xxhash64(vote_id) AS part", "mark.*"
     )
-    is_sound = F.min("is_complete").over(election) & (
-        F.sum("votes").over(election) <= F.min("ballots").over(election)
+    while True:
+        largest = math.ceil(largest / _MARKS_PER_PRODUCT)
+        products = products.groupBy(*_OPTION, F.pmod("part", F.lit(largest)).alias("part")).agg(
+            *[_product(F.collect_list(name)).alias(name) for name in "ab"]
+        )
+        if largest == 1:
+            return products.drop("part")
+
+
+def _decrypted(totals: DataFrame, key_shares: DataFrame) -> DataFrame:
+    """Each total as the `power` BASE^votes, once every trustee has divided out their share."""
+    exponent = PRIME - 1 - F.pmod("key_share", F.lit(PRIME - 1))
+    factors = totals.join(key_shares, "election_id").withColumn(
+        "factor", _power(F.col("a"), exponent)
     )
-    status = (
-        F.when(~is_sound, "inconsistent")
-        .when(F.col("ballots") < min_ballots, "withheld")
-        .otherwise("counted")
+    return factors.groupBy(*_OPTION, "ballots").agg(
+        _times(F.min("b"), _product(F.collect_list("factor"))).alias("power")
     )
-    options = papers.select("election_id", F.posexplode("options").alias("option", "choice"))
-    return (
-        counts.withColumn("status", status)
-        .withColumn("votes", F.when(F.col("status") == "counted", F.col("votes")))
-        .join(options, ["election_id", "option"])
-        .select("election_id", "choice", "votes", "ballots", "status")
+
+
+def _logarithms(powers: DataFrame, largest: int) -> DataFrame:
+    """The `votes` behind each power, if they are possible: giant steps joined with baby steps."""
+    stride, base = math.isqrt(largest) + 1, F.lit(BASE)
+    small = powers.sparkSession.range(stride).withColumn("power", _power(base, F.col("id")))
+    strides = F.sequence(F.lit(0).cast("bigint"), "ballots", F.lit(stride).cast("bigint"))
+    reduced = powers.withColumn("taken", F.explode(strides)).withColumn(
+        "power", _times(F.col("power"), _power(base, PRIME - 1 - F.col("taken")))
     )
+    return reduced.join(small, "power").selectExpr(*_OPTION, "taken + id AS votes")
 
 
-def tally(sealed: DataFrame, papers: DataFrame, trustee_keys: Sequence[bytes]) -> DataFrame:
-    """All trustees' parts and their combination in one session, as for a rehearsal.
+def _times(one: Column, other: Column) -> Column:
+    wide = "decimal(19, 0)"
+    return (one.cast(wide) * other.cast(wide) % PRIME).cast("bigint")
 
-    In a real election each trustee runs `trustee_sums` where only they hold their key.
-    """
-    sums = [trustee_sums(sealed, trustee, key) for trustee, key in enumerate(trustee_keys)]
-    return combine(sums, papers)
 
+def _product(factors: Column) -> Column:
+    return F.aggregate(factors, F.lit(1).cast("bigint"), _times)
 
-def _ballot_identity() -> Column:
-    return F.to_json(F.array("election_id", "vote_id"))
 
+def _power(base: Column, exponent: Column) -> Column:
+    def square_and_multiply(power: Column, bit: Column) -> Column:
+        return _times(_times(power, power), F.when(F.getbit(exponent, bit) == 1, base).otherwise(1))
 
-def _shares(options: int, place: int, trustees: int) -> list[str]:
-    """Random vectors that add up to 1 at `place`, counted from 1, and to 0 elsewhere."""
-    noise = np.frombuffer(secrets.token_bytes(8 * options * (trustees - 1)), np.int64)
-    masks = noise.reshape(trustees - 1, options) % MODULUS
-    remainder = ((np.arange(1, options + 1) == place) - masks.sum(axis=0)) % MODULUS
-    vectors = [*masks.tolist(), remainder.tolist()]
-    return ["".join(f"{value:0{_DIGITS}x}" for value in vector) for vector in vectors]
+    bits = F.sequence(F.lit(PRIME.bit_length() - 1), F.lit(0))
+    return F.aggregate(bits, F.lit(1).cast("bigint"), square_and_multiply)

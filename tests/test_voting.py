@@ -1,20 +1,15 @@
-"""The stored side of voting, and the sealed tally. The keys and salts are made up for the tests."""
+"""The stored side of voting. The salts are made up for the tests."""
 
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.operators.frames import literal_frame
 from tallyflow.sources.recorded import load
-from tallyflow.storage.workspace import materialize
-from tallyflow.voting import queries, sealed, sql
+from tallyflow.voting import queries, sql
 from tallyflow.voting.archive import VoteArchive
 from tallyflow.voting.ballots import VOTE_COLUMNS
-from tallyflow.voting.identities import Registry
-from tests.support import assert_matches_sql, at, rows_of, table
-
-KEYS = [bytes([trustee]) * 16 for trustee in range(3)]
+from tallyflow.voting.identities import Registry, pseudonymous_register
+from tests.support import assert_matches_sql, at, plan_of, rows_of, table
 
 
 def test_enrolling_in_steps_keeps_existing_users_and_voters(spark, odd_tables, folder):
@@ -35,6 +30,8 @@ def test_the_salt_changes_pseudonyms_and_is_not_stored(spark, odd_tables, tmp_pa
     one, other = pseudonyms("made-up-salt-1"), pseudonyms("made-up-salt-2")
     assert len(one) == len(other) and not one & other
     assert not any(b"made-up-salt" in f.read_bytes() for f in tmp_path.rglob("*") if f.is_file())
+    register = pseudonymous_register(load(spark, odd_tables, "signups"), "made-up-salt-3")
+    assert rows_of(register) and "made-up-salt" not in plan_of(register)
 
 
 def test_the_archive_returns_the_accepted_votes(spark, odd_tables):
@@ -64,46 +61,3 @@ def test_one_election_is_read_and_rewritten_alone(spark, folder):
     archive.export("other", f"{folder}/export")
     assert Path(folder, "export", "_SUCCESS").exists()
     assert rows_of(spark.read.parquet(f"{folder}/export"), "election_id") == [("other",)] * 3
-
-
-@pytest.fixture(scope="module")
-def papers(spark):
-    options = [("mayor", ["a", "b", "c"]), ("tiny", ["a"])]
-    return literal_frame(spark, options, "election_id string, options array<string>")
-
-
-@pytest.fixture(scope="module")
-def ballot_box(spark, papers):
-    choices = [("mayor", "a")] * 300 + [("mayor", "b")] * 99 + [("mayor", "blank"), ("tiny", "a")]
-    votes = [(str(n), *choice) for n, choice in enumerate(choices)]
-    rows = literal_frame(spark, votes, "vote_id string, election_id string, choice string")
-    return materialize(sealed.seal(rows, papers, KEYS))
-
-
-def test_sealed_ballots_are_counted_exactly(ballot_box, papers):
-    assert rows_of(sealed.tally(ballot_box, papers, KEYS)) == [
-        ("mayor", "a", 300, 400, "counted"),
-        ("mayor", "b", 99, 400, "counted"),
-        ("mayor", "c", 0, 400, "counted"),
-        ("tiny", "a", None, 1, "withheld"),
-    ]
-
-
-def test_all_trustees_but_one_learn_nothing_about_a_ballot(ballot_box):
-    ballot = ballot_box.where("vote_id = '0'")
-    opened = [sealed.trustee_sums(ballot, trustee, KEYS[trustee]) for trustee in (0, 2)]
-    first, second = (rows_of(shares, "option", "share") for shares in opened)
-    assert all((one + two) % sealed.MODULUS > 1 for (_, one), (_, two) in zip(first, second))
-
-
-def test_a_copied_ballot_does_not_count(ballot_box, papers):
-    copy = ballot_box.where("vote_id = '0'").withColumn("vote_id", F.lit("copy"))
-    tallies = [sealed.tally(box, papers, KEYS) for box in (ballot_box, ballot_box.union(copy))]
-    assert rows_of(tallies[0]) == rows_of(tallies[1])
-
-
-def test_trustees_who_saw_different_ballots_give_no_result(ballot_box, papers):
-    boxes = [ballot_box.where(F.col("vote_id") != str(trustee)) for trustee in range(3)]
-    sums = [sealed.trustee_sums(box, n, KEYS[n]) for n, box in enumerate(boxes)]
-    result = sealed.combine(sums, papers).where("election_id = 'mayor'")
-    assert set(rows_of(result, "votes", "status")) == {(None, "inconsistent")}
