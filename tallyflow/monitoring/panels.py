@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import empty_if_null
 from tallyflow.functions.times import MINUTE
 from tallyflow.monitoring.series import (
     LOOKBACK_MINUTES,
@@ -66,9 +65,16 @@ class Panels:
         )
 
     def cpu(self) -> DataFrame:
-        """The CPU usage of each of the services' instances, named by its labels."""
+        """The CPU usage of each of the services' instances, named by its labels.
+
+        Separators inside a label are escaped, so that no two series get the same name.
+        """
+
+        def escaped(text: Column) -> Column:
+            return F.regexp_replace(text, r"[\\,=]", r"\\$0")
+
         pairs = F.transform(
-            "series", lambda entry: F.concat_ws("=", entry["key"], empty_if_null(entry["value"]))
+            "series", lambda entry: F.concat_ws("=", escaped(entry["key"]), escaped(entry["value"]))
         )
         return gauge_values(self._select(CPU_USAGE, self._is_service), self._until).select(
             F.array_join(pairs, ",").alias("series"),

@@ -1,6 +1,6 @@
 """The monitoring reports in DuckDB SQL, each named after the function in `queries` it restates."""
 
-_WITH_PANELS = """
+_WITH_PANELS = r"""
 WITH samples AS (
     SELECT metric, list_sort(map_entries(series_labels)) AS labels,
         coalesce(series_labels['job'], '') AS job, sampled_at, max(sample_value) AS value
@@ -43,7 +43,10 @@ heap_panel AS (
     GROUP BY ALL
 ),
 cpu_panel AS (
-    SELECT array_to_string([pair.key || '=' || coalesce(pair.value, '') FOR pair IN labels], ',')
+    SELECT array_to_string([
+            concat_ws('=', regexp_replace(pair.key, '[\\,=]', '\\\0', 'g'),
+                regexp_replace(pair.value, '[\\,=]', '\\\0', 'g'))
+            FOR pair IN labels], ',')
         AS series, step_at, job, value AS cpu
     FROM gauges SEMI JOIN services USING (job) WHERE metric = 'process_cpu_usage'
 ),
