@@ -91,7 +91,8 @@ def _later_copies(index: SuffixArray, min_lines: int) -> DataFrame:
         F.min(start).alias("first"),
         F.min(F.when(opens, F.col("remaining")).otherwise(F.col("common"))).alias("length"),
     )
-    copied = F.when(start != F.col("first"), F.col("length")).otherwise(0)
+    is_copy = (start != F.col("first")) & (F.col("length") >= min_lines)
+    copied = F.when(is_copy, F.col("length")).otherwise(0)
     return salted_join(members, repeats, ["interval"], "doc_id").select(
         "doc_id", "place", "number", copied.alias("copied")
     )
