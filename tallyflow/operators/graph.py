@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators.frames import union_all
 from tallyflow.operators.merge import unseen
-from tallyflow.operators.skew import HotKeys, salted_join
+from tallyflow.operators.skew import HotKeys, many_to_many_join, salted_join
 from tallyflow.storage.workspace import materialize_as_table
 
 # Paths are doubled only while that makes at most so many candidates per pair already known.
@@ -27,7 +27,8 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     leave = outputs.select("link", F.col("node").alias("end"))
 
     def through_links(arrivals: DataFrame, hops: int) -> DataFrame:
-        return arrivals.join(leave, "link").select("start", "end", F.lit(hops).alias("hops"))
+        passed = many_to_many_join(arrivals, leave, "link", spread_by=("start", "end"))
+        return passed.select("start", "end", F.lit(hops).alias("hops"))
 
     def shortest(paths: DataFrame) -> DataFrame:
         proper = paths.where(F.col("start") != F.col("end"))
@@ -43,10 +44,12 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
         if not candidates:
             return known
         if candidates <= MAX_DOUBLING_GROWTH * pairs:
-            longer = longest.join(onward, "middle").withColumn("hops", F.col("hops") + depth)
+            joined = many_to_many_join(longest, onward, "middle", spread_by=("start", "end"))
+            longer = joined.withColumn("hops", F.col("hops") + depth)
             depth *= 2
         else:
-            arrivals = longest.withColumnRenamed("middle", "end").join(enter, "end")
+            ends = longest.withColumnRenamed("middle", "end")
+            arrivals = many_to_many_join(ends, enter, "end", spread_by=("start", "link"))
             depth += 1
             longer = through_links(arrivals.select("start", "link").distinct(), depth)
         newest = materialize_as_table(unseen(shortest(longer), known, ["start", "end"]))

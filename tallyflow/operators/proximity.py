@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.geo import cartesian, distance_m
 from tallyflow.operators.frames import union_all
 from tallyflow.operators.merge import unseen
+from tallyflow.operators.skew import salted_join
 from tallyflow.storage.workspace import materialize
 
 POINTS_PER_CELL = 256
@@ -49,7 +50,8 @@ def pairs_within(
 
     # The straight line is cheap to compute and never longer than the way along the surface.
     chord_squared = F.expr(" + ".join(f"pow({axis} - _probe{axis}, 2)" for axis in _AXES))
-    pairs = around.join(_in_own_cell(points, radius_m), ["period", *_CELL])
+    around = around.withColumn("_probe", F.hash(*around.columns))
+    pairs = salted_join(around, _in_own_cell(points, radius_m), ["period", *_CELL], "_probe")
     if condition is not None:
         pairs = pairs.where(condition)
     kept = [name for name in dict.fromkeys(probes.columns + points.columns) if name != "place"]

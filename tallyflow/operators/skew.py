@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.constants import look_up
-from tallyflow.session import shuffle_partitions
+from tallyflow.session import run_together, shuffle_partitions
 
 # One task handles so many rows in an instant, whatever their share of the whole.
 MIN_HOT_ROWS = 25_000
@@ -53,12 +54,18 @@ class HotKeys:
         self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner"
     ) -> DataFrame:
         """`salted_join` with these counts, which a loop can use for all its shrinking passes."""
+        dealt, repeated, salts = self.split(rows, lookup, spread_by, "_salt")
+        return dealt.join(repeated, [*self._keys, *salts], how).drop(*salts)
+
+    def split(
+        self, rows: DataFrame, other: DataFrame, spread_by: str, salt: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """`rows` with hot keys dealt out, `other` with them repeated, and the added key columns."""
         if not self:
-            return rows.join(lookup, self._keys, how)
+            return rows, other, []
         salts = self.salts()
-        dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+        dealt = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+        return dealt, other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [salt]
 
 
 def salted_join(
@@ -81,3 +88,14 @@ def salted_join(
     """
     hot = HotKeys(rows if sized_by is None else sized_by, keys, weight)
     return hot.join(rows, lookup, spread_by, how)
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join whose key may be hot on either side. One hot on both fills a grid of tasks."""
+    counts = [partial(HotKeys, side, [key]) for side in (left, right)]
+    hot_left, hot_right = run_together(left.sparkSession, *counts)
+    left, right, rows = hot_left.split(left, right, spread_by[0], "_grid_row")
+    right, left, columns = hot_right.split(right, left, spread_by[1], "_grid_column")
+    return left.join(right, [key, *rows, *columns]).drop(*rows, *columns)

@@ -14,7 +14,7 @@ from tallyflow.operators import graph, merge, ordered, proximity
 from tallyflow.operators.anchored_windows import anchored_windows
 from tallyflow.operators.frames import literal_frame
 from tallyflow.operators.intervals import interval_join
-from tallyflow.operators.skew import salted_join
+from tallyflow.operators.skew import many_to_many_join, salted_join
 from tallyflow.session import temporary_settings
 from tests.support import at, in_order, metres_between, rows_of
 
@@ -93,6 +93,15 @@ def test_salted_join_spreads_a_hot_key(spark):
         assert largest_task_share(salted_join(rows, sizes, ["key"], "id")) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_fills_many_tasks(spark):
+    left = spark.range(200).selectExpr("id AS a", "if(id < 100, 0, id) AS key")
+    right = spark.range(200).selectExpr("id AS b", "if(id < 150, id % 2 * 120, id) AS key")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = many_to_many_join(left, right, "key", spread_by=("a", "b"))
+        assert rows_of(joined) == rows_of(left.join(right, "key"))
+        assert largest_task_share(joined) < 0.25
+
+
 @pytest.mark.parametrize(("bound", "kept"), [(3, [3, 5]), (1, range(8))])
 def test_a_table_is_narrowed_only_by_a_small_batch(spark, monkeypatch, bound, kept):
     monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", bound)
