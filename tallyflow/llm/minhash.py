@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from tallyflow.llm.arrays import GOLDEN, bounds_of, chain, mix, opens_run, ranges, window_hashes
 from tallyflow.llm.batches import Texts, Words, in_pieces, map_batches
 
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -76,7 +78,11 @@ def shingle_hashes(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def sketch(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
-    """Each document's `n_shingles`, a 128-bit `fingerprint` of its whole set, and its `halves`."""
+    """Each document's `n_shingles`, a 128-bit `fingerprint` of its whole set, and its `halves`.
+
+    Each shingle also flips one bit of `parity`, so two sets differ in at least as many shingles as
+    their parities do in bits (Sandes, Teodoro and Melo: Bitmap filter, 2017).
+    """
 
     def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
@@ -91,8 +97,19 @@ def sketch(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
                     "n_shingles": sizes,
                     "fingerprint": [xxhash.xxh3_128_digest(members) for members in sets],
                     "halves": pa.ListArray.from_arrays(key_bounds, keys.ravel().view(np.int64)),
+                    "parity": _parities(shingles, sizes),
                 }
             )
 
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, halves array<bigint>"
+    schema = """
+        doc_id bigint, n_shingles bigint, fingerprint binary, halves array<bigint>,
+        parity array<bigint>"""
     return map_batches(texts, sketches, schema)
+
+
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    bounds = np.arange(len(sizes) + 1) * PARITY_WORDS
+    words = np.zeros(bounds[-1], np.uint64)
+    places = np.repeat(bounds[:-1], sizes) + ((shingles >> 6) & (PARITY_WORDS - 1)).view(np.int64)
+    np.bitwise_xor.at(words, places, 1 << (shingles & 63))
+    return pa.ListArray.from_arrays(bounds, words.view(np.int64))

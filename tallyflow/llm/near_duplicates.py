@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import in_pieces, map_batches
-from tallyflow.llm.minhash import Banding, shingle_hashes, shingle_set, sketch
+from tallyflow.llm.minhash import PARITY_WORDS, Banding, shingle_hashes, shingle_set, sketch
 from tallyflow.llm.packed import entry_type, make_entries, shared_entries
 from tallyflow.llm.tables import stored, texts_of
 from tallyflow.operators.graph import connected_components
 from tallyflow.operators.skew import salted_join
 
-_HALF = entry_type(doc_id=np.int64, is_left=bool)
+_HALF = entry_type(doc_id=np.int64, n_copies=np.int64, is_left=bool)
 
 
 def group_near_duplicates(
@@ -48,58 +48,66 @@ def group_near_duplicates(
     texts = texts_of(docs)
     sketches = stored(sketch(texts, shingle_words, banding))
     copies = stored(_with_originals(sketches))
-    originals = sketches.join(copies.where("doc_id = original"), "doc_id", "left_semi")
+    originals = sketches.join(copies.where("doc_id = original").drop("n_shingles"), "doc_id")
     members = stored(_bucket_members(originals, banding, sketches.count()))
     candidates = stored(texts.join(members.select("doc_id").distinct(), "doc_id"))
     confirmed = partial(_confirmed, candidates, shingle_words, least)
 
     families = connected_components(confirmed(stored(_pivot_pairs(members))).select("a", "b"))
     undecided = candidates.join(_in_mixed_buckets(members, families), "doc_id")
-    bridges = confirmed(stored(_bridging_pairs(undecided, shingle_words, least)))
+    leading = _leading_shingles(undecided, shingle_words, least)
+    leading = stored(leading.join(sketches.select("doc_id", "parity"), "doc_id"))
+    bridges = confirmed(stored(_bridging_pairs(leading, least)))
     merged = connected_components(bridges.select("family_a", "family_b").toDF("a", "b"))
     return _named_groups(copies, families, merged)
 
 
 def _with_originals(sketches: DataFrame) -> DataFrame:
-    """(`doc_id`, `n_shingles`, `original`): the first document with the same non-empty set."""
-    sets = sketches.drop("halves")
-    firsts = sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    return salted_join(sets, firsts, ["fingerprint"], "doc_id", how="left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("original")
+    """Each document with the `original` that first has its non-empty set, and its `n_copies`."""
+    sets = sketches.select("doc_id", "n_shingles", "fingerprint")
+    firsts = (
+        sets.where("n_shingles > 0")
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
+    )
+    return salted_join(sets, firsts, ["fingerprint"], "doc_id", how="left").selectExpr(
+        "doc_id", "n_shingles", "nvl(first, doc_id) AS original", "nvl(n_copies, 1) AS n_copies"
     )
 
 
 def _bucket_members(sketches: DataFrame, banding: Banding, n_docs: int) -> DataFrame:
-    """(`bucket`, `doc_id`, `n_buckets`) for the tables in which a document may not be alone.
+    """(`bucket`, `doc_id`, `centrality`) for the tables in which a document may not be alone.
 
     A half that no other document has makes all its table keys unique, so those are never formed.
+    The text that a family derives from tends to share the most halves and have the most copies.
     """
 
     def halves(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             keys = batch["halves"].flatten().to_numpy().view(np.uint64)
-            doc_ids = np.repeat(batch["doc_id"].to_numpy(), batch["halves"].value_lengths())
+            counts = batch["halves"].value_lengths()
+            owners = {name: np.repeat(batch[name], counts) for name in owner}
             is_left = np.arange(len(keys)) // banding.halves % 2 == 0
-            yield make_entries(_HALF, key=keys, doc_id=doc_ids, is_left=is_left)
+            yield make_entries(_HALF, key=keys, is_left=is_left, **owners)
 
-    shared = shared_entries(
-        sketches.select("doc_id", "halves"), halves, _HALF, 2 * banding.halves * n_docs
-    )
-    collections = shared.groupBy("doc_id").agg(
+    owner, n_halves = ("doc_id", "n_copies"), 2 * banding.halves * n_docs
+    shared = shared_entries(sketches.select(*owner, "halves"), halves, _HALF, n_halves)
+    collections = shared.groupBy(*owner).agg(
         F.collect_list(F.when(F.col("is_left"), F.col("key"))).alias("lefts"),
         F.collect_list(F.when(~F.col("is_left"), F.col("key"))).alias("rights"),
     )
     table_keys = F.transform(
         "lefts", lambda left: F.transform("rights", lambda right: F.xxhash64(left, right))
     )
-    sized = collections.withColumn("n_buckets", F.size("lefts") * F.size("rights"))
-    return sized.select(F.explode(F.flatten(table_keys)).alias("bucket"), "doc_id", "n_buckets")
+    n_buckets = (F.size("lefts") * F.size("rights")).cast("bigint")
+    centrality = F.shiftleft(n_buckets, 40) + F.col("n_copies")
+    rated = collections.withColumn("centrality", centrality)
+    return rated.select(F.explode(F.flatten(table_keys)).alias("bucket"), "doc_id", "centrality")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """(`a`, `b`): each document with the one among its bucket mates that has the most buckets."""
-    centrality = F.struct("n_buckets", "doc_id")
-    pivots = members.groupBy("bucket").agg(F.max(centrality).alias("pivot"))
+    """(`a`, `b`): each document with the most central of its bucket mates."""
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("pivot"))
     offered = salted_join(members, pivots, ["bucket"], "doc_id")
     pairs = offered.groupBy("doc_id").agg(F.max("pivot")["doc_id"]).toDF("a", "b")
     return pairs.where("a != b")
@@ -134,15 +142,15 @@ def _in_mixed_buckets(members: DataFrame, families: DataFrame) -> DataFrame:
     return mixed.select("doc_id", "family").distinct()
 
 
-def _bridging_pairs(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
+def _bridging_pairs(leading: DataFrame, least: Fraction) -> DataFrame:
     """(`a`, `family_a`, `b`, `family_b`), including every similar pair of different families.
 
     Two similar documents both have their rarest common shingle among their `_leading_shingles`,
     each with room for the other. At most one of them is in the family that dominates this shingle,
     so the members of a large family are never paired with each other. And the smaller of them has
     room for its own size, so documents that only share a long passage are not paired either.
+    Finally, the two parities must be close enough.
     """
-    leading = stored(_leading_shingles(docs, width, least))
     counts = leading.groupBy("shingle", "family").count()
     dominant = counts.groupBy("shingle").agg(
         F.max(F.struct("count", "family"))["family"].alias("dominant")
@@ -150,7 +158,7 @@ def _bridging_pairs(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
     outsiders = salted_join(leading, dominant, ["shingle"], "doc_id").where("family != dominant")
 
     may_be_smaller = F.col("room") >= F.col("size")
-    doc = F.struct("doc_id", "family", "size", "room")
+    doc = F.struct("doc_id", "family", "size", "room", "parity")
     lanes = F.when(may_be_smaller, F.lit([True, False])).otherwise(F.lit([True]))
     met = salted_join(
         leading.select("shingle", may_be_smaller.alias("lane"), doc.alias("one")),
@@ -158,6 +166,12 @@ def _bridging_pairs(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
         ["shingle", "lane"],
         spread_by="one",
     ).where("one.family != other.family AND one.size <= other.room AND other.size <= one.room")
+    apart = sum(
+        F.bit_count(F.col("one.parity")[word].bitwiseXOR(F.col("other.parity")[word]))
+        for word in range(PARITY_WORDS)
+    )
+    top, bottom = least.as_integer_ratio()
+    met = met.where(apart * (bottom + top) <= F.expr("one.size + other.size") * (bottom - top))
     ends = (F.least("one", "other"), F.greatest("one", "other"))
     pairs = met.select(*[end[name] for end in ends for name in ("doc_id", "family")])
     return pairs.toDF("a", "family_a", "b", "family_b").distinct()
