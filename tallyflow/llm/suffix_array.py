@@ -43,7 +43,8 @@ class SuffixArray:
             # If a level tells no suffixes apart, no deeper one can.
             if n_ranks == n_before:
                 return cls(pairs.withColumnRenamed("head", "rank").drop("tail"), levels)
-            levels.append(ranks.drop("copies"))
+            # Sorted ranks compress so well that Spark would broadcast tables far beyond its limit.
+            levels.append(ranks.drop("copies").hint("merge"))
             depth, n_before = 2 ** len(levels), n_ranks
             suffixes = salted_join(
                 pairs, levels[-1], _HALVES, "doc_id", sized_by=ranks, weight="copies"
