@@ -224,19 +224,20 @@ def stream_progress_metrics(
 def stream_files_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch a folder while the inbox's files arrive, and show what each name contributed.
 
-    The files come in three waves, the last after a restart. Later versions overwrite earlier ones.
+    The files come in three waves: before the job starts, while it runs, and while it is stopped
+    before a restart. Later versions overwrite earlier ones.
     """
     folder = work_folder(spark, output)
     log = FileEventLog(spark, f"{folder}/event_log")
     versions, file_id = load(spark, data_dir, "inbox_files"), F.col("file_id")
     inbox = RestoredInbox(versions)
     first, second = even_bounds(versions, file_id, waves=3)
-    for waves in ([file_id <= first, file_id.between(first + 1, second)], [file_id > second]):
-        job = InboxStream(spark, folder, log, inbox)
-        with job.running(inbox.watch()) as query:
-            for wave in waves:
-                inbox.unpack(wave)
-                query.processAllAvailable()
+    job = InboxStream(spark, folder, log, inbox.unpack(file_id <= first))
+    with job.running(inbox.watch()) as query:
+        query.processAllAvailable()
+        inbox.unpack(file_id.between(first + 1, second))
+        query.processAllAvailable()
+    InboxStream(spark, folder, log, inbox.unpack(file_id > second)).catch_up(inbox.watch())
 
     handled = versions.select("file_name", file_id).join(job.seen.read(), "file_name", "left_semi")
     logged = log.read_sales().select(F.col("origin").alias("file_name"), "amount")
