@@ -13,9 +13,11 @@ from tallyflow.operators.ordered import OrderedGroups, running_sum
 from tallyflow.operators.skew import salted_join
 
 
-def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_line_runs(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete from `text` every run of `min_lines` lines or more that also starts somewhere earlier.
 
+    By default a single line is a run, because a line may be a whole paragraph or document.
+
     Earlier means a smaller `doc_id`, or an earlier line of the same document. Runs are judged on
     the input. Lines are compared without outer white space. Blank lines neither count nor interrupt
     a run, and go if the lines on both sides go. Added are `removed_runs`, the maximal deleted spans

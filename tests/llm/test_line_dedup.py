@@ -1,5 +1,6 @@
 from os.path import commonprefix
 
+import corpus_pipeline
 from tallyflow.llm import queries
 from tallyflow.llm.line_dedup import remove_repeated_line_runs
 from tallyflow.llm.suffix_array import SuffixArray
@@ -41,10 +42,18 @@ def test_later_copies_of_runs_are_deleted(spark, rng):
     ]
 
 
+def test_a_passage_or_an_exact_copy_of_one_line_is_deleted(spark, rng, folder):
+    passage, whole = prose(rng, 60), prose(rng, 30)
+    texts = {1: f"a\n{passage}\nb", 2: f"c\n{passage}\nd", 3: whole, 4: whole, 5: "e\nf\ne"}
+    cleaned = corpus_pipeline.line_dedup(spark, documents(spark, texts), folder)
+    expected = [(1, texts[1]), (2, "c\nd"), (3, whole), (5, "e\nf")]
+    assert rows_of(cleaned, "doc_id", "text") == expected
+
+
 def test_no_documents(spark):
     assert rows_of(remove_repeated_line_runs(documents(spark, {}))) == []
 
 
 def test_on_recorded_documents(spark, small_tables, recorded_texts):
     found = rows_of(queries.repeated_line_runs(spark, small_tables), *COLUMNS)
-    assert found == brute_force.without_repeated_line_runs(recorded_texts, 2)
+    assert found == brute_force.without_repeated_line_runs(recorded_texts, 1)
