@@ -31,6 +31,8 @@ class Limits:
     max_line_documents: int = 5
     max_line_share: float = 0.005
     """A line is boilerplate in a host if its documents there exceed both this count and share."""
+    max_line_documents_at_any_share: int = 20
+    """Above this count it is boilerplate anyway, so that a large host cannot dilute it."""
     min_left_chars: int = 20
     min_left_share: float = 0.2
     """A document is depleted if removing boilerplate leaves less than this length or share."""
@@ -110,14 +112,16 @@ def _boilerplate_losses(docs: DataFrame, host: str, limits: Limits) -> DataFrame
     """(`doc_id`, `removed_lines`, `depleted`) for the documents that have boilerplate."""
     hosted = docs.select("doc_id", F.xxhash64(host).alias("host"), "text")
     lines = stored(_hashed_lines(hosted))
+    documents = F.col("documents")
+    at_any_share = documents > limits.max_line_documents_at_any_share
     frequent = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("doc_id").alias("documents"))
-        .where(F.col("documents") > limits.max_line_documents)
+        .where(at_any_share | (documents > limits.max_line_documents))
     )
     hosts = hosted.groupBy("host").agg(F.count("*").alias("host_documents"))
     boilerplate = salted_join(stored(frequent), hosts, ["host"], spread_by="line").where(
-        F.col("documents") > limits.max_line_share * F.col("host_documents")
+        at_any_share | (documents > limits.max_line_share * F.col("host_documents"))
     )
 
     removed = salted_join(lines, boilerplate, ["host", "line"], "doc_id", how="left_semi")

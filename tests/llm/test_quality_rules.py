@@ -49,6 +49,15 @@ def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark, rng):
     assert rows_of(judged.where("size(removed_lines) = 1"), "doc_id") == [(n,) for n in range(11)]
 
 
+def test_a_line_in_many_documents_goes_however_large_its_host(spark):
+    # Both lines are in less than 0.5% of the documents. Digits alone are never boilerplate.
+    texts = {n: str(n) for n in range(6_000)}
+    texts |= {n: f"Often\n{n}" for n in range(21)} | {n: f"Seldom\n{n}" for n in range(21, 41)}
+    stripped = apply_quality_rules(documents(spark, texts)).where("size(removed_lines) > 0")
+    expected = [(n, str(n), True) for n in range(21)]
+    assert rows_of(stripped, "doc_id", "text", "depleted") == expected
+
+
 def test_no_documents(spark):
     assert rows_of(apply_quality_rules(documents(spark, {}))) == []
 
