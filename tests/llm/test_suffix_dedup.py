@@ -1,10 +1,13 @@
 from hashlib import sha256
 
-from tallyflow.llm import queries
+import pyarrow as pa
+
+from tallyflow.llm import queries, suffix_dedup
 from tallyflow.llm.suffix_dedup import remove_repeated_bytes
+from tallyflow.llm.tables import stored
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, numbered, prose, spans
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def assert_like_brute_force(spark, texts, window, **options):
@@ -36,6 +39,36 @@ def test_crowded_keys_are_cut_finer_with_the_same_result(spark, rng, many_slices
     assert_like_brute_force(spark, numbered(rng, texts + texts[:1] * 60), 64, max_key_bytes=400)
 
 
+def test_cutting_segments_keeps_no_batch_in_memory(rng):
+    def batches():
+        for owner in range(20):
+            text = prose(rng, 1_000).encode()
+            whole = [{"start": 0, "end": len(text) - 399}]
+            yield pa.record_batch(
+                {"owner": [owner], "text": [text], "spans": [whole], "copies": [1]}
+            )
+
+    before = pa.total_allocated_bytes()
+    owners = {cut["owner"][0].as_py() for cut in suffix_dedup._cut_segments(133, 400, batches())}
+    assert owners == set(range(20))
+    assert pa.total_allocated_bytes() <= before
+
+
+def test_no_task_needs_more_than_one_python_worker(spark, rng, monkeypatch):
+    plans = []
+
+    def store_and_note_plan(rows):
+        plans.append(plan_of(rows))
+        return stored(rows)
+
+    monkeypatch.setattr(suffix_dedup, "stored", store_and_note_plan)
+    result = remove_repeated_bytes(documents(spark, numbered(rng, [prose(rng, 100)] * 2)))
+
+    trees = [plan.partition("\n\n")[0] for plan in [*plans, plan_of(result)]]
+    stages = [stage for tree in trees for stage in tree.split("Exchange")]
+    assert max(stage.count("InArrow") for stage in stages) == 1
+
+
 def test_no_documents(spark):
     assert rows_of(remove_repeated_bytes(documents(spark, {}))) == []
 
